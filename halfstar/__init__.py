@@ -6,6 +6,7 @@ from halfstar.models.store import load_model, save_model
 from halfstar.operators.splits import stratified_holdout, three_way_split
 from halfstar.plans.study import run_study, write_report
 from halfstar.session import build_session
+from halfstar.storage.scratch import release_scratch
 from halfstar.storage.tables import Table
 
 __all__ = [
@@ -20,6 +21,7 @@ __all__ = [
     "fit_effects",
     "fit_grid",
     "load_model",
+    "release_scratch",
     "run_study",
     "save_model",
     "shrunk",

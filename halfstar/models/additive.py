@@ -180,6 +180,6 @@ def fit_baseline(train: DataFrame, penalty: float = DEFAULT_PENALTY) -> Additive
 
 
 def residual_cells(model: AdditiveModel, train: DataFrame) -> DataFrame:
-    """`(user_id, movie_id, cell)`: each user's mean residual for each movie they rated."""
-    residuals = model.residuals(train)
-    return residuals.groupBy("user_id", "movie_id").agg(F.avg("residual").alias("cell"))
+    """`(user_id, movie_id, cell, n)`: the mean residual of a user's `n` ratings of a movie."""
+    pairs = model.residuals(train).groupBy("user_id", "movie_id")
+    return pairs.agg(F.avg("residual").alias("cell"), F.count("*").alias("n"))

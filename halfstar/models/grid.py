@@ -7,10 +7,11 @@ with one, two, three terms are stages of the same fit, so one scan of the test r
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import double, rmse, shrunk_mean
@@ -74,7 +75,7 @@ class GridFit:
     def curves(self, test: DataFrame, required: int, scored: Sequence[Term]) -> DataFrame:
         """`errors` with a row for every penalty, even with nothing to score, plus `is_best`."""
         names = F.explode(F.lit([term.name for term in scored]))
-        points = self.points("lam").withColumn("term", names)
+        points = self._points("lam").withColumn("term", names)
         curves = points.join(self.errors(test, required, scored), ["term", "lam"], "left")
         return mark_best(curves.fillna(0, "n_scored"), ["lam"], by=["term"])
 
@@ -104,11 +105,11 @@ class GridFit:
         squares = F.col("ee") - 2 * F.col("et") / weight + F.col("tt") / (weight * weight)
         mean_square = F.greatest(F.sum(squares), F.lit(0.0)) / F.sum("n_scored")
         errors = (
-            moments.withColumn(names[1], F.explode(self._penalties()))
+            moments.withColumn(names[1], F.explode(_listed(self.grid)))
             .groupBy(self._penalty_at("step").alias(names[0]), names[1])
             .agg(F.sqrt(mean_square).alias("rmse"), F.sum("n_scored").alias("n_scored"))
         )
-        surface = self.points(*names).join(errors, names, "left")
+        surface = self._points(*names).join(errors, names, "left")
         return mark_best(surface.fillna(0, "n_scored"), names)
 
     def model(self, penalties: Sequence[float]) -> AdditiveModel:
@@ -129,12 +130,8 @@ class GridFit:
             model = model.with_effect(Effect(term, table.derive(**{term.column: effect})))
         return model
 
-    def points(self, *names: str) -> DataFrame:
-        """Every combination of penalties, one column per name."""
-        points = self.train.sparkSession.range(1, numPartitions=1)
-        for name in names:
-            points = points.withColumn(name, F.explode(self._penalties()))
-        return points.drop("id")
+    def _points(self, *names: str) -> DataFrame:
+        return grid_points(self.train.sparkSession, self.grid, *names)
 
     def _attach(self, rows: DataFrame, required: int) -> DataFrame:
         centred = F.col(self.mean_model.target) - double(self.mean_model.mean)
@@ -154,13 +151,10 @@ class GridFit:
 
     def _per_penalty(self, rows: DataFrame) -> DataFrame:
         """The rows are aggregated in the same task, so the copies never reach a shuffle."""
-        return rows.select("*", F.posexplode(self._penalties()).alias("step", "lam"))
-
-    def _penalties(self) -> Column:
-        return vector_of(f"{penalty!r}D" for penalty in self.grid)
+        return rows.select("*", F.posexplode(_listed(self.grid)).alias("step", "lam"))
 
     def _penalty_at(self, step: str) -> Column:
-        return self._penalties()[F.col(step)]
+        return _listed(self.grid)[F.col(step)]
 
 
 def fit_grid(
@@ -170,19 +164,31 @@ def fit_grid(
     target: str = "rating",
 ) -> GridFit:
     """Fit the terms in order for every penalty of the grid. Their own penalties are ignored."""
-    penalties = tuple(sorted({float(penalty) for penalty in grid}))
-    if not penalties or penalties[0] < 0:
-        raise ValueError("the grid needs at least one penalty, and none may be negative")
     first, *later = terms
     totals = Lookup.store(key_totals(train, first.keys, target), first.keys, sums=["total"])
     mean_model = model_from_totals(totals, first, target).nested()["mean"]
     centred = totals.derive(total=F.col("total") - F.col("n") * double(mean_model.mean))
-    fit = GridFit(train, mean_model, penalties, (first,), (centred,))
+    fit = GridFit(train, mean_model, checked_grid(grid), (first,), (centred,))
     for term in later:
         fit = fit.extended(term)
     return fit
 
 
+def checked_grid(grid: Sequence[float]) -> tuple[float, ...]:
+    """The distinct penalties in rising order."""
+    if not len(grid) or not all(0 <= penalty < math.inf for penalty in grid):
+        raise ValueError("the grid must hold one or more finite penalties, none negative")
+    return tuple(sorted({float(penalty) for penalty in grid}))
+
+
+def grid_points(spark: SparkSession, grid: Sequence[float], *names: str) -> DataFrame:
+    """Every combination of penalties, one column per name."""
+    points = spark.range(1, numPartitions=1)
+    for name in names:
+        points = points.withColumn(name, F.explode(_listed(grid)))
+    return points.drop("id")
+
+
 def mark_best(
     curve: DataFrame, penalties: Sequence[str], error: str = "rmse", by: Sequence[str] = ()
 ) -> DataFrame:
@@ -194,3 +200,7 @@ def mark_best(
     return curve.withColumn("is_best", is_lowest).withColumn(
         "is_best", point.eqNullSafe(best_point)
     )
+
+
+def _listed(grid: Sequence[float]) -> Column:
+    return vector_of(f"{penalty!r}D" for penalty in grid)

@@ -48,7 +48,8 @@ def fit_joint_effects(
     model = fit_effects(train, [])
     centred = train.withColumn("centred", F.col("rating") - double(model.mean))
     movie, user = shrunk(MOVIE, USER, penalty=penalty)
-    with user_blocks(key_totals(centred, PAIR, "centred"), ["n", "total"], model.n_rows) as blocks:
+    cells = key_totals(centred, PAIR, "centred")
+    with user_blocks(cells, ["n", "total"], model.n_rows).cached() as blocks:
         solved = _solve_for_movies(blocks, penalty, tolerance)
         users = blocks.per_user(
             partial(_user_effects, penalty), solved.selectExpr("movie_id", "array(x) AS vector")

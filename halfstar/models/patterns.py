@@ -48,7 +48,7 @@ def principal_patterns(
     Each squared singular value is within the share `tolerance` of a true one.
     """
     n_new = n_patterns + SPARE_DIRECTIONS
-    with user_blocks(residual_cells(base, train), ["cell"], base.n_rows) as blocks:
+    with user_blocks(residual_cells(base, train), ["cell"], base.n_rows).cached() as blocks:
         state, width, fresh = _start(blocks, n_new), n_new, n_new
         for _ in range(MAX_ITERATIONS):
             state = materialise(_with_images(blocks, state, width, fresh))
@@ -81,7 +81,7 @@ def _with_images(blocks: UserBlocks, state: DataFrame, width: int, fresh: int) -
 
 
 def _best_within(products: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rayleigh-Ritz: falling eigenvalues, the mix of directions for each, and its error's length."""
+    """Rayleigh-Ritz: falling eigenvalues, each one's mix of directions, and its error."""
     width = len(products) // 2
     plain, mixed = products[:width, :width], products[:width, width:]
     lengths = np.sqrt(plain.diagonal())
@@ -96,7 +96,7 @@ def _best_within(products: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 def _restart(values: np.ndarray, mix: np.ndarray, fresh: int) -> np.ndarray:
-    """The matrix that turns (directions, images) into (best vectors, their errors, their images)."""
+    """The matrix from (directions, images) to (best vectors, their errors, their images)."""
     zero, leading = np.zeros_like(mix), mix[:, :fresh]
     return np.block([[mix, -leading * values[:fresh], zero], [zero, leading, mix]])
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import shrunk_mean, stable
 from halfstar.models.additive import DEFAULT_PENALTY, MOVIE, AdditiveModel, fit_effects
-from halfstar.operators.lookup import Lookup
+from halfstar.operators.lookup import Lookup, count_keys
 from halfstar.operators.ordering import with_rank
 from halfstar.sources.site import PAIR
 from halfstar.storage.scratch import materialise
@@ -30,10 +30,11 @@ def best_and_worst(model: AdditiveModel, catalogue: DataFrame, k: int = LIST_LEN
         ordered = effects.withColumn("key", sign * stable(F.col("b_movie")))
         return ordered.orderBy("key", "movie_id").limit(k).withColumn("side", F.lit(name))
 
+    in_order = Window.partitionBy("side").orderBy("key", "movie_id")
     return (
         side("best", -1)
         .unionByName(side("worst", 1))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("side").orderBy("key", "movie_id")))
+        .withColumn("rank", F.row_number().over(in_order))
         .join(catalogue.select("movie_id", "title"), "movie_id", "left")
         .select("side", "rank", "movie_id", "title", "b_movie", "n")
     )
@@ -60,33 +61,45 @@ def rank_movies(
     return materialise(ranked.select("ranker", "rank", "movie_id", "n"))
 
 
-def personal_lists(seen: DataFrame, ranking: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """`(ranker, user_id, position, movie_id)`: the first `k` movies that each user has not seen.
+def recommend(train: DataFrame, ranker: str = "shrunk", k: int = LIST_LENGTH) -> DataFrame:
+    """`(user_id, position, movie_id)`: each user's first `k` unrated movies under one ranker."""
+    users = count_keys(train, ["user_id"])["user_id"]
+    return personal_lists(train, users, [ranker], k).drop("ranker")
 
-    `seen` holds distinct `(user_id, movie_id)`. Users are never paired with the catalogue: a list
-    is read off the gaps between the ranks of the movies that the user has seen.
+
+def personal_lists(train: DataFrame, users: Lookup, rankers: Sequence[str], k: int) -> DataFrame:
+    """`(ranker, user_id, position, movie_id)`: the first `k` movies that a user has not rated.
+
+    `users` says who gets lists, with an `n` no smaller than their number of rated movies. Users are
+    never paired with the catalogue. A list is read off the gaps between the ranks of the user's
+    rated movies, and no rank beyond `n + k` can bear on it.
     """
+    ranking = rank_movies(train, rankers)
     places = F.collect_list(F.struct("ranker", "rank")).alias("places")
     by_movie = Lookup.store(ranking.groupBy("movie_id", "n").agg(places), ["movie_id"])
-    seen_ranks = by_movie.join(seen, "places", how="inner").select("user_id", F.inline("places"))
+    rated = (
+        by_movie.join(users.join(train, "n", how="inner"), "places", how="inner")
+        .select("user_id", "n", F.inline("places"))
+        .where(F.col("rank") <= F.col("n") + k)
+        .select("user_id", "ranker", "rank")
+        .distinct()
+    )
+    before_the_first = users.rows.select("user_id", F.explode(F.lit(list(rankers))), F.lit(0))
 
     in_order = Window.partitionBy("user_id", "ranker").orderBy("rank")
-    gaps = seen_ranks.withColumns(
+    gaps = rated.union(before_the_first).withColumns(
         {
-            "n_seen": F.row_number().over(in_order),
+            "n_skipped": F.row_number().over(in_order) - 1,
             "next_rank": F.lead("rank", default=by_movie.n_keys + 1).over(in_order),
         }
     )
-    # Each seen movie opens the gap behind it, and the first also closes the gap before it.
-    gaps = gaps.selectExpr(
-        "user_id",
-        "ranker",
-        "stack(2, n_seen, rank - n_seen + 1, next_rank - n_seen - 1,"
-        " 0, 1L, if(n_seen = 1, rank - 1, 0L)) AS (n_skipped, first, last)",
-    ).where(F.col("first") <= F.least("last", F.lit(k)))
-    positions = F.explode(F.sequence("first", F.least("last", F.lit(k))))
-    listed = gaps.withColumn("position", positions).withColumn("rank", F.expr("position + n_skipped"))
-
+    first = F.expr("rank + 1 - n_skipped")
+    last = F.least(F.expr("next_rank - 1 - n_skipped"), F.lit(k))
+    listed = (
+        gaps.where(first <= last)
+        .withColumn("position", F.explode(F.sequence(first, last)))
+        .withColumn("rank", F.expr("position + n_skipped"))
+    )
     by_rank = Lookup.measure(ranking, ["ranker", "rank"]).weighted_by(listed)
     return by_rank.join(listed, "movie_id").select(
         "ranker", "user_id", F.col("position").cast("int"), "movie_id"
@@ -99,18 +112,18 @@ def evaluate_rankers(train: DataFrame, test: DataFrame, k: int = LIST_LENGTH) ->
     A user likes the movies that they rate highly in `test` and lack in `train`. Averages are over
     the `n_users` users of `train` who like something.
     """
-    likes = test.where(F.col("rating") >= LIKED_FROM_STARS).select(*PAIR, F.lit(False).alias("seen"))
-    pairs = train.select(*PAIR, F.lit(True).alias("seen")).unionByName(likes)
+    likes = test.where(F.col("rating") >= LIKED_FROM_STARS).selectExpr(*PAIR, "false AS seen")
+    pairs = train.selectExpr(*PAIR, "true AS seen").unionByName(likes)
     pairs = materialise(pairs.groupBy(*PAIR).agg(F.max("seen").alias("seen")))
     users = pairs.groupBy("user_id").agg(
         F.count("*").alias("n"), F.count_if(~F.col("seen")).alias("n_liked")
     )
     judged = Lookup.store(users.where("n_liked BETWEEN 1 AND n - 1"), ["user_id"])
-    pairs = judged.join(pairs, "n_liked", how="inner")
+    liked = judged.join(pairs.where("NOT seen"), "n_liked", how="inner")
 
-    lists = personal_lists(pairs.where("seen").select(*PAIR), rank_movies(train), k)
     per_user = (
-        lists.join(pairs.where("NOT seen"), list(PAIR))
+        personal_lists(train, judged, RANKERS, k)
+        .join(liked, list(PAIR))
         .groupBy("ranker", "user_id", "n_liked")
         .agg(F.count("*").alias("n_hits"), F.min("position").alias("first_hit"))
     )

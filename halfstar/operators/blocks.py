@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,8 +68,9 @@ class Block:
         return np.bincount(self.movies, per_cell, len(self.movie_ids))
 
 
-# Takes a block and a matrix with one row for each of its movies.
+# Kernels take a block and a matrix with one row for each of its movies.
 Kernel = Callable[[Block, np.ndarray], np.ndarray]
+RowKernel = Callable[[Block, np.ndarray], Iterator[pa.RecordBatch]]
 
 
 @dataclass(frozen=True)
@@ -77,67 +78,73 @@ class UserBlocks:
     """One row per block. Vectors are DataFrames of `(movie_id, vector)` that cover every movie."""
 
     packed: DataFrame
+    n_blocks: int
 
     def per_movie(self, kernel: Kernel, width: int, vectors: DataFrame | None = None) -> DataFrame:
         """`(movie_id, vector)`: the kernel's `width` numbers per movie, summed over the blocks."""
-        partial_sums = self._apply(kernel, vectors, "movie")
+
+        def rows(block: Block, matrix: np.ndarray) -> Iterator[pa.RecordBatch]:
+            numbers = to_lists(kernel(block, matrix))
+            yield pa.record_batch({"movie_id": block.movie_ids, "vector": numbers})
+
+        partial_sums = self.flat_map(rows, "movie_id BIGINT, vector ARRAY<DOUBLE>", vectors)
         return partial_sums.groupBy("movie_id").agg(vector_sum("vector", width).alias("vector"))
 
     def per_user(self, kernel: Kernel, vectors: DataFrame) -> DataFrame:
         """`(user_id, vector)`: the kernel's numbers for each user."""
-        return self._apply(kernel, vectors, "user")
-
-    def flat_map(self, kernel: Callable[[Block], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-        """The rows that the kernel yields for each block."""
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in range(batch.num_rows):
-                    yield from kernel(_unpack(batch, row))
+        def rows(block: Block, matrix: np.ndarray) -> Iterator[pa.RecordBatch]:
+            numbers = to_lists(kernel(block, matrix))
+            yield pa.record_batch({"user_id": block.user_ids, "vector": numbers})
 
-        return self.packed.mapInArrow(run, schema)
+        return self.flat_map(rows, "user_id BIGINT, vector ARRAY<DOUBLE>", vectors)
 
-    def _apply(self, kernel: Kernel, vectors: DataFrame | None, side: str) -> DataFrame:
-        schema = f"{side}_id BIGINT, vector ARRAY<DOUBLE>"
+    def flat_map(
+        self, kernel: RowKernel, schema: str, vectors: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows that the kernel yields for each block. Without vectors, its matrix is empty."""
 
-        def result(block: Block, matrix: np.ndarray) -> pa.RecordBatch:
-            ids = block.movie_ids if side == "movie" else block.user_ids
-            return pa.record_batch({f"{side}_id": ids, "vector": to_lists(kernel(block, matrix))})
-
-        def without_vectors(block: Block) -> Iterator[pa.RecordBatch]:
-            yield result(block, np.empty((len(block.movie_ids), 0)))
+        def without_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in (_unpack(batch, row) for batch in batches for row in range(len(batch))):
+                yield from kernel(block, np.empty((len(block.movie_ids), 0)))
 
         def with_vectors(packed: pa.Table, received: pa.Table) -> pa.Table:
             matrix = to_matrix(received.sort_by("movie_id")["vector"])
-            return pa.Table.from_batches([result(_unpack(packed, 0), matrix)])
+            return pa.Table.from_batches(kernel(_unpack(packed, 0), matrix))
 
         if vectors is None:
-            return self.flat_map(without_vectors, schema)
-        wanted = self.packed.selectExpr("block AS receiver", "explode(movie_ids) AS movie_id")
-        sent = wanted.join(vectors.select("movie_id", "vector"), "movie_id").groupBy("receiver")
+            return self.packed.mapInArrow(without_vectors, schema)
+        sent = (
+            self.packed.selectExpr("block AS receiver", "explode(movie_ids) AS movie_id")
+            .join(vectors.select("movie_id", "vector"), "movie_id")
+            .repartitionById(self.n_blocks, "receiver")
+            .groupBy("receiver")
+        )
         return self.packed.groupBy("block").cogroup(sent).applyInArrow(with_vectors, schema)
 
+    @contextmanager
+    def cached(self) -> Iterator[UserBlocks]:
+        """Keep the blocks on the executors for several passes. Lost ones are computed again."""
+        self.packed.persist()
+        try:
+            yield self
+        finally:
+            self.packed.unpersist()
+
 
-@contextmanager
 def user_blocks(
     cells: DataFrame, values: Sequence[str], n_cells: int, cells_per_block: int = CELLS_PER_BLOCK
-) -> Iterator[UserBlocks]:
-    """Cache `cells`, which are unique in user and movie, as blocks. `n_cells` may be an estimate."""
-    spark = cells.sparkSession
-    n_blocks = max(spark.sparkContext.defaultParallelism, math.ceil(n_cells / cells_per_block))
-    block = F.pmod(F.xxhash64("user_id"), F.lit(n_blocks)).cast("int").alias("block")
+) -> UserBlocks:
+    """Cut `cells` into one block per partition. `n_cells` may be an estimate."""
+    n_cores = cells.sparkSession.sparkContext.defaultParallelism
+    n_blocks = n_cores * max(1, math.ceil(n_cells / (cells_per_block * n_cores)))
     packed = (
-        cells.select(block, "user_id", "movie_id", *(F.col(v).cast("double") for v in values))
-        .repartition(n_blocks, "block")
-        .groupBy("block")
-        .applyInArrow(_pack, PACKED_SCHEMA)
-        .repartition(n_blocks, "block")
-        .persist()
+        cells.select("user_id", "movie_id", *(F.col(name).cast("double") for name in values))
+        .repartition(n_blocks, "user_id")
+        .mapInArrow(_pack, PACKED_SCHEMA)
+        .repartitionById(n_blocks, "block")
     )
-    try:
-        yield UserBlocks(packed)
-    finally:
-        packed.unpersist()
+    return UserBlocks(packed, n_blocks)
 
 
 def map_vectors(
@@ -184,18 +191,21 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.astype(np.float64, copy=False).ravel())
 
 
-def _pack(cells: pa.Table) -> pa.Table:
-    block, users, movies, *values = (column.to_numpy() for column in cells.columns)
-    order = np.lexsort((movies, users))
-    user_ids, starts = np.unique(users[order], return_index=True)
-    movie_ids, movie_indexes = np.unique(movies[order], return_inverse=True)
-    return pa.table(
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    received = list(batches)
+    if not received:
+        return
+    users, movies, *values = (c.to_numpy() for c in pa.Table.from_batches(received).columns)
+    user_ids, rows, counts = np.unique(users, return_inverse=True, return_counts=True)
+    movie_ids, columns = np.unique(movies, return_inverse=True)
+    order = np.argsort(rows * len(movie_ids) + columns)
+    yield pa.record_batch(
         {
-            "block": block[:1],
+            "block": pa.array([TaskContext.get().partitionId()], pa.int32()),
             "movie_ids": pa.array([movie_ids], pa.list_(pa.int64())),
             "user_ids": [user_ids.astype(np.int64).tobytes()],
-            "starts": [starts.astype(np.int32).tobytes()],
-            "movies": [movie_indexes.astype(np.int32).tobytes()],
+            "starts": [(np.cumsum(counts) - counts).astype(np.int32).tobytes()],
+            "movies": [columns[order].astype(np.int32).tobytes()],
             "values": [np.stack([value[order] for value in values]).tobytes()],
         }
     )

@@ -14,23 +14,22 @@ COPIES_PER_CHUNK = 50_000
 
 
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
-    """Each row `count` times (at least once), with a column `copy` that counts from 0.
+    """Each row `count` times (at least once), with that column replaced by a number from 0 up.
 
     Large counts are cut into chunks that different tasks expand.
     """
     last = F.col(count) - 1
     is_large = F.col(count) > COPIES_PER_CHUNK
     starts = F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_PER_CHUNK)))
-    chunks = rows.where(is_large).withColumn("copy", starts).repartition(*rows.columns, "copy")
-    whole = rows.where(~is_large).withColumn("copy", F.lit(0).cast("long"))
-    copies = F.sequence("copy", F.least(F.col("copy") + (COPIES_PER_CHUNK - 1), last))
-    return whole.unionByName(chunks).withColumn("copy", F.explode(copies))
+    chunks = rows.where(is_large).withColumn("_start", starts).repartition(*rows.columns, "_start")
+    whole = rows.where(~is_large).withColumn("_start", F.lit(0).cast("long"))
+    copies = F.sequence("_start", F.least(F.col("_start") + (COPIES_PER_CHUNK - 1), last))
+    return whole.unionByName(chunks).withColumn(count, F.explode(copies)).drop("_start")
 
 
-def number_copies(rows: DataFrame) -> DataFrame:
-    """Add `copy`, which tells identical rows apart and does not depend on the input order."""
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    return repeat_rows(counted, "_copies").drop("_copies")
+def fold_copies(rows: DataFrame, count: str) -> DataFrame:
+    """Each distinct row once, with its number of copies as `count`."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias(count))
 
 
 def rows_not_in(rows: DataFrame, others: DataFrame) -> DataFrame:

@@ -12,6 +12,9 @@ from halfstar.sources.site import PAIR, RATING_COLUMNS, without_nulls
 # which sorts first, and between two of those the higher rating wins.
 VERSION_ORDER = ("ts_epoch", "event_id", "rating")
 
+MOMENT = (*PAIR, "ts_epoch")
+ANSWER = ("event_id", "rating", "wait_seconds")
+
 
 def new_ratings(feed: DataFrame) -> DataFrame:
     """The events that give a complete rating."""
@@ -20,7 +23,7 @@ def new_ratings(feed: DataFrame) -> DataFrame:
 
 def versions_from_feed(feed: DataFrame) -> DataFrame:
     """The events that set or withdraw a pair's rating: its columns, `event_id` and `withdrawn`."""
-    usable = without_nulls(feed, [*PAIR, "ts_epoch"]).where("withdrawn OR rating IS NOT NULL")
+    usable = without_nulls(feed, MOMENT).where("withdrawn OR rating IS NOT NULL")
     return usable.select(*RATING_COLUMNS, "event_id", "withdrawn")
 
 
@@ -39,31 +42,28 @@ def arrival_batches(feed: DataFrame, n_batches: int) -> list[DataFrame]:
     return [feed.where(batch == number) for number in range(1, n_batches + 1)]
 
 
-def first_answers(requests: DataFrame, events: DataFrame, wait: int = DAY_SECONDS) -> DataFrame:
-    """`(request_id, event_id, rating, wait_seconds)`: each request's earliest answer, if any.
+def next_answers(requests: DataFrame, events: DataFrame, wait: int = DAY_SECONDS) -> DataFrame:
+    """Per `MOMENT` that has an answer: its `n` requests and the `ANSWER` that came first.
 
     An event answers a request for the same pair that lies 0 to `wait` seconds before it. A range
     join would pair every request of a busy pair with every event. Here both sides shrink to one
     mark per second, and a window over `wait` seconds hands each mark the next event.
     """
-    moment = [*PAIR, "ts_epoch"]
     slot = F.floor(F.col("ts_epoch") / wait)
-    asked = requests.select(*moment, slot.alias("slot"), F.lit(True).alias("asked"))
+    asked = requests.select(*MOMENT, slot.alias("slot"), F.lit(1).alias("n"))
     # An event can also answer requests from the slot before its own.
     offered = events.select(
-        *moment,
+        *MOMENT,
         F.explode(F.array(slot - 1, slot)).alias("slot"),
         F.struct("ts_epoch", "event_id", "rating").alias("answer"),
     )
     from_the_end = Window.partitionBy(*PAIR, "slot").orderBy(F.desc("ts_epoch"))
-    answered = (
+    return (
         asked.unionByName(offered, allowMissingColumns=True)
-        .groupBy(*moment, "slot")
-        .agg(F.max("asked").alias("asked"), F.min("answer").alias("answer"))
+        .groupBy(*MOMENT, "slot")
+        .agg(F.count("n").alias("n"), F.min("answer").alias("answer"))
         .withColumn("answer", F.min("answer").over(from_the_end))
         .withColumn("wait_seconds", F.col("answer.ts_epoch") - F.col("ts_epoch"))
-        .where(F.col("asked") & (F.col("wait_seconds") <= wait))
-    )
-    return requests.join(answered, moment).select(
-        "request_id", "answer.event_id", "answer.rating", "wait_seconds"
+        .where((F.col("n") > 0) & (F.col("wait_seconds") <= wait))
+        .select(*MOMENT, "n", "answer.event_id", "answer.rating", "wait_seconds")
     )

@@ -13,8 +13,9 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
+from halfstar.session import shuffle_partitions
 from halfstar.storage.scratch import materialise
 
 BROADCAST_SETTING = "spark.halfstar.broadcastBytes"
@@ -98,7 +99,7 @@ class Lookup:
         The salt is the fact's input partition. That spreads even identical facts, and a retried
         task deals the same way. Facts with a null key match nothing and are spread likewise.
         """
-        partitions = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(self.rows.sparkSession)
         share = max(1, math.ceil(self.sums["n"] / (partitions * SHARES_PER_PARTITION)))
         n_salts = F.greatest(F.ceil(F.col("n") / share), F.lit(1)).cast("int")
 
@@ -133,9 +134,11 @@ def _extra_bytes_sql(value: str, kind: DataType) -> str:
     if isinstance(kind, (StringType, BinaryType)):
         return f"coalesce(octet_length({value}), 0L)"
     if isinstance(kind, ArrayType):
-        each = _extra_bytes_sql("element", kind.elementType)
-        inner = f"aggregate({value}, 0L, (bytes, element) -> bytes + {each})"
-        return f"coalesce(array_size({value}) * {FIELD_BYTES}L + {each if each == '0L' else inner}, 0L)"
+        size = f"array_size({value}) * {FIELD_BYTES}L"
+        if not isinstance(kind.elementType, NumericType):
+            each = _extra_bytes_sql("element", kind.elementType)
+            size = f"aggregate({value}, {size}, (bytes, element) -> bytes + {each})"
+        return f"coalesce({size}, 0L)"
     if isinstance(kind, StructType):
         inner = (_extra_bytes_sql(f"{value}.`{f.name}`", f.dataType) for f in kind)
         return " + ".join(f"{FIELD_BYTES} + {size}" for size in inner)

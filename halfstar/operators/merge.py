@@ -9,9 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators.copies import one_per_key
 from halfstar.operators.lookup import Lookup
-from halfstar.storage.tables import Table
-
-MAX_PARTS = 16
+from halfstar.storage.tables import MAX_PARTS, Table
 
 
 class MergeTable:
@@ -19,7 +17,7 @@ class MergeTable:
 
     That rule ignores repeats and the order of arrival, so replaying a merge changes nothing. A
     merge writes only its own rows, and reading settles them against the earlier ones. When
-    `max_parts` merges have piled up, they are folded into one part.
+    `max_parts` merges have piled up, they are folded together.
     """
 
     def __init__(
@@ -40,12 +38,11 @@ class MergeTable:
 
     def merge(self, rows: DataFrame, **notes: Any) -> None:
         self.table.append(self._current(rows), **notes)
-        if len(self.table.parts()) > self._max_parts:
-            self.compact()
+        self.table.compact(self._max_parts, self._current)
 
     def compact(self) -> None:
         """Rewrite the current rows as one part, which makes reading a plain scan again."""
-        self.table.replace(self.read(), **self.table.notes())
+        self.table.compact(1, self._current)
 
     def read(self) -> DataFrame:
         """The current rows.

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from halfstar.operators.copies import number_copies, repeat_rows
+from halfstar.operators.copies import fold_copies, repeat_rows
 from halfstar.operators.lookup import count_keys
 from halfstar.operators.ordering import exact_quantiles
 from halfstar.sources.site import PAIR
@@ -25,11 +25,11 @@ STAR_SCALE = (0.5, 5.0)
 # Strata lie between these quantiles of the target.
 STRATUM_LEVELS = (0.0, 0.25, 0.5, 0.75, 1.0)
 
-TICKET_COLUMNS = ("user_id", "movie_id", "ts_epoch")
-TICKET_DIGITS = 32
-DIGITS_PER_STEP = 2
+# Rows are drawn in the order of their tickets, which are pseudo-random numbers of this many bits.
+TICKET_BITS = 30
+BITS_PER_STEP = 10
 
-# The search for a stratum's last drawn row ends by sorting at most this many distinct rows.
+# The search for a stratum's cut ends once no more than this many rows are left to sort.
 MAX_SORTED_ROWS = 250_000
 
 
@@ -43,58 +43,64 @@ class Split:
     dropped: DataFrame
 
 
+@dataclass(frozen=True)
+class _Cut:
+    """Per stratum, the bin of tickets (`ticket >> shift`) in which the draw ends.
+
+    All lower bins are drawn, and `wanted` rows of this one.
+    """
+
+    shift: int
+    bins: dict[int, int]
+    wanted: dict[int, int]
+
+
 def stratified_holdout(
     rows: DataFrame, target: str = "rating", share: Fraction = HOLDOUT_SHARE, seed: int = SEED
 ) -> DataFrame:
-    """Like `draw`, but every copy of a repeated row has its own chance of being held out."""
-    numbered = materialise(number_copies(rows))
-    return draw(numbered, numbered.columns, "holdout", target, share, seed).drop("copy")
+    """A seeded `draw` in which every row, and every copy of a row, has a ticket of its own."""
+    numbered = repeat_rows(fold_copies(rows, "_copy"), "_copy")
+    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *numbered.columns), 64 - TICKET_BITS)
+    entries = materialise(numbered.withColumn("_ticket", ticket.cast("int")).drop("_copy"))
+    return draw(entries, "_ticket", target, share).drop("_ticket")
 
 
 def draw(
-    rows: DataFrame,
-    ticket_columns: Sequence[str],
-    salt: str,
-    target: str = "rating",
-    share: Fraction = HOLDOUT_SHARE,
-    seed: int = SEED,
+    rows: DataFrame, ticket: str, target: str, share: Fraction, ties: Sequence[Column] = ()
 ) -> DataFrame:
-    """Hold out exactly `ceil(n * share)` of each stratum's `n` rows.
+    """Hold out the `ceil(n * share)` rows with the lowest tickets of each stratum's `n`.
 
     Adds `stratum_lo`, `stratum_hi` and `held_out`. Strata lie between the distinct quartiles of
     `target`, which must not be null; they are closed on the right, and the lowest also on the
-    left. A row's ticket is the MD5 of seed, salt and `ticket_columns`. The lowest tickets are
-    drawn, so the result does not depend on order or partitioning.
+    left. Equal tickets are ordered by `ties`, the target and the other columns, so the result does
+    not depend on order or partitioning. `rows` is read several times and should be stored.
 
-    Ranking a stratum would put a quarter of the table in one task. Instead, the last row drawn
-    is found from histograms of the tickets, and all rows are compared with it where they lie.
+    Ranking a stratum would put a quarter of the table in one task. Instead, histograms of the
+    tickets locate the cut, only the rows close to it are sorted, and no other row is shuffled.
     """
     share = Fraction(str(share))
     if not 0 < share <= 1:
         raise ValueError("share must be above 0 and at most 1")
     breaks = sorted(set(exact_quantiles(rows, target, STRATUM_LEVELS, STAR_SCALE)))
     stratum = sum(((F.col(target) > edge).cast("int") for edge in breaks[1:-1]), F.lit(0))
-    ticket = F.md5(F.concat_ws("|", F.lit(f"{seed}|{salt}"), *ticket_columns)).alias("_ticket")
-    others = [name for name in rows.columns if name != target]
-    entries = rows.select(
-        stratum.alias("_stratum"), F.struct(ticket, target, *others).alias("_entry")
-    )
+    entries = rows.withColumn("_stratum", F.when(F.col(target).isNotNull(), stratum))
 
-    # One row per stratum, so four at most.
-    cuts = materialise(_last_drawn(entries, share))
-    decided = (
-        entries.join(F.broadcast(cuts.selectExpr("_stratum", "_entry AS _cut")), "_stratum")
-        .where("_entry != _cut")
-        .selectExpr("_stratum", "_entry", "_entry < _cut AS held_out")
-    )
-    # The cut can fall among copies of one row. Those are generated anew, to number them.
-    tied = repeat_rows(cuts, "copies").selectExpr("_stratum", "_entry", "copy < taken AS held_out")
+    cut = _find_cut(entries, ticket, share)
+    own_bin, cut_bin = F.shiftright(ticket, cut.shift), _for_stratum(cut.bins)
+    decided = entries.where(own_bin != cut_bin).withColumn("held_out", own_bin < cut_bin)
+
+    # Copies are folded for sorting and then generated anew, since the cut can fall among them.
+    in_order = Window.partitionBy("_stratum").orderBy(ticket, *ties, target, *rows.columns)
+    n_earlier = F.sum("_copy").over(in_order) - F.col("_copy")
+    close = fold_copies(entries.where(own_bin == cut_bin), "_copy").withColumn("_first", n_earlier)
+    is_drawn = F.col("_first") + F.col("_copy") < _for_stratum(cut.wanted)
+    settled = repeat_rows(close, "_copy").withColumn("held_out", is_drawn).drop("_first", "_copy")
 
     def bound(edges: list[float]) -> Column:
         return F.get(F.lit(edges or breaks).cast("array<double>"), "_stratum")
 
-    return decided.unionByName(tied).select(
-        *(F.col("_entry")[name].alias(name) for name in rows.columns),
+    return decided.unionByName(materialise(settled)).select(
+        *rows.columns,
         bound(breaks[:-1]).alias("stratum_lo"),
         bound(breaks[1:]).alias("stratum_hi"),
         "held_out",
@@ -135,63 +141,59 @@ def return_cold(holdout: DataFrame, train: DataFrame, keys: Sequence[str] = PAIR
 def three_way_split(rows: DataFrame, share: Fraction = HOLDOUT_SHARE, seed: int = SEED) -> Split:
     """Draw validation ratings, then test ratings from the remaining development set.
 
-    Cold validation rows return to development. Cold test rows are dropped. The two draws are
-    salted differently, or the second would take the tickets right behind those of the first.
+    Cold validation rows return to development. Cold test rows are dropped. Each draw goes by the
+    MD5 of `seed|salt|user_id|movie_id|ts_epoch`, which any other tool can reproduce. The salts
+    differ, or the second draw would take the rows right behind those of the first.
     """
 
+    def digest(salt: str) -> Column:
+        return F.md5(F.concat_ws("|", F.lit(f"{seed}|{salt}"), *PAIR, "ts_epoch"))
+
+    def leading_bits(salt: str) -> Column:
+        first_32 = F.conv(F.substring(digest(salt), 1, 8), 16, 10).cast("long")
+        return F.shiftright(first_32, 32 - TICKET_BITS).cast("int")
+
     def drawn_and_rest(pool: DataFrame, salt: str) -> tuple[DataFrame, DataFrame]:
-        flagged = draw(pool, TICKET_COLUMNS, salt, share=share, seed=seed)
-        flagged = materialise(flagged.drop("stratum_lo", "stratum_hi"))
-        rest = flagged.where("NOT held_out").drop("held_out")
-        return materialise(mark_known(flagged.where("held_out").drop("held_out"), rest)), rest
+        flagged = draw(pool, f"_{salt}", "rating", share, ties=[digest(salt)])
+        drawn = flagged.where("held_out").select(*pool.columns)
+        rest = flagged.where("NOT held_out").select(*pool.columns)
+        return materialise(mark_known(drawn, rest)), rest
 
-    outer, undrawn = drawn_and_rest(rows, "outer")
+    tickets = {f"_{salt}": leading_bits(salt) for salt in ("outer", "inner")}
+    outer, undrawn = drawn_and_rest(materialise(rows.withColumns(tickets)), "outer")
     development = undrawn.unionByName(outer.where("NOT known").drop("known"))
     inner, train = drawn_and_rest(development, "inner")
     return Split(
-        train=train,
-        test=inner.where("known").drop("known"),
-        validation=outer.where("known").drop("known"),
-        dropped=inner.where("NOT known").drop("known"),
+        train=train.select(*rows.columns),
+        test=inner.where("known").select(*rows.columns),
+        validation=outer.where("known").select(*rows.columns),
+        dropped=inner.where("NOT known").select(*rows.columns),
     )
 
 
-def _last_drawn(entries: DataFrame, share: Fraction) -> DataFrame:
-    """Per stratum: the last entry drawn, its number of `copies` and how many are `taken`.
-
-    Each step counts entries by two more ticket digits and keeps the one bin in 256 that holds the
-    cut. Only the first step reads the whole table.
-    """
-    candidates = entries.withColumn("copies", F.lit(1))
+def _find_cut(entries: DataFrame, ticket: str, share: Fraction) -> _Cut:
+    """Each step counts the rows by ten more bits of the ticket, and keeps one bin per stratum."""
     wanted: dict[int, int] = {}
-    for digits in range(DIGITS_PER_STEP, TICKET_DIGITS + 1, DIGITS_PER_STEP):
-        lead = F.substring("_entry._ticket", 1, digits)
+    for shift in range(TICKET_BITS - BITS_PER_STEP, -1, -BITS_PER_STEP):
+        own_bin = F.shiftright(ticket, shift)
         chosen: dict[int, Row] = {}
-        for stratum, bins in _count_by_lead(candidates, lead).items():
+        for stratum, bins in _histograms(entries, own_bin).items():
             wanted.setdefault(stratum, math.ceil(sum(part.n for part in bins) * share))
             chosen[stratum], wanted[stratum] = _bin_holding(bins, wanted[stratum])
-        leads = {stratum: part.lead for stratum, part in chosen.items()}
-        candidates = (
-            candidates.where(lead == _for_stratum(leads, "string"))
-            .groupBy("_stratum", "_entry")
-            .agg(F.sum("copies").alias("copies"))
-        )
-        if all(part.n_entries <= MAX_SORTED_ROWS for part in chosen.values()):
+        cut = _Cut(shift, {stratum: part.bin for stratum, part in chosen.items()}, wanted)
+        if all(part.n <= MAX_SORTED_ROWS for part in chosen.values()):
             break
-        candidates = materialise(candidates)
+        entries = entries.where(own_bin == _for_stratum(cut.bins))
+    return cut
 
-    so_far = F.sum("copies").over(Window.partitionBy("_stratum").orderBy("_entry"))
-    taken = _for_stratum(wanted, "bigint") - (so_far - F.col("copies"))
-    return candidates.withColumn("taken", taken).where("taken BETWEEN 1 AND copies")
 
-
-def _count_by_lead(candidates: DataFrame, lead: Column) -> dict[int, list[Row]]:
-    counts = candidates.groupBy(F.col("_stratum").alias("stratum"), lead.alias("lead")).agg(
-        F.sum("copies").alias("n"), F.count("*").alias("n_entries")
-    )
+def _histograms(entries: DataFrame, own_bin: Column) -> dict[int, list[Row]]:
+    counts = entries.groupBy(F.col("_stratum").alias("stratum"), own_bin.alias("bin"))
     bins = defaultdict(list)
-    for part in sorted(counts.collect(), key=lambda part: part.lead):
+    for part in sorted(counts.agg(F.count("*").alias("n")).collect(), key=lambda part: part.bin):
         bins[part.stratum].append(part)
+    if None in bins:
+        raise ValueError("rows without a target cannot be stratified")
     return bins
 
 
@@ -204,6 +206,6 @@ def _bin_holding(bins: list[Row], rank: int) -> tuple[Row, int]:
     raise RuntimeError("the input changed while the holdout was drawn")
 
 
-def _for_stratum(values: Mapping[int, object], kind: str) -> Column:
-    listed = [values.get(stratum) for stratum in range(len(STRATUM_LEVELS) - 1)]
-    return F.get(F.lit(listed).cast(f"array<{kind}>"), "_stratum")
+def _for_stratum(values: Mapping[int, int]) -> Column:
+    listed = [values.get(stratum, 0) for stratum in range(len(STRATUM_LEVELS) - 1)]
+    return F.get(F.lit(listed), "_stratum")

@@ -67,7 +67,15 @@ def build_enriched(
     return table.read()
 
 
-def convert_to_tsv(lines: DataFrame, output: str, source: str = "source_file") -> DataFrame:
+def convert_files_to_tsv(spark: SparkSession, rating_files: str, output: str) -> DataFrame:
+    """`convert_to_tsv` for files. Each `source` is a file's name and a digest of its whole path."""
+    name = F.substring_index("source_file", "/", -1)
+    source = F.concat_ws("-", name, F.hex(F.xxhash64("source_file")))
+    lines = read_lines(spark, rating_files).withColumn("source", source)
+    return convert_to_tsv(lines, output, "source")
+
+
+def convert_to_tsv(lines: DataFrame, output: str, source: str) -> DataFrame:
     """Write each `line` with tabs for separators, in one subfolder per value of `source`.
 
     Returns `(<source>, tsv_line)` as written.

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import fields
 from functools import cache, partial
 
@@ -16,12 +15,12 @@ from halfstar.storage.stages import Stages
 def split_ratings(spark: SparkSession, ratings: str, output: str, seed: int = SEED) -> Split:
     """Split a Parquet table into the tables `train`, `test`, `validation` and `dropped`."""
     stages = Stages(spark, output, [ratings], seed=seed)
-    return write_split(stages, partial(load_ratings, spark, ratings), seed)
+    return write_split(stages, load_ratings(spark, ratings), seed)
 
 
-def write_split(stages: Stages, ratings: Callable[[], DataFrame], seed: int) -> Split:
+def write_split(stages: Stages, ratings: DataFrame, seed: int) -> Split:
     """Write each set as a stage. The split is reproducible, so a restart can add missing sets."""
-    split = cache(lambda: three_way_split(ratings(), seed=seed))
+    split = cache(lambda: three_way_split(ratings, seed=seed))
 
     def build(name: str) -> DataFrame:
         return getattr(split(), name)

@@ -15,7 +15,7 @@ from halfstar.models.grid import PENALTY_GRID
 from halfstar.models.rankings import best_and_worst
 from halfstar.models.summaries import shrinkage
 from halfstar.models.time_effects import COARSE_UNITS
-from halfstar.operators.profiles import activity_histogram, panel_matrix, profile
+from halfstar.operators.profiles import activity_histogram, panel_cells, profile
 from halfstar.operators.splits import SEED, Split
 from halfstar.plans.ingest import read_catalogue
 from halfstar.plans.splitting import write_split
@@ -66,20 +66,20 @@ class Study:
         self._stages = Stages(spark, output, inputs, seed=seed, grid=list(grid))
 
     @cached_property
-    def archive(self) -> dict[str, DataFrame]:
-        """The typed `ratings` and `catalogue`, and the bad rating lines in `quarantine`."""
-        lines = read_lines(self._spark, self._rating_files)
-        builds = {
-            "ratings": (partial(parse_rating_lines, lines), "parquet"),
-            "quarantine": (partial(bad_rating_lines, lines), "text"),
-            "catalogue": (partial(read_catalogue, self._spark, self._catalogue_file), "parquet"),
-        }
-        writes = [partial(self._stages.table, name, *how) for name, how in builds.items()]
-        return dict(zip(builds, run_together(self._spark, writes)))
+    def catalogue(self) -> DataFrame:
+        read = partial(read_catalogue, self._spark, self._catalogue_file)
+        return self._stages.table("catalogue", read)
 
     @cached_property
     def split(self) -> Split:
-        return write_split(self._stages, lambda: self.archive["ratings"], self._seed)
+        """The sets of valid ratings. The catalogue and the `quarantine` are written alongside."""
+        lines = read_lines(self._spark, self._rating_files)
+        jobs = [
+            partial(write_split, self._stages, parse_rating_lines(lines), self._seed),
+            partial(self._stages.table, "quarantine", partial(bad_rating_lines, lines), "text"),
+            lambda: self.catalogue,
+        ]
+        return run_together(self._spark, jobs)[0]
 
     @cached_property
     def training(self) -> Training:
@@ -90,6 +90,10 @@ class Study:
         """The movie, user and day model without penalties."""
         return self.training.model([0] * len(METHODS))
 
+    @property
+    def final_model(self) -> AdditiveModel:
+        return self.training.final_model
+
     @cached_property
     def comparison(self) -> DataFrame:
         """The test errors of the seven unpenalised models."""
@@ -122,7 +126,7 @@ class Study:
     def _build_leaderboard(self) -> DataFrame:
         # Tuning comes first because its fit also yields the unpenalised effects.
         tuned = self.training.penalties
-        validation = validate(self.training.final_model, with_day(self.split.validation))
+        validation = validate(self.final_model, with_day(self.split.validation))
         results = [self.comparison, tuned, validation.withColumn("method", F.lit("validation"))]
         position = F.array_position(F.lit(list(LEADERBOARD_ORDER)), F.col("method")).cast("int")
         return (
@@ -133,14 +137,14 @@ class Study:
         )
 
     def _sections(self) -> dict[str, Build]:
-        train, training, catalogue = self.split.train, self.training, self.archive["catalogue"]
+        train, training, catalogue = self.split.train, self.training, self.catalogue
 
         def shrinkage_of(term: str) -> Build:
-            return lambda: shrinkage(self.raw_model, training.final_model, term)
+            return lambda: shrinkage(self.raw_model, self.final_model, term)
 
         return {
             "profile_ratings": lambda: profile(train),
-            "panel_rating_matrix": lambda: panel_matrix(train, catalogue),
+            "panel_rating_matrix": lambda: panel_cells(train, catalogue),
             "movie_popularity_histogram": lambda: activity_histogram(train, "movie_id", "n_movies"),
             "user_activity_histogram": lambda: activity_histogram(train, "user_id", "n_users"),
             "sweep_movie": lambda: training.curves["movie_reg"],
@@ -148,7 +152,7 @@ class Study:
             "sweep_movie_user_day": lambda: training.curves["day_reg"],
             "compare_additive_models": lambda: self.comparison,
             "best_worst_movies": lambda: best_and_worst(self.raw_model, catalogue),
-            "best_worst_movies_regularised": lambda: best_and_worst(training.final_model, catalogue),
+            "best_worst_movies_regularised": lambda: best_and_worst(self.final_model, catalogue),
             "shrinkage_movies": shrinkage_of("movie"),
             "shrinkage_users": shrinkage_of("user"),
             "shrinkage_days": shrinkage_of("day"),

@@ -75,9 +75,8 @@ class Training:
         """`(method, lam, rmse, n_scored)`: the best point of each curve."""
         return self._stages.table("penalties", self._choose_penalties)
 
-    @cached_property
-    def model_folder(self) -> str:
-        """Where the final model is saved. Each of its terms has the penalty of its own method."""
+    def save_final_model(self) -> str:
+        """Save the model whose terms each take their own method's penalty. Returns its folder."""
         spark, path, stamp = self._stages.spark, self._stages.path("model"), self._stages.stamp
         if model_notes(spark, path).get("stamp") != stamp:
             chosen = {row.method: row.lam for row in self.penalties.collect()}
@@ -86,7 +85,7 @@ class Training:
 
     @cached_property
     def final_model(self) -> AdditiveModel:
-        return load_model(self._stages.spark, self.model_folder)
+        return load_model(self._stages.spark, self.save_final_model())
 
     def model(self, penalties: Sequence[float]) -> AdditiveModel:
         """The first terms with these penalties, read off the tuning fit if this run made one."""
@@ -100,9 +99,7 @@ class Training:
         return materialise(self._fit.curves(self._test, REQUIRED_TERMS, terms))
 
     def _choose_penalties(self) -> DataFrame:
-        labelled = (
-            curve.select(F.lit(method).alias("method"), "*") for method, curve in self.curves.items()
-        )
+        labelled = (self.curves[name].select(F.lit(name).alias("method"), "*") for name in METHODS)
         best = reduce(DataFrame.unionByName, labelled).where("is_best").drop("is_best")
         _require_all(METHODS, [row.method for row in best.collect()])
         return best

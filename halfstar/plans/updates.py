@@ -71,9 +71,11 @@ class MovieTotals:
 
     def update(self, events: DataFrame) -> None:
         """Add the batch's new ratings, each event once. Withdrawals take nothing back."""
-        fresh = new_ratings(events).select("event_id", "movie_id", "rating").distinct()
+        arrived = new_ratings(events).select("event_id", "movie_id", "rating")
+        fresh = arrived.distinct()
         if self._ledger.exists():
-            fresh = fresh.join(self._ledger.read().select("event_id"), "event_id", "anti")
+            repeats = Lookup.of_keys(arrived, ["event_id"]).join(self._ledger.read(), how="semi")
+            fresh = fresh.join(repeats.select("event_id"), "event_id", "anti")
         self._ledger.append(fresh)
 
         parts = self._ledger.parts()

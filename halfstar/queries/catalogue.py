@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models import traits
 from halfstar.operators.catalogue import apply_edits, enrich
-from halfstar.queries.definitions import BASELINE, PROBE, TEST, TRAIN, fitted, joined, rmse, statement
+from halfstar.queries.definitions import (
+    BASELINE,
+    PROBE,
+    TEST,
+    TRAIN,
+    fitted,
+    joined,
+    rmse,
+    statement,
+)
 from halfstar.sources.site import read_ratings, read_table
 
 _GENRES = """list_sort(list_distinct(
@@ -18,7 +27,7 @@ def enrich_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return enrich(read_table(spark, folder, "ratings"), read_table(spark, folder, "movies"))
 
 
-ENRICH_RATINGS_SQL = "SELECT ratings.*, title, genres FROM ratings LEFT JOIN movies USING (movie_id)"
+ENRICH_RATINGS_SQL = "SELECT * FROM ratings LEFT JOIN movies USING (movie_id)"
 
 
 def rated_movie_titles(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +46,8 @@ RATED_MOVIE_TITLES_SQL = statement(
 
 def apply_movie_edits(spark: SparkSession, folder: str) -> DataFrame:
     """The catalogue as it stands after all edits and removals."""
-    return apply_edits(read_table(spark, folder, "movies"), read_table(spark, folder, "movie_edits"))
+    edits = read_table(spark, folder, "movie_edits")
+    return apply_edits(read_table(spark, folder, "movies"), edits)
 
 
 APPLY_MOVIE_EDITS_SQL = statement(

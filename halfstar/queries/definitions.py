@@ -111,7 +111,8 @@ def with_best(curve: str, penalties: str = "lam", error: str = "rmse") -> str:
 def _curve(terms: Sequence[str]) -> str:
     return f"""errors_{terms[-1]} AS (
         SELECT lam, {rmse(terms)} AS rmse, count({predicted(terms)}) AS n_scored
-        FROM grid LEFT JOIN (FROM {joined("(FROM test, grid)", terms, "swept", ["lam"])}) USING (lam)
+        FROM grid LEFT JOIN (FROM {joined("(FROM test, grid)", terms, "swept", ["lam"])})
+            USING (lam)
         GROUP BY lam),
     curve_{terms[-1]} AS ({with_best(f"errors_{terms[-1]}")})"""
 

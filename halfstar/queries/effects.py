@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,8 +112,8 @@ WEEKDAY_AND_SEASON_EFFECTS_SQL = statement(
 def event_value_effects(spark: SparkSession, folder: str) -> DataFrame:
     """The shrunk additive model on another table: event values by type, user and day."""
     events = without_nulls(read_table(spark, folder, "events"), ["event_type", "user_id", "ts"])
-    events = events.where(F.abs("value") < float("inf"))
-    events = with_day(events.withColumn("ts_epoch", F.floor(epoch_seconds(F.col("ts"))).cast("long")))
+    seconds = F.floor(epoch_seconds(F.col("ts"))).cast("long")
+    events = with_day(events.where(F.abs("value") < math.inf).withColumn("ts_epoch", seconds))
     model = fit_effects(events, shrunk(Term("event_type", ("event_type",)), USER, DAY), "value")
     table = coefficients(model, lambda term: F.col(*term.keys).cast("string"), F.lit("all"))
     return table.drop("lam")
@@ -140,9 +141,9 @@ EVENT_VALUE_EFFECTS_SQL = statement(
 def joint_penalised_effects(spark: SparkSession, folder: str) -> DataFrame:
     """Movie and user effects at the exact penalised least squares minimum, added to the mean."""
     model = fit_joint_effects(read_ratings(spark, folder))
-    mu = double(model.mean)
     return (
         coefficients(model, lambda term: F.col(*term.keys), F.lit(0))
         .where("term != 'mean'")
-        .select("term", "term_key", "n", mu.alias("mu"), (mu + F.col("estimate")).alias("adjusted_mean"))
+        .withColumn("mu", double(model.mean))
+        .selectExpr("term", "term_key", "n", "mu", "mu + estimate AS adjusted_mean")
     )

@@ -8,7 +8,7 @@ from halfstar.models import rankings
 from halfstar.models.additive import MOVIE, fit_effects
 from halfstar.plans.training import raw_and_tuned
 from halfstar.queries.definitions import FINAL_MODEL, PROBE, RAW, TRAIN, fitted, statement
-from halfstar.sources.site import PAIR, read_ratings, read_table
+from halfstar.sources.site import read_ratings, read_table
 
 
 def best_worst_movies(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,9 +41,7 @@ BEST_WORST_MOVIES_REGULARISED_SQL = statement(FINAL_MODEL, _best_and_worst_sql("
 
 def recommend_movies(spark: SparkSession, folder: str) -> DataFrame:
     """For every user, the ten movies of highest shrunk effect that they have not rated."""
-    train = read_ratings(spark, folder)
-    ranking = rankings.rank_movies(train, ["shrunk"])
-    return rankings.personal_lists(train.select(*PAIR).distinct(), ranking).drop("ranker")
+    return rankings.recommend(read_ratings(spark, folder))
 
 
 _LISTS = """seen AS (SELECT DISTINCT user_id, movie_id FROM train),
@@ -70,7 +68,7 @@ RECOMMEND_MOVIES_SQL = statement(
 
 
 def evaluate_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """How well top-ten lists by raw effect, shrunk effect and popularity foresee what users like."""
+    """How well top-ten lists by raw effect, shrunk effect and popularity foresee likes."""
     probe = read_ratings(spark, folder, "probe_ratings")
     return rankings.evaluate_rankers(read_ratings(spark, folder), probe)
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.storage.files import child
+from halfstar.storage.tables import data_folders
 
 RATING_COLUMNS = ("user_id", "movie_id", "rating", "ts_epoch")
 PAIR = ("user_id", "movie_id")
@@ -44,11 +45,16 @@ def without_nulls(rows: DataFrame, columns: Sequence[str] = RATING_COLUMNS) -> D
     return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
+def load(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The declared columns of plain Parquet files, or of a `Table` that another job wrote."""
+    return spark.read.schema(schema).parquet(*data_folders(spark, path))
+
+
 def load_ratings(spark: SparkSession, path: str) -> DataFrame:
-    """The usable ratings of a Parquet table: those with user, movie, stars and time."""
-    return without_nulls(spark.read.schema(RATING_SCHEMA).parquet(str(path)))
+    """The usable ratings at a path: those with user, movie, stars and time."""
+    return without_nulls(load(spark, path, RATING_SCHEMA))
 
 
 def read_ratings(spark: SparkSession, folder: str, name: str = "ratings") -> DataFrame:
     """The usable ratings of one of the site's three rating tables."""
-    return load_ratings(spark, table_path(folder, name))
+    return without_nulls(read_table(spark, folder, name))

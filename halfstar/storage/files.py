@@ -18,9 +18,9 @@ def unique_name(label: str) -> str:
     return f"{label}-{uuid.uuid4().hex}"
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A digest of the names, sizes and times of the files at a path. Their content is not read."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path))
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the names, sizes and times of the files at some paths, without reading them."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     n_files, value = listing.agg(F.count("*"), digest).collect()[0]
     return f"{n_files}:{value}"
@@ -37,6 +37,16 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def any_match(self, pattern: str) -> bool:
+        return bool(self._system.globStatus(self._path(pattern)))
+
+    def size(self, path: str) -> int:
+        """The bytes of all files under a path."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
+    def remove(self, path: str) -> None:
+        self._system.delete(self._path(path), True)
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

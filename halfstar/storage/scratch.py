@@ -2,7 +2,7 @@
 
 A written table outlives any executor, cuts the lineage of iterative jobs, and lets later steps
 read only the columns they need. Each application writes under its own `halfstar-<application id>`
-folder, which can be expired once the application has ended.
+folder.
 """
 
 from __future__ import annotations
@@ -12,10 +12,13 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.storage.files import child, unique_name
+from halfstar.storage.files import Files, child, unique_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The tables that `materialise` has written in this process and that have not been removed yet.
+_written: list[str] = []
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder that every executor can reach."""
@@ -27,9 +30,20 @@ def materialise(rows: DataFrame) -> DataFrame:
     """Compute the rows now, once, and return them as a scan of a scratch table."""
     path = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
+    _written.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def release_scratch(spark: SparkSession) -> None:
+    """Remove the tables that this process has materialised, and nothing else.
+
+    Call it between jobs. Results and models that were not written to an output become unreadable.
+    """
+    while _written:
+        path = _written.pop()
+        Files(spark, path).remove(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

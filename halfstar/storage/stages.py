@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.session import run_together
 from halfstar.storage.files import child, fingerprint
-from halfstar.storage.tables import Table
+from halfstar.storage.tables import Table, data_folders
 
 Build = Callable[[], DataFrame]
 
@@ -28,7 +28,8 @@ class Stages:
     ) -> None:
         self.spark = spark
         self.output = output
-        digests = run_together(spark, [partial(fingerprint, spark, path) for path in inputs])
+        listings = [partial(fingerprint, spark, data_folders(spark, path)) for path in inputs]
+        digests = run_together(spark, listings)
         self.stamp = json.dumps([digests, settings], sort_keys=True, default=str)
 
     def path(self, name: str) -> str:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,11 @@ from pyspark.sql.types import StructType
 
 from halfstar.storage.files import Files, child, unique_name
 
+MAX_PARTS = 16
+
+# The oldest part is rewritten once the later ones add up to this share of its size.
+REWRITE_SHARE = 0.25
+
 
 class CommitLog:
     """JSON records numbered from 1 in a folder's `_commits`. The last one is in force."""
@@ -63,6 +68,7 @@ class Table:
         self.path = str(path)
         self._file_format = file_format
         self._partition_by = list(partition_by)
+        self._files = Files(spark, self.path)
         self._log = CommitLog(spark, self.path)
 
     def exists(self) -> bool:
@@ -83,6 +89,9 @@ class Table:
             raise FileNotFoundError(f"{self.path} holds no finished table")
         folders = [child(self.path, part) for part in (record["parts"] if parts is None else parts)]
         schema = StructType.fromJson(record["schema"])
+        # Without rows there are no partition folders, and Spark cannot place those columns.
+        if record["partitioned"] and not self._files.any_match(child(folders[0], "*=*")):
+            return self.spark.createDataFrame([], schema)
         return self.spark.read.load(folders, record["format"], schema)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
@@ -91,8 +100,26 @@ class Table:
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add `rows` to the content."""
+        if self._partition_by:
+            raise ValueError("a partitioned table can only be replaced")
         self._write(rows, self.parts(), notes)
 
+    def compact(
+        self, max_parts: int = MAX_PARTS, fold: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """If there are more than `max_parts` parts, rewrite them as one, passed through `fold`.
+
+        The oldest part is left alone while it dwarfs the others, so that a trickle of changes
+        does not rewrite a large table again and again.
+        """
+        parts = self.parts()
+        if len(parts) <= max_parts:
+            return
+        oldest, *later = (self._files.size(child(self.path, part)) for part in parts)
+        n_kept = int(max_parts > 1 and sum(later) < REWRITE_SHARE * oldest)
+        rows = self.read(parts[n_kept:])
+        self._write(fold(rows) if fold else rows, parts[:n_kept], self.notes())
+
     def _write(self, rows: DataFrame, kept: list[str], notes: dict[str, Any]) -> None:
         part = unique_name("part")
         rows.write.save(
@@ -101,8 +128,14 @@ class Table:
         self._log.commit(
             {
                 "format": self._file_format,
+                "partitioned": bool(self._partition_by),
                 "schema": rows.schema.jsonValue(),
                 "parts": [*kept, part],
                 "notes": notes,
             }
         )
+
+
+def data_folders(spark: SparkSession, path: str) -> list[str]:
+    """Where the rows at a path lie: the current parts if it is a `Table`, else the path itself."""
+    return [child(path, part) for part in Table(spark, path).parts()] or [str(path)]

@@ -1,31 +1,36 @@
 """Running aggregates of the rating feed: movie effects, daily activity and a model's daily error.
 
-Their results have one row per movie or per day. Each batch publishes the whole result as the table
-`<output>/current`, which corrects earlier days and makes a repeated batch harmless.
+Each job keeps sums per movie or per day. A batch adds its new events to them and publishes the sums
+together with the result as the table `<output>/current`. So late events correct earlier days, and
+readers always see the whole result of some batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from halfstar.functions.numeric import double, rmse, shrunk_mean, snap_to_zero
+from halfstar.functions.numeric import double, shrunk_mean, snap_to_zero
 from halfstar.functions.periods import epoch_seconds, with_day
-from halfstar.models.additive import DEFAULT_PENALTY, AdditiveModel, key_totals
+from halfstar.models.additive import DEFAULT_PENALTY, AdditiveModel
 from halfstar.models.evaluation import RMSE_GOAL
-from halfstar.operators.feed import new_ratings
+from halfstar.operators.feed import MOMENT, new_ratings
 from halfstar.sources.site import PAIR, without_nulls
 from halfstar.storage.files import child
 from halfstar.storage.tables import Table
-from halfstar.streaming.runtime import cached, each_event_once, for_each_batch
+from halfstar.streaming.runtime import cached, first_deliveries, for_each_batch
 
 LATE_AFTER_SECONDS = 3600
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def read_current(spark: SparkSession, output: str) -> DataFrame:
     """The latest result of any job in this module."""
-    return _current(spark, output).read()
+    return _current(spark, output).read().drop("sums")
 
 
 def start_movie_effects(
@@ -33,62 +38,91 @@ def start_movie_effects(
 ) -> StreamingQuery:
     """Keep `(movie_id, n, mean_rating, mu, b_movie)` over all ratings of the feed.
 
-    The state is each movie's count and sum. Effects are derived when publishing, because a new
-    rating moves the mean and with it the effect of every movie.
+    A new rating moves the mean, and with it the effect of every movie.
     """
-    table = _current(feed.sparkSession, output)
 
-    def publish(batch: DataFrame, _: int) -> None:
-        with cached(batch) as totals:
-            mu = double(totals.selectExpr("sum(total) / sum(n)").collect()[0][0])
-            effects = totals.select(
-                "movie_id",
-                "n",
-                F.expr("total / n AS mean_rating"),
-                mu.alias("mu"),
-                shrunk_mean(F.col("total"), F.col("n"), penalty, centre=mu).alias("b_movie"),
-            )
-            table.replace(snap_to_zero(effects, "b_movie"))
+    def terms(events: DataFrame) -> DataFrame:
+        return _summands(events, "movie_id", {"n": F.lit(1), "total": F.col("rating")})
+
+    def result(movies: DataFrame) -> DataFrame:
+        n, total = F.col("sums.n"), F.col("sums.total")
+        mu = double(movies.agg(F.sum(total) / F.sum(n)).collect()[0][0])
+        effect = shrunk_mean(total, n, penalty, centre=mu)
+        columns = {"n": n, "mean_rating": total / n, "mu": mu, "b_movie": effect}
+        return snap_to_zero(movies.withColumns(columns), "b_movie")
 
-    totals = key_totals(each_event_once(new_ratings(feed)), ["movie_id"], "rating")
-    return for_each_batch(totals, publish, output, "movie_effects", every, mode="complete")
+    events = new_ratings(feed).select("event_id", "movie_id", "rating")
+    return _keep_sums(events, terms, result, output, every)
 
 
 def start_daily_activity(feed: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep `(day, n_events, n_withdrawn, n_late, mean_rating)` by the events' own time."""
-    events = with_day(each_event_once(without_nulls(feed, [*PAIR, "ts_epoch"])))
+    counts = {
+        "n_events": F.lit(1),
+        "n_withdrawn": F.col("withdrawn").cast("int"),
+        "n_late": F.col("late").cast("int"),
+    }
+
+    def terms(events: DataFrame) -> DataFrame:
+        given = F.when(~F.col("withdrawn"), F.col("rating"))
+        ratings = {"n_given": given.isNotNull().cast("int"), "total": given}
+        return _summands(events, "day", counts | ratings)
+
+    def result(days: DataFrame) -> DataFrame:
+        days = days.withColumns({name: F.col("sums")[name] for name in counts})
+        return days.withColumn("mean_rating", F.try_divide("sums.total", "sums.n_given"))
+
     delay = epoch_seconds(F.col("received_at")) - F.col("ts_epoch")
-    days = events.groupBy("day").agg(
-        F.count("*").alias("n_events"),
-        F.count_if("withdrawn").alias("n_withdrawn"),
-        F.count_if(delay > LATE_AFTER_SECONDS).alias("n_late"),
-        F.avg(F.when(~F.col("withdrawn"), F.col("rating"))).alias("mean_rating"),
+    events = with_day(without_nulls(feed, MOMENT)).select(
+        "event_id", "day", "rating", "withdrawn", (delay > LATE_AFTER_SECONDS).alias("late")
     )
-    return _publish_each_batch(days, output, "daily_activity", every)
+    return _keep_sums(events, terms, result, output, every)
 
 
 def start_error_monitor(
     feed: DataFrame, model: AdditiveModel, output: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep `(day, n_scored, n_cold, rmse, meets_goal)` for a fixed model on incoming ratings."""
-    predicted = model.predict(with_day(each_event_once(new_ratings(feed))))
-    error = F.col("rating") - F.col("prediction")
-    days = predicted.groupBy("day").agg(
-        F.count(error).alias("n_scored"),
-        F.count_if(error.isNull()).alias("n_cold"),
-        rmse(error).alias("rmse"),
-        (rmse(error) < RMSE_GOAL).alias("meets_goal"),
-    )
-    return _publish_each_batch(days, output, "error_monitor", every)
 
+    def terms(events: DataFrame) -> DataFrame:
+        square = (F.col("rating") - F.col("prediction")) ** 2
+        is_scored = model.knows().cast("int")
+        errors = {"n_scored": is_scored, "n_cold": 1 - is_scored, "squares": square}
+        return _summands(model.predict(events), "day", errors)
+
+    def result(days: DataFrame) -> DataFrame:
+        rmse = F.sqrt(F.try_divide("sums.squares", "sums.n_scored"))
+        days = days.select("*", "sums.n_scored", "sums.n_cold")
+        return days.withColumns({"rmse": rmse, "meets_goal": rmse < RMSE_GOAL})
+
+    events = with_day(new_ratings(feed)).select("event_id", *PAIR, "day", "rating")
+    return _keep_sums(events, terms, result, output, every)
 
-def _publish_each_batch(
-    result: DataFrame, output: str, name: str, every: str | None
+
+def _keep_sums(
+    events: DataFrame, terms: Step, result: Step, output: str, every: str | None
 ) -> StreamingQuery:
-    table = _current(result.sparkSession, output)
-    return for_each_batch(
-        result, lambda rows, _: table.replace(rows), output, name, every, mode="complete"
-    )
+    """Sum the `terms` of each event once per key, and publish the columns that `result` adds."""
+    table = _current(events.sparkSession, output)
+
+    def update(batch: DataFrame, number: int) -> None:
+        if table.notes().get("batch") == number:
+            # Counted before a stop. It must still be run, for Spark to save its state.
+            batch.write.format("noop").mode("append").save()
+            return
+        rows = terms(batch)
+        if table.exists():
+            rows = table.read().select(*rows.columns).union(rows)
+        key, names = rows.columns[0], rows.schema["sums"].dataType.names
+        added = F.struct(*(F.sum(F.col("sums")[name]).alias(name) for name in names))
+        with cached(rows.groupBy(key).agg(added.alias("sums"))) as sums:
+            table.replace(result(sums), batch=number)
+
+    return for_each_batch(first_deliveries(events), update, output, "current", every, "update")
+
+
+def _summands(events: DataFrame, key: str, values: Mapping[str, Column]) -> DataFrame:
+    return events.select(key, F.struct(*(v.alias(n) for n, v in values.items())).alias("sums"))
 
 
 def _current(spark: SparkSession, output: str) -> Table:

@@ -8,13 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.functions.periods import DAY_SECONDS, with_day
 from halfstar.models.additive import AdditiveModel
-from halfstar.operators.feed import first_answers, new_ratings
+from halfstar.operators.feed import ANSWER, MOMENT, new_ratings, next_answers
 from halfstar.operators.lookup import Lookup
 from halfstar.operators.merge import MergeTable
 from halfstar.sources.site import PAIR, RATING_COLUMNS, without_nulls
 from halfstar.storage.files import child
 from halfstar.storage.tables import Table
-from halfstar.streaming.runtime import append_to_files, for_each_batch
+from halfstar.streaming.runtime import append_to_files, cached, for_each_batch
 
 
 def start_scoring(
@@ -39,26 +39,26 @@ def start_outcomes(
     wait: int = DAY_SECONDS,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep `first_answers` of two streams, whichever side comes first and however late.
+    """Keep `(request_id, event_id, rating, wait_seconds)`: each request's earliest answer, if any.
 
-    Spark's stream-to-stream join would emit every request and event of a busy pair against each
-    other. Instead both streams go to one table of `arrivals`. A batch looks up the arrivals near
-    its own, in pair and time, and merges their answers into `outcomes`, where the earliest wins.
+    Either side may come first, and at any delay. Spark's stream-to-stream join would emit every
+    request and event of a busy pair against each other. Instead both streams go to one table of
+    `arrivals`. A batch looks up the arrivals near its own and merges their answers into
+    `outcomes`, where the earliest wins.
     """
     arrivals = Table(feed.sparkSession, child(output, "arrivals"))
     outcomes = _outcomes(feed.sparkSession, output)
-    place = [*PAIR, "slot"]
 
     def update(batch: DataFrame, number: int) -> None:
         if arrivals.notes().get("batch") != number:
+            arrivals.compact()
             slot = F.floor(F.col("ts_epoch") / wait)
             arrivals.append(batch.withColumn("slot", slot), batch=number)
-        # A request looks forward into the next slot, and an event back into the one before.
-        reach = F.expr("array(slot, slot + if(request_id IS NULL, -1, 1))")
-        new = arrivals.read(arrivals.parts()[-1:]).select(*PAIR, F.explode(reach).alias("slot"))
-        near = Lookup.of_keys(new, place).join(arrivals.read(), how="semi").drop("slot")
-        asked = near.where("request_id IS NOT NULL").select("request_id", *PAIR, "ts_epoch")
-        outcomes.merge(first_answers(asked, near.where("request_id IS NULL"), wait))
+        with cached(_near_the_latest(arrivals)) as near:
+            asked = near.where("request_id IS NOT NULL").select("request_id", *MOMENT)
+            with cached(next_answers(asked, near.where("request_id IS NULL"), wait)) as answers:
+                answered = Lookup.measure(answers, MOMENT).join(asked, *ANSWER, how="inner")
+                outcomes.merge(answered.select("request_id", *ANSWER))
 
     events = new_ratings(feed).select("event_id", *RATING_COLUMNS)
     both = without_nulls(requests, requests.columns).unionByName(events, allowMissingColumns=True)
@@ -69,6 +69,16 @@ def read_outcomes(spark: SparkSession, output: str) -> DataFrame:
     return _outcomes(spark, output).read()
 
 
+def _near_the_latest(arrivals: Table) -> DataFrame:
+    """The arrivals that could answer, or be answered by, those of the latest batch.
+
+    A request looks forward into the next slot of time, and an event back into the one before.
+    """
+    reach = F.explode(F.expr("array(slot, slot + if(request_id IS NULL, -1, 1))"))
+    places = arrivals.read(arrivals.parts()[-1:]).select(*PAIR, reach.alias("slot"))
+    return Lookup.of_keys(places, places.columns).join(arrivals.read(), how="semi").drop("slot")
+
+
 def _outcomes(spark: SparkSession, output: str) -> MergeTable:
     order = ["wait_seconds", "event_id"]
     return MergeTable(spark, child(output, "outcomes"), ["request_id"], order, least=True)

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from halfstar.sources.archive import name_lines
@@ -44,13 +45,17 @@ def watch_lines(
     return name_lines(_watch(spark, files_per_batch).text(str(folder)))
 
 
-def each_event_once(events: DataFrame) -> DataFrame:
-    """Drop repeated deliveries.
+def first_deliveries(events: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it. Needs the output mode 'update'.
 
-    An event may come again at any later time, so no watermark can end the wait. The state holds
-    the ids alone.
+    `dropDuplicates` would send every copy of an event to one task, whereas an aggregate folds the
+    copies before the shuffle. The current timestamp names the batch, also when that is replayed,
+    so a row is new if it has been seen at one timestamp only. An event may come again at any later
+    time, which is why no watermark clears the state.
     """
-    return events.dropDuplicates(["event_id"])
+    sightings = events.withColumn("_batch", F.current_timestamp()).groupBy(*events.columns)
+    is_new = F.min("_batch") == F.max("_batch")
+    return sightings.agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")
 
 
 def append_to_files(
