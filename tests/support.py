@@ -1,4 +1,4 @@
-"""Helpers for comparing results, whatever their row order."""
+"""Helpers for building inputs, stopping jobs and comparing results."""
 
 from __future__ import annotations
 
@@ -6,15 +6,30 @@ import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from halfstar.operators.lookup import BROADCAST_SETTING
 from halfstar.session import build_session
-from halfstar.sources.site import SCHEMAS, table_path
+from halfstar.sources.site import RATING_SCHEMA, SCHEMAS, table_path
+from halfstar.storage.files import Files
+
+# Tests run many tiny jobs, for which the optimising compiler costs more than it saves.
+QUICK_START_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
+# Makes every join take the path that tables too large to broadcast would take.
+NO_BROADCAST = {BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
 
 
 def start_session(scratch: Path) -> SparkSession:
@@ -22,7 +37,7 @@ def start_session(scratch: Path) -> SparkSession:
     settings = {
         "spark.checkpoint.dir": str(scratch),
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": QUICK_START_OPTIONS,
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",
@@ -52,6 +67,37 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stop_at_commit(fragment: str, after: int = 0, once_written: bool = False) -> Iterator[None]:
+    """Let `after` commits whose path contains `fragment` through, and stop at those that follow.
+
+    The stop comes just before the commit is written, or just behind it if `once_written`.
+    """
+    create_text, seen = Files.create_text, []
+
+    def create_or_stop(files: Files, path: str, text: str) -> None:
+        if fragment in path:
+            seen.append(path)
+        stops = fragment in path and len(seen) > after
+        if once_written or not stops:
+            create_text(files, path, text)
+        if stops:
+            raise Stopped(path)
+
+    with mock.patch.object(Files, "create_text", create_or_stop):
+        yield
+
+
+def frame_of(spark: SparkSession, rows: list[tuple], schema: str = RATING_SCHEMA) -> DataFrame:
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     return in_order(map(tuple, frame.collect()))
