@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.numeric import standard_error
+from halfstar.functions.numeric import snap_to_zero, standard_error
 from halfstar.functions.periods import half_day_start, utc_date, with_periods
 from halfstar.models.additive import AdditiveModel, Effect, Term, key_totals
 from halfstar.operators.lookup import Lookup
@@ -29,6 +29,8 @@ def fit_time_models(base: AdditiveModel, train: DataFrame) -> dict[str, Additive
         effects = totals.groupBy(unit).agg(
             F.sum("n").alias("n"), (F.sum("total") / F.sum("n")).alias(term.column)
         )
+        # Weeks consist of whole days, so what the day effects leave them is only rounding noise.
+        effects = snap_to_zero(effects, term.column)
         # No unit has more periods than there are half days, so the measured size still holds.
         return Effect(term, replace(halves, rows=effects, keys=term.keys))
 

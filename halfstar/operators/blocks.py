@@ -22,12 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.vectors import vector_sum
+from halfstar.storage.scratch import materialise
 
 CELLS_PER_BLOCK = 1_000_000
+PRODUCTS_PER_TASK = 4_000_000
 
 PACKED_SCHEMA = (
     "block INT, movie_ids ARRAY<BIGINT>, user_ids BINARY, starts BINARY, movies BINARY, "
-    "values BINARY"
+    "values BINARY, n_products BIGINT"
 )
 
 
@@ -122,6 +124,31 @@ class UserBlocks:
         )
         return self.packed.groupBy("block").cogroup(sent).applyInArrow(with_vectors, schema)
 
+    def movie_products(self) -> DataFrame:
+        """`(low, high, product, n_common)`: the matrix `RᵀR` above its diagonal, where not empty.
+
+        `R` holds the first value column. A block's multiplications are dealt out, by rows of the
+        result, to as many tasks as they need. So a very active user holds up no task, and each
+        task hands Spark one row per entry of the result instead of one per user and entry.
+        """
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row, share in enumerate(batch.select(["stripe", "n_stripes"]).to_pylist()):
+                    yield _stripe_of_products(_unpack(batch, row), **share)
+
+        blocks = materialise(self.packed.where("n_products > 0")).withColumn(
+            "n_stripes", F.ceil(F.col("n_products") / PRODUCTS_PER_TASK)
+        )
+        n_tasks = blocks.agg(F.sum("n_stripes")).collect()[0][0] or 1
+        return (
+            blocks.withColumn("stripe", F.explode(F.sequence(F.lit(0), F.col("n_stripes") - 1)))
+            .repartitionById(n_tasks, F.expr(f"int(block / {self.n_blocks} * {n_tasks} + stripe)"))
+            .mapInArrow(run, "low BIGINT, high BIGINT, product DOUBLE, n_common BIGINT")
+            .groupBy("low", "high")
+            .agg(F.sum("product").alias("product"), F.sum("n_common").alias("n_common"))
+        )
+
     @contextmanager
     def cached(self) -> Iterator[UserBlocks]:
         """Keep the blocks on the executors for several passes. Lost ones are computed again."""
@@ -132,12 +159,10 @@ class UserBlocks:
             self.packed.unpersist()
 
 
-def user_blocks(
-    cells: DataFrame, values: Sequence[str], n_cells: int, cells_per_block: int = CELLS_PER_BLOCK
-) -> UserBlocks:
+def user_blocks(cells: DataFrame, values: Sequence[str], n_cells: int) -> UserBlocks:
     """Cut `cells` into one block per partition. `n_cells` may be an estimate."""
     n_cores = cells.sparkSession.sparkContext.defaultParallelism
-    n_blocks = n_cores * max(1, math.ceil(n_cells / (cells_per_block * n_cores)))
+    n_blocks = n_cores * max(1, math.ceil(n_cells / (CELLS_PER_BLOCK * n_cores)))
     packed = (
         cells.select("user_id", "movie_id", *(F.col(name).cast("double") for name in values))
         .repartition(n_blocks, "user_id")
@@ -207,6 +232,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "starts": [(np.cumsum(counts) - counts).astype(np.int32).tobytes()],
             "movies": [columns[order].astype(np.int32).tobytes()],
             "values": [np.stack([value[order] for value in values]).tobytes()],
+            "n_products": [int(counts @ (counts - 1)) // 2],
         }
     )
 
@@ -223,3 +249,24 @@ def _unpack(packed: pa.Table | pa.RecordBatch, row: int) -> Block:
         movies=movies,
         values=numbers("values", np.float64).reshape(-1, len(movies)),
     )
+
+
+def _stripe_of_products(block: Block, stripe: int, n_stripes: int) -> pa.RecordBatch:
+    """The block's share of every `n_stripes`-th row of `RᵀR`, right of the diagonal."""
+    cells, n_movies = block.values[0], len(block.movie_ids)
+    own = np.flatnonzero(block.movies % n_stripes == stripe)
+    n_later = block.to_cells(block.starts + block.cells_per_user)[own] - own - 1
+    first_product = np.cumsum(n_later) - n_later
+    later = np.arange(n_later.sum()) + np.repeat(own + 1 - first_product, n_later)
+    entries, entry_of = np.unique(
+        np.repeat(block.movies[own], n_later) * n_movies + block.movies[later], return_inverse=True
+    )
+    products = np.repeat(cells[own], n_later) * cells[later]
+    return pa.record_batch(
+        {
+            "low": block.movie_ids[entries // n_movies],
+            "high": block.movie_ids[entries % n_movies],
+            "product": np.bincount(entry_of, products).astype(np.float64),
+            "n_common": np.bincount(entry_of),
+        }
+    )

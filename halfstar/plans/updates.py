@@ -61,13 +61,14 @@ class MovieTotals:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._totals = Table(spark, child(path, "totals"))
+        self._history = Table(spark, child(path, "history"))
         self._ledger = Table(spark, child(path, "ledger"))
+        self._totals = Table(spark, child(path, "totals"))
 
     def start_from(self, history: DataFrame) -> None:
         """Save the history's totals, unless some are saved already. It is never read again."""
-        if not self._totals.exists():
-            self._totals.replace(key_totals(history, MOVIE.keys, "rating"), ledger_parts=0)
+        if not self._history.exists():
+            self._history.replace(key_totals(history, MOVIE.keys, "rating"))
 
     def update(self, events: DataFrame) -> None:
         """Add the batch's new ratings, each event once. Withdrawals take nothing back."""
@@ -78,16 +79,22 @@ class MovieTotals:
             fresh = fresh.join(repeats.select("event_id"), "event_id", "anti")
         self._ledger.append(fresh)
 
-        parts = self._ledger.parts()
-        unapplied = self._ledger.read(parts[self._totals.notes()["ledger_parts"] :])
-        both = self._totals.read().unionByName(key_totals(unapplied, MOVIE.keys, "rating"))
+        latest, parts = self._latest(), self._ledger.parts()
+        unapplied = self._ledger.read(parts[latest.notes().get("ledger_parts", 0) :])
+        both = latest.read().unionByName(key_totals(unapplied, MOVIE.keys, "rating"))
         totals = both.groupBy("movie_id").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
         self._totals.replace(totals, ledger_parts=len(parts))
 
     def model(self, penalty: float = DEFAULT_PENALTY) -> AdditiveModel:
         """The shrunk movie model as of now, equal to a fit on all ratings counted so far."""
-        totals = Lookup.measure(self._totals.read(), MOVIE.keys, sums=["total"])
-        return model_from_totals(totals, MOVIE.penalised(penalty))
+        return _movie_model(self._latest(), penalty)
+
+    def history_model(self, penalty: float = DEFAULT_PENALTY) -> AdditiveModel:
+        """The same before any update."""
+        return _movie_model(self._history, penalty)
+
+    def _latest(self) -> Table:
+        return self._totals if self._totals.exists() else self._history
 
 
 def merge_feed(history: DataFrame, batches: Iterable[DataFrame], output: str) -> DataFrame:
@@ -104,12 +111,21 @@ def refresh_effects(
 ) -> DataFrame:
     """Bring the `MovieTotals` at `output` up to date, creating them from the history if new.
 
-    Returns `(movie_id, n_before, b_before, n_after, b_after)`: what these batches changed.
+    Returns `(movie_id, n_before, b_before, n_after, b_after)`: without and with the feed.
     """
     totals = MovieTotals(history.sparkSession, output)
     totals.start_from(history)
-    before = effect_table(totals.model(penalty), "movie").toDF("movie_id", "n_before", "b_before")
     for events in batches:
         totals.update(events)
-    after = effect_table(totals.model(penalty), "movie").toDF("movie_id", "n_after", "b_after")
+
+    def effects(model: AdditiveModel, when: str) -> DataFrame:
+        return effect_table(model, "movie").toDF("movie_id", f"n_{when}", f"b_{when}")
+
+    before = effects(totals.history_model(penalty), "before")
+    after = effects(totals.model(penalty), "after")
     return before.join(after, "movie_id", "right").fillna(0, "n_before")
+
+
+def _movie_model(totals: Table, penalty: float) -> AdditiveModel:
+    measured = Lookup.measure(totals.read(), MOVIE.keys, sums=["total"])
+    return model_from_totals(measured, MOVIE.penalised(penalty))

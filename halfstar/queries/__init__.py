@@ -1,6 +1,7 @@
-"""Ready-made queries over a folder of site tables.
+"""Ready-made queries over a site's tables.
 
-Each takes `(spark, folder)` and returns a DataFrame. A query that runs a writing job gives it a new
-scratch folder; call the job in `halfstar.plans` to choose the output. Where plain SQL can state a
-query's result, that statement stands beside it as `<NAME>_SQL`, and the tests compare the two.
+Each takes a session and `sf_dir`, the folder that holds the tables, and returns a DataFrame. A
+query that runs a writing job gives it a new scratch folder; call the job in `halfstar.plans` to
+choose the output. Where plain SQL can state a query's result, that statement stands beside it as
+`<NAME>_SQL`, and the tests compare the two.
 """

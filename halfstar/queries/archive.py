@@ -10,9 +10,9 @@ from halfstar.sources.site import read_table
 from halfstar.storage.scratch import scratch_folder
 
 
-def convert_rating_files_to_tsv(spark: SparkSession, folder: str) -> DataFrame:
+def convert_rating_files_to_tsv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write every rating file as tab-separated text, and list its lines with their field counts."""
-    lines = read_table(spark, folder, "rating_lines")
+    lines = read_table(spark, sf_dir, "rating_lines")
     written = convert_to_tsv(lines, scratch_folder(spark, "tsv"), source="file_id")
     return written.withColumn("n_fields", F.regexp_count("tsv_line", F.lit("\t")) + 1)
 

@@ -22,18 +22,18 @@ _GENRES = """list_sort(list_distinct(
     [trim(name, ' ') FOR name IN split(lower(genres), '|') IF trim(name, ' ') != '']))"""
 
 
-def enrich_ratings(spark: SparkSession, folder: str) -> DataFrame:
+def enrich_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every row of the history with its movie's title and genres, null where it is unlisted."""
-    return enrich(read_table(spark, folder, "ratings"), read_table(spark, folder, "movies"))
+    return enrich(read_table(spark, sf_dir, "ratings"), read_table(spark, sf_dir, "movies"))
 
 
 ENRICH_RATINGS_SQL = "SELECT * FROM ratings LEFT JOIN movies USING (movie_id)"
 
 
-def rated_movie_titles(spark: SparkSession, folder: str) -> DataFrame:
+def rated_movie_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each rated movie once, with its title and whether the catalogue lists it."""
-    rated = read_ratings(spark, folder).select("movie_id").distinct()
-    listed = read_table(spark, folder, "movies").selectExpr("movie_id", "title", "true AS listed")
+    rated = read_ratings(spark, sf_dir).select("movie_id").distinct()
+    listed = read_table(spark, sf_dir, "movies").selectExpr("movie_id", "title", "true AS listed")
     return rated.join(listed, "movie_id", "left").fillna(False, "listed")
 
 
@@ -44,10 +44,10 @@ RATED_MOVIE_TITLES_SQL = statement(
 )
 
 
-def apply_movie_edits(spark: SparkSession, folder: str) -> DataFrame:
+def apply_movie_edits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The catalogue as it stands after all edits and removals."""
-    edits = read_table(spark, folder, "movie_edits")
-    return apply_edits(read_table(spark, folder, "movies"), edits)
+    edits = read_table(spark, sf_dir, "movie_edits")
+    return apply_edits(read_table(spark, sf_dir, "movies"), edits)
 
 
 APPLY_MOVIE_EDITS_SQL = statement(
@@ -58,9 +58,9 @@ APPLY_MOVIE_EDITS_SQL = statement(
 )
 
 
-def genre_effects(spark: SparkSession, folder: str) -> DataFrame:
+def genre_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far the ratings of each genre lie from the overall mean."""
-    return traits.genre_effects(read_ratings(spark, folder), read_table(spark, folder, "movies"))
+    return traits.genre_effects(read_ratings(spark, sf_dir), read_table(spark, sf_dir, "movies"))
 
 
 GENRE_EFFECTS_SQL = statement(
@@ -72,10 +72,10 @@ GENRE_EFFECTS_SQL = statement(
 )
 
 
-def compare_catalogue_models(spark: SparkSession, folder: str) -> DataFrame:
+def compare_catalogue_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether knowing a movie's genres or release year lowers the test error."""
-    train, probe = read_ratings(spark, folder), read_ratings(spark, folder, "probe_ratings")
-    errors = traits.compare_trait_models(train, probe, read_table(spark, folder, "movies"))
+    train, probe = read_ratings(spark, sf_dir), read_ratings(spark, sf_dir, "probe_ratings")
+    errors = traits.compare_trait_models(train, probe, read_table(spark, sf_dir, "movies"))
     return errors.select("position", "method", "rmse", "n_scored")
 
 

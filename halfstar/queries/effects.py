@@ -29,9 +29,9 @@ from halfstar.queries.definitions import (
 from halfstar.sources.site import read_ratings, read_table, without_nulls
 
 
-def movie_effects(spark: SparkSession, folder: str) -> DataFrame:
+def movie_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far each movie's ratings lie from the overall mean."""
-    model = fit_effects(read_ratings(spark, folder), [MOVIE])
+    model = fit_effects(read_ratings(spark, sf_dir), [MOVIE])
     mu = double(model.mean).alias("mu")
     return effect_table(model, "movie").select("movie_id", "n", mu, "b_movie")
 
@@ -43,9 +43,9 @@ MOVIE_EFFECTS_SQL = statement(
 )
 
 
-def user_effects(spark: SparkSession, folder: str) -> DataFrame:
+def user_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How generous each user is once the movies they chose are allowed for."""
-    return effect_table(fit_effects(read_ratings(spark, folder), [MOVIE, USER]), "user")
+    return effect_table(fit_effects(read_ratings(spark, sf_dir), [MOVIE, USER]), "user")
 
 
 USER_EFFECTS_SQL = statement(
@@ -53,9 +53,9 @@ USER_EFFECTS_SQL = statement(
 )
 
 
-def day_effects(spark: SparkSession, folder: str) -> DataFrame:
+def day_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much each date lifts or lowers ratings once movie and user are allowed for."""
-    train = with_day(read_ratings(spark, folder))
+    train = with_day(read_ratings(spark, sf_dir))
     return effect_table(fit_effects(train, [MOVIE, USER, DAY]), "day")
 
 
@@ -64,9 +64,9 @@ DAY_EFFECTS_SQL = statement(
 )
 
 
-def week_month_year_effects(spark: SparkSession, folder: str) -> DataFrame:
+def week_month_year_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What week, month or year would each add to the movie, user and day model."""
-    train = read_ratings(spark, folder)
+    train = read_ratings(spark, sf_dir)
     models = fit_time_models(fit_effects(train, [MOVIE, USER]), train)
     tables = (effect_table(models[unit], unit).select(F.lit(unit), "*") for unit in COARSE_UNITS)
     return reduce(DataFrame.union, tables).toDF("unit", "period", "n", "effect")
@@ -87,9 +87,9 @@ WEEK_MONTH_YEAR_EFFECTS_SQL = statement(
 )
 
 
-def weekday_and_season_effects(spark: SparkSession, folder: str) -> DataFrame:
+def weekday_and_season_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether people rate differently on some weekdays or in some months, with standard errors."""
-    train = read_ratings(spark, folder)
+    train = read_ratings(spark, sf_dir)
     effects = recurring_effects(fit_effects(train, [MOVIE, USER]), train)
     return snap_to_zero(effects, "effect", "std_error")
 
@@ -109,9 +109,9 @@ WEEKDAY_AND_SEASON_EFFECTS_SQL = statement(
 )
 
 
-def event_value_effects(spark: SparkSession, folder: str) -> DataFrame:
+def event_value_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The shrunk additive model on another table: event values by type, user and day."""
-    events = without_nulls(read_table(spark, folder, "events"), ["event_type", "user_id", "ts"])
+    events = without_nulls(read_table(spark, sf_dir, "events"), ["event_type", "user_id", "ts"])
     seconds = F.floor(epoch_seconds(F.col("ts"))).cast("long")
     events = with_day(events.where(F.abs("value") < math.inf).withColumn("ts_epoch", seconds))
     model = fit_effects(events, shrunk(Term("event_type", ("event_type",)), USER, DAY), "value")
@@ -138,9 +138,9 @@ EVENT_VALUE_EFFECTS_SQL = statement(
 )
 
 
-def joint_penalised_effects(spark: SparkSession, folder: str) -> DataFrame:
+def joint_penalised_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Movie and user effects at the exact penalised least squares minimum, added to the mean."""
-    model = fit_joint_effects(read_ratings(spark, folder))
+    model = fit_joint_effects(read_ratings(spark, sf_dir))
     return (
         coefficients(model, lambda term: F.col(*term.keys), F.lit(0))
         .where("term != 'mean'")

@@ -25,14 +25,14 @@ from halfstar.sources.site import read_ratings, read_table, table_path
 from halfstar.storage.scratch import scratch_folder
 
 
-def stratified_holdout(spark: SparkSession, folder: str) -> DataFrame:
+def stratified_holdout(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every rating, flagged by a seeded 10% holdout that keeps the distribution of stars."""
-    return splits.stratified_holdout(read_ratings(spark, folder))
+    return splits.stratified_holdout(read_ratings(spark, sf_dir))
 
 
-def split_train_test_validation(spark: SparkSession, folder: str) -> DataFrame:
+def split_train_test_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the train, test and validation sets, and label every rating with its set."""
-    split = split_ratings(spark, table_path(folder, "ratings"), scratch_folder(spark, "split"))
+    split = split_ratings(spark, table_path(sf_dir, "ratings"), scratch_folder(spark, "split"))
     labelled = (rows.withColumn("split", F.lit(name)) for name, rows in vars(split).items())
     return reduce(DataFrame.unionByName, labelled)
 
@@ -76,10 +76,10 @@ SPLIT_TRAIN_TEST_VALIDATION_SQL = statement(
 )
 
 
-def holdout_return_cold(spark: SparkSession, folder: str) -> DataFrame:
+def holdout_return_cold(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Training and holdout ratings, with those of unseen users or movies moved to training."""
-    holdout = read_ratings(spark, folder, "audit_ratings")
-    return splits.return_cold(holdout, read_ratings(spark, folder))
+    holdout = read_ratings(spark, sf_dir, "audit_ratings")
+    return splits.return_cold(holdout, read_ratings(spark, sf_dir))
 
 
 HOLDOUT_RETURN_COLD_SQL = statement(
@@ -91,19 +91,19 @@ HOLDOUT_RETURN_COLD_SQL = statement(
 )
 
 
-def holdout_drop_cold(spark: SparkSession, folder: str) -> DataFrame:
+def holdout_drop_cold(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The test set: probe ratings whose user and movie both occur in training."""
-    holdout = read_ratings(spark, folder, "probe_ratings")
-    return splits.drop_cold(holdout, read_ratings(spark, folder))
+    holdout = read_ratings(spark, sf_dir, "probe_ratings")
+    return splits.drop_cold(holdout, read_ratings(spark, sf_dir))
 
 
 HOLDOUT_DROP_COLD_SQL = statement(TRAIN, PROBE, TEST, f"SELECT {RATING_COLUMNS} FROM test")
 
 
-def align_validation_set(spark: SparkSession, folder: str) -> DataFrame:
+def align_validation_set(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The validation ratings whose movie, user and day all occur in training."""
-    holdout = with_day(read_ratings(spark, folder, "audit_ratings"))
-    train = with_day(read_ratings(spark, folder))
+    holdout = with_day(read_ratings(spark, sf_dir, "audit_ratings"))
+    train = with_day(read_ratings(spark, sf_dir))
     return splits.drop_cold(holdout, train, ["movie_id", "day", "user_id"])
 
 
@@ -114,10 +114,10 @@ ALIGN_VALIDATION_SET_SQL = statement(
 )
 
 
-def holdout_rows_not_in_training(spark: SparkSession, folder: str) -> DataFrame:
+def holdout_rows_not_in_training(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The probe rows that do not also stand, value for value, in the training data."""
-    holdout = read_table(spark, folder, "probe_ratings")
-    return rows_not_in(holdout, read_table(spark, folder, "ratings"))
+    holdout = read_table(spark, sf_dir, "probe_ratings")
+    return rows_not_in(holdout, read_table(spark, sf_dir, "ratings"))
 
 
 HOLDOUT_ROWS_NOT_IN_TRAINING_SQL = """

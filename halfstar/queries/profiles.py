@@ -12,9 +12,9 @@ from halfstar.queries.definitions import INSTANT, PERIODS, TRAIN, statement
 from halfstar.sources.site import read_ratings, read_table
 
 
-def profile_ratings(spark: SparkSession, folder: str) -> DataFrame:
+def profile_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many ratings, users and movies there are, and the mean rating."""
-    return profiles.profile(read_ratings(spark, folder))
+    return profiles.profile(read_ratings(spark, sf_dir))
 
 
 PROFILE_RATINGS_SQL = statement(
@@ -25,9 +25,9 @@ PROFILE_RATINGS_SQL = statement(
 )
 
 
-def most_rated_movies(spark: SparkSession, folder: str) -> DataFrame:
+def most_rated_movies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five most-rated movies, and any that tie with the fifth."""
-    return profiles.most_rated(read_ratings(spark, folder), read_table(spark, folder, "movies"))
+    return profiles.most_rated(read_ratings(spark, sf_dir), read_table(spark, sf_dir, "movies"))
 
 
 MOST_RATED_MOVIES_SQL = statement(
@@ -37,9 +37,9 @@ MOST_RATED_MOVIES_SQL = statement(
 )
 
 
-def user_movie_matrix(spark: SparkSession, folder: str) -> DataFrame:
+def user_movie_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every user's mean rating of each of the five most-rated movies, one column per movie."""
-    return profiles.top_movie_matrix(read_ratings(spark, folder))
+    return profiles.top_movie_matrix(read_ratings(spark, sf_dir))
 
 
 USER_MOVIE_MATRIX_SQL = statement(
@@ -53,14 +53,14 @@ USER_MOVIE_MATRIX_SQL = statement(
 )
 
 
-def user_activity_histogram(spark: SparkSession, folder: str) -> DataFrame:
+def user_activity_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much more some users rate than others: 30 bins of ratings per user on a log scale."""
-    return profiles.activity_histogram(read_ratings(spark, folder), "user_id", "n_users")
+    return profiles.activity_histogram(read_ratings(spark, sf_dir), "user_id", "n_users")
 
 
-def movie_popularity_histogram(spark: SparkSession, folder: str) -> DataFrame:
+def movie_popularity_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much more some movies are rated than others: 30 bins on a log scale."""
-    return profiles.activity_histogram(read_ratings(spark, folder), "movie_id", "n_movies")
+    return profiles.activity_histogram(read_ratings(spark, sf_dir), "movie_id", "n_movies")
 
 
 def _histogram_sql(key: str, counted_as: str) -> str:
@@ -79,21 +79,21 @@ USER_ACTIVITY_HISTOGRAM_SQL = _histogram_sql("user_id", "n_users")
 MOVIE_POPULARITY_HISTOGRAM_SQL = _histogram_sql("movie_id", "n_movies")
 
 
-def rating_time_buckets(spark: SparkSession, folder: str) -> DataFrame:
+def rating_time_buckets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every row with its instant and its nearest day, week, month and year."""
-    ratings = read_table(spark, folder, "ratings")
+    ratings = read_table(spark, sf_dir, "ratings")
     return with_periods(ratings.withColumn("ts", F.timestamp_seconds("ts_epoch")))
 
 
 RATING_TIME_BUCKETS_SQL = f"SELECT *, {INSTANT} AS ts, {PERIODS} FROM ratings"
 
 
-def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
+def approx_heavy_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The users and movies that hold at least 0.5% of all ratings, found with sketches."""
     keys = {"user": "user_id", "movie": "movie_id"}
-    return profiles.heavy_keys(read_ratings(spark, folder), keys)
+    return profiles.heavy_keys(read_ratings(spark, sf_dir), keys)
 
 
-def approx_similar_users(spark: SparkSession, folder: str) -> DataFrame:
+def approx_similar_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pairs of active users who rated nearly the same movies, such as second accounts."""
-    return similar_users(read_ratings(spark, folder))
+    return similar_users(read_ratings(spark, sf_dir))

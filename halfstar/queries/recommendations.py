@@ -11,17 +11,17 @@ from halfstar.queries.definitions import FINAL_MODEL, PROBE, RAW, TRAIN, fitted,
 from halfstar.sources.site import read_ratings, read_table
 
 
-def best_worst_movies(spark: SparkSession, folder: str) -> DataFrame:
+def best_worst_movies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten best and worst movies by raw effect. Most of them have a single rating."""
-    model = fit_effects(read_ratings(spark, folder), [MOVIE])
-    return rankings.best_and_worst(model, read_table(spark, folder, "movies"))
+    model = fit_effects(read_ratings(spark, sf_dir), [MOVIE])
+    return rankings.best_and_worst(model, read_table(spark, sf_dir, "movies"))
 
 
-def best_worst_movies_regularised(spark: SparkSession, folder: str) -> DataFrame:
+def best_worst_movies_regularised(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten best and worst movies once the tuned penalty has discounted thin evidence."""
-    probe = read_ratings(spark, folder, "probe_ratings")
-    _, model = raw_and_tuned(read_ratings(spark, folder), probe, MOVIE)
-    return rankings.best_and_worst(model, read_table(spark, folder, "movies"))
+    probe = read_ratings(spark, sf_dir, "probe_ratings")
+    _, model = raw_and_tuned(read_ratings(spark, sf_dir), probe, MOVIE)
+    return rankings.best_and_worst(model, read_table(spark, sf_dir, "movies"))
 
 
 def _best_and_worst_sql(effects: str) -> str:
@@ -39,9 +39,9 @@ BEST_WORST_MOVIES_SQL = statement(TRAIN, fitted(RAW), _best_and_worst_sql("fit_m
 BEST_WORST_MOVIES_REGULARISED_SQL = statement(FINAL_MODEL, _best_and_worst_sql("final_movie"))
 
 
-def recommend_movies(spark: SparkSession, folder: str) -> DataFrame:
+def recommend_movies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every user, the ten movies of highest shrunk effect that they have not rated."""
-    return rankings.recommend(read_ratings(spark, folder))
+    return rankings.recommend(read_ratings(spark, sf_dir))
 
 
 _LISTS = """seen AS (SELECT DISTINCT user_id, movie_id FROM train),
@@ -67,10 +67,10 @@ RECOMMEND_MOVIES_SQL = statement(
 )
 
 
-def evaluate_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+def evaluate_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well top-ten lists by raw effect, shrunk effect and popularity foresee likes."""
-    probe = read_ratings(spark, folder, "probe_ratings")
-    return rankings.evaluate_rankers(read_ratings(spark, folder), probe)
+    probe = read_ratings(spark, sf_dir, "probe_ratings")
+    return rankings.evaluate_rankers(read_ratings(spark, sf_dir), probe)
 
 
 EVALUATE_RECOMMENDATIONS_SQL = statement(

@@ -20,14 +20,14 @@ from halfstar.storage.scratch import scratch_folder
 N_BATCHES = 3
 
 
-def _feed_batches(spark: SparkSession, folder: str) -> list[DataFrame]:
-    return arrival_batches(read_table(spark, folder, "rating_feed"), N_BATCHES)
+def _feed_batches(spark: SparkSession, sf_dir: str) -> list[DataFrame]:
+    return arrival_batches(read_table(spark, sf_dir, "rating_feed"), N_BATCHES)
 
 
-def merge_rating_feed(spark: SparkSession, folder: str) -> DataFrame:
+def merge_rating_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each user's current rating of each movie, after merging the feed into the history."""
     output = scratch_folder(spark, "current-ratings")
-    return merge_feed(read_ratings(spark, folder), _feed_batches(spark, folder), output)
+    return merge_feed(read_ratings(spark, sf_dir), _feed_batches(spark, sf_dir), output)
 
 
 # The events that set or withdraw a rating.
@@ -46,10 +46,10 @@ MERGE_RATING_FEED_SQL = statement(
 )
 
 
-def refresh_effects_from_feed(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_effects_from_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each movie's shrunk effect before and after the feed, without rereading the history."""
     output = scratch_folder(spark, "movie-totals")
-    return refresh_effects(read_ratings(spark, folder), _feed_batches(spark, folder), output)
+    return refresh_effects(read_ratings(spark, sf_dir), _feed_batches(spark, sf_dir), output)
 
 
 # Each event that gives a complete rating, once.

@@ -29,7 +29,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute the rows now, once, and return them as a scan of a scratch table."""
     path = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    # Most columns hold keys or sums, for which trying a dictionary is wasted work.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     _written.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

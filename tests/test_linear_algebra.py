@@ -8,6 +8,7 @@ import pytest
 
 from halfstar.models.additive import fit_baseline
 from halfstar.models.factors import FactorSettings, fit_factors
+from halfstar.operators import blocks
 from halfstar.queries.effects import joint_penalised_effects
 from halfstar.queries.tastes import (
     factor_model_predictions,
@@ -17,7 +18,7 @@ from halfstar.queries.tastes import (
 from halfstar.sources.site import read_ratings
 from tests.brute_force import baseline, residual_matrix
 from tests.sites import odd_ratings, write_site
-from tests.support import data_folder, rows_of
+from tests.support import data_folder, frame_of, rows_of
 
 # Users who rate only their own two movies, again and again: alternating fits would crawl here.
 CLOSED_CLUB = [(u, m, 5.0 - m % 2, 9) for u in (501, 502) for m in (601, 602) for _ in range(900)]
@@ -64,6 +65,20 @@ def test_patterns_are_the_leading_singular_vectors(spark, odd_site, tmp_path, ca
         np.testing.assert_allclose(np.linalg.norm(matrix @ vectors, axis=0), values, rtol=1e-6)
 
 
+def test_the_matrix_product_is_the_same_when_blocks_are_dealt_out(spark, monkeypatch):
+    generator = np.random.default_rng(0)
+    matrix = generator.normal(size=(30, 40)) * (generator.random((30, 40)) < 0.2)
+    matrix[0] = 1
+    cells = [(int(u), int(m), matrix[u, m]) for u, m in zip(*matrix.nonzero())]
+    rows = frame_of(spark, cells, "user_id BIGINT, movie_id BIGINT, cell DOUBLE")
+    monkeypatch.setattr(blocks, "PRODUCTS_PER_TASK", 200)
+    found = rows_of(blocks.user_blocks(rows, ["cell"], len(cells)).movie_products())
+
+    products, common = matrix.T @ matrix, (matrix != 0).T.astype(int) @ (matrix != 0)
+    expected = [(a, b, products[a, b], common[a, b]) for a, b in zip(*np.triu_indices(40, 1))]
+    np.testing.assert_allclose(found, expected)
+
+
 @pytest.fixture(scope="module")
 def factors(spark, odd_site):
     return factorise_residuals(spark, odd_site).toPandas()
