@@ -1,4 +1,4 @@
-"""Expressions over fixed-length arrays of doubles.
+"""Expressions over fixed-length arrays of numbers.
 
 They are spelled out element by element because Spark compiles that form, while it interprets
 lambda functions such as `transform`.

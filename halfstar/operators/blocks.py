@@ -3,7 +3,7 @@
 Iterative models keep one short vector per movie in a DataFrame. In each pass a block receives the
 vectors of just the movies it contains, does everything that concerns its users on the spot, and
 returns one vector per movie, which Spark adds up. So the ratings are shuffled once rather than in
-every pass, a hot movie is spread over all blocks, and nothing is collected or broadcast. A user
+every pass, a hot movie is spread over all blocks, and no table of vectors is collected. A user
 adds one cell per distinct movie to a block, however many ratings they gave.
 """
 
@@ -17,15 +17,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.vectors import vector_sum
-from halfstar.storage.scratch import materialise
+from halfstar.session import shuffle_partitions
 
 CELLS_PER_BLOCK = 1_000_000
-PRODUCTS_PER_TASK = 4_000_000
+PRODUCTS_PER_STRIPE = 4_000_000
 
 PACKED_SCHEMA = (
     "block INT, movie_ids ARRAY<BIGINT>, user_ids BINARY, starts BINARY, movies BINARY, "
@@ -80,7 +80,7 @@ class UserBlocks:
     """One row per block. Vectors are DataFrames of `(movie_id, vector)` that cover every movie."""
 
     packed: DataFrame
-    n_blocks: int
+    n_tasks: int
 
     def per_movie(self, kernel: Kernel, width: int, vectors: DataFrame | None = None) -> DataFrame:
         """`(movie_id, vector)`: the kernel's `width` numbers per movie, summed over the blocks."""
@@ -119,7 +119,7 @@ class UserBlocks:
         sent = (
             self.packed.selectExpr("block AS receiver", "explode(movie_ids) AS movie_id")
             .join(vectors.select("movie_id", "vector"), "movie_id")
-            .repartitionById(self.n_blocks, "receiver")
+            .repartitionById(self.n_tasks, "receiver")
             .groupBy("receiver")
         )
         return self.packed.groupBy("block").cogroup(sent).applyInArrow(with_vectors, schema)
@@ -127,9 +127,9 @@ class UserBlocks:
     def movie_products(self) -> DataFrame:
         """`(low, high, product, n_common)`: the matrix `RᵀR` above its diagonal, where not empty.
 
-        `R` holds the first value column. A block's multiplications are dealt out, by rows of the
-        result, to as many tasks as they need. So a very active user holds up no task, and each
-        task hands Spark one row per entry of the result instead of one per user and entry.
+        `R` holds the first value column. A block's multiplications are cut, by rows of the result,
+        into stripes for different tasks. So a very active user holds up no task, and a stripe
+        hands Spark one row per entry of the result instead of one per user and entry.
         """
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,13 +137,11 @@ class UserBlocks:
                 for row, share in enumerate(batch.select(["stripe", "n_stripes"]).to_pylist()):
                     yield _stripe_of_products(_unpack(batch, row), **share)
 
-        blocks = materialise(self.packed.where("n_products > 0")).withColumn(
-            "n_stripes", F.ceil(F.col("n_products") / PRODUCTS_PER_TASK)
-        )
-        n_tasks = blocks.agg(F.sum("n_stripes")).collect()[0][0] or 1
         return (
-            blocks.withColumn("stripe", F.explode(F.sequence(F.lit(0), F.col("n_stripes") - 1)))
-            .repartitionById(n_tasks, F.expr(f"int(block / {self.n_blocks} * {n_tasks} + stripe)"))
+            self.packed.where("n_products > 0")
+            .withColumn("n_stripes", F.ceil(F.col("n_products") / PRODUCTS_PER_STRIPE))
+            .withColumn("stripe", F.explode(F.sequence(F.lit(0), F.col("n_stripes") - 1)))
+            .repartitionById(self.n_tasks, F.expr("int(block + stripe)"))
             .mapInArrow(run, "low BIGINT, high BIGINT, product DOUBLE, n_common BIGINT")
             .groupBy("low", "high")
             .agg(F.sum("product").alias("product"), F.sum("n_common").alias("n_common"))
@@ -160,16 +158,21 @@ class UserBlocks:
 
 
 def user_blocks(cells: DataFrame, values: Sequence[str], n_cells: int) -> UserBlocks:
-    """Cut `cells` into one block per partition. `n_cells` may be an estimate."""
-    n_cores = cells.sparkSession.sparkContext.defaultParallelism
-    n_blocks = n_cores * max(1, math.ceil(n_cells / (CELLS_PER_BLOCK * n_cores)))
+    """Cut `cells` into blocks and deal those evenly to tasks. `n_cells` may be an estimate."""
+    spark = cells.sparkSession
+    needed = max(1, math.ceil(n_cells / CELLS_PER_BLOCK))
+    n_tasks = max(spark.sparkContext.defaultParallelism, min(needed, shuffle_partitions(spark)))
+    n_blocks = n_tasks * math.ceil(needed / n_tasks)
+    block = F.pmod(F.xxhash64("user_id"), F.lit(n_blocks)).cast("int").alias("block")
     packed = (
-        cells.select("user_id", "movie_id", *(F.col(name).cast("double") for name in values))
-        .repartition(n_blocks, "user_id")
-        .mapInArrow(_pack, PACKED_SCHEMA)
-        .repartitionById(n_blocks, "block")
+        cells.select(block, "user_id", "movie_id", *(F.col(name).cast("double") for name in values))
+        .repartitionById(n_tasks, "block")
+        .groupBy("block")
+        .applyInArrow(_pack, PACKED_SCHEMA)
+        .repartitionById(n_tasks, "block")
+        .sortWithinPartitions("block")
     )
-    return UserBlocks(packed, n_blocks)
+    return UserBlocks(packed, n_tasks)
 
 
 def map_vectors(
@@ -216,17 +219,14 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.astype(np.float64, copy=False).ravel())
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    received = list(batches)
-    if not received:
-        return
-    users, movies, *values = (c.to_numpy() for c in pa.Table.from_batches(received).columns)
+def _pack(cells: pa.Table) -> pa.Table:
+    block, users, movies, *values = (column.to_numpy() for column in cells.columns)
     user_ids, rows, counts = np.unique(users, return_inverse=True, return_counts=True)
     movie_ids, columns = np.unique(movies, return_inverse=True)
     order = np.argsort(rows * len(movie_ids) + columns)
-    yield pa.record_batch(
+    return pa.table(
         {
-            "block": pa.array([TaskContext.get().partitionId()], pa.int32()),
+            "block": block[:1],
             "movie_ids": pa.array([movie_ids], pa.list_(pa.int64())),
             "user_ids": [user_ids.astype(np.int64).tobytes()],
             "starts": [(np.cumsum(counts) - counts).astype(np.int32).tobytes()],

@@ -2,7 +2,8 @@
 
 A lookup table is measured before use. If it is small, it is broadcast and the facts are not
 shuffled at all. If not, the join shuffles, and keys with very many facts are salted so that no
-task receives all of them.
+task receives all of them. A key that is hot only in facts that the table has not counted is left
+to Spark's adaptive skew join.
 """
 
 from __future__ import annotations
@@ -58,9 +59,12 @@ class Lookup:
 
     @classmethod
     def of_keys(cls, rows: DataFrame, keys: Sequence[str]) -> Lookup:
-        """The distinct keys of stored or cached rows, for semi and anti joins."""
-        bound = cls.measure(rows.select(*keys), keys)
-        return replace(bound, rows=bound.rows.distinct())
+        """The keys of stored or cached rows with their counts, for semi and anti joins.
+
+        Nothing is written. The size of the rows themselves serves as the bound.
+        """
+        bound = cls.measure(rows.select(*keys, F.lit(1).alias("n")), keys)
+        return replace(bound, rows=rows.groupBy(*keys).agg(F.count("*").alias("n")))
 
     def derive(self, **numbers: Column) -> Lookup:
         """The same keys and counts, with these numeric columns in place of the others."""

@@ -16,6 +16,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.functions.vectors import vector_of
 from halfstar.operators.lookup import Lookup
 from halfstar.sources.site import PAIR
 from halfstar.storage.scratch import materialise
@@ -30,6 +31,9 @@ MISS_CHANCE = 0.02
 CHANCE_JACCARD = 0.1
 MIN_BAND_LENGTH = 4
 
+# Bands are computed a few at a time, which keeps the aggregation narrow enough to be compiled.
+BANDS_PER_BATCH = 5
+
 MAX_BUCKET_SIZE = 32
 MEMBERS_PER_SLICE = 256
 
@@ -89,14 +93,20 @@ def _shared_buckets(elements: DataFrame, n_sets: int, threshold: Fraction) -> Da
     """`(bucket, set_id, size, n_members)` for the MinHash buckets that hold several sets."""
     length = max(MIN_BAND_LENGTH, math.ceil(math.log(max(n_sets, 1), 1 / CHANCE_JACCARD)))
     n_bands = math.ceil(math.log(MISS_CHANCE) / math.log1p(-(float(threshold) ** length)))
-    minima = [F.min(F.xxhash64("draw", F.lit(index))) for index in range(length)]
+
+    def bucket_sql(band: int) -> str:
+        orders = range(band * length, (band + 1) * length)
+        return f"xxhash64({', '.join(f'min(xxhash64(draw ^ {order}))' for order in orders)})"
+
+    batches = F.sequence(F.lit(1), F.lit(math.ceil(n_bands / BANDS_PER_BATCH)))
     buckets = (
-        elements.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
-        .withColumn("draw", F.xxhash64("movie_id", "band"))
-        .groupBy("set_id", "size", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
+        elements.withColumn("batch", F.explode(batches))
+        .withColumn("draw", F.xxhash64("movie_id", "batch"))
+        .groupBy("set_id", "size", "batch")
+        .agg(vector_of(map(bucket_sql, range(BANDS_PER_BATCH))).alias("buckets"))
+        .select("set_id", "size", F.explode("buckets").alias("bucket"))
     )
-    return _with_group_sizes(buckets.drop("band"), "bucket")
+    return _with_group_sizes(buckets, "bucket")
 
 
 def _sharing_a_rare_movie(elements: DataFrame, threshold: Fraction) -> DataFrame:

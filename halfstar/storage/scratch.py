@@ -7,7 +7,6 @@ folder.
 
 from __future__ import annotations
 
-import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +49,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="halfstar-"))
     return context.getCheckpointDir()

@@ -5,11 +5,14 @@ from __future__ import annotations
 import importlib
 import pkgutil
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from halfstar import queries
-from tests.support import assert_same_table, data_folder, plan_of, run_sql
+from tests.support import NO_BROADCAST, assert_same_table, data_folder, plan_of, run_sql, settings
+
+QUERIES_AT_ONCE = 4
 
 
 def defined_queries() -> dict[str, tuple]:
@@ -25,41 +28,51 @@ def defined_queries() -> dict[str, tuple]:
 
 DEFINED = defined_queries()
 
-
-def check(spark, name: str, folder: str) -> None:
-    query, sql = DEFINED[name]
-    result = query(spark, folder)
-    assert_same_table(result.toArrow(), run_sql(sql, folder))
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_the_sample_tables(spark, name):
-    check(spark, name, data_folder("sf0.001"))
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_odd_rows_without_broadcasts(spark, odd_site, no_broadcast, name):
-    check(spark, name, odd_site)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "compare_additive_models",
-        "convert_rating_files_to_tsv",
-        "cross_validate_penalty",
-        "evaluate_recommendations",
-        "merge_rating_feed",
-        "model_gain_significance",
-        "point_in_time_predictions",
-        "split_train_test_validation",
-        "sweep_movie_user_day",
-        "sweep_separate_penalties",
-        "user_activity_histogram",
-        "user_movie_matrix",
-        "yearly_backtest",
-    ],
-)
-def test_on_empty_tables(spark, empty_site, name):
-    check(spark, name, empty_site)
+# These choose a penalty, which is refused when there is nothing to score.
+NEED_RATINGS = {
+    "best_worst_movies_regularised",
+    "score_with_saved_model",
+    "shrinkage_days",
+    "shrinkage_movies",
+    "shrinkage_users",
+    "train_final_model",
+    "tune_penalties",
+    "validate_final_model",
+}
+CASES = [
+    (site, name)
+    for site in ("sample", "odd", "empty")
+    for name in DEFINED
+    if site != "empty" or name not in NEED_RATINGS
+]
+
+
+@pytest.fixture(scope="module")
+def folders(odd_site, empty_site):
+    return {"sample": data_folder("sf0.001"), "odd": odd_site, "empty": empty_site}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The rows and plan of each selected case. Small jobs mostly wait, so several run at once.
+
+    The odd site is queried without broadcasts, as tables too large for them would be.
+    """
+
+    def run(site: str, name: str) -> tuple:
+        session = spark.newSession()
+        with settings(session, NO_BROADCAST if site == "odd" else {}):
+            result = DEFINED[name][0](session, folders[site])
+            return result.toArrow(), plan_of(result)
+
+    cases = [test.callspec.params for test in request.session.items if test.parent is request.node]
+    pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
+    yield {(case["site"], case["name"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("site", "name"), CASES)
+def test_a_query_returns_what_its_sql_says(results, folders, site, name):
+    rows, plan = results[site, name].result()
+    assert_same_table(rows, run_sql(DEFINED[name][1], folders[site]))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)

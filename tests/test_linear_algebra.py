@@ -28,7 +28,8 @@ def vectors_of(factors: pd.DataFrame, term: str, keys: pd.Index) -> np.ndarray:
     return np.stack(factors[factors.term == term].set_index("term_key").factors[keys])
 
 
-def test_joint_effects_are_the_exact_minimum(spark, tmp_path):
+def test_joint_effects_are_the_exact_minimum(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(blocks, "CELLS_PER_BLOCK", 200)
     site = write_site(tmp_path, ratings=odd_ratings(600, seed=8) + CLOSED_CLUB)
     rows = read_ratings(spark, site).toPandas()
     design = pd.concat(
@@ -71,7 +72,7 @@ def test_the_matrix_product_is_the_same_when_blocks_are_dealt_out(spark, monkeyp
     matrix[0] = 1
     cells = [(int(u), int(m), matrix[u, m]) for u, m in zip(*matrix.nonzero())]
     rows = frame_of(spark, cells, "user_id BIGINT, movie_id BIGINT, cell DOUBLE")
-    monkeypatch.setattr(blocks, "PRODUCTS_PER_TASK", 200)
+    monkeypatch.setattr(blocks, "PRODUCTS_PER_STRIPE", 200)
     found = rows_of(blocks.user_blocks(rows, ["cell"], len(cells)).movie_products())
 
     products, common = matrix.T @ matrix, (matrix != 0).T.astype(int) @ (matrix != 0)

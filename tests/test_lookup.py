@@ -50,3 +50,17 @@ def test_no_task_receives_a_key_that_holds_half_of_the_facts(spark, no_broadcast
         loads = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 64_000
     assert max(loads) < 0.3 * 64_000
+
+
+def test_a_hot_key_that_the_table_has_not_counted_is_split_by_spark(spark, no_broadcast):
+    lookup = count_keys(spark.range(1000).toDF("key"), ["key"])["key"]
+    facts = spark.range(64_000, numPartitions=32).selectExpr("if(id % 2 = 0, -1, id) AS key", "id")
+    scaled_down = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with settings(spark, scaled_down):
+        joined = lookup.join(facts, "n")
+        assert joined.toArrow().num_rows == 64_000
+    assert "skew=true" in plan_of(joined)
