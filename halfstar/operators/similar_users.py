@@ -1,9 +1,10 @@
 """Pairs of users who rated nearly the same movies, such as second accounts.
 
 1. Users with equal sets of movies are folded into one, so copies cost nothing until the output.
-2. MinHash bands put similar sets in the same bucket. Only small buckets give candidates directly.
-3. Sets in crowded buckets are matched exactly instead, through their rarest movies.
-4. Every candidate is checked against the whole sets.
+2. MinHash bands put similar sets in the same bucket. This is the only step that can lose a pair.
+3. Crowded buckets are split by their sets' rarest movies.
+4. Within a bucket, sizes and bitmaps rule out nearly all pairs before any row is made for them.
+5. The remaining candidates are checked against the whole sets.
 
 Sets stay rows of `(set_id, movie_id)` throughout, so none has to fit in one value.
 """
@@ -34,7 +35,8 @@ MIN_BAND_LENGTH = 4
 # Bands are computed a few at a time, which keeps the aggregation narrow enough to be compiled.
 BANDS_PER_BATCH = 5
 
-MAX_BUCKET_SIZE = 32
+BITMAP_WORDS = 8
+MAX_BUCKET_SIZE = 1024
 MEMBERS_PER_SLICE = 256
 
 
@@ -51,21 +53,19 @@ def similar_users(
     threshold = Fraction(str(min_jaccard))
     if not 0 < threshold < 1:
         raise ValueError("min_jaccard must lie between 0 and 1")
-    rated = materialise(ratings.select(*PAIR).distinct())
+    rated = ratings.select(*PAIR).distinct().repartition("user_id").sortWithinPartitions("user_id")
+    rated = materialise(rated)
     members = _fold_equal_sets(rated, min_movies)
-    sets = Lookup.measure(members.where("user_id = set_id"), ["user_id"])
-    elements = sets.join(rated, "set_id", F.col("n").alias("size"), how="inner")
-    elements = materialise(
-        elements.drop("user_id").repartition("set_id").sortWithinPartitions("set_id")
-    )
+    sets = Lookup.measure(members.where("user_id = set_id").drop("user_id"), ["set_id"])
+    elements = rated.withColumnRenamed("user_id", "set_id")
 
-    buckets = _shared_buckets(elements, sets.n_keys, threshold)
-    roomy = _pairs_within(buckets.where(F.col("n_members") <= max_bucket_size), "bucket", threshold)
-    crowded = buckets.where(F.col("n_members") > max_bucket_size).select("set_id").distinct()
+    buckets = _shared(_band_buckets(sets.join(elements, how="semi"), sets.n_keys, threshold))
+    crowded = buckets.where(F.col("n_members") > max_bucket_size)
     if not crowded.isEmpty():
-        crowded_elements = elements.join(crowded, "set_id", "semi")
-        roomy = roomy.unionByName(_sharing_a_rare_movie(crowded_elements, threshold))
-    matches = _verified(roomy.distinct(), elements, threshold)
+        split = _shared(_split_by_rare_movies(crowded, elements, threshold))
+        buckets = buckets.where(F.col("n_members") <= max_bucket_size).unionByName(split)
+    described = sets.join(buckets, F.col("n").alias("size"), "bitmap", how="inner")
+    matches = _verified(_candidates(materialise(described), threshold), elements, threshold)
 
     twins = sets.rows.where("n_twins > 1").selectExpr(
         "set_id AS set_a", "set_id AS set_b", "n AS n_common", "1D AS jaccard"
@@ -74,24 +74,36 @@ def similar_users(
 
 
 def _fold_equal_sets(rated: DataFrame, min_movies: int) -> DataFrame:
-    """`(user_id, n, set_id, n_twins)`: a set is named after the first of the users who have it."""
+    """`(user_id, n, bitmap, set_id, n_twins)`: a set is named after the first user who has it.
+
+    Each movie flips one bit of the bitmap, so two bitmaps differ in no more bits than their sets
+    differ in movies.
+    """
     digests = [F.bit_xor(F.xxhash64("movie_id", F.lit(half))) for half in range(2)]
-    users = (
-        rated.groupBy("user_id")
-        .agg(F.count("*").alias("n"), F.struct(F.count("*"), *digests).alias("digest"))
+    bitmap = vector_of(
+        f"bit_xor(if(bit div 64 = {word}, shiftleft(1L, bit % 64), 0L))"
+        for word in range(BITMAP_WORDS)
+    )
+    users = materialise(
+        rated.withColumn("bit", F.pmod(F.hash("movie_id"), F.lit(64 * BITMAP_WORDS)))
+        .groupBy("user_id")
+        .agg(F.count("*").alias("n"), F.struct(*digests).alias("digest"), bitmap.alias("bitmap"))
         .where(F.col("n") >= min_movies)
     )
-    users = materialise(users)
     groups = users.groupBy("digest").agg(F.min("user_id").alias("first"), F.count("*").alias("n"))
     shared = Lookup.store(groups.where("n > 1"), ["digest"])
-    return shared.join(users, "first", F.col("n").alias("n_twins")).selectExpr(
-        "user_id", "n", "coalesce(first, user_id) AS set_id", "coalesce(n_twins, 1) AS n_twins"
+    return shared.join(users, "first", F.col("n").alias("n_twins")).select(
+        "user_id",
+        "n",
+        "bitmap",
+        F.coalesce("first", "user_id").alias("set_id"),
+        F.coalesce("n_twins", F.lit(1)).alias("n_twins"),
     )
 
 
-def _shared_buckets(elements: DataFrame, n_sets: int, threshold: Fraction) -> DataFrame:
-    """`(bucket, set_id, size, n_members)` for the MinHash buckets that hold several sets."""
-    length = max(MIN_BAND_LENGTH, math.ceil(math.log(max(n_sets, 1), 1 / CHANCE_JACCARD)))
+def _band_buckets(elements: DataFrame, n_sets: int, threshold: Fraction) -> DataFrame:
+    """`(set_id, bucket)` for every set and band."""
+    length = max(MIN_BAND_LENGTH, math.floor(math.log(max(n_sets, 1), 1 / CHANCE_JACCARD)))
     n_bands = math.ceil(math.log(MISS_CHANCE) / math.log1p(-(float(threshold) ** length)))
 
     def bucket_sql(band: int) -> str:
@@ -99,72 +111,83 @@ def _shared_buckets(elements: DataFrame, n_sets: int, threshold: Fraction) -> Da
         return f"xxhash64({', '.join(f'min(xxhash64(draw ^ {order}))' for order in orders)})"
 
     batches = F.sequence(F.lit(1), F.lit(math.ceil(n_bands / BANDS_PER_BATCH)))
-    buckets = (
+    return (
         elements.withColumn("batch", F.explode(batches))
         .withColumn("draw", F.xxhash64("movie_id", "batch"))
-        .groupBy("set_id", "size", "batch")
+        .groupBy("set_id", "batch")
         .agg(vector_of(map(bucket_sql, range(BANDS_PER_BATCH))).alias("buckets"))
-        .select("set_id", "size", F.explode("buckets").alias("bucket"))
+        .select("set_id", F.explode("buckets").alias("bucket"))
     )
-    return _with_group_sizes(buckets, "bucket")
 
 
-def _sharing_a_rare_movie(elements: DataFrame, threshold: Fraction) -> DataFrame:
-    """Candidates that include every qualifying pair of these sets.
+def _shared(buckets: DataFrame) -> DataFrame:
+    """The rows of the buckets that hold several sets, with `n_members`."""
+    buckets = materialise(buckets)
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    return Lookup.store(sizes, ["bucket"]).join(buckets, F.col("n").alias("n_members"), how="inner")
+
+
+def _split_by_rare_movies(
+    crowded: DataFrame, elements: DataFrame, threshold: Fraction
+) -> DataFrame:
+    """Smaller buckets `(set_id, bucket)` in which every qualifying pair of a bucket meets again.
 
     A set shares at least `ceil(threshold * size)` movies with any match. So in any common order of
     movies, the first shared one is among its first `size - ceil(threshold * size) + 1`. Taking the
-    rarest first keeps out the popular movies, which made the buckets crowded.
+    rarest first keeps out the popular movies, which made the bucket crowded.
     """
+    elements = materialise(elements.join(crowded, "set_id", "semi"))
     rarity = Lookup.store(elements.groupBy("movie_id").agg(F.count("*").alias("n")), ["movie_id"])
-    place = F.row_number().over(Window.partitionBy("set_id").orderBy("n", "movie_id"))
+    whole_set = Window.partitionBy("set_id")
+    n_from_here = F.row_number().over(whole_set.orderBy(F.desc("n"), "movie_id"))
     rarest = (
         rarity.join(elements, "n", how="inner")
-        .withColumn("place", place)
-        .where(_at_least(F.col("size") - F.col("place") + 1, threshold, F.col("size")))
-        .select("movie_id", "set_id", "size")
+        .withColumn("is_rare", _at_least(n_from_here, threshold, F.count("*").over(whole_set)))
+        .where("is_rare")
     )
-    return _pairs_within(_with_group_sizes(rarest, "movie_id"), "movie_id", threshold)
-
+    smaller = F.xxhash64("bucket", "movie_id").alias("bucket")
+    return crowded.join(rarest, "set_id").select("set_id", smaller)
 
-def _with_group_sizes(rows: DataFrame, group: str) -> DataFrame:
-    """The rows of groups with several members, stored, with `n_members`."""
-    rows = materialise(rows)
-    sizes = Lookup.store(rows.groupBy(group).agg(F.count("*").alias("n")).where("n > 1"), [group])
-    return materialise(sizes.join(rows, F.col("n").alias("n_members"), how="inner"))
 
+def _candidates(buckets: DataFrame, threshold: Fraction) -> DataFrame:
+    """`(set_a, set_b, both_sizes)`: sets of one bucket whose sizes and bitmaps allow a match.
 
-def _pairs_within(rows: DataFrame, group: str, threshold: Fraction) -> DataFrame:
-    """`(set_a, size_a, set_b, size_b)` of a group's sets whose sizes allow a match.
-
-    A large group is cut into slices, which different tasks join.
+    A large bucket is cut into slices, which different tasks join.
     """
     n_slices = F.ceil(F.col("n_members") / MEMBERS_PER_SLICE)
-    own_slice = F.pmod(F.xxhash64("set_id"), n_slices)
-    every_slice = F.explode(F.sequence(F.lit(0), n_slices - 1))
 
     def side(name: str, slices: Column) -> DataFrame:
-        return rows.withColumn("slice", slices).selectExpr(
-            group, "slice", f"set_id AS set_{name}", f"size AS size_{name}"
+        described = (f"{column} AS {column}_{name}" for column in ("size", "bitmap"))
+        return buckets.withColumn("slice", slices).selectExpr(
+            "bucket", "slice", f"set_id AS set_{name}", *described
         )
 
-    sizes = ("size_a", "size_b")
+    bits = " + ".join(f"bit_count(bitmap_a[{i}] ^ bitmap_b[{i}])" for i in range(BITMAP_WORDS))
+    least_difference = F.expr(f"greatest(abs(size_a - size_b), {bits})")
+    both_sizes = F.col("size_a") + F.col("size_b")
     return (
-        side("a", own_slice)
-        .join(side("b", every_slice), [group, "slice"])
+        side("a", F.pmod(F.xxhash64("set_id"), n_slices))
+        .join(side("b", F.explode(F.sequence(F.lit(0), n_slices - 1))), ["bucket", "slice"])
         .where("set_a < set_b")
-        .where(_at_least(F.least(*sizes), threshold, F.greatest(*sizes)))
-        .drop(group, "slice")
+        .where(_at_least(both_sizes - least_difference, threshold, both_sizes + least_difference))
+        .select("set_a", "set_b", both_sizes.alias("both_sizes"))
+        .distinct()
     )
 
 
 def _verified(candidates: DataFrame, elements: DataFrame, threshold: Fraction) -> DataFrame:
     """`(set_a, set_b, n_common, jaccard)` of the candidates that qualify."""
-    union = F.col("size_a") + F.col("size_b") - F.col("n_common")
+    candidates = materialise(candidates)
+
+    def movies_of(side: str) -> DataFrame:
+        involved = Lookup.of_keys(candidates, [side])
+        return involved.join(elements.withColumnRenamed("set_id", side), how="semi")
+
+    union = F.col("both_sizes") - F.col("n_common")
     return (
-        candidates.join(elements.selectExpr("set_id AS set_a", "movie_id"), "set_a")
-        .join(elements.selectExpr("set_id AS set_b", "movie_id"), ["set_b", "movie_id"], "semi")
-        .groupBy("set_a", "size_a", "set_b", "size_b")
+        candidates.join(movies_of("set_a"), "set_a")
+        .join(movies_of("set_b"), ["set_b", "movie_id"], "semi")
+        .groupBy("set_a", "set_b", "both_sizes")
         .agg(F.count("*").alias("n_common"))
         .where(_at_least(F.col("n_common"), threshold, union))
         .select("set_a", "set_b", "n_common", (F.col("n_common") / union).alias("jaccard"))
