@@ -126,8 +126,10 @@ class Study:
     def _build_leaderboard(self) -> DataFrame:
         # Tuning comes first because its fit also yields the unpenalised effects.
         tuned = self.training.penalties
-        validation = validate(self.final_model, with_day(self.split.validation))
-        results = [self.comparison, tuned, validation.withColumn("method", F.lit("validation"))]
+        independent = [lambda: self.comparison, lambda: self.final_model]
+        comparison, final_model = run_together(self._spark, independent)
+        validation = validate(final_model, with_day(self.split.validation))
+        results = [comparison, tuned, validation.withColumn("method", F.lit("validation"))]
         position = F.array_position(F.lit(list(LEADERBOARD_ORDER)), F.col("method")).cast("int")
         return (
             reduce(partial(DataFrame.unionByName, allowMissingColumns=True), results)

@@ -112,7 +112,7 @@ def _keep_sums(
             return
         rows = terms(batch)
         if table.exists():
-            rows = table.read().select(*rows.columns).union(rows)
+            rows = rows.union(table.read().select(*rows.columns))
         key, names = rows.columns[0], rows.schema["sums"].dataType.names
         added = F.struct(*(F.sum(F.col("sums")[name]).alias(name) for name in names))
         with cached(rows.groupBy(key).agg(added.alias("sums"))) as sums:

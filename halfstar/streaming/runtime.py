@@ -9,12 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from halfstar.session import temporary_settings
 from halfstar.sources.archive import name_lines
 from halfstar.sources.site import FEED_SCHEMA, REQUEST_SCHEMA
 from halfstar.storage.files import child
 
 FILES_PER_BATCH = 1000
 
+# The number of state stores is fixed when a stream first starts. Each costs time in every batch, so
+# the default is one per core, not the session's shuffle partitions, which are sized for batch jobs.
+STATE_PARTITIONS_SETTING = "spark.halfstar.statePartitions"
+
 # State outgrows the heap, so it is kept on disk and only its changes are saved after a batch.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -75,7 +80,7 @@ def for_each_batch(
     mode: str = "append",
 ) -> StreamingQuery:
     """Pass each batch and its number to `write`, which must tolerate a repeat after a stop."""
-    with _state_on_disk(rows.sparkSession):
+    with temporary_settings(rows.sparkSession, _state_settings(rows.sparkSession)):
         return _start(rows.writeStream.outputMode(mode).foreachBatch(write), output, name, every)
 
 
@@ -109,14 +114,8 @@ def _start(writer: DataStreamWriter, output: str, name: str, every: str | None)
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open. A query copies them as it starts."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """A query copies the session's settings as it starts. A store chosen there is kept."""
+    unset = {key: STATE_SETTINGS[key] for key in STATE_SETTINGS if not spark.conf.get(key, None)}
+    n_stores = spark.conf.get(STATE_PARTITIONS_SETTING, str(spark.sparkContext.defaultParallelism))
+    return unset | {"spark.sql.shuffle.partitions": n_stores}

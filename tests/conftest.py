@@ -2,9 +2,10 @@ from __future__ import annotations
 
 import pytest
 
+from halfstar.session import temporary_settings
 from halfstar.sources.site import read_ratings
 from tests.sites import odd_tables, write_site
-from tests.support import NO_BROADCAST, settings, start_session
+from tests.support import NO_BROADCAST, start_session
 
 
 @pytest.fixture(scope="session")
@@ -36,11 +37,11 @@ def holdout(spark, odd_site):
 
 @pytest.fixture
 def no_broadcast(spark):
-    with settings(spark, NO_BROADCAST):
+    with temporary_settings(spark, NO_BROADCAST):
         yield
 
 
 @pytest.fixture(params=[{}, NO_BROADCAST], ids=["broadcast", "shuffle"])
 def either_join(request, spark):
-    with settings(spark, request.param):
+    with temporary_settings(spark, request.param):
         yield

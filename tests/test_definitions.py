@@ -10,7 +10,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from halfstar import queries
-from tests.support import NO_BROADCAST, assert_same_table, data_folder, plan_of, run_sql, settings
+from halfstar.session import temporary_settings
+from tests.support import NO_BROADCAST, assert_same_table, data_folder, plan_of, run_sql
 
 QUERIES_AT_ONCE = 4
 
@@ -61,7 +62,7 @@ def results(request, spark, folders):
 
     def run(site: str, name: str) -> tuple:
         session = spark.newSession()
-        with settings(session, NO_BROADCAST if site == "odd" else {}):
+        with temporary_settings(session, NO_BROADCAST if site == "odd" else {}):
             result = DEFINED[name][0](session, folders[site])
             return result.toArrow(), plan_of(result)
 

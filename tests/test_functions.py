@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from halfstar.functions.numeric import snap_to_zero
 from halfstar.functions.periods import epoch_seconds, half_day_start, nearest_period, with_periods
 from halfstar.functions.text import genre_names, release_year
-from tests.support import frame_of, settings
+from halfstar.session import temporary_settings
+from tests.support import frame_of
 
 # Seconds on either side of midpoints, with their nearest day, week, month and year.
 BOUNDARIES = {
@@ -40,7 +41,7 @@ def apply(spark, function, values, kind="STRING") -> list:
 
 @pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles", "Asia/Kathmandu"])
 def test_times_go_to_the_nearest_period_in_any_zone(spark, zone):
-    with settings(spark, {"spark.sql.session.timeZone": zone}):
+    with temporary_settings(spark, {"spark.sql.session.timeZone": zone}):
         times = frame_of(spark, [(time,) for time in BOUNDARIES], "ts_epoch BIGINT")
         assert periods_as_text(times) == list(BOUNDARIES.values())
 

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.operators.lookup import BROADCAST_SETTING, Lookup, count_keys
-from tests.support import frame_of, in_order, plan_of, rows_of, settings
+from halfstar.session import temporary_settings
+from tests.support import NO_BROADCAST, frame_of, in_order, plan_of, rows_of
 
 FACTS = [(1,)] * 40 + [(2,), (3,), (None,), (None,)]
 LABELS = {1: "hot", 2: "rare", 4: "unused"}
@@ -35,7 +36,7 @@ def test_long_values_count_against_the_broadcast_limit(spark):
         lookup = Lookup.store(spark.range(10).selectExpr("id", f"{value} AS value"), ["id"])
         return plan_of(lookup.join(spark.range(100), "value"))
 
-    with settings(spark, {BROADCAST_SETTING: "5000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporary_settings(spark, NO_BROADCAST | {BROADCAST_SETTING: "5000"}):
         assert "Broadcast" in join_plan("'short'")
         for value in ("repeat('x', 999)", "sequence(1, 99)", "array(struct(repeat('x', 999)))"):
             assert "Broadcast" not in join_plan(value)
@@ -46,7 +47,7 @@ def test_no_task_receives_a_key_that_holds_half_of_the_facts(spark, no_broadcast
     key = f"if(id % 2 = 0, {hot_key}, id) AS key"
     facts = spark.range(64_000, numPartitions=32).selectExpr(key)
     joined = count_keys(facts, ["key"])["key"].join(facts, "n")
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         loads = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 64_000
     assert max(loads) < 0.3 * 64_000
@@ -60,7 +61,7 @@ def test_a_hot_key_that_the_table_has_not_counted_is_split_by_spark(spark, no_br
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    with settings(spark, scaled_down):
+    with temporary_settings(spark, scaled_down):
         joined = lookup.join(facts, "n")
         assert joined.toArrow().num_rows == 64_000
     assert "skew=true" in plan_of(joined)
