@@ -69,6 +69,21 @@ def validate(model: AdditiveModel, validation: DataFrame) -> DataFrame:
     )
 
 
+def coverage(model: AdditiveModel, test: DataFrame) -> DataFrame:
+    """Per combination of `<term>_known`: the `n` test rows and the `rmse` of the known effects.
+
+    Other measures leave out rows with an unknown key. This shows how many those are, and how much
+    worse they are served.
+    """
+    known = (F.col(term.column).isNotNull().alias(f"{term.name}_known") for term in model.terms)
+    error = F.col(model.target) - F.col("prediction")
+    return (
+        model.predict(test, on_unseen="zero")
+        .groupBy(*known)
+        .agg(F.count("*").alias("n"), rmse(error).alias("rmse"))
+    )
+
+
 def gain_per_term(model: AdditiveModel, test: DataFrame) -> DataFrame:
     """`(term, n, mean_gain, std_error)`: how much each effect lowers a row's squared error.
 
@@ -119,9 +134,7 @@ def error_quantiles(
     )
 
 
-def error_by_support(
-    raw: AdditiveModel, penalised: AdditiveModel, test: DataFrame
-) -> DataFrame:
+def error_by_support(raw: AdditiveModel, penalised: AdditiveModel, test: DataFrame) -> DataFrame:
     """`(term, min_support, n, rmse_raw, rmse_reg)`: where shrinkage pays off.
 
     For each term, test rows are grouped by the number of training rows behind their key, in

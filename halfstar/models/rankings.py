@@ -112,14 +112,14 @@ def evaluate_rankers(train: DataFrame, test: DataFrame, k: int = LIST_LENGTH) ->
     A user likes the movies that they rate highly in `test` and lack in `train`. Averages are over
     the `n_users` users of `train` who like something.
     """
-    likes = test.where(F.col("rating") >= LIKED_FROM_STARS).selectExpr(*PAIR, "false AS seen")
-    pairs = train.selectExpr(*PAIR, "true AS seen").unionByName(likes)
-    pairs = materialise(pairs.groupBy(*PAIR).agg(F.max("seen").alias("seen")))
+    likes = test.where(F.col("rating") >= LIKED_FROM_STARS).selectExpr(*PAIR, "0 AS n")
+    pairs = train.selectExpr(*PAIR, "1 AS n").unionByName(likes)
+    pairs = materialise(pairs.groupBy(*PAIR).agg(F.sum("n").alias("n")))
     users = pairs.groupBy("user_id").agg(
-        F.count("*").alias("n"), F.count_if(~F.col("seen")).alias("n_liked")
+        F.sum("n").alias("n"), F.count_if(F.col("n") == 0).alias("n_liked")
     )
-    judged = Lookup.store(users.where("n_liked BETWEEN 1 AND n - 1"), ["user_id"])
-    liked = judged.join(pairs.where("NOT seen"), "n_liked", how="inner")
+    judged = Lookup.store(users.where("n > 0 AND n_liked > 0"), ["user_id"])
+    liked = judged.join(pairs.where("n = 0"), "n_liked", how="inner")
 
     per_user = (
         personal_lists(train, judged, RANKERS, k)

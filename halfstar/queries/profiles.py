@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.periods import with_periods
 from halfstar.operators import profiles
+from halfstar.operators.circles import rating_circles
 from halfstar.operators.similar_users import similar_users
 from halfstar.queries.definitions import INSTANT, PERIODS, TRAIN, statement
 from halfstar.sources.site import read_ratings, read_table
@@ -25,6 +26,23 @@ PROFILE_RATINGS_SQL = statement(
 )
 
 
+def rating_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many rows of the history are incomplete, repeated, untimed or of unlisted movies."""
+    return profiles.audit(read_table(spark, sf_dir, "ratings"), read_table(spark, sf_dir, "movies"))
+
+
+RATING_QUALITY_SQL = statement(
+    TRAIN,
+    """SELECT (SELECT count(*) FROM ratings) AS n_rows,
+              (SELECT count(*) FROM ratings) - count(*) AS n_incomplete,
+              count(*) - count(DISTINCT (user_id, movie_id, rating, ts_epoch)) AS n_copies,
+              count(*) - n_copies - count(DISTINCT (user_id, movie_id)) AS n_rerated,
+              count(*) FILTER (ts_epoch <= 0) AS n_unset_clock,
+              count(*) FILTER (movie_id NOT IN (SELECT movie_id FROM movies)) AS n_unlisted
+       FROM train""",
+)
+
+
 def most_rated_movies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five most-rated movies, and any that tie with the fifth."""
     return profiles.most_rated(read_ratings(spark, sf_dir), read_table(spark, sf_dir, "movies"))
@@ -97,3 +115,8 @@ def approx_heavy_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_similar_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pairs of active users who rated nearly the same movies, such as second accounts."""
     return similar_users(read_ratings(spark, sf_dir))
+
+
+def closed_rating_circles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The groups of users and movies that share no rating with one another, with their sizes."""
+    return rating_circles(read_ratings(spark, sf_dir))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfstar.storage.files import child
 from halfstar.storage.tables import data_folders
@@ -40,9 +41,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def is_complete(columns: Sequence[str] = RATING_COLUMNS) -> Column:
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
+
+
 def without_nulls(rows: DataFrame, columns: Sequence[str] = RATING_COLUMNS) -> DataFrame:
     """The rows that have all the columns. Unlike `dropna`, this filter reaches the Parquet scan."""
-    return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
+    return rows.where(is_complete(columns))
 
 
 def load(spark: SparkSession, path: str, schema: str) -> DataFrame:
