@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import double, shrunk_mean
 from halfstar.operators.lookup import Lookup
+from halfstar.sources.site import is_complete
 
 # The penalty of the jobs that do not tune one.
 DEFAULT_PENALTY = 5.0
@@ -145,11 +146,16 @@ class AdditiveModel:
         return self.predict(rows, "drop").withColumn("residual", residual)
 
 
-def key_totals(rows: DataFrame, keys: Sequence[str | Column], value: str) -> DataFrame:
+def key_totals(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per key, the row count `n` and the `total` of a value: all that an effect depends on."""
-    return rows.groupBy(*keys).agg(
-        F.count("*").alias("n"), F.sum(F.col(value).cast("double")).alias("total")
-    )
+    total = F.sum(F.col(value).cast("double")).alias("total")
+    return rows.groupBy(*keys).agg(count_complete([*keys, value]).alias("n"), total)
+
+
+def count_complete(columns: Sequence[str]) -> Column:
+    """Aggregate: the row count. A null would silently bias the effects, so it fails the job."""
+    problem = F.raise_error(f"training rows must not be null in {', '.join(columns)}")
+    return F.when(F.every(is_complete(columns)), F.count("*")).otherwise(problem)
 
 
 def model_from_totals(totals: Lookup, term: Term, target: str = "rating") -> AdditiveModel:

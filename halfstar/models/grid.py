@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import double, rmse, shrunk_mean
 from halfstar.functions.vectors import vector_of
-from halfstar.models.additive import AdditiveModel, Effect, Term, key_totals, model_from_totals
+from halfstar.models.additive import (
+    AdditiveModel,
+    Effect,
+    Term,
+    count_complete,
+    key_totals,
+    model_from_totals,
+)
 from halfstar.operators.lookup import Lookup
 
 # The candidate penalties: 0 to 10 in steps of 0.25.
@@ -47,7 +54,8 @@ class GridFit:
             for step, penalty in enumerate(self.grid)
         )
         per_key = self._attach(self.train, len(self.terms)).groupBy(*term.keys)
-        table = Lookup.store(per_key.agg(F.count("*").alias("n"), totals.alias("total")), term.keys)
+        n = count_complete(term.keys)
+        table = Lookup.store(per_key.agg(n.alias("n"), totals.alias("total")), term.keys)
         return replace(self, terms=(*self.terms, term), tables=(*self.tables, table))
 
     def errors(
@@ -58,9 +66,10 @@ class GridFit:
         All terms of a model share `lam`. Only rows known to the first `required` terms count, and
         a longer model also leaves out the rows that it does not know itself.
         """
+        depths = {term.name: depth for depth, term in enumerate(self.terms, start=1)}
         scores = []
         for term in scored:
-            error = F.expr(self._residual_sql(self.terms.index(term) + 1, "step", "lam"))
+            error = F.expr(self._residual_sql(depths[term.name], "step", "lam"))
             name = F.lit(term.name).alias("term")
             scores.append(
                 F.struct(name, rmse(error).alias("rmse"), F.count(error).alias("n_scored"))

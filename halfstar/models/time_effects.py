@@ -21,8 +21,8 @@ def fit_time_models(base: AdditiveModel, train: DataFrame) -> dict[str, Additive
     One scan sums the residuals per half day. All four effects follow from that table, whose size
     depends on the time span only.
     """
-    half_day = half_day_start(F.col("ts_epoch")).alias("ts_epoch")
-    halves = Lookup.store(key_totals(base.residuals(train), [half_day], "residual"), ["ts_epoch"])
+    residuals = base.residuals(train).withColumn("ts_epoch", half_day_start(F.col("ts_epoch")))
+    halves = Lookup.store(key_totals(residuals, ["ts_epoch"], "residual"), ["ts_epoch"])
 
     def effect_of(unit: str, totals: DataFrame) -> Effect:
         term = Term(unit, (unit,))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import shutil
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from halfstar.functions.periods import with_day
 from halfstar.models.additive import DAY, MOVIE, USER, Term, fit_effects
@@ -111,6 +112,13 @@ def test_bad_arguments_are_refused(spark, grid_fit):
         grid_fit.model([0]).predict(dated(spark, TEST), "guess")
 
 
+@pytest.mark.parametrize("fit", [fit_effects, fit_grid])
+@pytest.mark.parametrize("incomplete", [(1, 10, None, 0), (None, 10, 3.0, 0)], ids=str)
+def test_nulls_in_the_training_rows_are_refused(spark, fit, incomplete):
+    with pytest.raises(SparkRuntimeException, match="must not be null"):
+        fit(dated(spark, [*TRAIN, incomplete]), TERMS)
+
+
 def test_a_stop_while_saving_leaves_the_earlier_model(spark, grid_fit, tmp_path):
     save_model(spark, grid_fit.model([1, 2, 3]), str(tmp_path))
     with stop_at_commit("_commits"), pytest.raises(Stopped):

@@ -34,8 +34,10 @@ REQUESTS = odd_requests(160, seed=5)
 
 
 def deliver(folder: Path, schema: str, rows: list[tuple], thirds=(0, 1, 2)) -> str:
+    """Files get their visible name once they are whole, as a watched folder requires."""
     for third in thirds:
-        write_rows(folder / f"{third}.parquet", schema, rows[third::3])
+        write_rows(folder / "_writing", schema, rows[third::3])
+        (folder / "_writing").rename(folder / f"{third}.parquet")
     return str(folder)
 
 
@@ -103,6 +105,21 @@ def test_daily_activity_keeps_its_state_on_disk(spark, feed, output):
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_a_stream_with_an_interval_keeps_taking_new_files(spark, output, tmp_path):
+    inbox = deliver(tmp_path / "feed", FEED_SCHEMA, DELIVERIES, [0])
+    query = monitors.start_daily_activity(watch_feed(spark, inbox), output, every="1 second")
+    try:
+        query.processAllAvailable()
+        deliver(tmp_path / "feed", FEED_SCHEMA, DELIVERIES, [1, 2])
+        # The first call may return on a listing that was under way before the files came.
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    days = monitors.read_current(spark, output).collect()
+    assert sum(day.n_events for day in days) == len(PLACED)
+
+
 def test_error_monitor(spark, train, feed, output, no_broadcast):
     model = fit_baseline(train)
     stop_and_resume(lambda: monitors.start_error_monitor(feed, model, output), "current")
