@@ -55,7 +55,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each step every node
     becomes the one that comes first, in a fresh random order, among itself and its neighbours. The
-    graph shrinks by a constant share each time, so even a long chain takes few steps.
+    graph shrinks by a constant share each time, so even a long chain takes few steps. Every other
+    step leaves the node itself out of the choice, which merges all that hangs on a hub at once.
     """
     edges = edges.toDF("node", "other")
     labels = edges.select(F.explode(F.array("node", "other")).alias("start")).distinct()
@@ -65,11 +66,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if edges.isEmpty():
             return labels.selectExpr("start AS node", "node AS component")
         around = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+        if step % 2:
+            around = around.union(around.selectExpr("node", "node AS other"))
         first = F.min_by("other", F.xxhash64("other", F.lit(step)))
-        is_first = F.xxhash64("node", F.lit(step)) < F.xxhash64(first, F.lit(step))
-        choices = around.groupBy("node").agg(
-            F.count("*").alias("n"), F.when(is_first, F.col("node")).otherwise(first).alias("into")
-        )
+        choices = around.groupBy("node").agg(F.count("*").alias("n"), first.alias("into"))
         moves = Lookup.store(choices, ["node"])
         swapped = _moved(edges, moves).selectExpr("other AS node", "node AS other")
         edges = materialise(_moved(swapped, moves).distinct())
