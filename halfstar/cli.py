@@ -136,6 +136,12 @@ def merge_feed(spark: SparkSession, history: str, feed: str, output: str) -> Non
     updates.merge_feed(load_ratings(spark, history), [load(spark, feed, FEED_SCHEMA)], output)
 
 
+@command
+def export_current(spark: SparkSession, merged: str, output: str) -> None:
+    """Write the standing ratings of a merge-feed table as a plain table for other jobs."""
+    Table(spark, output).replace(updates.CurrentRatings(spark, merged).read())
+
+
 @command
 def refresh_effects(spark: SparkSession, history: str, feed: str, output: str) -> None:
     """Add a batch of the feed to the saved movie totals."""

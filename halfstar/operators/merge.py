@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,8 +35,8 @@ class MergeTable:
         self._least = least
         self._max_parts = max_parts
 
-    def merge(self, rows: DataFrame, **notes: Any) -> None:
-        self.table.append(self._current(rows), **notes)
+    def merge(self, rows: DataFrame) -> None:
+        self.table.append(self._current(rows), holds_versions=True)
         self.table.compact(self._max_parts, self._current)
 
     def compact(self) -> None:

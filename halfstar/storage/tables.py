@@ -138,4 +138,7 @@ class Table:
 
 def data_folders(spark: SparkSession, path: str) -> list[str]:
     """Where the rows at a path lie: the current parts if it is a `Table`, else the path itself."""
-    return [child(path, part) for part in Table(spark, path).parts()] or [str(path)]
+    table = Table(spark, path)
+    if table.notes().get("holds_versions"):
+        raise ValueError(f"{path} also holds superseded rows; export its current ones first")
+    return [child(path, part) for part in table.parts()] or [str(path)]

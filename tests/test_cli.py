@@ -6,9 +6,11 @@ from unittest import mock
 import pytest
 
 from halfstar import cli
+from halfstar.queries.updates import MERGE_RATING_FEED_SQL
 from halfstar.sources.site import read_table, table_path
 from halfstar.storage import scratch
 from halfstar.storage.tables import Table
+from tests.support import assert_same_table, run_sql
 
 
 @pytest.fixture
@@ -37,6 +39,16 @@ def test_each_job_reads_what_the_one_before_wrote(spark, run, odd_site, tmp_path
     assert Table(spark, tmp_path / "scores").read().count() == n_requests
 
 
+def test_merged_ratings_must_be_exported_before_other_jobs_use_them(spark, run, odd_site, tmp_path):
+    merged, exported = tmp_path / "merged", tmp_path / "exported"
+    run("merge-feed", table_path(odd_site, "ratings"), table_path(odd_site, "rating_feed"), merged)
+    with pytest.raises(ValueError, match="superseded"):
+        run("split", merged, tmp_path / "sets")
+    run("export-current", merged, exported)
+    current = Table(spark, exported).read().toArrow()
+    assert_same_table(current, run_sql(MERGE_RATING_FEED_SQL, odd_site))
+
+
 @pytest.mark.parametrize("name", cli.COMMANDS)
 def test_every_command_has_help_that_names_its_arguments(capsys, name):
     with pytest.raises(SystemExit, match="0"):

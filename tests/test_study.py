@@ -69,7 +69,8 @@ def study(spark, tmp_path_factory):
 
 
 def test_a_resumed_study_writes_only_the_missing_stages(study):
-    assert tables_in(study.commits[1] - study.commits[0]) == ["comparison", "leaderboard", "model"]
+    assert {"train", "curves/day_reg", "comparison"} <= set(tables_in(study.commits[0]))
+    assert tables_in(study.commits[1] - study.commits[0]) == ["leaderboard", "model"]
 
 
 def test_the_manifest_waits_for_the_last_section(study):
