@@ -12,7 +12,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
@@ -42,20 +42,24 @@ class Lookup:
     n_keys: int
     extra_bytes: int = 0
     sums: Mapping[str, float] = field(default_factory=dict)
+    may_broadcast: bool = True
 
     @classmethod
     def store(cls, rows: DataFrame, keys: Sequence[str], sums: Sequence[str] = ()) -> Lookup:
-        """Compute the rows once and measure them."""
-        return cls.measure(materialise(rows), keys, sums)
+        """Compute the rows once, and measure them while they are written."""
+        observation = Observation()
+        stored = materialise(rows.observe(observation, *_measures(rows, sums)))
+        return cls._of_measures(stored, keys, observation.get)
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], sums: Sequence[str] = ()) -> Lookup:
         """Measure rows that are already stored or cached."""
-        summed = [*sums, "n"] if "n" in rows.columns else list(sums)
-        extra = " + ".join(_extra_bytes_sql(f"`{f.name}`", f.dataType) for f in rows.schema)
-        totals = (f"coalesce(sum({value}), 0)" for value in [extra, *(f"`{s}`" for s in summed)])
-        n_keys, extra_bytes, *values = rows.selectExpr("count(*)", *totals).collect()[0]
-        return cls(rows, tuple(keys), n_keys, extra_bytes, dict(zip(summed, values)))
+        return cls._of_measures(rows, keys, rows.agg(*_measures(rows, sums)).collect()[0].asDict())
+
+    @classmethod
+    def _of_measures(cls, rows: DataFrame, keys: Sequence[str], measures: Mapping) -> Lookup:
+        sums = dict(measures)
+        return cls(rows, tuple(keys), sums.pop("_n_keys"), sums.pop("_extra_bytes"), sums)
 
     @classmethod
     def of_keys(cls, rows: DataFrame, keys: Sequence[str]) -> Lookup:
@@ -71,6 +75,10 @@ class Lookup:
         rows = self.rows.withColumns(numbers).select(*self.keys, "n", *numbers)
         return replace(self, rows=rows, extra_bytes=0)
 
+    def shuffled(self) -> Lookup:
+        """The same table, joined by a salted shuffle however small it is."""
+        return replace(self, may_broadcast=False)
+
     def weighted_by(self, facts: DataFrame) -> Lookup:
         """Ready for a left join: if too large to broadcast, with `n` counted from the facts.
 
@@ -79,7 +87,8 @@ class Lookup:
         if self.fits_broadcast():
             return self
         counts = facts.groupBy(*self.keys).agg(F.count("*").alias("n"))
-        return Lookup.store(counts.join(self.rows.drop("n"), list(self.keys), "left"), self.keys)
+        stored = Lookup.store(counts.join(self.rows.drop("n"), list(self.keys), "left"), self.keys)
+        return replace(stored, may_broadcast=self.may_broadcast)
 
     def join(self, facts: DataFrame, *columns: str | Column, how: str = "left") -> DataFrame:
         """Add `columns` to the facts. `how` is 'left', 'inner', 'semi' or 'anti'."""
@@ -93,7 +102,7 @@ class Lookup:
     def fits_broadcast(self) -> bool:
         limit = self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
         row_bytes = ROW_OVERHEAD_BYTES + FIELD_BYTES * len(self.rows.columns)
-        return self.n_keys * row_bytes + self.extra_bytes <= int(limit)
+        return self.may_broadcast and self.n_keys * row_bytes + self.extra_bytes <= int(limit)
 
     def _salted_join(
         self, facts: DataFrame, columns: Sequence[str | Column], how: str
@@ -133,6 +142,13 @@ def count_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, Lookup]:
     }
 
 
+def _measures(rows: DataFrame, sums: Sequence[str]) -> list[Column]:
+    summed = [*sums, "n"] if "n" in rows.columns else sums
+    extra = " + ".join(_extra_bytes_sql(f"`{f.name}`", f.dataType) for f in rows.schema)
+    totals = {"_n_keys": "1", "_extra_bytes": extra, **{name: f"`{name}`" for name in summed}}
+    return [F.expr(f"coalesce(sum({value}), 0)").alias(name) for name, value in totals.items()]
+
+
 def _extra_bytes_sql(value: str, kind: DataType) -> str:
     """SQL for the bytes that a value takes beyond its fixed field."""
     if isinstance(kind, (StringType, BinaryType)):

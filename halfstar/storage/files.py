@@ -44,6 +44,13 @@ class Files:
         """The bytes of all files under a path."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def create_folder(self, path: str) -> str:
+        """Create a folder that must not exist yet, and return its path with scheme and host."""
+        if self.exists(path):
+            raise FileExistsError(f"{path} already exists")
+        self._system.mkdirs(self._path(path))
+        return self._system.makeQualified(self._path(path)).toString()
+
     def remove(self, path: str) -> None:
         self._system.delete(self._path(path), True)
 
