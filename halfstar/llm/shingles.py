@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import Lists, Texts, changes, window_hashes
-from halfstar.llm.batches import CACHED_SLICE_SIZE, apply_kernel, slices
+from halfstar.llm.arrays import Lists, Texts, window_hashes
+from halfstar.llm.batches import CACHED_SLICE_SIZE, apply_kernel
+from halfstar.llm.census import count_private
 
-# The census looks at the shingles in this share of the hash range. Its counts are lower bounds.
+# The census covers this share of the hash range, which is enough to prove that most texts have no
+# partner. A text for which it proves nothing goes through the whole join, so no link is lost.
 CENSUS_SHARE = 1 / 3
-POSTINGS_PER_BUCKET = 1_500_000
-SHARED = 0
 
 
 def shingle_sets(batch: pa.Array, width: int) -> Lists:
@@ -48,55 +45,12 @@ def n_shingles(text: Column, width: int) -> Column:
 def private_shingles(texts: DataFrame, width: int, n_total: int) -> DataFrame:
     """`(digest, n_private)`: at least so many of a text's shingles occur in no other text.
 
-    `texts` has `(digest, text)`, and `n_total` shingles in all. Postings travel as packed arrays,
-    and a shingle is posted once per batch however common it is.
+    `texts` has `(digest, text)`, and `n_total` shingles in all.
     """
-    needed = math.ceil(n_total * CENSUS_SHARE / POSTINGS_PER_BUCKET)
-    n_buckets = max(needed, texts.sparkSession.sparkContext.defaultParallelism)
-
-    def postings_of(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        sets = shingle_sets(part["text"], width)
-        counted = sets.where(sets.values.view(np.uint64) < int(CENSUS_SHARE * 2**64))
-        return counted.values, np.repeat(part["digest"].to_numpy(), counted.lengths)
-
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = (postings_of(batch[rows]) for rows in slices(batch["text"], CACHED_SLICE_SIZE))
-            tokens, owners = _once_each(*map(np.concatenate, zip(*parts)))
-            buckets = ((tokens >> 32) % n_buckets).astype(np.min_scalar_type(n_buckets))
-            order = np.argsort(buckets, kind="stable")
-            firsts = np.flatnonzero(changes(buckets[order]))
-            bounds = np.append(firsts, len(order))
-            # Within a bucket 32 bits suffice: a collision only makes a private shingle look shared.
-            yield pa.record_batch(
-                {
-                    "bucket": buckets[order[firsts]].astype(np.int64),
-                    "tokens": Lists(tokens[order].astype(np.int32), bounds).to_arrow(),
-                    "owners": Lists(owners[order], bounds).to_arrow(),
-                }
-            )
-
-    def count(bucket: pa.Table) -> pa.Table:
-        _, owners = _once_each(Lists.of(bucket["tokens"]).values, Lists.of(bucket["owners"]).values)
-        digests, counts = np.unique(owners[owners != SHARED], return_counts=True)
-        return pa.table({"digest": digests, "n_private": counts})
-
-    return (
-        texts.select("digest", "text")
-        .mapInArrow(post, "bucket BIGINT, tokens ARRAY<INT>, owners ARRAY<BIGINT>")
-        .groupBy("bucket")
-        .applyInArrow(count, "digest BIGINT, n_private BIGINT")
-        .groupBy("digest")
-        .agg(F.sum("n_private").alias("n_private"))
-    )
-
-
-def _once_each(tokens: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One posting per token, in the given order, with the owner `SHARED` if it has several."""
-    order = np.argsort(tokens)
-    is_first = changes(tokens[order])
-    firsts = np.flatnonzero(is_first)
-    disputed = np.logical_or.reduceat(changes(owners[order]) & ~is_first, firsts)
-    settled, kept = owners.copy(), np.sort(order[firsts])
-    settled[order[firsts[disputed]]] = SHARED
-    return tokens[kept], settled[kept]
+
+    def counted(batch: pa.Array) -> Lists:
+        sets = shingle_sets(batch, width)
+        return sets.where(sets.values.view(np.uint64) < int(CENSUS_SHARE * 2**64))
+
+    counts = count_private(texts.select("digest", "text"), counted, n_total * CENSUS_SHARE)
+    return counts.withColumnRenamed("owner", "digest")
