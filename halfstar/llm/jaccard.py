@@ -3,7 +3,8 @@
 1. Copies of a text count once, and texts with too many shingles of their own to resemble any other
    are set aside.
 2. The others are partitioned into groups of similar texts, and linked within those.
-3. The matrix stores each group's token union, as one `(token, group)` row per non-zero cell.
+3. The matrix stores each group's token union, as one `(token, group)` row per non-zero cell. A
+   group that shares too little with all the others together needs no row in it.
 4. Each text is a query. The matrix bounds its overlap with each group from above.
 5. Only the groups whose bound reaches the required overlap are opened, and compared exactly.
 
@@ -18,7 +19,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.llm.arrays import Lists
 from halfstar.llm.batches import whole_text
+from halfstar.llm.census import count_private
 from halfstar.llm.graph import DIGEST, copy_classes, digest_of, label_members
 from halfstar.llm.overlaps import GROUPED_SCHEMA, is_enough, link_tile, split_chunk
 from halfstar.llm.shingles import n_shingles, private_shingles, shingles
@@ -34,6 +37,7 @@ TEXT_WEIGHT = 1000
 CHUNK_WEIGHT = 400_000
 
 SET_COLUMNS = ("node", "id", "size", "oddity")
+QUERY_COLUMNS = ("node", "size", "root", "own_group")
 
 
 def similar_texts(
@@ -65,11 +69,12 @@ def similar_texts(
     members = members.withColumns({name: F.when(can_link, F.col(name)) for name in DIGEST})
     classes = Lookup.store(copy_classes(members, F.max("size").alias("size")), DIGEST, ["size"])
 
-    sets = _candidate_sets(texts, classes, width, least)
-    grouped = _partition(sets, least, chunk_weight)
-    visits = materialise(_qualifying_groups(sets, grouped, least))
-    across = _open_groups(sets, grouped, visits, least, chunk_weight)
-    labelled = label_members(members, classes.rows, grouped.select("id", "root").union(across))
+    grouped = _partition(_candidate_sets(texts, classes, width, least), least, chunk_weight)
+    groups = _linkable_groups(grouped, least)
+    sets = materialise(groups.join(grouped.rows, how="semi"))
+    visits = materialise(_qualifying_groups(sets, groups.rows, least))
+    edges = grouped.rows.select("id", "root").union(_open_groups(sets, visits, least, chunk_weight))
+    labelled = label_members(members, classes.rows, edges)
     return labelled.select("id", "size", "component_id").toDF(key, "n_shingles", "component_id")
 
 
@@ -102,7 +107,7 @@ def _candidate_sets(texts: DataFrame, classes: Lookup, width: int, least: Fracti
     candidates = (
         classes.rows.join(private, "digest", "left")
         .fillna(0, "n_private")
-        .where(f"(size - n_private) * {least.denominator} >= size * {least.numerator}")
+        .where(_shares_enough("size", "size", least))
         .withColumn("oddity", F.expr("n_private + 1 / n"))
     )
     found = Lookup.store(candidates, DIGEST).join(texts.drop("id"), *SET_COLUMNS, how="inner")
@@ -129,7 +134,7 @@ def _buckets(sets: DataFrame) -> DataFrame:
     )
 
 
-def _partition(sets: DataFrame, least: Fraction, chunk_weight: int) -> DataFrame:
+def _partition(sets: DataFrame, least: Fraction, chunk_weight: int) -> Lookup:
     """One row of `GROUPED_SCHEMA` per set.
 
     A bucket is cut into chunks, and each chunk gets a copy of the bucket's most typical set, the
@@ -142,7 +147,7 @@ def _partition(sets: DataFrame, least: Fraction, chunk_weight: int) -> DataFrame
         F.min_by("node", F.struct("oddity", "id")).alias("anchor"),
     )
     chunks = "if(is_anchor, sequence(0, n_chunks - 1), array(pmod(xxhash64(node), n_chunks)))"
-    return materialise(
+    grouped = (
         Lookup.store(buckets, ["bucket"])
         .join(placed, "n_chunks", "anchor")
         .withColumn("is_anchor", F.expr("node = anchor"))
@@ -151,10 +156,31 @@ def _partition(sets: DataFrame, least: Fraction, chunk_weight: int) -> DataFrame
         .groupBy("bucket", "chunk")
         .applyInArrow(lambda chunk: split_chunk(chunk, least), GROUPED_SCHEMA)
     )
+    return Lookup.store(grouped, ["node"], ["size"])
+
+
+def _linkable_groups(grouped: Lookup, least: Fraction) -> Lookup:
+    """The groups whose union shares enough tokens with other groups for a link to leave them."""
+    private = count_private(grouped.rows.select("group", "added"), Lists.of, grouped.sums["size"])
+    groups = (
+        grouped.rows.groupBy("group")
+        .agg(
+            F.count("*").alias("n"),
+            F.sum(F.size("added")).alias("n_union"),
+            F.min("size").alias("least_size"),
+            F.max(F.struct("size", "node")).alias("last"),
+            F.sum(_weight()).alias("weight"),
+            F.every("connected").alias("connected"),
+            F.min("root").alias("group_root"),
+        )
+        .join(private.withColumnRenamed("owner", "group"), "group", "left")
+        .where(_shares_enough("n_union", "least_size", least))
+    )
+    return Lookup.store(groups, ["group"])
 
 
 def _probes(sets: DataFrame, cells: DataFrame, least: Fraction) -> DataFrame:
-    """`(node, n_assumed, level, token)`: the columns of the matrix that each query reads.
+    """`(*QUERY_COLUMNS, n_assumed, level, token)`: the columns of the matrix that each query reads.
 
     A query reads only its rarest tokens, and assumes that a group has the `n_assumed` others that
     occur in a second group at all. It reads more than it can afford to miss, so a group with none
@@ -170,46 +196,38 @@ def _probes(sets: DataFrame, cells: DataFrame, least: Fraction) -> DataFrame:
     may_miss = F.expr(f"size(shared) - (2 * {p} * size + {p + q - 1}) DIV {p + q}")
     levels = F.sequence(_level("size"), _level(F.expr(f"size * {q} DIV {p}")))
     return (
-        sets.select("node", "size", F.explode("tokens").alias("token"))
+        sets.withColumnRenamed("group", "own_group")
+        .select(*QUERY_COLUMNS, F.explode("tokens").alias("token"))
         .join(columns, "token")
-        .groupBy("node", "size")
+        .groupBy(*QUERY_COLUMNS)
         .agg(F.sort_array(F.collect_list(F.struct("n", "token")))["token"].alias("shared"))
         .where(may_miss >= 0)
         .withColumn("probes", F.slice("shared", 1, (may_miss + 1 + SPARE_PROBES).cast("int")))
         .withColumn("n_assumed", F.expr("size(shared) - size(probes)"))
         .withColumn("level", F.explode(levels))
-        .select("node", "n_assumed", "level", F.explode("probes").alias("token"))
+        .select(*QUERY_COLUMNS, "n_assumed", "level", F.explode("probes").alias("token"))
     )
 
 
-def _qualifying_groups(sets: DataFrame, grouped: DataFrame, least: Fraction) -> DataFrame:
+def _qualifying_groups(sets: DataFrame, groups: DataFrame, least: Fraction) -> DataFrame:
     """Each query with the other groups that may hold a partner at least as large as itself."""
-    cells = grouped.select(F.explode("added").alias("token"), _level("size"), "group")
     # A group of several chunks may have a cell more than once.
-    bounds = (
+    cells = sets.select(F.explode("added").alias("token"), _level("size"), "group")
+    return (
         _probes(sets, cells, least)
         .join(cells.distinct(), ["token", "level"])
-        .groupBy("node", "group")
+        .where("group != own_group")
+        .groupBy(*QUERY_COLUMNS, "group")
         .agg((F.count("*") + F.max("n_assumed")).alias("bound"))
-    )
-    groups = grouped.groupBy("group").agg(
-        F.min("size").alias("least_size"),
-        F.max(F.struct("size", "node")).alias("last"),
-        F.sum(_weight()).alias("weight"),
-        F.every("connected").alias("connected"),
-        F.min("root").alias("group_root"),
-    )
-    return (
-        bounds.join(materialise(groups), "group")
-        .join(grouped.selectExpr("node", "size", "root", "group AS own_group"), "node")
-        .where("group != own_group AND last > struct(size, node)")
+        .join(groups, "group")
+        .where("last > struct(size, node)")
         .where(is_enough(F.col("bound"), F.expr("size + greatest(size, least_size)"), least))
         .select("node", "size", "root", "group", "weight", "connected", "group_root")
     )
 
 
 def _open_groups(
-    sets: DataFrame, grouped: DataFrame, visits: DataFrame, least: Fraction, chunk_weight: int
+    sets: DataFrame, visits: DataFrame, least: Fraction, chunk_weight: int
 ) -> DataFrame:
     """Edges between roots that connect whatever links across groups."""
     tokens = sets.select("node", "tokens")
@@ -227,7 +245,7 @@ def _open_groups(
 
     guests = visits.join(settled, ["root", "group"], "anti").withColumn("is_host", F.lit(False))
     visited = guests.select("group").distinct()
-    hosts = grouped.join(visited, "group", "semi").withColumn("is_host", F.lit(True))
+    hosts = sets.join(visited, "group", "semi").withColumn("is_host", F.lit(True))
     columns = ("group", "is_host", "node", "size", "root")
     entries = materialise(guests.select(*columns).union(hosts.select(*columns)))
     opened = (
@@ -239,6 +257,12 @@ def _open_groups(
     return materialise(opened).union(settled.drop("group"))
 
 
+def _shares_enough(n_tokens: str, size: str, least: Fraction) -> Column:
+    """Whether the tokens that are not among `n_private` could link a set of this size."""
+    n_shared = F.col(n_tokens) - F.coalesce("n_private", F.lit(0))
+    return n_shared * least.denominator >= F.col(size) * least.numerator
+
+
 def _weight() -> Column:
     return F.col("size") + TEXT_WEIGHT
 

@@ -15,7 +15,7 @@ COLUMNS_AT_ONCE = 8192
 
 GROUPED_SCHEMA = (
     "node BIGINT, id BIGINT, size BIGINT, root BIGINT, group BIGINT, connected BOOLEAN, "
-    "added ARRAY<BIGINT>"
+    "tokens ARRAY<BIGINT>, added ARRAY<BIGINT>"
 )
 
 Numbers = Column | np.ndarray
@@ -49,6 +49,7 @@ def split_chunk(chunk: pa.Table, least: Fraction) -> pa.Table:
             "root": np.where(connected, ids[is_anchor], roots),
             "group": np.where(connected, nodes[is_anchor], nodes[connected.argmin()]),
             "connected": connected,
+            "tokens": sets.to_arrow(),
             "added": sets.where(is_added).to_arrow(),
         }
     )

@@ -5,7 +5,6 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import Lists, Texts, window_hashes
 from halfstar.llm.batches import CACHED_SLICE_SIZE, apply_kernel
