@@ -107,6 +107,11 @@ class AdditiveModel:
         table = Lookup.store(totals.select(*term.keys, "n", effect), term.keys)
         return self.with_effect(Effect(term, table))
 
+    def weighted_by(self, rows: DataFrame, spread_by: str | None = None) -> AdditiveModel:
+        """The same model, with its joins salted for the keys that are hot in these rows."""
+        effects = (replace(e, table=e.table.weighted_by(rows, spread_by)) for e in self.effects)
+        return replace(self, effects=tuple(effects))
+
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add one column per effect. The column expressions below read those."""
         return reduce(lambda joined, effect: effect.attach(joined), self.effects, rows)

@@ -43,6 +43,7 @@ class Lookup:
     extra_bytes: int = 0
     sums: Mapping[str, float] = field(default_factory=dict)
     may_broadcast: bool = True
+    spread_by: str | None = None
 
     @classmethod
     def store(cls, rows: DataFrame, keys: Sequence[str], sums: Sequence[str] = ()) -> Lookup:
@@ -79,16 +80,17 @@ class Lookup:
         """The same table, joined by a salted shuffle however small it is."""
         return replace(self, may_broadcast=False)
 
-    def weighted_by(self, facts: DataFrame) -> Lookup:
+    def weighted_by(self, facts: DataFrame, spread_by: str | None = None) -> Lookup:
         """Ready for a left join: if too large to broadcast, with `n` counted from the facts.
 
         Keys that only the facts have are added with null values, since they can be hot too.
+        `spread_by` names an id of the facts, by which a hot key's are then dealt out.
         """
         if self.fits_broadcast():
             return self
         counts = facts.groupBy(*self.keys).agg(F.count("*").alias("n"))
         stored = Lookup.store(counts.join(self.rows.drop("n"), list(self.keys), "left"), self.keys)
-        return replace(stored, may_broadcast=self.may_broadcast)
+        return replace(stored, may_broadcast=self.may_broadcast, spread_by=spread_by)
 
     def join(self, facts: DataFrame, *columns: str | Column, how: str = "left") -> DataFrame:
         """Add `columns` to the facts. `how` is 'left', 'inner', 'semi' or 'anti'."""
@@ -109,8 +111,8 @@ class Lookup:
     ) -> DataFrame:
         """Give each hot key several copies of its row and deal its facts out among them.
 
-        The salt is the fact's input partition. That spreads even identical facts, and a retried
-        task deals the same way. Facts with a null key match nothing and are spread likewise.
+        Without `spread_by`, the salt is the fact's input partition. That spreads even identical
+        facts, and a retried task deals the same way. Facts with a null key are spread likewise.
         """
         partitions = shuffle_partitions(self.rows.sparkSession)
         share = max(1, math.ceil(self.sums["n"] / (partitions * SHARES_PER_PARTITION)))
@@ -120,9 +122,10 @@ class Lookup:
         hot = self.rows.where(F.col("n") > share).select(*self.keys, n_salts.alias("_n_salts"))
         keyless = F.expr(" OR ".join(f"`{key}` IS NULL" for key in self.keys))
         spread = F.when(keyless, partitions).otherwise(F.coalesce("_n_salts", F.lit(1)))
+        source = F.xxhash64(self.spread_by) if self.spread_by else F.spark_partition_id()
         salted = (
             facts.join(F.broadcast(hot), list(self.keys), "left")
-            .withColumn("_salt", F.spark_partition_id() % spread)
+            .withColumn("_salt", F.pmod(source, spread).cast("int"))
             .drop("_n_salts")
         )
         salts = F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt")
@@ -133,8 +136,10 @@ class Lookup:
 def count_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, Lookup]:
     """For each key column, its non-null values with their row counts `n`, all from one scan."""
     grouped = rows.groupingSets([[key] for key in keys], *keys)
-    counts = materialise(grouped.agg(F.count("*").alias("n")))
-    n_grouped, *sizes = counts.agg(F.sum("n"), *map(F.count, keys)).collect()[0]
+    observation, counted = Observation(), grouped.agg(F.count("*").alias("n"))
+    measures = [F.sum("n").alias("n"), *(F.count(key).alias(key) for key in keys)]
+    counts = materialise(counted.observe(observation, *measures))
+    n_grouped, *sizes = map(observation.get.get, ["n", *keys])
     sums = {"n": (n_grouped or 0) // len(keys)}
     return {
         key: Lookup(counts.where(F.col(key).isNotNull()).select(key, "n"), (key,), size, sums=sums)

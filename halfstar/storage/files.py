@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 def child(folder: str, *names: str) -> str:
     """The path of something inside a folder."""
-    return "/".join([str(folder).rstrip("/"), *names])
+    return "/".join([str(folder).rstrip("/"), *filter(None, names)])
 
 
 def unique_name(label: str) -> str:

@@ -8,8 +8,11 @@ folder.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from halfstar.storage.files import Files, child, unique_name
 
@@ -18,6 +21,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # The tables that `materialise` has written in this process and that have not been removed yet.
 _written: list[str] = []
 
+# Takes the place of that list inside a `temporary_scratch` block.
+_written_in_block: ContextVar[list[str]] = ContextVar("written_in_block")
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder that every executor can reach."""
@@ -25,13 +31,32 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return child(_shared_folder(spark), application, unique_name(label))
 
 
-def materialise(rows: DataFrame) -> DataFrame:
-    """Compute the rows now, once, and return them as a scan of a scratch table."""
+def materialise(rows: DataFrame, apart: Column | None = None) -> DataFrame:
+    """Compute the rows now, once, and return them as a scan of a scratch table.
+
+    Rows that differ in `apart` go to different files, so that a filter can skip whole files.
+    """
     path = scratch_folder(rows.sparkSession, "table")
+    writer = rows.write
+    if apart is not None:
+        writer = rows.withColumn("_apart", apart).write.partitionBy("_apart")
     # Most columns hold keys or sums, for which trying a dictionary is wasted work.
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
-    _written.append(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    writer.option("parquet.enable.dictionary", False).parquet(path)
+    _written_in_block.get(_written).append(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path, recursiveFileLookup=True)
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the tables that this thread materialised in it."""
+    paths: list[str] = []
+    token = _written_in_block.set(paths)
+    try:
+        yield
+    finally:
+        _written_in_block.reset(token)
+        for path in paths:
+            Files(spark, path).remove(path)
 
 
 def release_scratch(spark: SparkSession) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Mapping, Sequence
+from copy import copy
 from functools import partial
 from typing import Any
 
@@ -32,6 +33,12 @@ class Stages:
         digests = run_together(spark, listings)
         self.stamp = json.dumps([digests, settings], sort_keys=True, default=str)
 
+    def also_by(self, **settings: Any) -> Stages:
+        """For stages that depend on further settings, which leave the other stages as they are."""
+        narrower = copy(self)
+        narrower.stamp += json.dumps(settings, sort_keys=True, default=str)
+        return narrower
+
     def path(self, name: str) -> str:
         return child(self.output, name)
 
@@ -55,3 +62,10 @@ class Stages:
         )
         run_together(self.spark, writes)
         return {name: table.read() for name, table in tables.items()}
+
+
+def write_once(
+    spark: SparkSession, output: str, inputs: Sequence[str], build: Build, **settings: Any
+) -> DataFrame:
+    """The table at `output`, which is built unless it comes from the same inputs and settings."""
+    return Stages(spark, output, inputs, **settings).table("", build)

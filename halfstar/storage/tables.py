@@ -20,7 +20,7 @@ from halfstar.storage.files import Files, child, unique_name
 
 MAX_PARTS = 16
 
-# The oldest part is rewritten once the later ones add up to this share of its size.
+# A part is rewritten once the later ones add up to this share of its size.
 REWRITE_SHARE = 0.25
 
 
@@ -79,9 +79,13 @@ class Table:
         return (self._log.latest() or {}).get("notes", {})
 
     def parts(self) -> list[str]:
-        """The folders that hold the current rows, oldest first."""
+        """The names of the folders that hold the current rows, oldest first."""
         return (self._log.latest() or {}).get("parts", [])
 
+    def folders(self) -> list[str]:
+        """The same as whole paths, for `spark.read` or any other tool."""
+        return [child(self.path, part) for part in self.parts()]
+
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
         """The current rows, or only those of the given parts."""
         record = self._log.latest()
@@ -109,14 +113,15 @@ class Table:
     ) -> None:
         """If there are more than `max_parts` parts, rewrite them as one, passed through `fold`.
 
-        The oldest part is left alone while it dwarfs the others, so that a trickle of changes
+        Old parts are left alone while each dwarfs the later ones, so that a trickle of changes
         does not rewrite a large table again and again.
         """
         parts = self.parts()
         if len(parts) <= max_parts:
             return
-        oldest, *later = (self._files.size(child(self.path, part)) for part in parts)
-        n_kept = int(max_parts > 1 and sum(later) < REWRITE_SHARE * oldest)
+        sizes, n_kept = [self._files.size(folder) for folder in self.folders()], 0
+        while n_kept < max_parts - 1 and sum(sizes[n_kept + 1 :]) < REWRITE_SHARE * sizes[n_kept]:
+            n_kept += 1
         rows = self.read(parts[n_kept:])
         self._write(fold(rows) if fold else rows, parts[:n_kept], self.notes())
 
@@ -141,4 +146,4 @@ def data_folders(spark: SparkSession, path: str) -> list[str]:
     table = Table(spark, path)
     if table.notes().get("holds_versions"):
         raise ValueError(f"{path} also holds superseded rows; export its current ones first")
-    return [child(path, part) for part in table.parts()] or [str(path)]
+    return table.folders() or [str(path)]

@@ -94,6 +94,18 @@ def odd_feed(n: int, seed: int) -> list[tuple]:
     return events
 
 
+def growing_feed() -> list[list[tuple]]:
+    """Four deliveries a week apart: some history, a small one, ten times that history, a small one.
+
+    Each has users of its own.
+    """
+    deliveries = []
+    for week, size in enumerate([300, 20, 3000, 20]):
+        time, numbers = NEW_YEAR + 7 * week * DAY, range(week * 10**6, week * 10**6 + size)
+        deliveries.append([(n, n // 5, n % 29, 3.0, time, False, instant(time)) for n in numbers])
+    return deliveries
+
+
 def odd_requests(n: int, seed: int) -> list[tuple]:
     """Requests for the pairs and seconds of the feed and of the history."""
     wanted = [event[1:5] for event in odd_feed(n // 2, seed)] + odd_ratings(n // 4, seed, True)

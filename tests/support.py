@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import takewhile
 from pathlib import Path
 from unittest import mock
 
@@ -84,6 +85,21 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many rows the job's tasks read from files and caches, by Spark's own metrics."""
+    context, nothing = spark.sparkContext._jsc.sc(), spark._jvm.java.util.ArrayList()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+
+    def newest_stages() -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        stages = context.statusStore().stageList(nothing, False, False, no_quantiles, nothing)
+        return map(stages.apply, range(stages.size()))
+
+    last = next((stage.stageId() for stage in newest_stages()), -1)
+    job()
+    return sum(s.inputRecords() for s in takewhile(lambda s: s.stageId() > last, newest_stages()))
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     return in_order(map(tuple, frame.collect()))
