@@ -22,10 +22,21 @@ def exact_quantiles(
     value. Only bin counts are collected. A rating scale needs a single scan. `usual_range` sets
     the first bins; values outside it cost further scans but give the same answer.
     """
-    values = rows.select(F.col(column).cast("double").alias("value")).where("value IS NOT NULL")
-    bins = _histogram(values, *usual_range)
+    bins = _histogram(_values(rows, column), *usual_range)
+    return quantiles_from_bins(rows, column, levels, bins)
+
+
+def value_bin(value: str | Column, low: float, high: float) -> Column:
+    return F.width_bucket(value, F.lit(float(low)), F.lit(float(high)), HISTOGRAM_BINS)
+
+
+def quantiles_from_bins(
+    rows: DataFrame, column: str, levels: Sequence[float], bins: Sequence[Row]
+) -> list[float]:
+    """`exact_quantiles`, given the first histogram: ordered bins with `n`, `low` and `high`."""
     if not bins:
         return []
+    values = _values(rows, column)
     positions = [level * (sum(part.n for part in bins) - 1) for level in levels]
     ranks = {nearest(position) for position in positions for nearest in (math.floor, math.ceil)}
     value_at = _values_at(values, bins, ranks, first_rank=0)
@@ -85,10 +96,13 @@ def top_with_ties(rows: DataFrame, column: str, k: int) -> DataFrame:
     return rows.where(F.col(column) >= F.lit(lowest))
 
 
+def _values(rows: DataFrame, column: str) -> DataFrame:
+    return rows.select(F.col(column).cast("double").alias("value")).where("value IS NOT NULL")
+
+
 def _histogram(values: DataFrame, low: float, high: float) -> list[Row]:
     """The non-empty bins in order, each with its row count and its least and greatest value."""
-    slot = F.width_bucket("value", F.lit(float(low)), F.lit(float(high)), HISTOGRAM_BINS)
-    bins = values.groupBy(slot).agg(
+    bins = values.groupBy(value_bin("value", low, high)).agg(
         F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")
     )
     return sorted(bins.collect(), key=lambda part: part.low)

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.operators.copies import fold_copies, repeat_rows
-from halfstar.operators.lookup import count_keys
-from halfstar.operators.ordering import exact_quantiles
+from halfstar.operators.lookup import Lookup, count_keys
+from halfstar.operators.ordering import quantiles_from_bins, value_bin
 from halfstar.sources.site import PAIR
 from halfstar.storage.scratch import materialise
 
@@ -27,11 +28,14 @@ STRATUM_LEVELS = (0.0, 0.25, 0.5, 0.75, 1.0)
 
 # Rows are drawn in the order of their tickets, which are pseudo-random numbers of this many bits.
 TICKET_BITS = 30
-BITS_PER_STEP = 10
+SHIFTS = (20, 10, 0)
 
 # The search for a stratum's cut ends once no more than this many rows are left to sort.
 MAX_SORTED_ROWS = 250_000
 
+# Rows with tickets up to this many times the share are stored apart, since only they can be drawn.
+LOW_TICKET_MARGIN = 1.2
+
 
 @dataclass(frozen=True)
 class Split:
@@ -81,18 +85,23 @@ def draw(
     share = Fraction(str(share))
     if not 0 < share <= 1:
         raise ValueError("share must be above 0 and at most 1")
-    breaks = sorted(set(exact_quantiles(rows, target, STRATUM_LEVELS, STAR_SCALE)))
+    counts = _count_by_target_and_ticket(rows, ticket, target)
+    bins = counts.groupby("slot").agg({"n": "sum", "low": "min", "high": "max"})
+    breaks = sorted(set(quantiles_from_bins(rows, target, STRATUM_LEVELS, list(bins.itertuples()))))
     stratum = sum(((F.col(target) > edge).cast("int") for edge in breaks[1:-1]), F.lit(0))
-    entries = rows.withColumn("_stratum", F.when(F.col(target).isNotNull(), stratum))
+    entries = rows.withColumn("_stratum", stratum)
 
-    cut = _find_cut(entries, ticket, share)
+    cut = _find_cut(entries, ticket, share, _by_stratum(counts, breaks))
     own_bin, cut_bin = F.shiftright(ticket, cut.shift), _for_stratum(cut.bins)
-    decided = entries.where(own_bin != cut_bin).withColumn("held_out", own_bin < cut_bin)
+    # This follows from the other tests, but only a plain comparison lets the scan skip files.
+    is_low = F.col(ticket) < (max(cut.bins.values(), default=0) + 1) << cut.shift
+    decided = entries.where(own_bin != cut_bin).withColumn("held_out", is_low & (own_bin < cut_bin))
 
     # Copies are folded for sorting and then generated anew, since the cut can fall among them.
     in_order = Window.partitionBy("_stratum").orderBy(ticket, *ties, target, *rows.columns)
     n_earlier = F.sum("_copy").over(in_order) - F.col("_copy")
-    close = fold_copies(entries.where(own_bin == cut_bin), "_copy").withColumn("_first", n_earlier)
+    close = fold_copies(entries.where(is_low & (own_bin == cut_bin)), "_copy")
+    close = close.withColumn("_first", n_earlier)
     is_drawn = F.col("_first") + F.col("_copy") < _for_stratum(cut.wanted)
     settled = repeat_rows(close, "_copy").withColumn("held_out", is_drawn).drop("_first", "_copy")
 
@@ -153,16 +162,21 @@ def three_way_split(rows: DataFrame, share: Fraction = HOLDOUT_SHARE, seed: int
         first_32 = F.conv(F.substring(digest(salt), 1, 8), 16, 10).cast("long")
         return F.shiftright(first_32, 32 - TICKET_BITS).cast("int")
 
-    def drawn_and_rest(pool: DataFrame, salt: str) -> tuple[DataFrame, DataFrame]:
+    tickets = {f"_{salt}": leading_bits(salt) for salt in ("outer", "inner")}
+    low = LOW_TICKET_MARGIN * float(share) * 2**TICKET_BITS
+    zone = F.when(F.col("_outer") < low, 1).when(F.col("_inner") < low, 2).otherwise(0)
+    stored = materialise(rows.withColumns(tickets), apart=zone)
+    totals = count_keys(stored, PAIR)
+
+    def drawn_and_rest(pool: DataFrame, salt: str, *gone: DataFrame) -> tuple[DataFrame, DataFrame]:
         flagged = draw(pool, f"_{salt}", "rating", share, ties=[digest(salt)])
         drawn = flagged.where("held_out").select(*pool.columns)
         rest = flagged.where("NOT held_out").select(*pool.columns)
-        return materialise(mark_known(drawn, rest)), rest
+        return materialise(_mark_left(drawn, totals, gone)), rest
 
-    tickets = {f"_{salt}": leading_bits(salt) for salt in ("outer", "inner")}
-    outer, undrawn = drawn_and_rest(materialise(rows.withColumns(tickets)), "outer")
+    outer, undrawn = drawn_and_rest(stored, "outer")
     development = undrawn.unionByName(outer.where("NOT known").drop("known"))
-    inner, train = drawn_and_rest(development, "inner")
+    inner, train = drawn_and_rest(development, "inner", outer.where("known").drop("known"))
     return Split(
         train=train.select(*rows.columns),
         test=inner.where("known").select(*rows.columns),
@@ -171,39 +185,67 @@ def three_way_split(rows: DataFrame, share: Fraction = HOLDOUT_SHARE, seed: int
     )
 
 
-def _find_cut(entries: DataFrame, ticket: str, share: Fraction) -> _Cut:
-    """Each step counts the rows by ten more bits of the ticket, and keeps one bin per stratum."""
-    wanted: dict[int, int] = {}
-    for shift in range(TICKET_BITS - BITS_PER_STEP, -1, -BITS_PER_STEP):
-        own_bin = F.shiftright(ticket, shift)
-        chosen: dict[int, Row] = {}
-        for stratum, bins in _histograms(entries, own_bin).items():
-            wanted.setdefault(stratum, math.ceil(sum(part.n for part in bins) * share))
-            chosen[stratum], wanted[stratum] = _bin_holding(bins, wanted[stratum])
-        cut = _Cut(shift, {stratum: part.bin for stratum, part in chosen.items()}, wanted)
-        if all(part.n <= MAX_SORTED_ROWS for part in chosen.values()):
-            break
-        entries = entries.where(own_bin == _for_stratum(cut.bins))
-    return cut
+def _mark_left(
+    drawn: DataFrame, totals: Mapping[str, Lookup], gone: Sequence[DataFrame]
+) -> DataFrame:
+    """`mark_known` without a scan of the rest: a key is known unless all its rows were taken."""
+    taken = reduce(DataFrame.unionByName, gone, drawn)
+    counted = taken.groupingSets([[key] for key in totals], *totals).agg(F.count("*").alias("n"))
+    keys = F.struct(*totals).alias("keys")
+    every = DataFrame.unionByName(*(own.rows for own in totals.values()), allowMissingColumns=True)
+    both = counted.select(keys, "n").join(every.select(keys, F.col("n").alias("n_all")), "keys")
+    left = Lookup.store(both.selectExpr("keys.*", "n", "n < n_all AS _is_left"), list(totals))
+    marked = drawn.withColumn("known", F.lit(True))
+    for key in totals:
+        own = replace(left, rows=left.rows.where(F.col(key).isNotNull()), keys=(key,))
+        marked = own.join(marked, "_is_left").withColumn("known", F.expr("known AND _is_left"))
+        marked = marked.drop("_is_left")
+    return marked.select(*drawn.columns, "known")
+
+
+def _count_by_target_and_ticket(rows: DataFrame, ticket: str, target: str) -> pd.DataFrame:
+    """One scan for both the strata and the first step to their cuts."""
+    value, first_bin = F.col(target).cast("double"), F.shiftright(ticket, SHIFTS[0])
+    counts = (
+        rows.groupBy(value_bin(value, *STAR_SCALE).alias("slot"), first_bin.alias("bin"))
+        .agg(F.count("*").alias("n"), F.min(value).alias("low"), F.max(value).alias("high"))
+        .toArrow()
+    )
+    if counts["slot"].null_count:
+        raise ValueError("rows without a target cannot be stratified")
+    return counts.to_pandas()
 
 
-def _histograms(entries: DataFrame, own_bin: Column) -> dict[int, list[Row]]:
-    counts = entries.groupBy(F.col("_stratum").alias("stratum"), own_bin.alias("bin"))
-    bins = defaultdict(list)
-    for part in sorted(counts.agg(F.count("*").alias("n")).collect(), key=lambda part: part.bin):
-        bins[part.stratum].append(part)
-    if None in bins:
-        raise ValueError("rows without a target cannot be stratified")
-    return bins
+def _by_stratum(counts: pd.DataFrame, breaks: Sequence[float]) -> pd.DataFrame | None:
+    """The counts with their `stratum`, unless some of them lie on both sides of a break."""
+    lowest, highest = (np.searchsorted(breaks[1:-1], counts[end]) for end in ("low", "high"))
+    return counts.assign(stratum=lowest) if (lowest == highest).all() else None
+
 
+def _find_cut(
+    entries: DataFrame, ticket: str, share: Fraction, counts: pd.DataFrame | None
+) -> _Cut:
+    """Each step counts the rows by ten more bits of the ticket, and keeps one bin per stratum.
 
-def _bin_holding(bins: list[Row], rank: int) -> tuple[Row, int]:
-    """The bin that holds the row of this rank, and the row's rank inside it. Ranks start at 1."""
-    for part in bins:
-        if rank <= part.n:
-            return part, rank
-        rank -= part.n
-    raise RuntimeError("the input changed while the holdout was drawn")
+    `counts` are those of the first step, if they are known.
+    """
+    wanted: dict[int, int] = {}
+    for shift in SHIFTS:
+        own_bin, bins, n_close = F.shiftright(ticket, shift), {}, 0
+        if counts is None:
+            counted = entries.groupBy("_stratum", own_bin).count().toDF("stratum", "bin", "n")
+            counts = counted.toArrow().to_pandas()
+        for stratum, own in counts.groupby("stratum"):
+            sizes = own.groupby("bin").n.sum()
+            rank = wanted.get(stratum, math.ceil(int(sizes.sum()) * share))
+            place = sizes.cumsum().searchsorted(rank)
+            bins[stratum] = int(sizes.index[place])
+            wanted[stratum] = rank - int(sizes.iloc[:place].sum())
+            n_close = max(n_close, sizes.iloc[place])
+        if n_close <= MAX_SORTED_ROWS:
+            break
+        entries, counts = entries.where(own_bin == _for_stratum(bins)), None
+    return _Cut(shift, bins, wanted)
 
 
 def _for_stratum(values: Mapping[int, int]) -> Column:
