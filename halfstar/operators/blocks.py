@@ -59,6 +59,17 @@ class Block:
     def cells_per_user(self) -> np.ndarray:
         return np.diff(self.starts, append=len(self.movies))
 
+    @property
+    def products_per_user(self) -> np.ndarray:
+        return self.cells_per_user * (self.cells_per_user - 1) // 2
+
+    def of_users(self, chosen: np.ndarray) -> Block:
+        """The cells of the marked users, with only their movies."""
+        counts, cells = self.cells_per_user[chosen], self.to_cells(chosen)
+        used, movies = np.unique(self.movies[cells], return_inverse=True)
+        user_ids, starts = self.user_ids[chosen], np.cumsum(counts) - counts
+        return Block(user_ids, self.movie_ids[used], starts, movies, self.values[:, cells])
+
     def to_cells(self, per_user: np.ndarray) -> np.ndarray:
         """Repeat each user's number for each of their cells."""
         return np.repeat(per_user, self.cells_per_user, axis=-1)
@@ -127,26 +138,48 @@ class UserBlocks:
     def movie_products(self) -> DataFrame:
         """`(low, high, product, n_common)`: the matrix `RᵀR` above its diagonal, where not empty.
 
-        `R` holds the first value column. A block's multiplications are cut, by rows of the result,
-        into stripes for different tasks. So a very active user holds up no task, and a stripe
-        hands Spark one row per entry of the result instead of one per user and entry.
+        `R` holds the first value column. Multiplications are cut, by rows of the result, into
+        stripes, and a stripe hands Spark one row per entry instead of one per user and entry. A
+        block's own task works through the stripes of its ordinary users. Only the cells of users
+        who fill a stripe by themselves are copied, so that other tasks share their stripes.
         """
+        limit = PRODUCTS_PER_STRIPE
+        schema = "low BIGINT, high BIGINT, product DOUBLE, n_common BIGINT"
+
+        def of_ordinary_users(block: Block, _: np.ndarray) -> Iterator[pa.RecordBatch]:
+            ordinary = block.of_users(block.products_per_user <= limit)
+            n_stripes = math.ceil(ordinary.products_per_user.sum() / limit)
+            return (_stripe_of_products(ordinary, stripe, n_stripes) for stripe in range(n_stripes))
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def of_one_stripe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row, share in enumerate(batch.select(["stripe", "n_stripes"]).to_pylist()):
                     yield _stripe_of_products(_unpack(batch, row), **share)
 
         return (
-            self.packed.where("n_products > 0")
-            .withColumn("n_stripes", F.ceil(F.col("n_products") / PRODUCTS_PER_STRIPE))
-            .withColumn("stripe", F.explode(F.sequence(F.lit(0), F.col("n_stripes") - 1)))
+            self.shared_stripes()
             .repartitionById(self.n_tasks, F.expr("int(block + stripe)"))
-            .mapInArrow(run, "low BIGINT, high BIGINT, product DOUBLE, n_common BIGINT")
+            .mapInArrow(of_one_stripe, schema)
+            .union(self.flat_map(of_ordinary_users, schema))
             .groupBy("low", "high")
             .agg(F.sum("product").alias("product"), F.sum("n_common").alias("n_common"))
         )
 
+    def shared_stripes(self) -> DataFrame:
+        """The very active users of each block as a block of their own, once for each stripe."""
+        limit = PRODUCTS_PER_STRIPE
+
+        def very_active(block: Block, _: np.ndarray) -> Iterator[pa.RecordBatch]:
+            active = block.of_users(block.products_per_user > limit)
+            if len(active.user_ids):
+                yield from _packed(int(active.user_ids[0]) % 2**30, active).to_batches()
+
+        return (
+            self.flat_map(very_active, PACKED_SCHEMA)
+            .withColumn("n_stripes", F.ceil(F.col("n_products") / limit))
+            .withColumn("stripe", F.explode(F.sequence(F.lit(0), F.col("n_stripes") - 1)))
+        )
+
     @contextmanager
     def cached(self) -> Iterator[UserBlocks]:
         """Keep the blocks on the executors for several passes. Lost ones are computed again."""
@@ -224,15 +257,20 @@ def _pack(cells: pa.Table) -> pa.Table:
     user_ids, rows, counts = np.unique(users, return_inverse=True, return_counts=True)
     movie_ids, columns = np.unique(movies, return_inverse=True)
     order = np.argsort(rows * len(movie_ids) + columns)
+    starts, ordered = np.cumsum(counts) - counts, np.stack([value[order] for value in values])
+    return _packed(block[0], Block(user_ids, movie_ids, starts, columns[order], ordered))
+
+
+def _packed(number: int, block: Block) -> pa.Table:
     return pa.table(
         {
-            "block": block[:1],
-            "movie_ids": pa.array([movie_ids], pa.list_(pa.int64())),
-            "user_ids": [user_ids.astype(np.int64).tobytes()],
-            "starts": [(np.cumsum(counts) - counts).astype(np.int32).tobytes()],
-            "movies": [columns[order].astype(np.int32).tobytes()],
-            "values": [np.stack([value[order] for value in values]).tobytes()],
-            "n_products": [int(counts @ (counts - 1)) // 2],
+            "block": np.array([number], np.int32),
+            "movie_ids": pa.array([block.movie_ids], pa.list_(pa.int64())),
+            "user_ids": [block.user_ids.astype(np.int64).tobytes()],
+            "starts": [block.starts.astype(np.int32).tobytes()],
+            "movies": [block.movies.astype(np.int32).tobytes()],
+            "values": [block.values.tobytes()],
+            "n_products": [int(block.products_per_user.sum())],
         }
     )
 

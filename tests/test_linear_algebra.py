@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from halfstar.models.additive import fit_baseline
-from halfstar.models.factors import FactorSettings, fit_factors
+from halfstar.models.factors import FactorModel, FactorSettings, WeakFitError, fit_factors
 from halfstar.operators import blocks
 from halfstar.queries.effects import joint_penalised_effects
 from halfstar.queries.tastes import (
@@ -66,14 +66,17 @@ def test_patterns_are_the_leading_singular_vectors(spark, odd_site, tmp_path, ca
         np.testing.assert_allclose(np.linalg.norm(matrix @ vectors, axis=0), values, rtol=1e-6)
 
 
-def test_the_matrix_product_is_the_same_when_blocks_are_dealt_out(spark, monkeypatch):
+def test_the_matrix_product_copies_only_the_cells_of_very_active_users(spark, monkeypatch):
     generator = np.random.default_rng(0)
-    matrix = generator.normal(size=(30, 40)) * (generator.random((30, 40)) < 0.2)
-    matrix[0] = 1
+    matrix = generator.normal(size=(300, 40))
+    matrix[20:] *= generator.random((280, 40)) < 0.2
     cells = [(int(u), int(m), matrix[u, m]) for u, m in zip(*matrix.nonzero())]
     rows = frame_of(spark, cells, "user_id BIGINT, movie_id BIGINT, cell DOUBLE")
     monkeypatch.setattr(blocks, "PRODUCTS_PER_STRIPE", 200)
-    found = rows_of(blocks.user_blocks(rows, ["cell"], len(cells)).movie_products())
+    in_blocks = blocks.user_blocks(rows, ["cell"], len(cells))
+    found = rows_of(in_blocks.movie_products())
+    copied = b"".join(row.user_ids for row in in_blocks.shared_stripes().collect())
+    assert set(np.frombuffer(copied, np.int64)) == set(range(20))
 
     products, common = matrix.T @ matrix, (matrix != 0).T.astype(int) @ (matrix != 0)
     expected = [(a, b, products[a, b], common[a, b]) for a, b in zip(*np.triu_indices(40, 1))]
@@ -120,10 +123,18 @@ def test_a_second_fit_predicts_with_the_same_vectors_and_beats_the_baseline(
     assert np.linalg.norm(warm.rating - warm.prediction) < 0.9 * np.linalg.norm(warm.residual)
 
 
-def test_penalties_give_way_when_they_would_erase_the_vectors(spark, tmp_path):
+def test_penalties_that_erase_the_vectors_fail_and_the_settings_are_saved(spark, tmp_path):
     rows = [(u, m, 1.0 + 4 * ((u + m) % 2), 0) for u in range(2) for m in range(2)]
     train = read_ratings(spark, write_site(tmp_path, ratings=rows))
-    model = fit_factors(fit_baseline(train), train, FactorSettings(penalty=12, iterations=2))
-    predicted = model.predict(train).toPandas()
-    errors = [((predicted.rating - predicted[n]) ** 2).sum() for n in ("prediction", "baseline")]
-    assert errors[0] <= 0.9 * errors[1]
+    base, settings = fit_baseline(train), FactorSettings(penalty=1, tolerance=0.1)
+    with pytest.raises(WeakFitError, match="lower penalties"):
+        fit_factors(base, train, FactorSettings(penalty=12))
+    fit_factors(base, train, settings).save(spark, str(tmp_path / "model"))
+    assert FactorModel.load(spark, str(tmp_path / "model")).settings == settings
+
+
+@pytest.mark.parametrize("site, most", [("sf0.001", 1.05), ("sf0.01", 1.05), ("sf0.1", 0.99)])
+def test_vectors_never_cost_much_and_gain_with_enough_ratings(spark, site, most):
+    warm = factor_model_predictions(spark, data_folder(site)).where("NOT cold").toPandas()
+    error = np.linalg.norm(warm.rating - warm.prediction)
+    assert error <= most * np.linalg.norm(warm.rating - warm.baseline)
