@@ -28,9 +28,9 @@ MIN_JACCARD = Fraction(3, 5)
 # The chance of missing a pair right at the threshold. More similar pairs are missed less often.
 MISS_CHANCE = 0.02
 
-# Bands grow with the number of sets, so that sets this similar by chance seldom share a bucket.
-CHANCE_JACCARD = 0.1
-MIN_BAND_LENGTH = 4
+# The bands are the same at every size, so whether a pair is found depends on its two sets alone.
+# Chance meetings grow with the data, and are dealt with by splitting crowded buckets without loss.
+BAND_LENGTH = 4
 
 # Bands are computed a few at a time, which keeps the aggregation narrow enough to be compiled.
 BANDS_PER_BATCH = 5
@@ -59,7 +59,7 @@ def similar_users(
     sets = Lookup.measure(members.where("user_id = set_id").drop("user_id"), ["set_id"])
     elements = rated.withColumnRenamed("user_id", "set_id")
 
-    buckets = _shared(_band_buckets(sets.join(elements, how="semi"), sets.n_keys, threshold))
+    buckets = _shared(_band_buckets(sets.join(elements, how="semi"), threshold))
     crowded = buckets.where(F.col("n_members") > max_bucket_size)
     if not crowded.isEmpty():
         split = _shared(_split_by_rare_movies(crowded, elements, threshold))
@@ -101,13 +101,12 @@ def _fold_equal_sets(rated: DataFrame, min_movies: int) -> DataFrame:
     )
 
 
-def _band_buckets(elements: DataFrame, n_sets: int, threshold: Fraction) -> DataFrame:
+def _band_buckets(elements: DataFrame, threshold: Fraction) -> DataFrame:
     """`(set_id, bucket)` for every set and band."""
-    length = max(MIN_BAND_LENGTH, math.floor(math.log(max(n_sets, 1), 1 / CHANCE_JACCARD)))
-    n_bands = math.ceil(math.log(MISS_CHANCE) / math.log1p(-(float(threshold) ** length)))
+    n_bands = math.ceil(math.log(MISS_CHANCE) / math.log1p(-(float(threshold) ** BAND_LENGTH)))
 
     def bucket_sql(band: int) -> str:
-        orders = range(band * length, (band + 1) * length)
+        orders = range(band * BAND_LENGTH, (band + 1) * BAND_LENGTH)
         return f"xxhash64({', '.join(f'min(xxhash64(draw ^ {order}))' for order in orders)})"
 
     batches = F.sequence(F.lit(1), F.lit(math.ceil(n_bands / BANDS_PER_BATCH)))

@@ -123,6 +123,18 @@ def test_similar_users_among_copies_near_copies_and_a_shared_core(spark, monkeyp
     assert_similar_users(rows_of(found), sets)
 
 
+def test_unrelated_users_change_no_reported_pair(spark):
+    """Each of the 600 pairs lies right at the threshold, so that the bands miss a few."""
+    movies = "id div 2 * 100 + id % 2"
+    pairs = spark.range(1200).selectExpr("id", f"explode(sequence({movies}, {movies} + 3))")
+    others = spark.range(2000, 112_000).selectExpr("id", "-id")
+    alone, among_many = (
+        rows_of(matching.similar_users(rows.toDF("user_id", "movie_id"), min_movies=1))
+        for rows in (pairs, pairs.union(others))
+    )
+    assert 540 < len(alone) < 600 and alone == among_many
+
+
 def test_empty_tables(spark, empty_site):
     assert rows_of(bootstrap_rmse_interval(spark, empty_site)) == [(0, None, None, None)]
     for query in (approx_heavy_keys, approx_similar_users, approx_error_quantiles):
