@@ -43,11 +43,17 @@ class MergeTable:
         """Rewrite the current rows as one part, which makes reading a plain scan again."""
         self.table.compact(1, self._current)
 
+    def settle(self) -> None:
+        """`compact` if the later parts are so large that each read would shuffle the oldest."""
+        later = self.table.parts()[1:]
+        if later and not Lookup.of_keys(self.table.read(later), self._keys).fits_broadcast():
+            self.compact()
+
     def read(self) -> DataFrame:
         """The current rows.
 
         The oldest part is normally by far the largest. If the later ones are small enough to
-        broadcast, its untouched rows pass without a shuffle.
+        broadcast, as they are after `settle`, its untouched rows pass without a shuffle.
         """
         parts = self.table.parts()
         if len(parts) <= 1:
@@ -59,9 +65,5 @@ class MergeTable:
         settled = self._current(later.unionByName(changed.join(oldest, how="semi")))
         return settled.unionByName(changed.join(oldest, how="anti"))
 
-    def read_matching(self, wanted: Lookup) -> DataFrame:
-        """The current rows that match `wanted` in its keys, which are some of this table's."""
-        return self._current(wanted.join(self.table.read(), how="semi"))
-
     def _current(self, rows: DataFrame) -> DataFrame:
         return one_per_key(rows, self._keys, self._order, least=self._least)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,8 @@ from halfstar.operators.lookup import Lookup
 from halfstar.operators.merge import MergeTable
 from halfstar.sources.site import PAIR
 from halfstar.storage.files import child
-from halfstar.storage.tables import Table
+from halfstar.storage.periods import append_by_period, read_periods
+from halfstar.storage.tables import CommitLog, Table
 
 
 class CurrentRatings:
@@ -55,14 +57,16 @@ class CurrentRatings:
 class MovieTotals:
     """Each movie's count and sum of ratings, from which the mean and the movie effects follow.
 
-    An update takes two steps. It first appends the events that are new to a `ledger`, and then
-    adds the ledger's unapplied parts to `totals`, noting how many parts those now cover. A stop
-    between the two is made good by the next update, and a repeated event is found in the ledger.
+    Counted events are kept in a `ledger` by the day of their arrival, which the copies of an event
+    share, so an update reads only the days of its own batch. It notes those days, appends the new
+    events under its number, and then adds all events of that number to `totals`. After a stop, the
+    next update has the same number, and so takes over the days and the events of the stopped one.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._history = Table(spark, child(path, "history"))
-        self._ledger = Table(spark, child(path, "ledger"))
+        self._ledger = child(path, "ledger")
+        self._begun = CommitLog(spark, self._ledger)
         self._totals = Table(spark, child(path, "totals"))
 
     def start_from(self, history: DataFrame) -> None:
@@ -72,18 +76,22 @@ class MovieTotals:
 
     def update(self, events: DataFrame) -> None:
         """Add the batch's new ratings, each event once. Withdrawals take nothing back."""
-        arrived = new_ratings(events).select("event_id", "movie_id", "rating")
-        fresh = arrived.distinct()
-        if self._ledger.exists():
-            repeats = Lookup.of_keys(arrived, ["event_id"]).join(self._ledger.read(), how="semi")
-            fresh = fresh.join(repeats.select("event_id"), "event_id", "anti")
-        self._ledger.append(fresh)
-
-        latest, parts = self._latest(), self._ledger.parts()
-        unapplied = self._ledger.read(parts[latest.notes().get("ledger_parts", 0) :])
-        both = latest.read().unionByName(key_totals(unapplied, MOVIE.keys, "rating"))
+        latest, begun = self._latest(), self._begun.latest() or {}
+        number = latest.notes().get("update", 0) + 1
+        day = F.unix_date(F.col("received_at").cast("date")).alias("day")
+        arrived = new_ratings(events).select("event_id", "movie_id", "rating", day)
+        days = {row.day for row in arrived.select("day").distinct().collect()}
+        days.update(begun["days"] if begun.get("update") == number else [])
+        self._begun.commit({"update": number, "days": sorted(days)})
+
+        entries = arrived.distinct().withColumn("update", F.lit(number).cast("bigint"))
+        read_days = partial(read_periods, events.sparkSession, self._ledger, days, entries.schema)
+        append_by_period(entries.join(read_days(), "event_id", "anti"), F.col("day"), self._ledger)
+
+        added = key_totals(read_days().where(F.col("update") == number), MOVIE.keys, "rating")
+        both = latest.read().unionByName(added)
         totals = both.groupBy("movie_id").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-        self._totals.replace(totals, ledger_parts=len(parts))
+        self._totals.replace(totals, update=number)
 
     def model(self, penalty: float = DEFAULT_PENALTY) -> AdditiveModel:
         """The shrunk movie model as of now, equal to a fit on all ratings counted so far."""
@@ -103,6 +111,7 @@ def merge_feed(history: DataFrame, batches: Iterable[DataFrame], output: str) ->
     current.start_from(history)
     for events in batches:
         current.merge(events)
+    current.versions.settle()
     return current.read()
 
 

@@ -20,8 +20,9 @@ from halfstar.models.evaluation import RMSE_GOAL
 from halfstar.operators.feed import MOMENT, new_ratings
 from halfstar.sources.site import PAIR, without_nulls
 from halfstar.storage.files import child
+from halfstar.storage.scratch import materialise
 from halfstar.storage.tables import Table
-from halfstar.streaming.runtime import cached, first_deliveries, for_each_batch
+from halfstar.streaming.runtime import cached, first_deliveries, for_each_batch, run_unwritten
 
 LATE_AFTER_SECONDS = 3600
 
@@ -88,7 +89,7 @@ def start_error_monitor(
         square = (F.col("rating") - F.col("prediction")) ** 2
         is_scored = model.knows().cast("int")
         errors = {"n_scored": is_scored, "n_cold": 1 - is_scored, "squares": square}
-        return _summands(model.predict(events), "day", errors)
+        return _summands(model.weighted_by(events, "event_id").predict(events), "day", errors)
 
     def result(days: DataFrame) -> DataFrame:
         rmse = F.sqrt(F.try_divide("sums.squares", "sums.n_scored"))
@@ -107,10 +108,10 @@ def _keep_sums(
 
     def update(batch: DataFrame, number: int) -> None:
         if table.notes().get("batch") == number:
-            # Counted before a stop. It must still be run, for Spark to save its state.
-            batch.write.format("noop").mode("append").save()
+            run_unwritten(batch)
             return
-        rows = terms(batch)
+        # Stored, because the keys of a batch may be counted before it is scored.
+        rows = terms(materialise(batch))
         if table.exists():
             rows = rows.union(table.read().select(*rows.columns))
         key, names = rows.columns[0], rows.schema["sums"].dataType.names
@@ -118,7 +119,7 @@ def _keep_sums(
         with cached(rows.groupBy(key).agg(added.alias("sums"))) as sums:
             table.replace(result(sums), batch=number)
 
-    return for_each_batch(first_deliveries(events), update, output, "current", every, "update")
+    return for_each_batch(first_deliveries(events), update, output, "current", every, stateful=True)
 
 
 def _summands(events: DataFrame, key: str, values: Mapping[str, Column]) -> DataFrame:

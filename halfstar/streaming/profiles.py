@@ -2,50 +2,84 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
-from halfstar.operators.feed import VERSION_ORDER, versions_from_feed
-from halfstar.operators.lookup import Lookup
-from halfstar.operators.merge import MergeTable
+from halfstar.operators.blocks import ship_with_tasks
+from halfstar.operators.feed import versions_from_feed
 from halfstar.sources.site import PAIR
 from halfstar.storage.files import child
-from halfstar.streaming.runtime import cached, for_each_batch
+from halfstar.storage.tables import Table
+from halfstar.streaming.runtime import append_once, for_each_batch
+
+ship_with_tasks(__name__)
+
+# A pair's version: the greatest decides. The stars of a withdrawal are 0.
+VERSION = ["ts_epoch", "event_id", "stars"]
+VERSION_SCHEMA = "ts_epoch BIGINT, event_id BIGINT, stars DOUBLE"
+CHANGE_SCHEMA = "user_id BIGINT, old DOUBLE, new DOUBLE"
+SUMS = ("n_standing", "n_withdrawn", "total")
 
 
 def start_user_profiles(feed: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep `(user_id, n_standing, n_withdrawn, mean_rating)`.
 
-    A batch merges its events into a table with the deciding event of each user and movie. It then
-    counts the profiles of its own users afresh from that table, so a replaced rating leaves no
-    trace, and writes only those. Both steps can be repeated without harm.
+    Spark's keyed state holds the deciding event of each user and movie. Where a batch replaces
+    one, it takes the old event out of the user's sums and puts the new one in. So it touches only
+    its own pairs and writes only its own users. The sums are decimals, and leave no trace of what
+    was taken out.
     """
-    pairs = MergeTable(feed.sparkSession, child(output, "pairs"), PAIR, VERSION_ORDER)
-    profiles = _profiles(feed.sparkSession, output)
-
-    def update(batch: DataFrame, number: int) -> None:
-        with cached(batch) as events:
-            pairs.merge(events)
-            changed = Lookup.of_keys(events, ["user_id"])
-            standing = F.when(~F.col("withdrawn"), F.col("rating"))
-            profiles.merge(
-                pairs.read_matching(changed)
-                .groupBy("user_id")
-                .agg(
-                    F.count(standing).alias("n_standing"),
-                    F.count_if("withdrawn").alias("n_withdrawn"),
-                    F.avg(standing).alias("mean_rating"),
-                    F.lit(number).cast("bigint").alias("batch"),
-                )
-            )
-
-    return for_each_batch(versions_from_feed(feed), update, output, "user_profiles", every)
+    table = _profiles(feed.sparkSession, output)
+
+    def share_of(stars: str) -> list[Column]:
+        counts = (F.expr(f"if({stars} {test} 0, 1L, 0L)") for test in (">", "="))
+        return [*counts, F.coalesce(stars, F.lit(0)).cast("decimal(38, 18)")]
+
+    def update(changes: DataFrame, number: int) -> None:
+        steps = (new - old for new, old in zip(share_of("new"), share_of("old")))
+        sums = changes.select("user_id", *steps).toDF("user_id", *SUMS)
+        append_once(table, _added_up(sums), number, fold=_added_up)
+
+    stars = F.expr("if(withdrawn, 0D, rating)")
+    versions = versions_from_feed(feed).withColumn("stars", stars).select(*PAIR, *VERSION)
+    changes = (
+        versions.mapInPandas(_latest_of_each_chunk, versions.schema)
+        .groupBy(*PAIR)
+        .applyInPandasWithState(_replace, CHANGE_SCHEMA, VERSION_SCHEMA, "update", "NoTimeout")
+    )
+    return for_each_batch(changes, update, output, "user_profiles", every, stateful=True)
 
 
 def read_user_profiles(spark: SparkSession, output: str) -> DataFrame:
-    return _profiles(spark, output).read().drop("batch")
+    mean = F.try_divide(F.col("total").cast("double"), "n_standing")
+    return _added_up(_profiles(spark, output).read()).withColumn("mean_rating", mean).drop("total")
+
+
+def _latest_of_each_chunk(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Runs before the shuffle, so that a hot pair sends its task one row per chunk."""
+    for chunk in chunks:
+        yield chunk.sort_values(VERSION).drop_duplicates(list(PAIR), keep="last")
+
+
+def _replace(
+    pair: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    latest = max(max(zip(*(chunk[name].tolist() for name in VERSION))) for chunk in chunks)
+    earlier = state.getOption
+    if earlier is None or latest > earlier:
+        state.update(latest)
+        old = earlier[-1] if earlier else float("nan")
+        yield pd.DataFrame({"user_id": [pair[0]], "old": [old], "new": [latest[-1]]})
+
+
+def _added_up(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("user_id").agg(*(F.sum(name).alias(name) for name in SUMS))
 
 
-def _profiles(spark: SparkSession, output: str) -> MergeTable:
-    return MergeTable(spark, child(output, "profiles"), ["user_id"], ["batch"])
+def _profiles(spark: SparkSession, output: str) -> Table:
+    return Table(spark, child(output, "profiles"))

@@ -13,23 +13,33 @@ from halfstar.operators.lookup import Lookup
 from halfstar.operators.merge import MergeTable
 from halfstar.sources.site import PAIR, RATING_COLUMNS, without_nulls
 from halfstar.storage.files import child
+from halfstar.storage.periods import append_by_period, read_periods
+from halfstar.storage.scratch import materialise
 from halfstar.storage.tables import Table
-from halfstar.streaming.runtime import append_to_files, cached, for_each_batch
+from halfstar.streaming.runtime import append_once, cached, for_each_batch
+
+SLOTS_PER_FOLDER = 32
 
 
 def start_scoring(
     requests: DataFrame, model: AdditiveModel, output: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append `(request_id, n_effects, prediction)` to `predictions`, using the known effects."""
-    scored = model.predict(with_day(requests), on_unseen="zero").select(
-        "request_id", model.n_known().alias("n_effects"), "prediction"
-    )
-    return append_to_files(scored, output, "predictions", every)
+    """Append `(request_id, n_effects, prediction)` to `predictions`, using the known effects.
+
+    Joins are salted by each batch's own counts, since a key may be hot without having been trained.
+    """
+    predictions = Table(requests.sparkSession, child(output, "predictions"))
+
+    def score(batch: DataFrame, number: int) -> None:
+        scored = model.weighted_by(batch, "request_id").predict(batch, on_unseen="zero")
+        n_effects = model.n_known().alias("n_effects")
+        append_once(predictions, scored.select("request_id", n_effects, "prediction"), number)
+
+    return for_each_batch(with_day(requests), score, output, "predictions", every)
 
 
 def read_predictions(spark: SparkSession, output: str) -> DataFrame:
-    schema = "request_id BIGINT, n_effects INT, prediction DOUBLE"
-    return spark.read.schema(schema).parquet(child(output, "predictions"))
+    return Table(spark, child(output, "predictions")).read()
 
 
 def start_outcomes(
@@ -42,19 +52,16 @@ def start_outcomes(
     """Keep `(request_id, event_id, rating, wait_seconds)`: each request's earliest answer, if any.
 
     Either side may come first, and at any delay. Spark's stream-to-stream join would emit every
-    request and event of a busy pair against each other. Instead both streams go to one table of
-    `arrivals`. A batch looks up the arrivals near its own and merges their answers into
-    `outcomes`, where the earliest wins.
+    request and event of a busy pair against each other. Instead both streams go to the folder
+    `arrivals`, by slots of time. A batch reads only the slots next to its own arrivals and merges
+    their answers into `outcomes`, where the earliest wins; so a repeated batch does no harm.
     """
-    arrivals = Table(feed.sparkSession, child(output, "arrivals"))
-    outcomes = _outcomes(feed.sparkSession, output)
-
-    def update(batch: DataFrame, number: int) -> None:
-        if arrivals.notes().get("batch") != number:
-            arrivals.compact()
-            slot = F.floor(F.col("ts_epoch") / wait)
-            arrivals.append(batch.withColumn("slot", slot), batch=number)
-        with cached(_near_the_latest(arrivals)) as near:
+    arrivals, outcomes = child(output, "arrivals"), _outcomes(feed.sparkSession, output)
+
+    def update(batch: DataFrame, _: int) -> None:
+        slotted = materialise(batch.withColumn("slot", F.floor(F.col("ts_epoch") / wait)))
+        append_by_period(slotted, F.floor(F.col("slot") / SLOTS_PER_FOLDER), arrivals)
+        with cached(_arrivals_near(slotted, arrivals)) as near:
             asked = near.where("request_id IS NOT NULL").select("request_id", *MOMENT)
             with cached(next_answers(asked, near.where("request_id IS NULL"), wait)) as answers:
                 answered = Lookup.measure(answers, MOMENT).join(asked, *ANSWER, how="inner")
@@ -69,14 +76,18 @@ def read_outcomes(spark: SparkSession, output: str) -> DataFrame:
     return _outcomes(spark, output).read()
 
 
-def _near_the_latest(arrivals: Table) -> DataFrame:
-    """The arrivals that could answer, or be answered by, those of the latest batch.
+def _arrivals_near(batch: DataFrame, arrivals: str) -> DataFrame:
+    """The stored arrivals that could answer, or be answered by, those of the batch.
 
     A request looks forward into the next slot of time, and an event back into the one before.
     """
     reach = F.explode(F.expr("array(slot, slot + if(request_id IS NULL, -1, 1))"))
-    places = arrivals.read(arrivals.parts()[-1:]).select(*PAIR, reach.alias("slot"))
-    return Lookup.of_keys(places, places.columns).join(arrivals.read(), how="semi").drop("slot")
+    places = batch.select(*PAIR, reach.alias("slot"))
+    slots = [row.slot for row in places.select("slot").distinct().collect()]
+    folders = (slot // SLOTS_PER_FOLDER for slot in slots)
+    stored = read_periods(batch.sparkSession, arrivals, folders, batch.schema)
+    touched = stored.where(F.col("slot").isin(slots))
+    return Lookup.of_keys(places, places.columns).join(touched, how="semi").drop("slot")
 
 
 def _outcomes(spark: SparkSession, output: str) -> MergeTable:

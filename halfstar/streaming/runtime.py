@@ -13,6 +13,8 @@ from halfstar.session import temporary_settings
 from halfstar.sources.archive import name_lines
 from halfstar.sources.site import FEED_SCHEMA, REQUEST_SCHEMA
 from halfstar.storage.files import child
+from halfstar.storage.scratch import temporary_scratch
+from halfstar.storage.tables import Table
 
 FILES_PER_BATCH = 1000
 
@@ -51,16 +53,17 @@ def watch_lines(
 
 
 def first_deliveries(events: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it. Needs the output mode 'update'.
+    """Each `event_id` once, in the batch that first brings it. This keeps state.
 
     `dropDuplicates` would send every copy of an event to one task, whereas an aggregate folds the
     copies before the shuffle. The current timestamp names the batch, also when that is replayed,
     so a row is new if it has been seen at one timestamp only. An event may come again at any later
     time, which is why no watermark clears the state.
     """
-    sightings = events.withColumn("_batch", F.current_timestamp()).groupBy(*events.columns)
+    sightings = events.withColumn("_batch", F.current_timestamp()).groupBy("event_id")
+    values = (F.first(name).alias(name) for name in events.columns if name != "event_id")
     is_new = F.min("_batch") == F.max("_batch")
-    return sightings.agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")
+    return sightings.agg(*values, is_new.alias("_is_new")).where("_is_new").drop("_is_new")
 
 
 def append_to_files(
@@ -77,11 +80,41 @@ def for_each_batch(
     output: str,
     name: str,
     every: str | None = None,
-    mode: str = "append",
+    stateful: bool = False,
 ) -> StreamingQuery:
-    """Pass each batch and its number to `write`, which must tolerate a repeat after a stop."""
-    with temporary_settings(rows.sparkSession, _state_settings(rows.sparkSession)):
-        return _start(rows.writeStream.outputMode(mode).foreachBatch(write), output, name, every)
+    """Pass each batch and its number to `write`, which must tolerate a repeat after a stop.
+
+    A `stateful` stream passes the rows that changed, and has one shuffle partition per state store.
+    Any other keeps the session's settings. A batch's scratch tables are removed when it ends.
+    """
+    spark = rows.sparkSession
+
+    def write_and_tidy(batch: DataFrame, number: int) -> None:
+        with temporary_scratch(spark):
+            write(batch, number)
+
+    writer = rows.writeStream.outputMode("update" if stateful else "append")
+    with temporary_settings(spark, _state_settings(spark) if stateful else {}):
+        return _start(writer.foreachBatch(write_and_tidy), output, name, every)
+
+
+def append_once(
+    table: Table,
+    rows: DataFrame,
+    number: int,
+    fold: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Add a batch's rows to a table, unless that was done before a stop. See `Table.compact`."""
+    if table.notes().get("batch") == number:
+        run_unwritten(rows)
+    else:
+        table.compact(fold=fold)
+        table.append(rows, batch=number)
+
+
+def run_unwritten(batch: DataFrame) -> None:
+    """Run a batch that was written before a stop, which Spark needs in order to save its state."""
+    batch.write.format("noop").mode("append").save()
 
 
 @contextmanager

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from contextlib import nullcontext
 from datetime import timedelta
 from pathlib import Path
 from statistics import fmean
@@ -11,20 +12,23 @@ from statistics import fmean
 import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from halfstar.models.additive import fit_baseline
+from halfstar.models.additive import AdditiveModel, fit_baseline
+from halfstar.session import shuffle_partitions, temporary_settings
 from halfstar.sources.site import FEED_SCHEMA, RATING_COLUMNS, REQUEST_SCHEMA
 from halfstar.streaming import ingest, monitors, profiles, requests
 from halfstar.streaming.runtime import (
     STATE_SETTINGS,
+    for_each_batch,
     wait_for,
     watch_feed,
     watch_lines,
     watch_requests,
 )
 from tests.brute_force import baseline
-from tests.sites import DAY, Event, instant, odd_feed, odd_requests, write_rows
-from tests.support import in_order, rows_of, stop_at_commit
+from tests.sites import DAY, Event, growing_feed, instant, odd_feed, odd_requests, write_rows
+from tests.support import in_order, rows_of, rows_read, stop_at_commit
 
 DELIVERIES = odd_feed(160, seed=4)
 EVENTS = [Event(*event) for event in set(DELIVERIES)]
@@ -131,7 +135,7 @@ def test_error_monitor(spark, train, feed, output, no_broadcast):
     assert_rows(monitors.read_current(spark, output), expected)
 
 
-def test_user_profiles(spark, feed, output, either_join):
+def test_user_profiles(spark, feed, output):
     stop_and_resume(lambda: profiles.start_user_profiles(feed, output), "profiles")
     usable = [e for e in PLACED if e.withdrawn or e.rating is not None]
     deciding = [
@@ -161,9 +165,8 @@ def test_request_outcomes(spark, feed, output, tmp_path, either_join):
 
 def test_each_request_is_scored_once_across_restarts(spark, train, output, tmp_path, no_broadcast):
     model = fit_baseline(train)
-    for thirds in ([0], [1, 2], []):
-        inbox = deliver(tmp_path / "asked", REQUEST_SCHEMA, REQUESTS, thirds)
-        wait_for(requests.start_scoring(watch_requests(spark, inbox, 1), model, output))
+    asked = watch_requests(spark, deliver(tmp_path / "asked", REQUEST_SCHEMA, REQUESTS), 1)
+    stop_and_resume(lambda: requests.start_scoring(asked, model, output), "predictions")
     pairs = pd.DataFrame([(*row[1:3], 0, 0) for row in REQUESTS], None, RATING_COLUMNS, object)
     effects = baseline(train.toPandas(), pairs)[["mu", "b_movie", "b_user"]]
     expected = zip((row[0] for row in REQUESTS), effects.count(axis=1) - 1, effects.sum(axis=1))
@@ -176,13 +179,69 @@ def test_each_file_is_loaded_once_across_restarts(spark, output, tmp_path):
     # The bad lines are made up for the test.
     first = {"a": "1::2::3::40\n1::2::3::40\n\n5::6::0.5::-7\n"}
     later = {"b": "header\n1::2::9::4\n", "c": "8::9::5::10\n"}
+    lines = watch_lines(spark, str(inbox))
+    stopping = lines.withColumn("line", F.expr("if(line = 'header', raise_error('Stop'), line)"))
     for files in (first, later):
         for name, text in files.items():
             (inbox / name).write_text(text)
-        wait_for(*ingest.start_ingest(watch_lines(spark, str(inbox), 1), output))
+        with pytest.raises(StreamingQueryException) if files is later else nullcontext():
+            wait_for(*ingest.start_ingest(stopping, output))
+    wait_for(*ingest.start_ingest(lines, output))
     accounts = rows_of(ingest.account_for_files(spark, output))
     assert [(Path(file).name, *counts) for file, *counts in accounts] == [
         ("a", 3, 1, 6.5, -7, 40),
         ("b", 0, 2, 0.0, None, None),
         ("c", 1, 0, 5.0, 10, 10),
     ]
+
+
+@pytest.mark.parametrize("job", ["profiles", "outcomes"])
+def test_a_small_batch_reads_no_more_once_the_history_has_grown(spark, output, tmp_path, job):
+    def catch_up() -> None:
+        feed = watch_feed(spark, tmp_path / "feed")
+        if job == "profiles":
+            wait_for(profiles.start_user_profiles(feed, output))
+        else:
+            asked = watch_requests(spark, tmp_path / "asked")
+            wait_for(requests.start_outcomes(asked, feed, output))
+
+    n_read = []
+    for number, events in enumerate(growing_feed()):
+        asked = [(*event[:3], event[4]) for event in events]
+        write_rows(tmp_path / "feed" / f"{number}.parquet", FEED_SCHEMA, events)
+        write_rows(tmp_path / "asked" / f"{number}.parquet", REQUEST_SCHEMA, asked)
+        n_read.append(rows_read(spark, catch_up))
+    assert 0 < n_read[3] < 1.2 * n_read[1]
+
+
+@pytest.mark.parametrize("job", ["errors", "scores"])
+def test_an_unseen_user_with_half_a_batch_is_spread_over_tasks(
+    spark, train, output, tmp_path, monkeypatch, no_broadcast, job
+):
+    events = [(n, 10**6 + n % 2 * n, 1, 3.0, 0, False, instant(0)) for n in range(16_000)]
+    write_rows(tmp_path / "feed" / "0.parquet", FEED_SCHEMA, events)
+    model, predict, loads = fit_baseline(train), AdditiveModel.predict, []
+
+    def measured(*arguments, **options):
+        scored = predict(*arguments, **options)
+        tasks = scored.select("b_user", F.spark_partition_id().alias("task")).toPandas().task
+        loads.extend(tasks.value_counts())
+        return scored
+
+    monkeypatch.setattr(AdditiveModel, "predict", measured)
+    feed = watch_feed(spark, tmp_path / "feed").withColumn("request_id", F.col("event_id"))
+    start = monitors.start_error_monitor if job == "errors" else requests.start_scoring
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        wait_for(start(feed, model, output))
+    assert len(loads) == 8 and sum(loads) == len(events) and max(loads) < 0.3 * len(events)
+
+
+def test_a_stream_without_state_keeps_the_sessions_partitions(spark, feed, output):
+    seen = set()
+
+    def note(batch, _) -> None:
+        seen.add(shuffle_partitions(batch.sparkSession))
+
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "37"}):
+        wait_for(for_each_batch(feed, note, output, "notes"))
+    assert seen == {37}

@@ -9,13 +9,15 @@ from halfstar.operators.feed import arrival_batches, next_answers
 from halfstar.plans.updates import CurrentRatings, MovieTotals, merge_feed
 from halfstar.queries.updates import MERGE_RATING_FEED_SQL, REFRESH_EFFECTS_FROM_FEED_SQL
 from halfstar.sources.site import FEED_SCHEMA, REQUEST_SCHEMA, read_table
-from tests.sites import instant
+from tests.sites import growing_feed, instant, write_rows
 from tests.support import (
     Stopped,
     assert_same_table,
     frame_of,
     in_order,
+    plan_of,
     rows_of,
+    rows_read,
     run_sql,
     stop_at_commit,
 )
@@ -74,6 +76,20 @@ def test_totals_equal_a_refit_after_a_stop_at_either_step(
     assert_same_table(effects.toArrow(), refit)
 
 
+def test_reading_after_a_merge_never_shuffles_the_history(train, batches, tmp_path, no_broadcast):
+    assert "Exchange" not in plan_of(merge_feed(train, batches[:1], str(tmp_path)))
+
+
+def test_an_update_reads_no_more_once_the_ledger_has_grown(spark, train, tmp_path):
+    totals, n_read = MovieTotals(spark, str(tmp_path / "totals")), []
+    totals.start_from(train)
+    for number, events in enumerate(growing_feed()):
+        write_rows(tmp_path / f"{number}.parquet", FEED_SCHEMA, events)
+        batch = spark.read.parquet(str(tmp_path / f"{number}.parquet"))
+        n_read.append(rows_read(spark, lambda: totals.update(batch)))
+    assert 0 < n_read[3] < 1.2 * n_read[1]
+
+
 def test_a_request_gets_the_earliest_answer_within_the_wait(spark):
     times = [-51, -50, 50, 51, 149, 150, 250, 251]
     requests = frame_of(spark, [(t, 1, 1, t) for t in times] + [(9, 1, 2, 50)], REQUEST_SCHEMA)
