@@ -4,7 +4,7 @@ from halfstar.models.additive import DAY, MOVIE, USER, AdditiveModel, Term, fit_
 from halfstar.models.grid import PENALTY_GRID, fit_grid
 from halfstar.models.store import load_model, save_model
 from halfstar.operators.splits import stratified_holdout, three_way_split
-from halfstar.plans.study import run_study, write_report
+from halfstar.plans.study import StudySettings, run_study, write_report
 from halfstar.session import build_session
 from halfstar.storage.scratch import release_scratch
 from halfstar.storage.tables import Table
@@ -15,6 +15,7 @@ __all__ = [
     "PENALTY_GRID",
     "USER",
     "AdditiveModel",
+    "StudySettings",
     "Table",
     "Term",
     "build_session",

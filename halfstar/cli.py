@@ -5,21 +5,26 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from fractions import Fraction
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models.additive import fit_baseline
-from halfstar.models.factors import fit_factors
+from halfstar.models.factors import FactorSettings, fit_factors
+from halfstar.models.genre_tastes import N_GROUPS
+from halfstar.models.grid import PENALTY_GRID
 from halfstar.models.rankings import LIST_LENGTH, recommend
 from halfstar.models.store import load_model
 from halfstar.operators.catalogue import one_entry_per_movie
-from halfstar.operators.profiles import panel_cells, pivot_by_title
-from halfstar.operators.splits import SEED
-from halfstar.plans import ingest, scoring, splitting, study, updates
+from halfstar.operators.profiles import PANEL_USERS, panel_cells, pivot_by_title
+from halfstar.operators.splits import HOLDOUT_SHARE, SEED
+from halfstar.plans import ingest, promotion, scoring, splitting, study, tastes, updates
+from halfstar.plans.sensitivity import run_sensitivity
 from halfstar.plans.training import Training
 from halfstar.session import build_session
-from halfstar.sources.site import FEED_SCHEMA, MOVIE_SCHEMA, REQUEST_SCHEMA, load, load_ratings
-from halfstar.storage.scratch import release_scratch
+from halfstar.sources.site import FEED_SCHEMA, MOVIE_SCHEMA, load, load_ratings
+from halfstar.storage.scratch import materialise, release_scratch
 from halfstar.storage.tables import Table
 from halfstar.streaming import monitors, profiles
 from halfstar.streaming.ingest import start_ingest
@@ -29,6 +34,8 @@ from halfstar.streaming.runtime import wait_for, watch_feed, watch_lines, watch_
 # A command returns a short summary to print, or nothing.
 Command = Callable[..., DataFrame | None]
 
+Numbers = tuple[float, ...]
+
 COMMANDS: dict[str, Command] = {}
 
 
@@ -39,9 +46,11 @@ def command(function: Command) -> Command:
 
 
 @command
-def ingest_ratings(spark: SparkSession, rating_files: str, output: str) -> None:
-    """Load '::' rating files into a typed table and quarantine the bad lines."""
-    ingest.ingest_ratings(spark, rating_files, output)
+def ingest_ratings(spark: SparkSession, rating_files: str, output: str) -> DataFrame:
+    """Load '::' rating files, quarantine the bad lines, and print where the files are."""
+    written = ingest.ingest_ratings(spark, rating_files, output)
+    folders = [("ratings", written.ratings_folder), ("quarantine", written.quarantine_folder)]
+    return spark.createDataFrame(folders, "table STRING, folder STRING")
 
 
 @command
@@ -63,37 +72,77 @@ def to_tsv(spark: SparkSession, rating_files: str, output: str) -> None:
 
 
 @command
-def show_panel(spark: SparkSession, ratings: str, catalogue: str) -> DataFrame:
-    """Print how users 1 to 20 rated the most-rated movies, one column per title."""
+def show_panel(
+    spark: SparkSession, ratings: str, catalogue: str, panel: Numbers = PANEL_USERS
+) -> DataFrame:
+    """Print how some users rated the most-rated movies, one column per title."""
     movies = one_entry_per_movie(load(spark, catalogue, MOVIE_SCHEMA))
-    return pivot_by_title(panel_cells(load_ratings(spark, ratings), movies)).orderBy("user_id")
+    cells = materialise(panel_cells(load_ratings(spark, ratings), movies, panel))
+    return pivot_by_title(cells).orderBy("user_id")
 
 
 @command
-def split(spark: SparkSession, ratings: str, output: str, seed: int = SEED) -> None:
+def split(
+    spark: SparkSession,
+    ratings: str,
+    output: str,
+    seed: int = SEED,
+    share: Fraction = HOLDOUT_SHARE,
+) -> None:
     """Write stratified train, test and validation sets."""
-    splitting.split_ratings(spark, ratings, output, seed)
+    splitting.split_ratings(spark, ratings, output, seed, share)
 
 
 @command
-def tune(spark: SparkSession, train_set: str, test_set: str, output: str) -> DataFrame:
+def tune(
+    spark: SparkSession, train_set: str, test_set: str, output: str, grid: Numbers = PENALTY_GRID
+) -> DataFrame:
     """Write the penalty curves and choose the penalties."""
-    return Training.from_paths(spark, train_set, test_set, output).penalties
+    return Training.from_paths(spark, train_set, test_set, output, grid).penalties
 
 
 @command
-def train(spark: SparkSession, train_set: str, test_set: str, output: str) -> DataFrame:
+def train(
+    spark: SparkSession, train_set: str, test_set: str, output: str, grid: Numbers = PENALTY_GRID
+) -> DataFrame:
     """Tune, fit and save the final model as OUTPUT/model."""
-    training = Training.from_paths(spark, train_set, test_set, output)
+    training = Training.from_paths(spark, train_set, test_set, output, grid)
     training.save_final_model()
     return training.penalties
 
 
 @command
-def train_factors(spark: SparkSession, train_set: str, output: str) -> None:
+def retrain(
+    spark: SparkSession, model: str, train_set: str, test_set: str, validation_set: str, output: str
+) -> DataFrame:
+    """Train a candidate, and keep it or the given model as OUTPUT/in_service."""
+    return promotion.retrain_and_promote(spark, model, train_set, test_set, validation_set, output)
+
+
+@command
+def train_factors(
+    spark: SparkSession, train_set: str, output: str, penalty: float = FactorSettings.penalty
+) -> None:
     """Fit and save the shrunk movie and user model with taste vectors."""
     ratings = load_ratings(spark, train_set)
-    fit_factors(fit_baseline(ratings), ratings).save(spark, output)
+    fit_factors(fit_baseline(ratings), ratings, FactorSettings(penalty=penalty)).save(spark, output)
+
+
+@command
+def publish_lists(
+    spark: SparkSession, ratings: str, model: str, output: str, k: int = LIST_LENGTH
+) -> None:
+    """Write each user's best unrated movies by the taste vectors of a saved model."""
+    tastes.publish_lists(spark, ratings, model, output, k)
+
+
+@command
+def group_users(
+    spark: SparkSession, ratings: str, catalogue: str, output: str, k: int = N_GROUPS
+) -> None:
+    """Write each user's taste for each genre, and groups of users with similar tastes."""
+    movies = one_entry_per_movie(load(spark, catalogue, MOVIE_SCHEMA))
+    tastes.write_taste_groups(load_ratings(spark, ratings), movies, output, k)
 
 
 @command
@@ -105,7 +154,7 @@ def validate(spark: SparkSession, validation_set: str, model: str) -> DataFrame:
 @command
 def score(spark: SparkSession, requests: str, model: str, output: str) -> None:
     """Write a saved model's prediction for every request."""
-    scoring.score_requests(load(spark, requests, REQUEST_SCHEMA), model, output)
+    scoring.score_requests(spark, requests, model, output)
 
 
 @command
@@ -116,18 +165,47 @@ def recommend_movies(spark: SparkSession, ratings: str, output: str, k: int = LI
 
 @command
 def run_study(
-    spark: SparkSession, rating_files: str, catalogue_file: str, output: str, seed: int = SEED
+    spark: SparkSession,
+    rating_files: str,
+    catalogue_file: str,
+    output: str,
+    seed: int = SEED,
+    share: Fraction = HOLDOUT_SHARE,
+    grid: Numbers = PENALTY_GRID,
 ) -> DataFrame:
     """Run the whole study from '::' files and print the leaderboard."""
-    return study.run_study(spark, rating_files, catalogue_file, output, seed)
+    settings = study.StudySettings(seed, share, grid)
+    return study.run_study(spark, rating_files, catalogue_file, output, settings)
 
 
 @command
 def write_report(
-    spark: SparkSession, rating_files: str, catalogue_file: str, output: str, seed: int = SEED
+    spark: SparkSession,
+    rating_files: str,
+    catalogue_file: str,
+    output: str,
+    seed: int = SEED,
+    share: Fraction = HOLDOUT_SHARE,
+    grid: Numbers = PENALTY_GRID,
+    panel: Numbers = PANEL_USERS,
 ) -> DataFrame:
     """Write the data behind the study's tables and charts, and print the manifest."""
-    return study.write_report(spark, rating_files, catalogue_file, output, seed)
+    settings = study.StudySettings(seed, share, grid)
+    return study.write_report(spark, rating_files, catalogue_file, output, settings, panel)
+
+
+@command
+def vary_study(
+    spark: SparkSession,
+    rating_files: str,
+    output: str,
+    seeds: Numbers = (1, 2, 3),
+    shares: Numbers = (HOLDOUT_SHARE,),
+    grid: Numbers = PENALTY_GRID,
+) -> DataFrame:
+    """Tune and validate for every seed and holdout share, and print one result for each."""
+    runs = [study.StudySettings(seed, share, grid) for seed, share in product(seeds, shares)]
+    return run_sensitivity(spark, rating_files, output, runs).orderBy("run")
 
 
 @command
@@ -211,11 +289,18 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter.default is parameter.empty:
                 arguments.add_argument(parameter.name, metavar=parameter.name.upper())
             else:
-                kind = type(parameter.default)
+                kind = _parser_like(parameter.default)
                 arguments.add_argument(f"--{parameter.name}", type=kind, default=parameter.default)
     return parser
 
 
+def _parser_like(default: object) -> Callable[[str], object]:
+    """An option takes values of its default's type. A tuple is written with commas."""
+    if isinstance(default, tuple):
+        return lambda text: tuple(map(type(default[0]), text.split(",")))
+    return type(default)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     settings = dict(setting.split("=", 1) for setting in arguments.pop("conf"))

@@ -17,39 +17,43 @@ from halfstar.sources.archive import (
     read_lines,
     tab_separated,
 )
-from halfstar.storage.files import child
+from halfstar.storage.stages import Stages, write_once
 from halfstar.storage.tables import Table
 
 
 @dataclass(frozen=True)
 class Ingested:
-    """What a load wrote. Every input line is in exactly one of the two."""
+    """What a load wrote. Every input line is in exactly one of the two.
+
+    The folders hold the same rows as plain Parquet and text files, for other tools.
+    """
 
     ratings: DataFrame
     quarantine: DataFrame
+    ratings_folder: str
+    quarantine_folder: str
 
 
 def ingest_ratings(spark: SparkSession, rating_files: str, output: str) -> Ingested:
     """Write valid lines to the table `ratings`, and the others as text to `quarantine`.
 
-    A rerun replaces both.
+    A rerun writes nothing if the files are unchanged, and otherwise replaces both. The other loads
+    of this module do likewise.
     """
-    lines = read_lines(spark, rating_files)
-    ratings = Table(spark, child(output, "ratings"))
-    quarantine = Table(spark, child(output, "quarantine"), file_format="text")
+    lines, stages = read_lines(spark, rating_files), Stages(spark, output, [rating_files])
     writes = [
-        partial(ratings.replace, parse_rating_lines(lines)),
-        partial(quarantine.replace, bad_rating_lines(lines)),
+        partial(stages.table, "ratings", partial(parse_rating_lines, lines)),
+        partial(stages.table, "quarantine", partial(bad_rating_lines, lines), "text"),
     ]
-    run_together(spark, writes)
-    return Ingested(ratings.read(), quarantine.read())
+    written = run_together(spark, writes)
+    folders = (Table(spark, stages.path(name)).folders()[0] for name in ("ratings", "quarantine"))
+    return Ingested(*written, *folders)
 
 
 def ingest_catalogue(spark: SparkSession, catalogue_file: str, output: str) -> DataFrame:
     """Write one typed row per catalogue line to the table at `output`."""
-    table = Table(spark, output)
-    table.replace(parse_movie_lines(read_lines(spark, catalogue_file)))
-    return table.read()
+    build = partial(parse_movie_lines, read_lines(spark, catalogue_file))
+    return write_once(spark, output, [catalogue_file], build, job="catalogue")
 
 
 def read_catalogue(spark: SparkSession, catalogue_file: str) -> DataFrame:
@@ -62,9 +66,8 @@ def build_enriched(
 ) -> DataFrame:
     """Write every valid rating with its movie's title and genres to the table at `output`."""
     ratings = parse_rating_lines(read_lines(spark, rating_files))
-    table = Table(spark, output)
-    table.replace(enrich(ratings, read_catalogue(spark, catalogue_file)))
-    return table.read()
+    build = partial(enrich, ratings, read_catalogue(spark, catalogue_file))
+    return write_once(spark, output, [rating_files, catalogue_file], build, job="enrich")
 
 
 def convert_files_to_tsv(spark: SparkSession, rating_files: str, output: str) -> DataFrame:

@@ -2,31 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.numeric import snap_to_zero
 from halfstar.functions.periods import with_day
 from halfstar.models.evaluation import validate
 from halfstar.models.store import load_model
-from halfstar.storage.tables import Table
+from halfstar.sources.site import REQUEST_SCHEMA, load
+from halfstar.storage.stages import write_once
 
 
-def score_requests(requests: DataFrame, model_folder: str, output: str) -> DataFrame:
-    """Write one row per request to the table at `output`, replacing an earlier run's.
+def score_requests(spark: SparkSession, requests: str, model_folder: str, output: str) -> DataFrame:
+    """Write one row per request to the table at `output`, unless it is already up to date.
 
     A row has `request_id`, the effects, `prediction` (null if an effect is unknown) and
     `fallback_prediction` (from the known effects).
     """
-    model = load_model(requests.sparkSession, model_folder)
-    scored = model.attach(with_day(requests)).select(
-        "request_id",
-        *(term.column for term in model.terms),
-        model.prediction().alias("prediction"),
-        model.fallback_prediction().alias("fallback_prediction"),
-    )
-    table = Table(requests.sparkSession, output)
-    table.replace(snap_to_zero(scored, *scored.columns[1:]))
-    return table.read()
+
+    def score() -> DataFrame:
+        rows = with_day(load(spark, requests, REQUEST_SCHEMA))
+        model = load_model(spark, model_folder).weighted_by(rows, "request_id")
+        scored = model.attach(rows).select(
+            "request_id",
+            *(term.column for term in model.terms),
+            model.prediction().alias("prediction"),
+            model.fallback_prediction().alias("fallback_prediction"),
+        )
+        return snap_to_zero(scored, *scored.columns[1:])
+
+    return write_once(spark, output, [requests, model_folder], score, job="score")
 
 
 def validate_saved_model(validation: DataFrame, model_folder: str) -> DataFrame:

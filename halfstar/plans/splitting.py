@@ -3,24 +3,31 @@
 from __future__ import annotations
 
 from dataclasses import fields
+from fractions import Fraction
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.operators.splits import SEED, Split, three_way_split
+from halfstar.operators.splits import HOLDOUT_SHARE, SEED, Split, three_way_split
 from halfstar.sources.site import load_ratings
 from halfstar.storage.stages import Stages
 
 
-def split_ratings(spark: SparkSession, ratings: str, output: str, seed: int = SEED) -> Split:
+def split_ratings(
+    spark: SparkSession,
+    ratings: str,
+    output: str,
+    seed: int = SEED,
+    share: Fraction = HOLDOUT_SHARE,
+) -> Split:
     """Split a Parquet table into the tables `train`, `test`, `validation` and `dropped`."""
-    stages = Stages(spark, output, [ratings], seed=seed)
-    return write_split(stages, load_ratings(spark, ratings), seed)
+    stages = Stages(spark, output, [ratings], seed=seed, share=share)
+    return write_split(stages, load_ratings(spark, ratings), seed, share)
 
 
-def write_split(stages: Stages, ratings: DataFrame, seed: int) -> Split:
+def write_split(stages: Stages, ratings: DataFrame, seed: int, share: Fraction) -> Split:
     """Write each set as a stage. The split is reproducible, so a restart can add missing sets."""
-    split = cache(lambda: three_way_split(ratings, seed=seed))
+    split = cache(lambda: three_way_split(ratings, share, seed))
 
     def build(name: str) -> DataFrame:
         return getattr(split(), name)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+from fractions import Fraction
 from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +17,14 @@ from halfstar.models.grid import PENALTY_GRID
 from halfstar.models.rankings import best_and_worst
 from halfstar.models.summaries import shrinkage
 from halfstar.models.time_effects import COARSE_UNITS
-from halfstar.operators.profiles import activity_histogram, panel_cells, profile
-from halfstar.operators.splits import SEED, Split
+from halfstar.operators.profiles import (
+    PANEL_USERS,
+    activity_histogram,
+    panel_cells,
+    pivot_by_title,
+    profile,
+)
+from halfstar.operators.splits import HOLDOUT_SHARE, SEED, Split
 from halfstar.plans.ingest import read_catalogue
 from halfstar.plans.splitting import write_split
 from halfstar.plans.training import METHODS, Training
@@ -27,18 +35,39 @@ from halfstar.storage.stages import Build, Stages
 LEADERBOARD_ORDER = ("mean", "movie", "user", "day", *COARSE_UNITS, *METHODS, "validation")
 
 
+@dataclass(frozen=True)
+class StudySettings:
+    """The seed of both draws, the share that each takes, and the penalties to try."""
+
+    seed: int = SEED
+    share: Fraction = HOLDOUT_SHARE
+    grid: tuple[float, ...] = PENALTY_GRID
+
+
 def run_study(
-    spark: SparkSession, rating_files: str, catalogue_file: str, output: str, seed: int = SEED
+    spark: SparkSession,
+    rating_files: str,
+    catalogue_file: str,
+    output: str,
+    settings: StudySettings = StudySettings(),
 ) -> DataFrame:
     """Split, fit, tune and validate. Returns `(position, method, lam, rmse, n_scored)`."""
-    return Study(spark, rating_files, catalogue_file, output, seed).leaderboard
+    return Study(spark, rating_files, catalogue_file, output, settings).leaderboard
 
 
 def write_report(
-    spark: SparkSession, rating_files: str, catalogue_file: str, output: str, seed: int = SEED
+    spark: SparkSession,
+    rating_files: str,
+    catalogue_file: str,
+    output: str,
+    settings: StudySettings = StudySettings(),
+    panel: Sequence[int] = PANEL_USERS,
 ) -> DataFrame:
-    """Write the data of every table and chart under `report/`. Returns `(section, n_rows)`."""
-    return Study(spark, rating_files, catalogue_file, output, seed).manifest
+    """Write the data of every table and chart under `report/`. Returns `(section, n_rows)`.
+
+    The ratings of the users in `panel` are also written as the wide table `panel`, for printing.
+    """
+    return Study(spark, rating_files, catalogue_file, output, settings).write_report(panel)
 
 
 class Study:
@@ -54,16 +83,13 @@ class Study:
         rating_files: str,
         catalogue_file: str,
         output: str,
-        seed: int = SEED,
-        grid: Sequence[float] = PENALTY_GRID,
+        settings: StudySettings = StudySettings(),
     ) -> None:
         self._spark = spark
         self._rating_files = rating_files
         self._catalogue_file = catalogue_file
-        self._seed = seed
-        self._grid = grid
-        inputs = [rating_files, catalogue_file]
-        self._stages = Stages(spark, output, inputs, seed=seed, grid=list(grid))
+        self._settings = settings
+        self._stages = Stages(spark, output, [rating_files, catalogue_file], **asdict(settings))
 
     @cached_property
     def catalogue(self) -> DataFrame:
@@ -74,8 +100,9 @@ class Study:
     def split(self) -> Split:
         """The sets of valid ratings. The catalogue and the `quarantine` are written alongside."""
         lines = read_lines(self._spark, self._rating_files)
+        seed, share = self._settings.seed, self._settings.share
         jobs = [
-            partial(write_split, self._stages, parse_rating_lines(lines), self._seed),
+            partial(write_split, self._stages, parse_rating_lines(lines), seed, share),
             partial(self._stages.table, "quarantine", partial(bad_rating_lines, lines), "text"),
             lambda: self.catalogue,
         ]
@@ -83,7 +110,7 @@ class Study:
 
     @cached_property
     def training(self) -> Training:
-        return Training(self.split.train, self.split.test, self._stages, self._grid)
+        return Training(self.split.train, self.split.test, self._stages, self._settings.grid)
 
     @cached_property
     def raw_model(self) -> AdditiveModel:
@@ -108,11 +135,12 @@ class Study:
     def leaderboard(self) -> DataFrame:
         return self._stages.table("leaderboard", self._build_leaderboard)
 
-    @cached_property
-    def manifest(self) -> DataFrame:
-        """The row count of each report section, written after the last of them."""
-        builds = {f"report/{name}": build for name, build in self._sections().items()}
-        sections = dict(zip(self._sections(), self._stages.tables(builds).values()))
+    def write_report(self, panel: Sequence[int]) -> DataFrame:
+        """Write the sections, and after the last of them their row counts. Returns those."""
+        stages, builds = self._stages.also_by(panel=sorted(panel)), self._sections(panel)
+        written = stages.tables({f"report/{name}": build for name, build in builds.items()})
+        sections = dict(zip(builds, written.values()))
+        stages.table("panel", partial(pivot_by_title, sections["panel_rating_matrix"]))
 
         def count_rows() -> DataFrame:
             counts = (
@@ -121,7 +149,7 @@ class Study:
             )
             return reduce(DataFrame.unionByName, counts).coalesce(1)
 
-        return self._stages.table("report/manifest", count_rows)
+        return stages.table("report/manifest", count_rows)
 
     def _build_leaderboard(self) -> DataFrame:
         # Tuning comes first because its fit also yields the unpenalised effects.
@@ -138,7 +166,7 @@ class Study:
             .sortWithinPartitions("position")
         )
 
-    def _sections(self) -> dict[str, Build]:
+    def _sections(self, panel: Sequence[int]) -> dict[str, Build]:
         train, training, catalogue = self.split.train, self.training, self.catalogue
 
         def shrinkage_of(term: str) -> Build:
@@ -146,7 +174,7 @@ class Study:
 
         return {
             "profile_ratings": lambda: profile(train),
-            "panel_rating_matrix": lambda: panel_cells(train, catalogue),
+            "panel_rating_matrix": lambda: panel_cells(train, catalogue, panel),
             "movie_popularity_histogram": lambda: activity_histogram(train, "movie_id", "n_movies"),
             "user_activity_histogram": lambda: activity_histogram(train, "user_id", "n_users"),
             "sweep_movie": lambda: training.curves["movie_reg"],

@@ -1,13 +1,47 @@
-"""Queries over the archive's lines, as kept in the table `rating_lines`."""
+"""Queries over the archive's lines, as kept in the tables `rating_lines` and `movie_lines`."""
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.functions.numeric import double, snap_to_zero
+from halfstar.models.additive import MOVIE
+from halfstar.models.genre_tastes import genre_tastes
+from halfstar.models.rankings import best_and_worst
+from halfstar.operators.catalogue import one_entry_per_movie
+from halfstar.operators.profiles import panel_cells, pivot_by_title
+from halfstar.operators.splits import three_way_split
 from halfstar.plans.ingest import convert_to_tsv
+from halfstar.plans.tastes import write_taste_groups
+from halfstar.plans.training import raw_and_tuned
+from halfstar.queries.definitions import (
+    ARCHIVE,
+    BASELINE,
+    CURVES,
+    TEST,
+    TUNED,
+    fitted,
+    joined,
+    predicted,
+    snapped,
+    statement,
+    usable,
+)
+from halfstar.queries.holdouts import split_sql
+from halfstar.queries.recommendations import best_and_worst_sql
+from halfstar.sources.archive import parse_movie_lines, parse_rating_lines
 from halfstar.sources.site import read_table
-from halfstar.storage.scratch import scratch_folder
+from halfstar.storage.scratch import materialise, scratch_folder
+from halfstar.storage.tables import Table
+
+
+def _ratings_and_catalogue(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The valid ratings, parsed once, and one catalogue entry per movie."""
+    ratings = materialise(parse_rating_lines(read_table(spark, sf_dir, "rating_lines")))
+    return ratings, one_entry_per_movie(parse_movie_lines(read_table(spark, sf_dir, "movie_lines")))
 
 
 def convert_rating_files_to_tsv(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -21,3 +55,70 @@ CONVERT_RATING_FILES_TO_TSV_SQL = """
     SELECT file_id, replace(line, '::', chr(9)) AS tsv_line,
            len(split(tsv_line, chr(9)))::INT AS n_fields
     FROM rating_lines"""
+
+
+def panel_rating_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All users' ratings of the most-rated movies. The panel's are also written as a wide table."""
+    cells = materialise(panel_cells(*_ratings_and_catalogue(spark, sf_dir)))
+    Table(spark, scratch_folder(spark, "panel")).replace(pivot_by_title(cells))
+    return cells
+
+
+PANEL_RATING_MATRIX_SQL = statement(
+    ARCHIVE,
+    """top AS (
+        SELECT movie_id FROM archived GROUP BY movie_id
+        QUALIFY rank() OVER (ORDER BY count(*) DESC) <= 5)""",
+    "users AS (SELECT DISTINCT user_id FROM archived JOIN top USING (movie_id))",
+    """SELECT user_id, movie_id, title, count(rating) AS n, avg(rating) AS rating,
+              user_id BETWEEN 1 AND 20 AS in_panel
+       FROM (FROM users, top) LEFT JOIN archived USING (user_id, movie_id)
+           LEFT JOIN catalogue USING (movie_id)
+       GROUP BY user_id, movie_id, title""",
+)
+
+
+def best_worst_films_regularised(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The archive's ten best and worst movies in training, under the penalty tuned on the test."""
+    ratings, catalogue = _ratings_and_catalogue(spark, sf_dir)
+    split = three_way_split(ratings)
+    _, model = raw_and_tuned(split.train, split.test, MOVIE)
+    ranked = snap_to_zero(best_and_worst(model, catalogue), "b_movie")
+    return ranked.withColumn("lam", double(model.terms[0].penalty))
+
+
+BEST_WORST_FILMS_REGULARISED_SQL = statement(
+    ARCHIVE,
+    split_sql("archived"),
+    usable("train", "(FROM labelled WHERE split = 'train')"),
+    usable("probe", "(FROM labelled WHERE split = 'test')"),
+    TEST,
+    CURVES,
+    fitted({"movie": TUNED["movie"]}, "final"),
+    f"SELECT *, {TUNED['movie']} AS lam FROM ({best_and_worst_sql('final_movie', 'catalogue')})",
+)
+
+
+def user_genre_tastes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much each user likes each genre, beyond what movie and user effects explain."""
+    return genre_tastes(*_ratings_and_catalogue(spark, sf_dir))
+
+
+USER_GENRE_TASTES_SQL = statement(
+    ARCHIVE,
+    fitted(BASELINE, rows="archived"),
+    f"""genres AS (
+        SELECT DISTINCT movie_id,
+               translate(trim(piece, ' '), '{ascii_uppercase}', '{ascii_lowercase}') AS genre
+        FROM (SELECT movie_id, unnest(split(genres, '|')) AS piece FROM catalogue))""",
+    f"""SELECT user_id, genre, count(*) AS n,
+               {snapped(f"sum(rating - {predicted(BASELINE)}) / (count(*) + 5)")} AS taste
+        FROM {joined("archived", BASELINE)} JOIN genres USING (movie_id)
+        WHERE genre != '' AND NOT contains(genre, ':') GROUP BY user_id, genre""",
+)
+
+
+def user_taste_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each user's group among eight of similar genre tastes, and their distance from its centre."""
+    output = scratch_folder(spark, "taste-groups")
+    return write_taste_groups(*_ratings_and_catalogue(spark, sf_dir), output)

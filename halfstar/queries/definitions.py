@@ -133,3 +133,30 @@ CELLS = f"""{TRAIN}, {fitted(BASELINE)},
     cells AS (
         SELECT user_id, movie_id, avg(rating - {predicted(BASELINE)}) AS cell
         FROM {joined("train", BASELINE)} GROUP BY ALL)"""
+
+# `parsed` and `entries`: one row per line of the archive.
+PARSED_RATINGS = r"""fields AS (
+        SELECT file_id, line, [trim(field, ' ') FOR field IN split(line, '::')] AS f
+        FROM rating_lines),
+    checked AS (
+        SELECT *, coalesce(len(f) = 4
+            AND regexp_full_match(f[1], '[0-9]{1,18}') AND regexp_full_match(f[2], '[0-9]{1,18}')
+            AND regexp_full_match(f[3], '[0-9]+(\.[0-9]+)?')
+            AND TRY_CAST(f[3] AS DOUBLE) BETWEEN 0.5 AND 5
+            AND regexp_full_match(f[4], '-?[0-9]{1,10}'), false) AS valid
+        FROM fields),
+    parsed AS (
+        SELECT file_id, if(valid, f[1], NULL)::BIGINT AS user_id,
+               if(valid, f[2], NULL)::BIGINT AS movie_id, if(valid, f[3], NULL)::DOUBLE AS rating,
+               if(valid, f[4], NULL)::BIGINT AS ts_epoch, if(valid, NULL, line) AS bad_line
+        FROM checked)"""
+
+PARSED_MOVIES = """entries AS (
+    SELECT if(regexp_full_match(f[1], ' *[0-9]{1,18} *'), f[1], NULL)::BIGINT AS movie_id,
+           coalesce(f[2], '') AS title, coalesce(array_to_string(f[3:], '::'), '') AS genres
+    FROM (SELECT split(line, '::') AS f FROM movie_lines))"""
+
+# `archived`, the valid ratings, and `catalogue`, with one entry per movie.
+ARCHIVE = f"""{PARSED_RATINGS}, {PARSED_MOVIES},
+    archived AS MATERIALIZED (SELECT {RATING_COLUMNS} FROM parsed WHERE bad_line IS NULL),
+    catalogue AS (SELECT DISTINCT ON (movie_id) * FROM entries ORDER BY title, genres)"""

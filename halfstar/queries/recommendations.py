@@ -24,19 +24,19 @@ def best_worst_movies_regularised(spark: SparkSession, sf_dir: str) -> DataFrame
     return rankings.best_and_worst(model, read_table(spark, sf_dir, "movies"))
 
 
-def _best_and_worst_sql(effects: str) -> str:
+def best_and_worst_sql(effects: str, catalogue: str = "movies") -> str:
     return f"""
         SELECT side,
                row_number() OVER (
                    PARTITION BY side ORDER BY sign * round(b_movie, 9), movie_id)::INT AS rank,
                movie_id, title, b_movie, n_movie AS n
-        FROM {effects} LEFT JOIN movies USING (movie_id),
+        FROM {effects} LEFT JOIN {catalogue} USING (movie_id),
              (VALUES ('best', -1), ('worst', 1)) AS sides(side, sign)
         QUALIFY rank <= 10"""
 
 
-BEST_WORST_MOVIES_SQL = statement(TRAIN, fitted(RAW), _best_and_worst_sql("fit_movie"))
-BEST_WORST_MOVIES_REGULARISED_SQL = statement(FINAL_MODEL, _best_and_worst_sql("final_movie"))
+BEST_WORST_MOVIES_SQL = statement(TRAIN, fitted(RAW), best_and_worst_sql("fit_movie"))
+BEST_WORST_MOVIES_REGULARISED_SQL = statement(FINAL_MODEL, best_and_worst_sql("final_movie"))
 
 
 def recommend_movies(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators.feed import arrival_batches
+from halfstar.plans.promotion import retrain_and_promote
+from halfstar.plans.training import Training
 from halfstar.plans.updates import merge_feed, refresh_effects
 from halfstar.queries.definitions import (
     COMPLETE,
@@ -14,8 +16,9 @@ from halfstar.queries.definitions import (
     snapped,
     statement,
 )
-from halfstar.sources.site import read_ratings, read_table
+from halfstar.sources.site import read_ratings, read_table, table_path
 from halfstar.storage.scratch import scratch_folder
+from halfstar.storage.tables import Table
 
 N_BATCHES = 3
 
@@ -66,3 +69,13 @@ REFRESH_EFFECTS_FROM_FEED_SQL = statement(
                {snapped("new_movie.b_movie")} AS b_after
         FROM new_movie LEFT JOIN old_movie USING (movie_id)""",
 )
+
+
+def retrain_and_promote_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The history's final model beside one retrained after the feed, and which is in service."""
+    history, probe, audit = (table_path(sf_dir, f"{x}ratings") for x in ("", "probe_", "audit_"))
+    training = Training.from_paths(spark, history, probe, scratch_folder(spark, "training"))
+    merged = Table(spark, scratch_folder(spark, "merged"))
+    merged.replace(merge_rating_feed(spark, sf_dir).drop("event_id"))
+    current, output = training.save_final_model(), scratch_folder(spark, "promotion")
+    return retrain_and_promote(spark, current, merged.path, probe, audit, output)

@@ -30,8 +30,11 @@ def run(spark, capsys):
 
 def test_each_job_reads_what_the_one_before_wrote(spark, run, odd_site, tmp_path):
     sets, model = tmp_path / "sets", tmp_path / "training" / "model"
-    run("split", table_path(odd_site, "ratings"), sets, "--seed", 3)
-    assert "day_reg" in run("train", sets / "train", sets / "test", tmp_path / "training")
+    run("split", table_path(odd_site, "ratings"), sets, "--seed", 3, "--share", 0.3)
+    n_train, n_test = (Table(spark, sets / name).read().count() for name in ("train", "test"))
+    assert 0.27 < n_test / (n_train + n_test) < 0.31
+    chosen = run("train", sets / "train", sets / "test", model.parent, "--grid", "12.5,1012.5")
+    assert "day_reg" in chosen and chosen.count("12.5") == 3
     assert "meets_goal" in run("validate", sets / "validation", model)
     for _ in range(2):
         run("score", table_path(odd_site, "score_requests"), model, tmp_path / "scores")

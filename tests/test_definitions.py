@@ -5,9 +5,12 @@ from __future__ import annotations
 import importlib
 import pkgutil
 import re
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from halfstar import queries
 from halfstar.session import temporary_settings
@@ -31,6 +34,7 @@ DEFINED = defined_queries()
 
 # These choose a penalty, which is refused when there is nothing to score.
 NEED_RATINGS = {
+    "best_worst_films_regularised",
     "best_worst_movies_regularised",
     "score_with_saved_model",
     "shrinkage_days",
@@ -55,21 +59,28 @@ def folders(odd_site, empty_site):
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
-    """The rows and plan of each selected case. Small jobs mostly wait, so several run at once.
+    """The rows and plans of each selected case. Small jobs mostly wait, so several run at once.
 
-    The odd site is queried without broadcasts, as tables too large for them would be.
+    The plans include those of all that a query writes on its way. The odd site is queried without
+    broadcasts, as tables too large for them would be.
     """
+    plans, start_writer = defaultdict(list), DataFrameWriter.__init__
+
+    def start_and_note(writer: DataFrameWriter, rows: DataFrame) -> None:
+        plans[rows.sparkSession].append(plan_of(rows))
+        start_writer(writer, rows)
 
     def run(site: str, name: str) -> tuple:
         session = spark.newSession()
         with temporary_settings(session, NO_BROADCAST if site == "odd" else {}):
             result = DEFINED[name][0](session, folders[site])
-            return result.toArrow(), plan_of(result)
+            return result.toArrow(), plan_of(result) + "".join(plans.pop(session, []))
 
     cases = [test.callspec.params for test in request.session.items if test.parent is request.node]
     pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
-    yield {(case["site"], case["name"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with mock.patch.object(DataFrameWriter, "__init__", start_and_note):
+        yield {(case["site"], case["name"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("site", "name"), CASES)

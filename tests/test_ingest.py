@@ -5,7 +5,6 @@ from pathlib import Path
 import pytest
 
 from halfstar.plans import ingest
-from halfstar.storage.tables import Table
 from tests.support import in_order, rows_of
 
 VALID_LINES = {
@@ -82,8 +81,13 @@ def test_lines_are_loaded_or_quarantined_and_a_rerun_doubles_none(spark, rating_
         written = ingest.ingest_ratings(spark, rating_files, str(tmp_path / "out"))
     assert rows_of(written.ratings) == in_order(2 * list(VALID_LINES.values()))
     assert rows_of(written.quarantine) == in_order((line,) for line in BAD_LINES)
-    (part,) = Table(spark, tmp_path / "out" / "quarantine").parts()
-    assert lines_in(tmp_path / "out" / "quarantine" / part) == sorted(BAD_LINES)
+    assert lines_in(Path(written.quarantine_folder)) == sorted(BAD_LINES)
+    assert rows_of(spark.read.parquet(written.ratings_folder)) == rows_of(written.ratings)
+    assert len(list(tmp_path.glob("out/*/part-*"))) == 2
+
+    write_lines(tmp_path / "in" / "newer.txt", VALID_LINES)
+    reloaded = ingest.ingest_ratings(spark, rating_files, str(tmp_path / "out"))
+    assert rows_of(reloaded.ratings) == in_order(3 * list(VALID_LINES.values()))
 
 
 def test_the_catalogue_loses_no_line(spark, catalogue_file, tmp_path):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
 from pathlib import Path
 from types import SimpleNamespace
 from unittest import mock
@@ -9,7 +10,8 @@ from unittest import mock
 import pytest
 
 from halfstar.plans import training
-from halfstar.plans.study import run_study, write_report
+from halfstar.plans.sensitivity import run_sensitivity
+from halfstar.plans.study import StudySettings, run_study, write_report
 from halfstar.plans.training import NothingToScoreError, Training
 from halfstar.sources.site import table_path
 from halfstar.storage.tables import Table
@@ -63,8 +65,16 @@ def study(spark, tmp_path_factory):
     }
     for stage, name in stands_for.items():
         Table(spark, output / stage).read().write.parquet(table_path(str(site), name))
+    for stage, name in (("train", "rating_lines"), ("catalogue", "movie_lines")):
+        lines = Table(spark, output / stage).read().selectExpr("1L", "concat_ws('::', *)")
+        lines.toDF("file_id", "line").write.parquet(table_path(str(site), name))
     return SimpleNamespace(
-        output=output, site=str(site), commits=commits, leaderboard=leaderboard, manifest=manifest
+        arguments=arguments,
+        output=output,
+        site=str(site),
+        commits=commits,
+        leaderboard=leaderboard,
+        manifest=manifest,
     )
 
 
@@ -75,7 +85,7 @@ def test_a_resumed_study_writes_only_the_missing_stages(study):
 
 def test_the_manifest_waits_for_the_last_section(study):
     added = tables_in(study.commits[3] - study.commits[2])
-    assert added == ["report/manifest", "report/shrinkage_users"]
+    assert added == ["panel", "report/manifest", "report/shrinkage_users"]
 
 
 def test_every_line_ends_in_one_set_or_in_quarantine(spark, study):
@@ -99,7 +109,7 @@ def test_the_leaderboard_gathers_the_results_on_the_written_sets(study):
 
 def test_each_section_is_its_query_on_the_written_sets(spark, study):
     assert len(study.manifest) == 14
-    assert set(study.manifest) - set(DEFINED) == {"panel_rating_matrix", "conclusion"}
+    assert set(study.manifest) - set(DEFINED) == {"conclusion"}
     for name, n_rows in study.manifest.items():
         section = Table(spark, study.output / "report" / name).read().toArrow()
         assert section.num_rows == n_rows
@@ -112,6 +122,24 @@ def test_the_conclusion_leaves_out_the_coarse_time_models(spark, study):
     assert rows_of(conclusion) == study.leaderboard[:4] + study.leaderboard[7:]
 
 
+def test_another_panel_rewrites_the_report_but_not_the_study(spark, study):
+    before = commits_in(study.output)
+    assert dict(rows_of(write_report(*study.arguments, panel=[0, 33]))) == study.manifest
+    assert [row[0] for row in rows_of(Table(spark, study.output / "panel").read())] == [0, 33]
+    added = tables_in(commits_in(study.output) - before)
+    assert all(name.startswith(("report/", "panel")) for name in added)
+
+
+def test_runs_with_other_settings_use_them_and_leave_each_other_alone(spark, study, tmp_path):
+    runs = [StudySettings(), StudySettings(seed=2, share=Fraction(1, 4), grid=(17.0, 33.0))]
+    usual, other = sorted(run_sensitivity(*study.arguments[:2], str(tmp_path), runs).collect())
+    assert (usual.rmse, usual.n_scored) == pytest.approx(study.leaderboard[-1][3:])
+    assert {other.lam_movie, other.lam_user, other.lam_day} <= {17, 33}
+    assert 0.22 < other.n_test / (other.n_train + other.n_test) < 0.26
+    assert rows_of(Table(spark, tmp_path / "run-2" / "settings").read()) == [(2, 0.25, [17, 33])]
+    assert Table(spark, tmp_path / "run-2" / "curves" / "day_reg").read().count() == 2
+
+
 def test_finished_curves_are_not_computed_again(spark, odd_site, tmp_path):
     with stop_at_commit("/curves/user_reg/"), pytest.raises(Stopped):
         training_on(spark, odd_site, tmp_path).save_final_model()
