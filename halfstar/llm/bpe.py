@@ -237,8 +237,12 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, *, ids: str = "ids") -> Data
     A null list gives no bytes, and a list with a null or unknown id gives null. A column named
     `decoded` is replaced.
     """
-    decoded = apply_kernel(vocabulary.decode, F.col(ids), "BINARY", CACHED_SLICE_SIZE)
-    return docs.withColumn("decoded", decoded)
+    return docs.withColumn("decoded", decoded_bytes(ids, vocabulary))
+
+
+def decoded_bytes(ids: str, vocabulary: Vocabulary) -> Column:
+    """`decode` as an expression. Expressions of one `select` share a Python worker."""
+    return apply_kernel(vocabulary.decode, F.col(ids), "BINARY", CACHED_SLICE_SIZE)
 
 
 def ids_as_bytes(ids: str) -> Column:

@@ -31,12 +31,11 @@ END_OF_DOCUMENT = 1
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of what they decode to."""
     vocabulary = bpe.Vocabulary.from_ranks(bpe.vocabulary_path(RANKS_FILE))
-    encoded = bpe.encode(read_corpus(spark, sf_dir), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.encode(read_corpus(spark, sf_dir), vocabulary).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(bpe.ids_as_bytes("ids"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2(bpe.decoded_bytes("ids", vocabulary), 256).alias("decoded_sha256"),
     )
 
 
