@@ -54,7 +54,9 @@ def fit_pii_model(
     candidates = examples.select(whole_text("text").alias("text"), "spans")
     candidates = candidates.withColumn("m", F.explode(F.expr(_found_sql(GENERATORS, "text"))))
     is_true = "exists(spans, s -> s.kind = m.kind AND s.start = m.start AND s.end = m.end)"
-    described = candidates.select(
+    # Part of a true span is neither the answer nor a false alarm, and would only blur the trees.
+    is_part = "exists(spans, s -> s.start <= m.start AND s.end >= m.end)"
+    described = candidates.where(f"coalesce({is_true} OR NOT {is_part}, true)").select(
         ticket("text").alias("ticket"),
         F.expr(f"int(coalesce({is_true}, false))").alias("label"),
         F.expr(_features_sql()).alias("x"),
