@@ -86,7 +86,8 @@ def _arrivals_near(batch: DataFrame, arrivals: str) -> DataFrame:
     slots = [row.slot for row in places.select("slot").distinct().collect()]
     folders = (slot // SLOTS_PER_FOLDER for slot in slots)
     stored = read_periods(batch.sparkSession, arrivals, folders, batch.schema)
-    touched = stored.where(F.col("slot").isin(slots))
+    # Spelled as SQL, since `isin` would make a call to the JVM for each of thousands of slots.
+    touched = stored.where(f"slot IN ({', '.join(map(str, slots)) or 'NULL'})")
     return Lookup.of_keys(places, places.columns).join(touched, how="semi").drop("slot")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import namedtuple
 from datetime import datetime, timedelta
+from itertools import cycle
 from pathlib import Path
 
 import pyarrow as pa
@@ -125,6 +126,8 @@ def odd_tables() -> dict[str, list[tuple]]:
         for n in range(25)
     ]
     lines = ["", "1::2::3::4", "a:::b", "::::", "tab\there", ' "quoted"::é ', ""]
+    archived = [(3, "::".join(map(str, row))) for row in odd_ratings(600, seed=9)] + [(3, "")]
+    listed = zip(MOVIES[2:] * 2, cycle(titles[1:]), cycle([*genres, "2::War|ÉPIC"]))
     return {
         "ratings": odd_ratings(900, seed=1),
         "probe_ratings": odd_ratings(200, seed=2, strangers=True),
@@ -133,7 +136,8 @@ def odd_tables() -> dict[str, list[tuple]]:
         "movie_edits": edits + edits[:5],
         "rating_feed": odd_feed(160, seed=4),
         "score_requests": odd_requests(160, seed=5),
-        "rating_lines": [(file_id, line) for file_id in (-1, 2**40) for line in lines] + [(3, "")],
+        "rating_lines": [(file_id, line) for file_id in (-1, 2**40) for line in lines] + archived,
+        "movie_lines": [("::".join(map(str, entry)),) for entry in listed],
         "events": [
             (n // 2, draw.choice(times), draw.choice([None, -1, 2, 2**40]))
             + (draw.choice([None, "", "view", "View", "view "]), draw.choice(values))
