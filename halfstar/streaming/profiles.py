@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +20,16 @@ from halfstar.streaming.runtime import append_once, for_each_batch
 
 ship_with_tasks(__name__)
 
-# A pair's version: the greatest decides. The stars of a withdrawal are 0.
+# A pair's version: the greatest decides. The stars of a withdrawal are 0, and before any event -1.
+UNRATED = -1.0
 VERSION = ["ts_epoch", "event_id", "stars"]
-VERSION_SCHEMA = "ts_epoch BIGINT, event_id BIGINT, stars DOUBLE"
+ENTRY = np.dtype([(name, "<f8" if name == "stars" else "<i8") for name in (*PAIR, *VERSION)])
+
+# One key of the state covers a range of user ids and a stripe of the movies. That saves calls of
+# Python, keeps its size independent of the number of users, and spreads a hot user.
+USER_RANGE_BITS = 9
+MOVIE_STRIPES = 32
+
 CHANGE_SCHEMA = "user_id BIGINT, old DOUBLE, new DOUBLE"
 SUMS = ("n_standing", "n_withdrawn", "total")
 
@@ -30,15 +38,15 @@ def start_user_profiles(feed: DataFrame, output: str, every: str | None = None)
     """Keep `(user_id, n_standing, n_withdrawn, mean_rating)`.
 
     Spark's keyed state holds the deciding event of each user and movie. Where a batch replaces
-    one, it takes the old event out of the user's sums and puts the new one in. So it touches only
-    its own pairs and writes only its own users. The sums are decimals, and leave no trace of what
-    was taken out.
+    one, it takes the old event out of the user's sums and puts the new one in. So it reads only the
+    keys of its own pairs and writes only its own users. The sums are decimals, and leave no trace
+    of what was taken out.
     """
     table = _profiles(feed.sparkSession, output)
 
     def share_of(stars: str) -> list[Column]:
         counts = (F.expr(f"if({stars} {test} 0, 1L, 0L)") for test in (">", "="))
-        return [*counts, F.coalesce(stars, F.lit(0)).cast("decimal(38, 18)")]
+        return [*counts, F.greatest(stars, F.lit(0)).cast("decimal(38, 18)")]
 
     def update(changes: DataFrame, number: int) -> None:
         steps = (new - old for new, old in zip(share_of("new"), share_of("old")))
@@ -49,8 +57,10 @@ def start_user_profiles(feed: DataFrame, output: str, every: str | None = None)
     versions = versions_from_feed(feed).withColumn("stars", stars).select(*PAIR, *VERSION)
     changes = (
         versions.mapInPandas(_latest_of_each_chunk, versions.schema)
-        .groupBy(*PAIR)
-        .applyInPandasWithState(_replace, CHANGE_SCHEMA, VERSION_SCHEMA, "update", "NoTimeout")
+        .withColumn("users", F.shiftright("user_id", USER_RANGE_BITS))
+        .withColumn("movies", F.pmod(F.hash("movie_id"), F.lit(MOVIE_STRIPES)))
+        .groupBy("users", "movies")
+        .applyInPandasWithState(_replace, CHANGE_SCHEMA, "entries BINARY", "update", "NoTimeout")
     )
     return for_each_batch(changes, update, output, "user_profiles", every, stateful=True)
 
@@ -66,15 +76,22 @@ def _latest_of_each_chunk(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
         yield chunk.sort_values(VERSION).drop_duplicates(list(PAIR), keep="last")
 
 
-def _replace(
-    pair: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    latest = max(max(zip(*(chunk[name].tolist() for name in VERSION))) for chunk in chunks)
-    earlier = state.getOption
-    if earlier is None or latest > earlier:
-        state.update(latest)
-        old = earlier[-1] if earlier else float("nan")
-        yield pd.DataFrame({"user_id": [pair[0]], "old": [old], "new": [latest[-1]]})
+def _replace(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The stars before and after, for each of a key's pairs whose deciding event changes."""
+    stored = np.frombuffer(state.get[0] if state.exists else b"", ENTRY)
+    before = {entry[:2]: entry for entry in stored.tolist()}
+    after = dict(before)
+    for chunk in chunks:
+        for entry in zip(*(chunk[name].tolist() for name in ENTRY.names)):
+            after[entry[:2]] = max(entry, after.get(entry[:2], entry))
+    changes = [
+        (pair[0], before[pair][-1] if pair in before else UNRATED, entry[-1])
+        for pair, entry in after.items()
+        if entry != before.get(pair)
+    ]
+    if changes:
+        state.update((np.array(list(after.values()), ENTRY).tobytes(),))
+        yield pd.DataFrame(changes, columns=["user_id", "old", "new"])
 
 
 def _added_up(sums: DataFrame) -> DataFrame:

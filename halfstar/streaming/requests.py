@@ -18,7 +18,8 @@ from halfstar.storage.scratch import materialise
 from halfstar.storage.tables import Table
 from halfstar.streaming.runtime import append_once, cached, for_each_batch
 
-SLOTS_PER_FOLDER = 32
+# Folders keep listings short. Within one, Parquet's statistics skip the files of other slots.
+SLOTS_PER_FOLDER = 128
 
 
 def start_scoring(
