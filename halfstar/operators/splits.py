@@ -6,7 +6,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from halfstar.operators.copies import fold_copies, repeat_rows
 from halfstar.operators.lookup import Lookup, count_keys
 from halfstar.operators.ordering import quantiles_from_bins, value_bin
+from halfstar.session import run_together
 from halfstar.sources.site import PAIR
 from halfstar.storage.scratch import materialise
 
@@ -51,12 +52,13 @@ class Split:
 class _Cut:
     """Per stratum, the bin of tickets (`ticket >> shift`) in which the draw ends.
 
-    All lower bins are drawn, and `wanted` rows of this one.
+    All lower bins are drawn, and `wanted` rows of this one, which has at most `n_close`.
     """
 
     shift: int
     bins: dict[int, int]
     wanted: dict[int, int]
+    n_close: int
 
 
 def stratified_holdout(
@@ -82,46 +84,21 @@ def draw(
     Ranking a stratum would put a quarter of the table in one task. Instead, histograms of the
     tickets locate the cut, only the rows close to it are sorted, and no other row is shuffled.
     """
-    share = Fraction(str(share))
-    if not 0 < share <= 1:
-        raise ValueError("share must be above 0 and at most 1")
-    counts = _count_by_target_and_ticket(rows, ticket, target)
-    bins = counts.groupby("slot").agg({"n": "sum", "low": "min", "high": "max"})
-    breaks = sorted(set(quantiles_from_bins(rows, target, STRATUM_LEVELS, list(bins.itertuples()))))
-    stratum = sum(((F.col(target) > edge).cast("int") for edge in breaks[1:-1]), F.lit(0))
-    entries = rows.withColumn("_stratum", stratum)
-
-    cut = _find_cut(entries, ticket, share, _by_stratum(counts, breaks))
-    own_bin, cut_bin = F.shiftright(ticket, cut.shift), _for_stratum(cut.bins)
-    # This follows from the other tests, but only a plain comparison lets the scan skip files.
-    is_low = F.col(ticket) < (max(cut.bins.values(), default=0) + 1) << cut.shift
-    decided = entries.where(own_bin != cut_bin).withColumn("held_out", is_low & (own_bin < cut_bin))
-
-    # Copies are folded for sorting and then generated anew, since the cut can fall among them.
-    in_order = Window.partitionBy("_stratum").orderBy(ticket, *ties, target, *rows.columns)
-    n_earlier = F.sum("_copy").over(in_order) - F.col("_copy")
-    close = fold_copies(entries.where(is_low & (own_bin == cut_bin)), "_copy")
-    close = close.withColumn("_first", n_earlier)
-    is_drawn = F.col("_first") + F.col("_copy") < _for_stratum(cut.wanted)
-    settled = repeat_rows(close, "_copy").withColumn("held_out", is_drawn).drop("_first", "_copy")
-
-    def bound(edges: list[float]) -> Column:
-        return F.get(F.lit(edges or breaks).cast("array<double>"), "_stratum")
-
-    return decided.unionByName(materialise(settled)).select(
-        *rows.columns,
-        bound(breaks[:-1]).alias("stratum_lo"),
-        bound(breaks[1:]).alias("stratum_hi"),
-        "held_out",
-    )
+    low, high = _draw_low_tickets(rows, ticket, target, share, ties)
+    return high.unionByName(low)
 
 
 def mark_known(holdout: DataFrame, train: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
-    """Add `known`: whether each key of the row, taken on its own, occurs in `train`."""
+    """Add `known`: whether each key of the row, taken on its own, occurs in `train`.
+
+    A join that has to shuffle is salted by the holdout's counts, so an unseen key may be hot too.
+    """
     marked = holdout.withColumn("known", F.lit(True))
     for seen in count_keys(train, keys).values():
         marked = (
-            seen.join(marked, F.lit(True).alias("_seen"))
+            seen.derive(_seen=F.lit(1))
+            .weighted_by(holdout)
+            .join(marked, "_seen")
             .withColumn("known", F.expr("known AND _seen IS NOT NULL"))
             .drop("_seen")
         )
@@ -130,9 +107,7 @@ def mark_known(holdout: DataFrame, train: DataFrame, keys: Sequence[str] = PAIR)
 
 def drop_cold(holdout: DataFrame, train: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
     """The holdout rows whose keys each occur in `train`."""
-    lookups = count_keys(train, keys).values()
-    kept = reduce(lambda rows, seen: seen.join(rows, how="semi"), lookups, holdout)
-    return kept.select(*holdout.columns)
+    return mark_known(holdout, train, keys).where("known").drop("known")
 
 
 def return_cold(holdout: DataFrame, train: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
@@ -166,41 +141,88 @@ def three_way_split(rows: DataFrame, share: Fraction = HOLDOUT_SHARE, seed: int
     low = LOW_TICKET_MARGIN * float(share) * 2**TICKET_BITS
     zone = F.when(F.col("_outer") < low, 1).when(F.col("_inner") < low, 2).otherwise(0)
     stored = materialise(rows.withColumns(tickets), apart=zone)
-    totals = count_keys(stored, PAIR)
-
-    def drawn_and_rest(pool: DataFrame, salt: str, *gone: DataFrame) -> tuple[DataFrame, DataFrame]:
-        flagged = draw(pool, f"_{salt}", "rating", share, ties=[digest(salt)])
-        drawn = flagged.where("held_out").select(*pool.columns)
-        rest = flagged.where("NOT held_out").select(*pool.columns)
-        return materialise(_mark_left(drawn, totals, gone)), rest
-
-    outer, undrawn = drawn_and_rest(stored, "outer")
-    development = undrawn.unionByName(outer.where("NOT known").drop("known"))
-    inner, train = drawn_and_rest(development, "inner", outer.where("known").drop("known"))
-    return Split(
-        train=train.select(*rows.columns),
-        test=inner.where("known").select(*rows.columns),
-        validation=outer.where("known").select(*rows.columns),
-        dropped=inner.where("NOT known").select(*rows.columns),
-    )
 
+    def draw_from(pool: DataFrame, salt: str) -> tuple[DataFrame, DataFrame]:
+        low, high = _draw_low_tickets(pool, f"_{salt}", "rating", share, [digest(salt)])
+        return low.select(*pool.columns, "held_out"), high.select(*pool.columns)
 
-def _mark_left(
-    drawn: DataFrame, totals: Mapping[str, Lookup], gone: Sequence[DataFrame]
-) -> DataFrame:
-    """`mark_known` without a scan of the rest: a key is known unless all its rows were taken."""
-    taken = reduce(DataFrame.unionByName, gone, drawn)
-    counted = taken.groupingSets([[key] for key in totals], *totals).agg(F.count("*").alias("n"))
-    keys = F.struct(*totals).alias("keys")
-    every = DataFrame.unionByName(*(own.rows for own in totals.values()), allowMissingColumns=True)
-    both = counted.select(keys, "n").join(every.select(keys, F.col("n").alias("n_all")), "keys")
-    left = Lookup.store(both.selectExpr("keys.*", "n", "n < n_all AS _is_left"), list(totals))
-    marked = drawn.withColumn("known", F.lit(True))
+    first_steps = [partial(count_keys, stored, PAIR), partial(draw_from, stored, "outer")]
+    totals, (outer, undrawn) = run_together(rows.sparkSession, first_steps)
+    outer = _mark_left(outer, totals)
+    validation = outer.where("known")
+    development = undrawn.unionByName(outer.where("NOT known").select(*undrawn.columns))
+
+    inner, undrawn = draw_from(development, "inner")
+    train = undrawn.unionByName(inner.where("NOT held_out").drop("held_out"))
+    drawn = _mark_left(inner.where("held_out"), totals, validation)
+    sets = train, drawn.where("known"), validation, drawn.where("NOT known")
+    return Split(*(chosen.select(*rows.columns) for chosen in sets))
+
+
+def _draw_low_tickets(
+    rows: DataFrame, ticket: str, target: str, share: Fraction, ties: Sequence[Column]
+) -> tuple[DataFrame, DataFrame]:
+    """The result of `draw` in two parts: a stored one with all that is held out, and the rest."""
+    share = Fraction(str(share))
+    if not 0 < share <= 1:
+        raise ValueError("share must be above 0 and at most 1")
+    counts = _count_by_target_and_ticket(rows, ticket, target)
+    bins = counts.groupby("slot").agg({"n": "sum", "low": "min", "high": "max"})
+    breaks = sorted(set(quantiles_from_bins(rows, target, STRATUM_LEVELS, list(bins.itertuples()))))
+    stratum = sum(((F.col(target) > edge).cast("int") for edge in breaks[1:-1]), F.lit(0))
+    entries = rows.withColumn("_stratum", stratum)
+
+    cut = _find_cut(entries, ticket, share, _by_stratum(counts, breaks))
+    own_bin, cut_bin = F.shiftright(ticket, cut.shift), _for_stratum(cut.bins)
+    # This follows from the other tests, but only a plain comparison lets the scan skip files.
+    near = entries.where(F.col(ticket) < (max(cut.bins.values(), default=0) + 1) << cut.shift)
+    settled = _settle(near.where(own_bin == cut_bin), [ticket, *ties, target, *rows.columns], cut)
+    low = near.where(own_bin < cut_bin).withColumn("held_out", F.lit(True)).unionByName(settled)
+    high = entries.where(own_bin > cut_bin).withColumn("held_out", F.lit(False))
+
+    def bound(edges: list[float]) -> Column:
+        return F.get(F.lit(edges or breaks).cast("array<double>"), "_stratum")
+
+    bounds = bound(breaks[:-1]).alias("stratum_lo"), bound(breaks[1:]).alias("stratum_hi")
+    columns = [*rows.columns, *bounds, "held_out"]
+    return materialise(low).select(columns), high.select(columns)
+
+
+def _settle(close: DataFrame, order: Sequence[str | Column], cut: _Cut) -> DataFrame:
+    """Add `held_out` to the rows of the bins in which the draw ends."""
+    in_order, wanted = Window.partitionBy("_stratum").orderBy(*order), _for_stratum(cut.wanted)
+    if cut.n_close <= MAX_SORTED_ROWS:
+        return close.withColumn("held_out", F.row_number().over(in_order) <= wanted)
+
+    # Only copies can crowd a single ticket. They are folded for sorting and then generated anew,
+    # since the cut can fall among them.
+    n_earlier = F.sum("_copy").over(in_order) - F.col("_copy")
+    copies = repeat_rows(fold_copies(close, "_copy").withColumn("_first", n_earlier), "_copy")
+    return copies.withColumn("held_out", F.expr("_first + _copy") < wanted).drop("_first", "_copy")
+
+
+def _mark_left(rows: DataFrame, totals: Mapping[str, Lookup], *gone: DataFrame) -> DataFrame:
+    """Store the rows with `known`: whether a row is held out and each of its keys has rows left.
+
+    This is `mark_known` without a scan of the rest. `gone` are rows that earlier draws have taken.
+    """
+    taken = reduce(DataFrame.union, (own.select(*PAIR) for own in (rows.where("held_out"), *gone)))
+    each_key = "stack(2, user_id, NULL, NULL, movie_id) AS (user_id, movie_id)"
+    counts = [table.rows.withColumnRenamed("n", "n_all") for table in totals.values()]
+    counts.append(taken.selectExpr(each_key, "1L AS n"))
+    left = Lookup.store(
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts)
+        .groupBy(*totals)
+        .agg(F.sum("n").alias("n"), F.expr("sum(n) < sum(n_all)").alias("_is_left"))
+        .where("n > 0"),
+        list(totals),
+    )
+    marked = rows.withColumn("known", F.col("held_out"))
     for key in totals:
         own = replace(left, rows=left.rows.where(F.col(key).isNotNull()), keys=(key,))
         marked = own.join(marked, "_is_left").withColumn("known", F.expr("known AND _is_left"))
         marked = marked.drop("_is_left")
-    return marked.select(*drawn.columns, "known")
+    return materialise(marked.select(*rows.columns, "known"))
 
 
 def _count_by_target_and_ticket(rows: DataFrame, ticket: str, target: str) -> pd.DataFrame:
@@ -245,7 +267,7 @@ def _find_cut(
         if n_close <= MAX_SORTED_ROWS:
             break
         entries, counts = entries.where(own_bin == _for_stratum(bins)), None
-    return _Cut(shift, bins, wanted)
+    return _Cut(shift, bins, wanted, n_close)
 
 
 def _for_stratum(values: Mapping[int, int]) -> Column:

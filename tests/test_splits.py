@@ -6,10 +6,12 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from halfstar.operators import copies, splits
 from halfstar.operators.splits import stratified_holdout
 from halfstar.plans.splitting import split_ratings
+from halfstar.session import temporary_settings
 from halfstar.sources.site import table_path
 from tests.support import Stopped, frame_of, in_order, rows_of, stop_at_commit
 
@@ -59,7 +61,9 @@ def test_a_search_in_several_steps_finds_the_same_cut(spark, monkeypatch):
     assert rows_of(stratified_holdout(rows).where("held_out")) == in_one_step
 
 
-def test_the_quota_is_exact_and_can_fall_among_copies(spark, monkeypatch):
+@pytest.mark.parametrize("max_sorted_rows", [10, 1000], ids=["folded", "sorted"])
+def test_the_quota_is_exact_and_can_fall_among_copies(spark, monkeypatch, max_sorted_rows):
+    monkeypatch.setattr(splits, "MAX_SORTED_ROWS", max_sorted_rows)
     monkeypatch.setattr(copies, "COPIES_PER_CHUNK", 30)
     rows = frame_of(spark, [(3.0, 12345)] * 100, "rating DOUBLE, ticket INT")
     assert Counter(rows_of(splits.draw(rows, "ticket", "rating", share=0.07))) == {
@@ -80,6 +84,17 @@ def test_a_missing_target_is_refused_rather_than_lost(spark):
         stratified_holdout(frame_of(spark, [(1, 1, 3.0, 1), (1, 1, None, 1)]))
 
 
+def test_a_user_who_is_hot_only_in_the_holdout_is_spread_over_tasks(spark, no_broadcast):
+    users = "if(id % 2 = 0, -1, id) AS user_id"
+    holdout = spark.range(64_000, numPartitions=32).selectExpr(users)
+    marked = splits.mark_known(holdout, spark.range(1000).toDF("user_id"), ["user_id"])
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        tasks = marked.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if("known"))
+        _, loads, n_known = zip(*tasks.collect())
+    assert (sum(loads), sum(n_known)) == (64_000, 500)
+    assert max(loads) < 0.3 * 64_000
+
+
 def test_a_stopped_split_is_completed_with_the_same_sets(spark, odd_site, train, tmp_path):
     arguments = (spark, table_path(odd_site, "ratings"), str(tmp_path))
     with stop_at_commit("/test/_commits"), pytest.raises(Stopped):
