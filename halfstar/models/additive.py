@@ -70,6 +70,9 @@ class Effect:
         """Add the effect's column, null where the key is null or unknown."""
         return self.table.join(rows, self.term.column)
 
+    def weighted_by(self, rows: DataFrame, spread_by: str | None = None) -> Effect:
+        return replace(self, table=self.table.weighted_by(rows, spread_by))
+
 
 @dataclass(frozen=True)
 class AdditiveModel:
@@ -109,7 +112,7 @@ class AdditiveModel:
 
     def weighted_by(self, rows: DataFrame, spread_by: str | None = None) -> AdditiveModel:
         """The same model, with its joins salted for the keys that are hot in these rows."""
-        effects = (replace(e, table=e.table.weighted_by(rows, spread_by)) for e in self.effects)
+        effects = (effect.weighted_by(rows, spread_by) for effect in self.effects)
         return replace(self, effects=tuple(effects))
 
     def attach(self, rows: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""How well fitted models predict ratings that they have not seen."""
+"""How well fitted models predict ratings that they have not seen.
+
+Joins that have to shuffle are salted by the counts of those ratings, in which other keys may be hot
+than in training.
+"""
 
 from __future__ import annotations
 
@@ -31,7 +35,8 @@ def compare_models(
     read the effect columns.
     """
     effects = {e.term.name: e for model in models.values() for e in model.effects}
-    rows = reduce(lambda joined, effect: effect.attach(joined), effects.values(), test)
+    weighted = (effect.weighted_by(test) for effect in effects.values())
+    rows = reduce(lambda joined, effect: effect.attach(joined), weighted, test)
     scores = []
     for position, (method, model) in enumerate(models.items(), start=1):
         error = F.col(model.target) - model.prediction()
@@ -60,7 +65,7 @@ def compare_unpenalised(base: AdditiveModel, train: DataFrame, test: DataFrame)
 def validate(model: AdditiveModel, validation: DataFrame) -> DataFrame:
     """One row: the model's penalties, `n_scored`, `n_dropped`, `rmse` and `meets_goal`."""
     error = F.col(model.target) - F.col("prediction")
-    return model.predict(validation).agg(
+    return model.weighted_by(validation).predict(validation).agg(
         *(double(term.penalty).alias(f"lam_{term.name}") for term in model.terms),
         F.count(error).alias("n_scored"),
         (F.count("*") - F.count(error)).alias("n_dropped"),
@@ -78,7 +83,8 @@ def coverage(model: AdditiveModel, test: DataFrame) -> DataFrame:
     known = (F.col(term.column).isNotNull().alias(f"{term.name}_known") for term in model.terms)
     error = F.col(model.target) - F.col("prediction")
     return (
-        model.predict(test, on_unseen="zero")
+        model.weighted_by(test)
+        .predict(test, on_unseen="zero")
         .groupBy(*known)
         .agg(F.count("*").alias("n"), rmse(error).alias("rmse"))
     )
@@ -100,14 +106,15 @@ def gain_per_term(model: AdditiveModel, test: DataFrame) -> DataFrame:
         }
         for before, name in pairwise(squares)
     ]
-    return _one_row_each(model.predict(test, "drop"), gains)
+    return _one_row_each(model.weighted_by(test).predict(test, "drop"), gains)
 
 
 def calibration(model: AdditiveModel, test: DataFrame, band_width: float = 0.5) -> DataFrame:
     """`(band, n, mean_prediction, mean_rating, rmse)` by prediction, rounded to `band_width`."""
     band = F.floor(F.col("prediction") / band_width + 0.5) * float(band_width)
     return (
-        model.residuals(test)
+        model.weighted_by(test)
+        .residuals(test)
         .groupBy(band.alias("band"))
         .agg(
             F.count("*").alias("n"),
@@ -125,7 +132,8 @@ def error_quantiles(
     levels = [percentile / 100 for percentile in percentiles]
     sketch = F.percentile_approx(F.abs("residual"), levels, QUANTILE_ACCURACY)
     return (
-        model.residuals(test)
+        model.weighted_by(test)
+        .residuals(test)
         .groupBy(model.target)
         .agg(F.count("*").alias("n"), sketch.alias("abs_error"))
         .withColumn("percentile", F.lit(list(percentiles)))
@@ -140,10 +148,13 @@ def error_by_support(raw: AdditiveModel, penalised: AdditiveModel, test: DataFra
     For each term, test rows are grouped by the number of training rows behind their key, in
     classes that start at the powers of two.
     """
-    rows = raw.residuals(test).select(*test.columns, F.col("residual").alias("raw_residual"))
+    rows = raw.weighted_by(test).residuals(test)
+    rows = rows.select(*test.columns, F.col("residual").alias("raw_residual"))
+    support = F.pow(2, F.length(F.bin("n")) - 1).cast("bigint")
     for effect in penalised.effects:
-        support = F.pow(2, F.length(F.bin("n")) - 1).cast("bigint").alias(effect.term.name)
-        rows = effect.table.join(rows, effect.term.column, support, how="inner")
+        columns = {effect.term.column: F.col(effect.term.column), effect.term.name: support}
+        rows = effect.table.derive(**columns).weighted_by(test).join(rows, *columns)
+    rows = rows.where(penalised.knows())
     names = [term.name for term in penalised.terms]
     return (
         rows.withColumn("residual", F.col(penalised.target) - penalised.prediction())

@@ -143,12 +143,23 @@ class GridFit:
         return grid_points(self.train.sparkSession, self.grid, *names)
 
     def _attach(self, rows: DataFrame, required: int) -> DataFrame:
+        """The rows known to the first `required` terms, with each term's count and total.
+
+        The tables have counted the training rows. Joins with others are salted by their own counts.
+        """
         centred = F.col(self.mean_model.target) - double(self.mean_model.mean)
-        rows = rows.withColumn("_centred", centred)
+        joined = rows.withColumn("_centred", centred)
         for depth, (term, table) in enumerate(zip(self.terms, self.tables)):
-            columns = (F.col(name).alias(f"_{name}_{term.name}") for name in ("n", "total"))
-            rows = table.join(rows, *columns, how="inner" if depth < required else "left")
-        return rows
+            n, total = f"_n_{term.name}", f"_total_{term.name}"
+            named = table.rows.withColumn(n, F.col("n")).withColumnRenamed("total", total)
+            table = replace(table, rows=named)
+            if rows is not self.train:
+                table = table.weighted_by(rows)
+            if depth >= required:
+                joined = table.join(joined, n, total)
+            else:
+                joined = table.join(joined, n, total, how="inner").where(F.col(n).isNotNull())
+        return joined
 
     def _residual_sql(self, depth: int, step: str, penalty: str) -> str:
         """SQL over attached rows: what the first `depth` terms leave at one step of the grid."""

@@ -48,7 +48,8 @@ def retrain_and_promote(
 
 def _judged(name: str, model: AdditiveModel, validation: DataFrame) -> DataFrame:
     """Unknown effects count as 0, so that both models are judged on the same rows."""
-    return model.predict(with_day(validation), on_unseen="zero").agg(
+    rows = with_day(validation)
+    return model.weighted_by(rows).predict(rows, on_unseen="zero").agg(
         F.lit(name).alias("model"),
         F.lit(model.n_rows).cast("bigint").alias("n_train"),
         *(double(term.penalty).alias(f"lam_{term.name}") for term in model.terms),
