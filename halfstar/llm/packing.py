@@ -1,112 +1,43 @@
 """Packing documents into training sequences so that related ones share a window.
 
-This follows structured packing (Staniszewski et al., 2023). Documents are dealt to shards of
-bounded size, and each shard holds a BM25 inverted index with the statistics of the whole corpus. A
-seed document asks the index for unused neighbours, which fill its window best first. The one that
-overflows is cut, and its rest seeds the next window. A shard owns its documents, so tasks need not
-agree on what is used, and only its last sequence has padding.
+This follows structured packing (Staniszewski et al., 2023). Documents are routed by their words to
+shards of bounded size, so that related ones meet however large the corpus is. Each shard holds a
+BM25 inverted index with the statistics of the whole corpus. A seed document asks the index for
+unused neighbours, which fill its window best first. The one that overflows is cut, and its rest
+seeds the next window. A shard owns its documents, so tasks need not agree on what is used, and only
+its last sequence has padding.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import Lists, Texts, bounds_of, changes, ranges
-from halfstar.llm.batches import CACHED_SLICE_SIZE, count_slots, slices, whole_text
+from halfstar.llm.arrays import Lists, Texts, bounds_of
+from halfstar.llm.batches import CACHED_SLICE_SIZE, apply_kernel, slices, to_records, whole_text
+from halfstar.llm.bm25 import CorpusStatistics, InvertedIndex, terms_and_keywords
 from halfstar.llm.bpe import ENCODED_AT_ONCE, Vocabulary, packed_ids
 
-N_TERMS = 2**20
 SHARD_BYTES = 8 * 2**20
 SEQUENCES_PER_SHARD = 2**32
 
-# The customary BM25 constants k1 and b.
-SATURATION, LENGTH_WEIGHT = 1.2, 0.75
-
 PIECE_SCHEMA = (
     "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT, "
     "offset BIGINT, relevance DOUBLE, ids BINARY"
 )
 
 
-@dataclass(frozen=True)
-class CorpusStatistics:
-    """What BM25 needs to know of all documents. Terms are hashed into `N_TERMS` slots."""
-
-    idf: np.ndarray
-    mean_terms: float
-    n_bytes: int
-    n_docs: int
-
-    @classmethod
-    def of(cls, texts: DataFrame) -> CorpusStatistics:
-        def count(batch: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray | int]]:
-            texts = Texts.of(batch)
-            terms = terms_of(texts)
-            yield terms.distinct().values, 1
-            yield N_TERMS + np.arange(3), np.array([len(texts), terms.bounds[-1], texts.bounds[-1]])
-
-        counts = count_slots(texts, count, N_TERMS + 3, CACHED_SLICE_SIZE)
-        holders, (n_docs, n_terms, n_bytes) = counts[:N_TERMS], counts[N_TERMS:].tolist()
-        idf = np.log1p((n_docs - holders + 0.5) / (holders + 0.5)).astype(np.float32)
-        return cls(idf, max(n_terms, 1) / max(n_docs, 1), n_bytes, n_docs)
-
-
-def terms_of(texts: Texts) -> Lists:
-    """The slots of the runs of letters and digits, with A to Z lowered."""
-    texts = texts.lowered()
-    data = texts.values
-    words = texts.hashes(texts.runs((data - ord("a") < 26) | (data - ord("0") < 10) | (data > 127)))
-    return Lists((words.values % N_TERMS).astype(np.int32), words.bounds)
-
-
-class InvertedIndex:
-    """One shard's postings, sorted by term: `docs` holds the documents, `weights` their scores."""
-
-    def __init__(self, terms: Lists, corpus: CorpusStatistics) -> None:
-        self.n_docs = len(terms)
-        cells = terms.values.astype(np.int64) * self.n_docs + terms.owners
-        cells, counts = np.unique(cells, return_counts=True)
-        slots, self.docs = np.divmod(cells, self.n_docs)
-        lengths = 1 - LENGTH_WEIGHT + LENGTH_WEIGHT * terms.lengths / corpus.mean_terms
-        saturated = counts * (SATURATION + 1) / (counts + SATURATION * lengths[self.docs])
-        self.weights = corpus.idf[slots] * saturated
-
-        starts = np.flatnonzero(changes(slots))
-        sizes = np.diff(starts, append=len(slots))
-        self.list_starts, self.list_sizes = np.repeat(starts, sizes), np.repeat(sizes, sizes)
-        shared = np.flatnonzero(self.list_sizes > 1)
-        by_doc = np.sort(self.docs[shared] * len(slots) + shared) % max(len(slots), 1)
-        n_shared = np.bincount(self.docs[shared], minlength=self.n_docs)
-        self.shared_postings = Lists(by_doc, bounds_of(n_shared))
-
-    def neighbours(
-        self, seed: int, unused: np.ndarray, query_terms: int
-    ) -> Iterator[tuple[int, float]]:
-        """Unused documents with their scores for the seed's weightiest terms, best first."""
-        start, end = self.shared_postings.bounds[seed : seed + 2]
-        own = self.shared_postings.values[start:end]
-        query = own[np.argsort(-self.weights[own], kind="stable")[:query_terms]]
-        postings = ranges(self.list_starts[query], self.list_sizes[query])
-        scores = np.bincount(self.docs[postings], self.weights[postings], self.n_docs) * unused
-        while scores[best := int(scores.argmax())] > 0:
-            yield best, float(scores[best])
-            scores[best] = 0
-
-
 def pack(
     docs: DataFrame,
     vocabulary: Vocabulary,
     end_id: int,
     *,
     window: int = 2048,
-    query_terms: int = 32,
     shard_bytes: int = SHARD_BYTES,
     key: str = "doc_id",
     text: str = "text",
@@ -116,7 +47,7 @@ def pack(
     A document is its tokens followed by `end_id`, `doc_tokens` in all. A piece holds `length` of
     them from `start` on, as little-endian unsigned 32-bit integers in `ids`, and stands at `offset`
     in its sequence. `relevance` is the document's BM25 score for the seed that drew it, or 0 if
-    none did. A seed searches with its `query_terms` weightiest terms. The texts are shuffled once.
+    none did. A seed searches with all its terms. The texts are shuffled once.
 
     A null or empty text is just `end_id`, and a long one runs through several sequences. Ties go to
     the smaller id. Every row is packed, repeated or with a null id; an empty table gives no pieces.
@@ -124,22 +55,22 @@ def pack(
     """
     texts = docs.select(F.col(key).cast("bigint").alias("doc_id"), whole_text(text).alias("text"))
     corpus = CorpusStatistics.of(texts.select("text"))
-    # A search scans one score per document, so even an empty one takes up room in a shard.
-    n_shards = max(1, math.ceil((corpus.n_bytes + 256 * corpus.n_docs) / shard_bytes))
+    idf, mean_terms = corpus.idf, corpus.mean_terms
 
     def pack_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         own = shard["text"].combine_chunks()
         encoded = (vocabulary.encode(own[part]) for part in slices(own, ENCODED_AT_ONCE))
         ids = pa.concat_arrays([_ended(part, end_id) for part in encoded])
-        terms = (terms_of(Texts.of(own[part])) for part in slices(own, CACHED_SLICE_SIZE))
-        index = InvertedIndex(Lists.of(pa.concat_arrays(map(Lists.to_arrow, terms))), corpus)
-        order, relevance = zip(*_fill(index, ids.value_lengths().to_pylist(), window, query_terms))
+        parts = (Texts.of(own[part]) for part in slices(own, CACHED_SLICE_SIZE))
+        terms = pa.concat_arrays([terms_and_keywords(part)[0].to_arrow() for part in parts])
+        index = InvertedIndex(Lists.of(terms), idf, mean_terms)
+        order, relevance = zip(*_fill(index, ids.value_lengths().to_pylist(), window))
         lined_up = pa.table({"doc_id": shard["doc_id"], "ids": ids}).take(list(order))
         first_sequence = shard["shard"][0].as_py() * SEQUENCES_PER_SHARD
         return _cut(lined_up, np.array(relevance), window, first_sequence)
 
-    sharded = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards)))
+    sharded = _with_shards(texts, corpus.keyword_loads, shard_bytes)
     return sharded.groupBy("shard").applyInArrow(pack_shard, PIECE_SCHEMA)
 
 
@@ -153,14 +84,32 @@ def sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _with_shards(texts: DataFrame, keyword_loads: np.ndarray, shard_bytes: int) -> DataFrame:
+    """Add `shard`. The keywords' loads are laid end to end and cut into equal shards.
+
+    A document lies at a hashed place within its keyword's stretch. So a rare keyword's documents
+    stay together, while a common keyword, or a crowd of copies, gets as many shards as it fills.
+    """
+    bounds = bounds_of(keyword_loads)
+    total = max(1, int(bounds[-1]))
+    capacity = math.ceil(total / math.ceil(total / shard_bytes))
+
+    def stretches(batch: pa.Array) -> pa.Array:
+        _, keywords = terms_and_keywords(Texts.of(batch))
+        return to_records({"start": bounds[keywords], "end": bounds[keywords + 1]})
+
+    stretch = apply_kernel(stretches, F.col("text"), "start BIGINT, end BIGINT", CACHED_SLICE_SIZE)
+    place = "stretch.start + pmod(xxhash64(doc_id, text), greatest(stretch.end - stretch.start, 1))"
+    placed = texts.withColumn("stretch", stretch)
+    return placed.selectExpr("doc_id", "text", f"({place}) DIV {capacity} AS shard")
+
+
 def _ended(ids: Lists, end_id: int) -> pa.Array:
     ended = np.insert(ids.values, ids.bounds[1:], end_id)
     return Lists(ended, bounds_of(ids.lengths + 1)).to_arrow()
 
 
-def _fill(
-    index: InvertedIndex, lengths: list[int], window: int, query_terms: int
-) -> Iterator[tuple[int, float]]:
+def _fill(index: InvertedIndex, lengths: list[int], window: int) -> Iterator[tuple[int, float]]:
     """Every document once, in the order in which it enters the windows, with its relevance."""
     unused, filled = np.ones(len(lengths), bool), 0
     for first in range(len(lengths)):
@@ -170,7 +119,7 @@ def _fill(
         unused[first], seed = False, first
         filled += lengths[first]
         while seed is not None:
-            found, seed, filled = index.neighbours(seed, unused, query_terms), None, filled % window
+            found, seed, filled = index.neighbours(seed, unused), None, filled % window
             for doc, score in found:
                 yield doc, score
                 unused[doc] = False

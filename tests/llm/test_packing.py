@@ -13,9 +13,10 @@ from tokenizers import Tokenizer
 
 from halfstar.llm import queries
 from halfstar.llm.arrays import Texts
+from halfstar.llm.bm25 import CorpusStatistics, InvertedIndex, slots_of, terms_and_keywords
 from halfstar.llm.bpe import Vocabulary, vocabulary_path
 from halfstar.llm.corpus import read_corpus
-from halfstar.llm.packing import CorpusStatistics, InvertedIndex, pack, sequences, terms_of
+from halfstar.llm.packing import pack, sequences
 from tests.llm.corpora import DOCS, odd_docs, odd_rows, words
 from tests.support import data_folder, frame_of, rows_of
 
@@ -46,21 +47,28 @@ def topical(n_docs: int) -> list[tuple[int, str]]:
     ]
 
 
-def test_scores_equal_plain_bm25(spark):
-    rows = topical(30)
+@pytest.mark.parametrize(
+    "rows",
+    [topical(30), [(n, " ".join(words(Random(n), 50 if n else 900))) for n in range(80)]],
+    ids=["common terms", "a seed with hundreds of rare and common terms"],
+)
+def test_scores_equal_plain_bm25(spark, rows):
     corpus = CorpusStatistics.of(frame_of(spark, rows, DOCS).select("text"))
-    index = InvertedIndex(terms_of(Texts.of(pa.array([text for _, text in rows]))), corpus)
+    terms, _ = terms_and_keywords(Texts.of(pa.array([text for _, text in rows])))
+    index = InvertedIndex(terms, corpus.idf, corpus.mean_terms)
     bags = [Counter(text.split()) for _, text in rows]
     mean = sum(bag.total() for bag in bags) / len(bags)
+    slot = dict(zip(" ".join(text for _, text in rows).split(), slots_of(terms.values)))
+    holders = Counter(held for bag in bags for held in {slot[term] for term in bag})
 
     def weight(term: str, bag: Counter) -> float:
-        n = sum(term in other for other in bags)
+        n = holders[slot[term]]
         idf = math.log(1 + (len(bags) - n + 0.5) / (n + 0.5))
         return idf * bag[term] * 2.2 / (bag[term] + 1.2 * (0.25 + 0.75 * bag.total() / mean))
 
     unused = np.arange(len(rows)) > 6
     expected = {n: sum(weight(term, bags[n]) for term in bags[0]) for n in np.flatnonzero(unused)}
-    found = list(index.neighbours(0, unused, query_terms=100))
+    found = list(index.neighbours(0, unused))
     assert dict(found) == pytest.approx({n: s for n, s in expected.items() if s}, rel=1e-5)
     assert all(first[1] >= second[1] for first, second in pairwise(found))
 
@@ -80,6 +88,24 @@ def test_windows_hold_related_documents_whatever_the_partitioning(spark, vocabul
     assert rows_of(again) == sorted(map(tuple, rows))
 
 
+def test_related_documents_meet_although_there_are_many_shards(spark, vocabulary):
+    random, n_topics = Random(1), 200
+    topics = [[f"topic{t}word{w}" for w in range(12)] for t in range(n_topics)]
+    rows = [(n, " ".join(random.sample(topics[n // 2], 11))) for n in range(2 * n_topics)]
+    pieces = pack(frame_of(spark, rows, DOCS), vocabulary, END, shard_bytes=4000).collect()
+    shard_of = {piece.doc_id: piece.sequence_id >> 32 for piece in pieces}
+    assert len(set(shard_of.values())) >= 40
+    assert np.mean([shard_of[2 * t] == shard_of[2 * t + 1] for t in range(n_topics)]) > 0.6
+
+
+@pytest.mark.parametrize("text", ["another boilerplate notice", None])
+def test_a_crowd_of_copies_is_spread_over_shards(spark, vocabulary, text):
+    rows = topical(500) + [(n, text) for n in range(500, 2000)]
+    pieces = pack(frame_of(spark, rows, DOCS), vocabulary, END, shard_bytes=50_000).collect()
+    loads = Counter(piece.sequence_id >> 32 for piece in pieces if piece.start == 0)
+    assert loads.total() == len(rows) and max(loads.values()) < 0.13 * len(rows)
+
+
 def test_odd_rows_are_all_packed(spark, vocabulary, ids_of):
     pieces = pack(odd_docs(spark, "shard", "ids", "start"), vocabulary, END).collect()
     packed: list[tuple] = []
