@@ -21,7 +21,6 @@ from halfstar.llm.sampling import MAX_TRAINING_ROWS, collect_sample, ticket
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
-EXCERPT_CHARS = 512
 WINDOWS_AT_ONCE = 1024
 
 
@@ -61,15 +60,17 @@ def fit_language_model(
     *,
     settings: LanguageSettings = LanguageSettings(),
     max_rows: int = MAX_TRAINING_ROWS,
+    excerpt_chars: int = 512,
     lang: str = "lang",
     text: str = "text",
 ) -> LanguageModel:
     """Train on at most `max_rows` documents, shared out evenly among the languages.
 
-    Each gives one excerpt of up to `EXCERPT_CHARS` characters, from anywhere in its text. Rows
+    Each gives one excerpt of up to `excerpt_chars` characters, from anywhere in its text. Rows
     without a language or a letter are ignored. A model that has seen none answers `und`.
     """
-    sample = _excerpts(docs.select(F.col(lang), whole_text(text)).toDF("lang", "text"), max_rows)
+    labelled = docs.select(F.col(lang), whole_text(text)).toDF("lang", "text")
+    sample = _excerpts(labelled, max_rows, excerpt_chars)
     languages, counts = np.unique(sample["lang"].to_pylist(), return_counts=True)
     random = np.random.default_rng(settings.seed)
     network = Network.start(settings.n_units, len(languages), random)
@@ -112,19 +113,19 @@ def _has_letter(text: str) -> Column:
     return F.col(text).rlike(r"\p{L}")
 
 
-def _excerpts(docs: DataFrame, max_rows: int) -> pa.Table:
+def _excerpts(docs: DataFrame, max_rows: int, n_chars: int) -> pa.Table:
     """`(lang, text)`, sorted by language."""
     docs = docs.where("lang IS NOT NULL")
     counts = docs.groupBy("lang").count().limit(MAX_LANGUAGES + 1).toArrow()
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"the documents name more than {MAX_LANGUAGES} languages")
     quota = max_rows / max(1, len(counts))
-    room = F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(0))
+    room = F.greatest(F.length("text") - n_chars, F.lit(0))
     start = 1 + (ticket("lang", "text") * room).cast("int")
     drawn = (
         docs.join(F.broadcast(docs.sparkSession.createDataFrame(counts)), "lang")
         .where((ticket("text") * F.col("count") < quota) & _has_letter("text"))
-        .select("lang", F.substring("text", start, EXCERPT_CHARS).alias("text"))
+        .select("lang", F.substring("text", start, n_chars).alias("text"))
     )
     return collect_sample(drawn.distinct(), max_rows).sort_by("lang")
 
