@@ -33,6 +33,12 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
+def release_memory() -> None:
+    """Give back what a kernel has freed, or every idle worker would stay as large as its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def whole_text(column: str | Column) -> Column:
     """The text as kernels expect it: null is empty, and invalid bytes become U+FFFD."""
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
@@ -54,7 +60,9 @@ def apply_kernel(
     bound_batches(SparkSession.active())
 
     def run(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(values[part]) for part in slices(values, size)])
+        results = pa.concat_arrays([kernel(values[part]) for part in slices(values, size)])
+        release_memory()
+        return results
 
     # Kernels are deterministic. The mark keeps Spark from running one again for a later filter.
     return F.arrow_udf(run, schema).asNondeterministic()(column)
@@ -94,6 +102,7 @@ def count_slots(
         counters = to_records({"slot": used, "n": totals[used]})
         striped = Lists(counters, np.append(firsts, len(used))).to_arrow()
         yield pa.record_batch({"stripe": stripes, "counters": striped})
+        release_memory()
 
     sums = (
         texts.mapInArrow(run, "stripe INT, counters ARRAY<STRUCT<slot: INT, n: BIGINT>>")

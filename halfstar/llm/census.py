@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from halfstar.llm.arrays import Lists, changes, mix
-from halfstar.llm.batches import CACHED_SLICE_SIZE, slices
+from halfstar.llm.batches import CACHED_SLICE_SIZE, release_memory, slices
 
 POSTINGS_PER_BUCKET = 1_500_000
 
@@ -38,10 +38,12 @@ def count_private(rows: DataFrame, tokens_of: Callable[[pa.Array], Lists], n: fl
             # Within a bucket 32 bits suffice: a collision only makes a private token look shared.
             short = tokens.astype(np.int32)
             yield from _dealt(tokens, n_buckets, tokens=short, owners=owners).to_batches()
+        release_memory()
 
     def count(bucket: pa.Table) -> pa.Table:
         _, owners = _once_each(Lists.of(bucket["tokens"]).values, Lists.of(bucket["owners"]).values)
         owners, counts = np.unique(owners[owners != SHARED], return_counts=True)
+        release_memory()
         return _dealt(owners, n_buckets, owners=owners, counts=counts.astype(np.int32))
 
     def add_up(bucket: pa.Table) -> pa.Table:
