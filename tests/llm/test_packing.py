@@ -66,11 +66,12 @@ def test_scores_equal_plain_bm25(spark, rows):
         idf = math.log(1 + (len(bags) - n + 0.5) / (n + 0.5))
         return idf * bag[term] * 2.2 / (bag[term] + 1.2 * (0.25 + 0.75 * bag.total() / mean))
 
-    unused = np.arange(len(rows)) > 6
-    expected = {n: sum(weight(term, bags[n]) for term in bags[0]) for n in np.flatnonzero(unused)}
-    found = list(index.neighbours(0, unused))
-    assert dict(found) == pytest.approx({n: s for n, s in expected.items() if s}, rel=1e-5)
-    assert all(first[1] >= second[1] for first, second in pairwise(found))
+    for n_used in (2, 7, 20):
+        unused = np.arange(len(rows)) >= n_used
+        scores = {n: sum(weight(term, bags[n]) for term in bags[0]) for n in np.flatnonzero(unused)}
+        found = list(index.neighbours(0, unused))
+        assert dict(found) == pytest.approx({n: s for n, s in scores.items() if s}, rel=1e-5)
+        assert all(first[1] >= second[1] for first, second in pairwise(found))
 
 
 def test_windows_hold_related_documents_whatever_the_partitioning(spark, vocabulary):
