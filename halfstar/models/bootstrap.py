@@ -38,8 +38,9 @@ def rmse_interval(
     """
     identity = [*dict.fromkeys(key for term in model.terms for key in term.keys), model.target]
     folded = test.groupBy(*identity).agg(F.count("*").alias("copies"))
+    residuals = model.weighted_by(folded).residuals(folded)
     errors = materialise(
-        model.residuals(folded).select(
+        residuals.select(
             F.xxhash64(*identity).alias("ticket"), "copies", F.pow("residual", 2).alias("square")
         )
     )

@@ -16,9 +16,10 @@ from halfstar.operators import similar_users as matching
 from halfstar.operators.profiles import heavy_keys
 from halfstar.queries.evaluation import approx_error_quantiles, bootstrap_rmse_interval
 from halfstar.queries.profiles import approx_heavy_keys, approx_similar_users
+from halfstar.session import temporary_settings
 from halfstar.sources.site import read_ratings
 from tests.brute_force import baseline
-from tests.support import data_folder, frame_of, rows_of
+from tests.support import NO_BROADCAST, data_folder, frame_of, rows_of
 
 
 def audit_residuals(spark, site):
@@ -100,6 +101,13 @@ def test_resamples_depend_on_the_seed_but_not_on_partitions(train, holdout):
     assert tuple(rmse_interval(model, holdout, seed=2).first()) != pytest.approx(interval)
 
 
+def test_the_interval_is_the_same_where_the_joins_have_to_shuffle(spark, train, holdout):
+    model = fit_baseline(train)
+    interval = tuple(rmse_interval(model, holdout).first())
+    with temporary_settings(spark, NO_BROADCAST):
+        assert tuple(rmse_interval(model, holdout).first()) == pytest.approx(interval)
+
+
 def test_similar_users_of_the_sample(spark):
     site = data_folder("sf0.01")
     sets = read_ratings(spark, site).toPandas().groupby("user_id").movie_id.agg(set).to_dict()

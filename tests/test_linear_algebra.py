@@ -5,16 +5,19 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from halfstar.models.additive import fit_baseline
 from halfstar.models.factors import FactorModel, FactorSettings, WeakFitError, fit_factors
 from halfstar.operators import blocks
+from halfstar.operators.lookup import Lookup
 from halfstar.queries.effects import joint_penalised_effects
 from halfstar.queries.tastes import (
     factor_model_predictions,
     factorise_residuals,
     residual_principal_patterns,
 )
+from halfstar.session import temporary_settings
 from halfstar.sources.site import read_ratings
 from tests.brute_force import baseline, residual_matrix
 from tests.sites import odd_ratings, write_site
@@ -138,3 +141,17 @@ def test_vectors_never_cost_much_and_gain_with_enough_ratings(spark, site, most)
     warm = factor_model_predictions(spark, data_folder(site)).where("NOT cold").toPandas()
     error = np.linalg.norm(warm.rating - warm.prediction)
     assert error <= most * np.linalg.norm(warm.rating - warm.baseline)
+
+
+def test_an_unseen_user_with_half_the_rows_is_predicted_by_many_tasks(spark, train, no_broadcast):
+    base = fit_baseline(train)
+    movies, users = (
+        Lookup.store(effect.table.rows.withColumn("factors", F.lit([0.5])), effect.term.keys)
+        for effect in base.effects
+    )
+    user = "if(id % 2 = 0, 987654321, id) AS user_id"
+    rows = spark.range(64_000, numPartitions=32).selectExpr(user, "id AS movie_id")
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        predicted = FactorModel(base, users, movies, FactorSettings()).predict(rows)
+        loads = [n for _, n in predicted.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 64_000 and max(loads) < 0.4 * 64_000
