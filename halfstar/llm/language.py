@@ -127,7 +127,7 @@ def _excerpts(docs: DataFrame, max_rows: int, n_chars: int) -> pa.Table:
         .where((ticket("text") * F.col("count") < quota) & _has_letter("text"))
         .select("lang", F.substring("text", start, n_chars).alias("text"))
     )
-    return collect_sample(drawn.distinct(), max_rows).sort_by("lang")
+    return collect_sample(drawn, max_rows).sort_by("lang")
 
 
 def _windows(texts: Texts, owners: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:

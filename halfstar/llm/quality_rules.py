@@ -56,7 +56,7 @@ def fit_quality_trees(
     """Fit the trees on at most `max_rows` labelled documents; label 1 means good.
 
     `directions` maps a feature to 1 if more of it may only help, or to -1 if it may only harm.
-    Null labels are ignored. Without any label, every score is 0.5.
+    Null labels are ignored, and repeated rows count once. Without any label, every score is 0.5.
     """
     if unknown := set(directions) - set(FEATURES):
         raise ValueError(f"unknown features: {sorted(unknown)}")

@@ -22,11 +22,12 @@ def labelled_sample(
 ) -> DataFrame:
     """`(id, text, label)` for the documents of at most `max_rows` labels.
 
-    Labels other than 0 and 1, and those without an id, are ignored. The labels are drawn before
-    the join, so no text is shuffled and `max_rows` bounds the broadcast.
+    Labels other than 0 and 1, and those without an id, are ignored. A repeated label counts once,
+    and an id with both labels once for each. The labels are drawn before the join, so no text is
+    shuffled and `max_rows` bounds the broadcast.
     """
     known = labels.select(F.col(key).alias("id"), F.col(label).cast("int").alias("label"))
-    known = known.where("id IS NOT NULL AND label IN (0, 1)")
+    known = known.where("id IS NOT NULL AND label IN (0, 1)").distinct()
     drawn = known.where(ticket("id") * known.count() < 2 * max_rows)
     chosen = drawn.orderBy(ticket("id"), "label").limit(max_rows)
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
@@ -34,5 +35,8 @@ def labelled_sample(
 
 
 def collect_sample(rows: DataFrame, max_rows: int) -> pa.Table:
-    """At most `max_rows` rows, in an order fixed by their values."""
-    return rows.orderBy(F.xxhash64(*rows.columns)).limit(max_rows).toArrow()
+    """At most `max_rows` rows, in an order fixed by their values.
+
+    A repeated row counts once, or its copies could crowd all others out of the sample.
+    """
+    return rows.distinct().orderBy(F.xxhash64(*rows.columns)).limit(max_rows).toArrow()

@@ -61,10 +61,11 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Count letters in all documents, and learn the cues from at most `max_rows` labelled ones.
 
-    Null labels are ignored. Unless both labels occur, every text gets the same score.
+    Null labels are ignored, and a repeated labelled row counts once. Unless both labels occur,
+    every text gets the same score.
     """
     characters = fit_character_model(docs, text=text)
-    sample = labelled_sample(docs, labels, label, max_rows, key, text)
+    sample = labelled_sample(docs, labels, label, max_rows, key, text).distinct()
     sample = materialise(restore_text(sample, characters).drop("text"))
     cues = _choose_cues(sample, max_cues)
 

@@ -165,3 +165,10 @@ def test_the_queries_are_accurate_on_held_out_documents(spark, query, verdict):
     labels = read_corpus(spark, folder, "labels")
     rows = query(spark, folder).where("held_out").join(labels, "doc_id").collect()
     assert len(rows) > 50 and np.mean([row[verdict] == row.quality for row in rows]) > 0.9
+
+
+def test_repeats_of_a_labelled_row_change_no_tree(spark, docs, forest):
+    crowded = docs.union(frame_of(spark, graded(Random(1), 1) * 400, LABELLED))
+    assert labelled_sample(crowded, crowded, "quality", 1000, "doc_id", "text").count() == 701
+    features = [f"x{index}" for index in range(len(FEATURES))]
+    assert fit_quality_trees(crowded, crowded).margin_sql(features) == forest.margin_sql(features)

@@ -100,6 +100,13 @@ def test_the_end_of_a_long_text_counts(model):
     assert before < 0.5 < after
 
 
+def test_repeats_of_a_mislabelled_row_teach_no_cue(spark, docs):
+    harmless = "lovely quiet garden party"
+    crowded = docs.union(frame_of(spark, [(999, harmless, 1)] * 200, LABELLED))
+    scores = fit_toxicity_model(crowded, crowded).score(pa.array([harmless, "idiot clown"]))
+    assert scores[0].as_py() < 0.1 and scores[1].as_py() > 0.9
+
+
 def test_odd_rows(spark, model):
     docs = odd_docs(spark, "score", "restored")
     result = score_toxicity(docs, model)
