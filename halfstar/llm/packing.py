@@ -22,6 +22,8 @@ from halfstar.llm.arrays import Lists, Texts, bounds_of
 from halfstar.llm.batches import CACHED_SLICE_SIZE, apply_kernel, slices, to_records, whole_text
 from halfstar.llm.bm25 import CorpusStatistics, InvertedIndex, terms_and_keywords
 from halfstar.llm.bpe import ENCODED_AT_ONCE, Vocabulary, packed_ids
+from halfstar.operators.copies import fold_copies, repeat_rows
+from halfstar.operators.lookup import Lookup
 
 SHARD_BYTES = 8 * 2**20
 SEQUENCES_PER_SHARD = 2**32
@@ -47,7 +49,7 @@ def pack(
     A document is its tokens followed by `end_id`, `doc_tokens` in all. A piece holds `length` of
     them from `start` on, as little-endian unsigned 32-bit integers in `ids`, and stands at `offset`
     in its sequence. `relevance` is the document's BM25 score for the seed that drew it, or 0 if
-    none did. A seed searches with all its terms. The texts are shuffled once.
+    none did. A seed searches with all its terms. A text with an id of its own is shuffled once.
 
     A null or empty text is just `end_id`, and a long one runs through several sequences. Ties go to
     the smaller id. Every row is packed, repeated or with a null id; an empty table gives no pieces.
@@ -99,9 +101,25 @@ def _with_shards(texts: DataFrame, keyword_loads: np.ndarray, shard_bytes: int)
         return to_records({"start": bounds[keywords], "end": bounds[keywords + 1]})
 
     stretch = apply_kernel(stretches, F.col("text"), "start BIGINT, end BIGINT", CACHED_SLICE_SIZE)
-    place = "stretch.start + pmod(xxhash64(doc_id, text), greatest(stretch.end - stretch.start, 1))"
-    placed = texts.withColumn("stretch", stretch)
-    return placed.selectExpr("doc_id", "text", f"({place}) DIV {capacity} AS shard")
+    within = "pmod(xxhash64(doc_id, text, copy), greatest(stretch.end - stretch.start, 1))"
+    shard = f"(stretch.start + {within}) DIV {capacity} AS shard"
+    return _number_copies(texts).withColumn("stretch", stretch).selectExpr("doc_id", "text", shard)
+
+
+def _number_copies(texts: DataFrame) -> DataFrame:
+    """Add `copy`, which tells identical rows apart and is null where an id occurs once.
+
+    Only the ids are read to find the rows in doubt. Those are folded and generated anew, so the
+    numbers depend on no order and a retried task deals them alike.
+    """
+    keyed = texts.withColumn("key", F.xxhash64("doc_id"))
+    counts = keyed.groupBy("key").agg(F.count("*").alias("n"))
+    repeated = Lookup.store(counts.where("n > 1"), ["key"])
+    if not repeated.n_keys:
+        return texts.withColumn("copy", F.lit(None).cast("bigint"))
+    single, in_doubt = (repeated.join(keyed, how=how).drop("key") for how in ("anti", "semi"))
+    numbered = repeat_rows(fold_copies(in_doubt, "copy"), "copy")
+    return single.unionByName(numbered, allowMissingColumns=True)
 
 
 def _ended(ids: Lists, end_id: int) -> pa.Array:

@@ -107,6 +107,19 @@ def test_a_crowd_of_copies_is_spread_over_shards(spark, vocabulary, text):
     assert loads.total() == len(rows) and max(loads.values()) < 0.13 * len(rows)
 
 
+def test_repeats_of_one_row_are_spread_over_shards(spark, vocabulary, either_join):
+    rows = topical(500) + [(7, "another boilerplate notice"), (None, None)] * 750
+    docs = frame_of(spark, rows, DOCS)
+    pieces, again = (
+        pack(dealt, vocabulary, END, shard_bytes=50_000).collect()
+        for dealt in (docs, docs.repartition(3))
+    )
+    firsts = [piece for piece in pieces if piece.start == 0]
+    assert Counter(piece.doc_id for piece in firsts) == Counter(key for key, _ in rows)
+    assert max(Counter(piece.sequence_id >> 32 for piece in firsts).values()) < 0.13 * len(rows)
+    assert Counter(pieces) == Counter(again)
+
+
 def test_odd_rows_are_all_packed(spark, vocabulary, ids_of):
     pieces = pack(odd_docs(spark, "shard", "ids", "start"), vocabulary, END).collect()
     packed: list[tuple] = []
