@@ -7,13 +7,17 @@ Xiao, 2018). Each block is range-joined on a grid, and the candidates are verifi
 
 Pairs never leave a task. The range join moves only short integer codes and reports which vectors
 have a candidate; those alone fetch their full values, and are reduced to link counts and stars.
+
+The finer the grid, the more cells lie in range of a point. So the cells are joined in waves, each
+of which moves about twice the vectors' bytes and frees its shuffle files before the next begins.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 from statistics import NormalDist
 
 import numpy as np
@@ -25,6 +29,7 @@ from halfstar.llm.arrays import Lists, Texts, bounds_of, ranges
 from halfstar.llm.batches import CACHED_SLICE_SIZE, apply_kernel
 from halfstar.llm.graph import DIGEST, copy_classes, digest_of, label_members, least_connected
 from halfstar.llm.tiles import TILE, with_tiles
+from halfstar.session import temporary_settings
 from halfstar.storage.scratch import materialise
 
 # Codes are rotated unit vectors times this, rounded. Their squared distances stay below 2**24, so
@@ -39,6 +44,12 @@ VERIFIED_SCHEMA = "node BIGINT, id BIGINT, root BIGINT, n BIGINT"
 DISTANCES_AT_ONCE = 2**18
 POINTS_AT_ONCE = 1024
 
+# A wave's entries hold about this many times the bytes of the points' codes.
+WAVE_TO_CODES = 2.5
+
+# With this, Spark removes a query's shuffle files when it ends, not at some later collection.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def near_duplicates(
     rows: DataFrame,
@@ -47,6 +58,7 @@ def near_duplicates(
     block_dims: int = 8,
     rows_per_cell: int = 2048,
     rows_per_tile: int = 8192,
+    min_wave_bytes: int = 2**25,
     seed: int = 1,
     key: str = "vec_id",
     vector: str = "embedding",
@@ -72,20 +84,12 @@ def near_duplicates(
     space = Subspaces(threshold, block_dims, seed)
     classes = copy_classes(members, F.first("vector").alias("vector"))
     code = apply_kernel(space.encode, F.col("vector"), "BINARY", CACHED_SLICE_SIZE)
-    points = materialise(classes.withColumn("code", code))
-    depth = max(0, round(math.log2(max(1, points.count()) / rows_per_cell)))
-    entries = points.select("node", "code").mapInArrow(
-        lambda batches: space.place(batches, depth), f"{ENTRY_SCHEMA}, code BINARY"
-    )
-    verified = materialise(
-        with_tiles(entries, CELL, F.lit(1), rows_per_tile)
-        .groupBy(*CELL, *TILE)
-        .applyInArrow(lambda tile: space.range_join(tile), TILED_SCHEMA)
-        .join(points.drop(*DIGEST), "node")
-        .groupBy(*CELL, *TILE)
-        .applyInArrow(lambda tile: space.verify(tile), VERIFIED_SCHEMA)
-    )
+    with temporary_settings(rows.sparkSession, FREE_SHUFFLES):
+        points = materialise(classes.withColumn("code", code))
+        waves = plan_waves(points, space, rows_per_cell, min_wave_bytes)
+        found = [_join_wave(points, space, wave, rows_per_tile) for wave in waves]
 
+    verified = reduce(DataFrame.union, found)
     partners = verified.groupBy("node").agg(F.sum("n").alias("n_partners"))
     counted = points.join(partners, "node", "left")
     counted = counted.withColumn("n_links", F.expr("n - 1 + coalesce(n_partners, 0)"))
@@ -98,6 +102,55 @@ def near_duplicates(
     )
 
 
+@dataclass(frozen=True)
+class Wave:
+    """One of `n_waves` equal stretches of all blocks' cells. Each block has `2**depth` cells."""
+
+    depth: int
+    number: int = 0
+    n_waves: int = 1
+
+    def cells(self, block: int, n_blocks: int) -> range:
+        """Those of a block's cells that belong to this wave."""
+        n_cells = 2**self.depth
+        start, stop = (
+            n_blocks * n_cells * number // self.n_waves - block * n_cells
+            for number in (self.number, self.number + 1)
+        )
+        return range(max(start, 0), min(stop, n_cells))
+
+
+def plan_waves(
+    points: DataFrame, space: Subspaces, rows_per_cell: int, min_wave_bytes: int
+) -> list[Wave]:
+    """Waves that cover every cell. Their number is estimated by placing a few of the points."""
+    n_points = points.count()
+    depth = max(0, round(math.log2(max(1, n_points) / rows_per_cell)))
+    few = points.select("node", "code").limit(POINTS_AT_ONCE).toArrow()
+    scale = n_points / max(1, len(few))
+    moved = sum(entries["code"].nbytes for entries in space.place(few.to_batches(), Wave(depth)))
+    wave_bytes = max(1, min_wave_bytes, WAVE_TO_CODES * scale * few["code"].nbytes)
+    n_waves = max(1, math.ceil(scale * moved / wave_bytes))
+    return [Wave(depth, number, n_waves) for number in range(n_waves)]
+
+
+def _join_wave(points: DataFrame, space: Subspaces, wave: Wave, rows_per_tile: int) -> DataFrame:
+    """The stored rows of `VERIFIED_SCHEMA` for the links that are found in the wave's cells."""
+    entries = points.select("node", "code").mapInArrow(
+        lambda batches: space.place(batches, wave), f"{ENTRY_SCHEMA}, code BINARY"
+    )
+    with_candidates = materialise(
+        with_tiles(entries, CELL, F.lit(1), rows_per_tile)
+        .groupBy(*CELL, *TILE)
+        .applyInArrow(lambda tile: space.range_join(tile), TILED_SCHEMA)
+    )
+    return materialise(
+        with_candidates.join(points.drop(*DIGEST), "node")
+        .groupBy(*CELL, *TILE)
+        .applyInArrow(lambda tile: space.verify(tile), VERIFIED_SCHEMA)
+    )
+
+
 @dataclass(frozen=True)
 class Subspaces:
     """The kernels of the join. A code is a vector's rotated coordinates as 16-bit integers."""
@@ -128,17 +181,17 @@ class Subspaces:
         radius = CODE_SCALE * math.sqrt(2 - 2 * self.threshold) + math.sqrt(dims)
         return math.ceil(radius**2 * self.block_dims / dims)
 
-    def place(self, batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
+    def place(self, batches: Iterable[pa.RecordBatch], wave: Wave) -> Iterator[pa.RecordBatch]:
         """In each block, a point hosts in its cell and is a guest there and in later near ones.
 
-        An entry's code holds the coordinates of its block and of the next.
+        Only the wave's cells get entries. An entry's code holds its block and the next.
         """
         for batch in batches:
             widths = Texts.of(batch["code"]).lengths
             for width in np.unique(widths):
                 alike = batch.filter(widths == width)
                 for first in range(0, len(alike), POINTS_AT_ONCE):
-                    yield from self._entries(alike.slice(first, POINTS_AT_ONCE), depth)
+                    yield from self._entries(alike.slice(first, POINTS_AT_ONCE), wave)
 
     def range_join(self, tile: pa.Table) -> pa.Table:
         """The entries of a tile that have a candidate in it."""
@@ -180,13 +233,20 @@ class Subspaces:
             self.rotations[dims] = np.linalg.qr(noise)[0]
         return self.rotations[dims]
 
-    def _entries(self, points: pa.RecordBatch, depth: int) -> Iterator[pa.RecordBatch]:
-        codes, n_points = _codes(points["code"]), len(points)
+    def _entries(self, points: pa.RecordBatch, wave: Wave) -> Iterator[pa.RecordBatch]:
+        codes = _codes(points["code"])
         dims = codes.shape[1]
-        for block in range(dims // self.block_dims):
+        n_blocks = dims // self.block_dims
+        for block in range(n_blocks):
+            if not (wanted := wave.cells(block, n_blocks)):
+                continue
             two = self._two_blocks(codes, block)
-            homes, guests, cells = self._cells_in_range(two[:, : self.block_dims], dims, depth)
-            rows, cells = np.append(np.arange(n_points), guests), np.append(homes, cells)
+            own = two[:, : self.block_dims]
+            homes, guests, cells = self._cells_in_range(own, dims, wave.depth, wanted)
+            if not len(guests):
+                continue
+            hosts = np.flatnonzero((homes >= wanted.start) & (homes < wanted.stop))
+            rows, cells = np.append(hosts, guests), np.append(homes[hosts], cells)
             packed = np.ascontiguousarray(two[rows], np.int16).view(np.uint8)
             bounds = np.arange(len(rows) + 1) * packed.shape[1]
             yield pa.record_batch(
@@ -194,29 +254,34 @@ class Subspaces:
                     "dims": np.full(len(rows), dims, np.int32),
                     "block": np.full(len(rows), block, np.int32),
                     "cell": cells,
-                    "is_host": np.arange(len(rows)) < n_points,
+                    "is_host": np.arange(len(rows)) < len(hosts),
                     "at_home": cells == homes[rows],
                     "node": points["node"].take(rows),
                     "code": Texts(packed.ravel(), bounds).to_arrow(),
                 }
             )
 
-    def _cells_in_range(self, block: np.ndarray, dims: int, depth: int) -> tuple[np.ndarray, ...]:
-        """Each point's home cell, and the pairs of a point and a cell in its range from there on.
+    def _cells_in_range(
+        self, block: np.ndarray, dims: int, depth: int, wanted: range
+    ) -> tuple[np.ndarray, ...]:
+        """Each point's home, and the pairs of a point and a wanted cell in range from there on.
 
         The grid has `2**depth` cells, which are equally likely for a random direction.
         """
         spread = NormalDist(0, CODE_SCALE / math.sqrt(dims))
         rows = np.arange(len(block))
         homes, cells, spent = np.zeros_like(rows), np.zeros_like(rows), np.zeros(len(block))
+        n_finer = 2**depth
         for axis, values in enumerate(block.T):
             n_bins = 2 ** len(range(axis, depth, self.block_dims))
             edges = np.array([spread.inv_cdf(k / n_bins) for k in range(1, n_bins)])
             at = values[rows, None]
             nearest = np.clip(at, np.append(-np.inf, edges), np.append(edges, np.inf))
             totals = spent[:, None] + (at - nearest) ** 2
-            source, bins = np.nonzero(totals <= self.budget(dims) + 1)
-            rows, cells, spent = rows[source], cells[source] * n_bins + bins, totals[source, bins]
+            parts, n_finer = cells[:, None] * n_bins + np.arange(n_bins), n_finer // n_bins
+            is_wanted = (parts >= wanted[0] // n_finer) & (parts <= wanted[-1] // n_finer)
+            reached = np.nonzero(is_wanted & (totals <= self.budget(dims) + 1))
+            rows, cells, spent = rows[reached[0]], parts[reached], totals[reached]
             homes = homes * n_bins + np.searchsorted(edges, values)
         later = cells >= homes[rows]
         return homes, rows[later], cells[later]

@@ -3,11 +3,12 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from halfstar.llm import queries
 from halfstar.llm.corpus import read_corpus
-from halfstar.llm.embeddings import near_duplicates
+from halfstar.llm.embeddings import Subspaces, Wave, near_duplicates, plan_waves
 from tests.llm.corpora import components, with_clutter
 from tests.support import data_folder, frame_of, in_order, rows_of
 
@@ -48,6 +49,27 @@ def test_links_equal_brute_force_with_fine_cells_and_tiles(spark, dims, threshol
     assert rows_of(found) == brute_force(rows, threshold)
 
 
+def test_links_equal_brute_force_in_several_waves(spark):
+    rows = clustered(20)
+    found = near_duplicates(frame_of(spark, rows, VECTORS), rows_per_cell=60, min_wave_bytes=0)
+    assert rows_of(found) == brute_force(rows, 0.95)
+
+
+@pytest.mark.parametrize("rows_per_cell", [32, 1])
+def test_waves_share_out_all_entries_and_stay_small_on_a_finer_grid(spark, rows_per_cell):
+    space, vectors = Subspaces(0.95, 8, seed=1), np.random.default_rng(1).normal(size=(1000, 64))
+    points = pa.table({"node": np.arange(1000), "code": space.encode(pa.array(vectors.tolist()))})
+
+    def entries(wave: Wave) -> pa.Table:
+        return pa.Table.from_batches(list(space.place(points.to_batches(), wave)))
+
+    waves = plan_waves(spark.createDataFrame(points), space, rows_per_cell, min_wave_bytes=0)
+    parts, whole = [entries(wave) for wave in waves], entries(Wave(waves[0].depth))
+    order = [(name, "ascending") for name in whole.column_names]
+    assert pa.concat_tables(parts).sort_by(order).equals(whole.sort_by(order))
+    assert max(map(len, parts)) < 16 * len(points) < len(whole) / 2
+
+
 def test_odd_rows(spark, no_broadcast):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     lonely = [*enumerate(unusable * 2), (12, [3.0, 4.0, 0.0]), (13, [-3.0, -4.0])]
