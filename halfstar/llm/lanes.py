@@ -1,0 +1,88 @@
+"""Filling many runs of windows side by side, from the unused documents of a whole corpus.
+
+A lane is one such run. In each wave the lanes' seeds search together, and the lanes then take
+turns, which settles competing claims: a seed passes over what others have taken, and asks again in
+the next wave if its ranking runs out. So every document drawn is the best one unused at its turn.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import count
+
+import numpy as np
+
+from halfstar.llm.bm25 import DOCUMENT_BYTES
+from halfstar.llm.search import Ranking
+
+# More lanes need fewer waves, but each ends in a sequence that is not full.
+WINDOWS_PER_LANE = 32
+
+# These bound the memory of one wave. What does not fit waits for the next.
+LANES_PER_WAVE = 4096
+SEED_TOKENS_PER_WAVE = 2**24
+HITS_PER_WAVE = 2**22
+
+TOKEN_BYTES = 4
+
+Search = Callable[[np.ndarray, np.ndarray, int], dict[int, Ranking]]
+
+# A document, its lane and its relevance.
+Placement = tuple[int, int, float]
+
+
+@dataclass
+class _Lane:
+    number: int
+    seed: int | None = None
+    filled: int = 0
+    load: int = 0
+
+
+def fill_lanes(
+    search: Search, lengths: np.ndarray, window: int, lane_bytes: int
+) -> Iterator[Placement]:
+    """Every document once, in the order of their turns. A lane ends once it holds `lane_bytes`.
+
+    A lane that is new, or whose seed has no neighbour left, takes the first unused document.
+    """
+    unused, numbers, n_tokens = np.ones(len(lengths), bool), count(), int(lengths.sum())
+    n_needed = -(-(TOKEN_BYTES * n_tokens + DOCUMENT_BYTES * len(lengths)) // lane_bytes)
+    n_lanes = min(LANES_PER_WAVE, max(n_needed, n_tokens // (WINDOWS_PER_LANE * window)))
+    lanes, n_spent = [_Lane(next(numbers)) for _ in range(n_lanes)], 0
+
+    def place(lane: _Lane, doc: int, relevance: float) -> Placement:
+        unused[doc], length = False, int(lengths[doc])
+        n_windows, lane.filled = divmod(lane.filled + length, window)
+        lane.load += TOKEN_BYTES * length + DOCUMENT_BYTES
+        if n_windows or lane.seed is None:
+            lane.seed = doc
+        return doc, lane.number, relevance
+
+    def fitting(seeds: np.ndarray) -> np.ndarray:
+        return seeds[np.cumsum(lengths[seeds]) - lengths[seeds] < SEED_TOKENS_PER_WAVE]
+
+    while len(left := np.flatnonzero(unused)):
+        lanes.sort(key=lambda lane: lane.load)
+        current = np.array([lane.seed for lane in lanes if lane.seed is not None], np.int64)
+        # Spare seeds search ahead, or documents without neighbours would take a wave each.
+        spare = fitting(left[: min(LANES_PER_WAVE, n_lanes - len(current) + 4 * n_spent)])
+        seeds, n_spent = np.concatenate([fitting(current), spare]), 0
+        depth = min(len(left) + 1, max(1, HITS_PER_WAVE // max(len(seeds), LANES_PER_WAVE)))
+        rankings = search(seeds, unused, depth)
+        fresh = (doc for doc in spare.tolist() if unused[doc])
+        for lane in lanes:
+            while lane.load < lane_bytes:
+                if lane.seed is None and (doc := next(fresh, None)) is not None:
+                    yield place(lane, doc, 0.0)
+                elif (ranking := rankings.get(lane.seed)) is None:
+                    break
+                elif (is_free := unused[ranking.docs]).any():
+                    best = is_free.argmax()
+                    yield place(lane, int(ranking.docs[best]), float(ranking.scores[best]))
+                elif ranking.is_complete:
+                    lane.seed, n_spent = None, n_spent + 1
+                else:
+                    break
+        lanes = [lane if lane.load < lane_bytes else _Lane(next(numbers)) for lane in lanes]

@@ -1,33 +1,54 @@
 """Packing documents into training sequences so that related ones share a window.
 
-This follows structured packing (Staniszewski et al., 2023). Documents are routed by their words to
-shards of bounded size, so that related ones meet however large the corpus is. Each shard holds a
-BM25 inverted index with the statistics of the whole corpus. A seed document asks the index for
-unused neighbours, which fill its window best first. The one that overflows is cut, and its rest
-seeds the next window. A shard owns its documents, so tasks need not agree on what is used, and only
-its last sequence has padding.
+This follows structured packing (Staniszewski et al., 2023). A seed document asks a BM25 index of
+the whole corpus for unused neighbours, which fill its window best first. The one that overflows is
+cut, and its rest seeds the next window. Such a run of windows is a lane, and only its last sequence
+has padding. The index is kept in shards of bounded size, and every seed asks all of them. A corpus
+of one shard is a single lane that one task fills; a larger one fills many lanes in waves.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import Lists, Texts, bounds_of
-from halfstar.llm.batches import CACHED_SLICE_SIZE, apply_kernel, slices, to_records, whole_text
+from halfstar.llm.batches import (
+    CACHED_SLICE_SIZE,
+    apply_kernel,
+    release_memory,
+    slices,
+    to_records,
+    whole_text,
+)
 from halfstar.llm.bm25 import CorpusStatistics, InvertedIndex, terms_and_keywords
 from halfstar.llm.bpe import ENCODED_AT_ONCE, Vocabulary, packed_ids
+from halfstar.llm.lanes import fill_lanes
+from halfstar.llm.search import STORED_SCHEMA, CorpusIndex, stored
 from halfstar.operators.copies import fold_copies, repeat_rows
 from halfstar.operators.lookup import Lookup
+from halfstar.session import temporary_settings
+from halfstar.storage.scratch import materialise
 
 SHARD_BYTES = 8 * 2**20
-SEQUENCES_PER_SHARD = 2**32
+SEQUENCES_PER_LANE = 2**32
+PLACEMENTS_AT_ONCE = 2**19
+
+# Without this, the shuffle files of all waves would stay on disk until a garbage collection.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+SHARD_SCHEMA = (
+    "shard BIGINT, names ARRAY<STRING>, doc_ids ARRAY<BIGINT>, lengths ARRAY<INT>, "
+    f"{STORED_SCHEMA}"
+)
 PIECE_SCHEMA = (
     "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT, "
     "offset BIGINT, relevance DOUBLE, ids BINARY"
@@ -49,7 +70,8 @@ def pack(
     A document is its tokens followed by `end_id`, `doc_tokens` in all. A piece holds `length` of
     them from `start` on, as little-endian unsigned 32-bit integers in `ids`, and stands at `offset`
     in its sequence. `relevance` is the document's BM25 score for the seed that drew it, or 0 if
-    none did. A seed searches with all its terms. A text with an id of its own is shuffled once.
+    none did. A seed searches all unused documents with all its terms, so the work grows with the
+    square of the corpus. `shard_bytes` bounds a shard of the index and a lane, not the search.
 
     A null or empty text is just `end_id`, and a long one runs through several sequences. Ties go to
     the smaller id. Every row is packed, repeated or with a null id; an empty table gives no pieces.
@@ -59,21 +81,53 @@ def pack(
     corpus = CorpusStatistics.of(texts.select("text"))
     idf, mean_terms = corpus.idf, corpus.mean_terms
 
-    def pack_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        own = shard["text"].combine_chunks()
+    def ids_of(rows: pa.Table) -> pa.Array:
+        own = rows["text"].combine_chunks()
         encoded = (vocabulary.encode(own[part]) for part in slices(own, ENCODED_AT_ONCE))
-        ids = pa.concat_arrays([_ended(part, end_id) for part in encoded])
+        return pa.concat_arrays([_ended(part, end_id) for part in encoded])
+
+    def index_of(rows: pa.Table) -> InvertedIndex:
+        own = rows["text"].combine_chunks()
         parts = (Texts.of(own[part]) for part in slices(own, CACHED_SLICE_SIZE))
         terms = pa.concat_arrays([terms_and_keywords(part)[0].to_arrow() for part in parts])
-        index = InvertedIndex(Lists.of(terms), idf, mean_terms)
-        order, relevance = zip(*_fill(index, ids.value_lengths().to_pylist(), window))
-        lined_up = pa.table({"doc_id": shard["doc_id"], "ids": ids}).take(list(order))
-        first_sequence = shard["shard"][0].as_py() * SEQUENCES_PER_SHARD
-        return _cut(lined_up, np.array(relevance), window, first_sequence)
+        return InvertedIndex(Lists.of(terms), idf, mean_terms)
 
-    sharded = _with_shards(texts, corpus.keyword_loads, shard_bytes)
-    return sharded.groupBy("shard").applyInArrow(pack_shard, PIECE_SCHEMA)
+    def pack_corpus(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        ids = ids_of(shard)
+        order, relevance = zip(*_fill(index_of(shard), ids.value_lengths().to_pylist(), window))
+        lined_up = pa.table({"doc_id": shard["doc_id"], "ids": ids}).take(list(order))
+        return _cut(lined_up, np.array(relevance), window, 0)
+
+    def index_shard(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("name")
+        listed = {
+            "names": shard["name"].combine_chunks(),
+            "doc_ids": shard["doc_id"].combine_chunks(),
+            "lengths": ids_of(shard).value_lengths(),
+        }
+        lists = {name: Lists(own, bounds_of([len(own)])).to_arrow() for name, own in listed.items()}
+        row = pa.table({"shard": shard["shard"][:1], **lists, **stored(index_of(shard))})
+        release_memory()
+        return row
+
+    def pack_lane(lane: pa.Table) -> pa.Table:
+        lane = lane.sort_by("turn")
+        lined_up = pa.table({"doc_id": lane["doc_id"], "ids": ids_of(lane)})
+        first_sequence = lane["lane"][0].as_py() * SEQUENCES_PER_LANE
+        return _cut(lined_up, lane["relevance"].to_numpy(), window, first_sequence)
+
+    # No two rows have the same name, even if they share an id or are identical.
+    name = "concat_ws(':', doc_id, copy, if(copy IS NULL, NULL, sha2(text, 256)))"
+    named = _number_copies(texts).withColumn("name", F.expr(name))
+    shards = _with_shards(named, corpus.keyword_loads, shard_bytes).groupBy("shard")
+    if corpus.keyword_loads.sum() <= shard_bytes:
+        return shards.applyInArrow(pack_corpus, PIECE_SCHEMA)
+    with temporary_settings(docs.sparkSession, FREE_SHUFFLES):
+        indexed = materialise(shards.applyInArrow(index_shard, SHARD_SCHEMA), F.col("shard"))
+        places = _places(indexed, window, shard_bytes)
+    placed = places.join(named, "lane", "turn", "relevance").drop("name", "copy")
+    return placed.groupBy("lane").applyInArrow(pack_lane, PIECE_SCHEMA)
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
@@ -86,6 +140,32 @@ def sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _places(shards: DataFrame, window: int, lane_bytes: int) -> Lookup:
+    """The `lane`, `turn` and `relevance` of each name. Documents are numbered in order of id."""
+    listed = shards.select("shard", "doc_ids", "lengths").toArrow().sort_by("shard")
+    keys, lengths = listed["shard"].to_numpy(), Lists.of(listed["lengths"])
+    by_id = pc.sort_indices(pc.list_flatten(listed["doc_ids"])).cast(pa.uint32()).to_numpy()
+    numbers = np.split(np.argsort(by_id).astype(np.uint32), lengths.bounds[1:-1])
+    index = CorpusIndex(shards, dict(zip(keys.tolist(), numbers)))
+
+    parts: list[DataFrame] = []
+    placements = fill_lanes(index.search, lengths.values[by_id], window, lane_bytes)
+    for batch in batched(placements, PLACEMENTS_AT_ONCE):
+        docs, lanes, relevance = map(np.array, zip(*batch))
+        owners = np.searchsorted(lengths.bounds, by_id[docs], side="right") - 1
+        part = {
+            "shard": keys[owners],
+            "pos": (by_id[docs] - lengths.bounds[owners]).astype(np.int32),
+            "lane": lanes,
+            "turn": len(parts) * PLACEMENTS_AT_ONCE + np.arange(len(docs)),
+            "relevance": relevance,
+        }
+        parts.append(materialise(shards.sparkSession.createDataFrame(pa.table(part))))
+    names = shards.select("shard", F.posexplode("names").alias("pos", "name"))
+    placed = reduce(DataFrame.union, parts).join(names, ["shard", "pos"])
+    return Lookup.store(placed.drop("shard", "pos"), ["name"])
+
+
 def _with_shards(texts: DataFrame, keyword_loads: np.ndarray, shard_bytes: int) -> DataFrame:
     """Add `shard`. The keywords' loads are laid end to end and cut into equal shards.
 
@@ -103,7 +183,7 @@ def _with_shards(texts: DataFrame, keyword_loads: np.ndarray, shard_bytes: int)
     stretch = apply_kernel(stretches, F.col("text"), "start BIGINT, end BIGINT", CACHED_SLICE_SIZE)
     within = "pmod(xxhash64(doc_id, text, copy), greatest(stretch.end - stretch.start, 1))"
     shard = f"(stretch.start + {within}) DIV {capacity} AS shard"
-    return _number_copies(texts).withColumn("stretch", stretch).selectExpr("doc_id", "text", shard)
+    return texts.withColumn("stretch", stretch).selectExpr("doc_id", "text", "name", shard)
 
 
 def _number_copies(texts: DataFrame) -> DataFrame:

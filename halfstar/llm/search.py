@@ -1,0 +1,184 @@
+"""Exact BM25 search of a whole corpus, for a batch of its own documents at a time.
+
+Every shard of the index scores its unused documents for every seed, with all of the seed's terms.
+A task keeps the best hits of its shards, and Spark merges those of the tasks.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from halfstar.llm.arrays import Lists, bounds_of, ranges
+from halfstar.llm.batches import release_memory
+from halfstar.llm.bm25 import InvertedIndex
+
+STORED = {"terms": np.int64, "sizes": np.int32, "docs": np.int32, "weights": np.float32}
+STORED_SCHEMA = ", ".join(f"{name} BINARY" for name in STORED)
+
+SEEDS_PER_BLOCK = 128
+
+# A term that links this share of all pairs of a seed and a document is summed by a matrix product.
+# It must also have the second share of either side, which bounds the size of the matrices.
+DENSE_PAIR_SHARE, DENSE_SIDE_SHARE = 1 / 200, 1 / 32
+
+# A hit is one sortable number: the bits of its score, then its document counted down from this.
+LAST_DOC = 2**32 - 1
+
+
+def stored(index: InvertedIndex) -> dict[str, list[bytes]]:
+    """A shard's index as one row of `STORED_SCHEMA`."""
+    postings = index.postings.values
+    arrays = (index.terms, index.sizes, postings["doc"], postings["weight"])
+    return {name: [array.astype(STORED[name]).tobytes()] for name, array in zip(STORED, arrays)}
+
+
+@dataclass(frozen=True)
+class Ranking:
+    """A seed's best neighbours, best first. Unless it `is_complete`, worse ones may follow."""
+
+    docs: np.ndarray
+    scores: np.ndarray
+    is_complete: bool
+
+    @classmethod
+    def of(cls, hits: np.ndarray) -> Ranking:
+        found = hits[hits > LAST_DOC]
+        scores = (found >> 32).astype(np.int32).view(np.float32)
+        return cls(LAST_DOC - (found & LAST_DOC), scores, len(found) < len(hits))
+
+
+@dataclass(frozen=True)
+class _Queries:
+    """The seeds' distinct `terms`, the share of seeds with each, and each seed's, in blocks."""
+
+    terms: np.ndarray
+    shares: np.ndarray
+    blocks: list[Lists]
+
+
+class CorpusIndex:
+    """Rows of `shard` and its `stored` index. `numbers` tells each shard's documents apart."""
+
+    def __init__(self, shards: DataFrame, numbers: dict[int, np.ndarray]) -> None:
+        self._context = shards.sparkSession.sparkContext
+        self._shards = shards.select("shard", *STORED).coalesce(self._context.defaultParallelism)
+        self._numbers = self._context.broadcast(numbers)
+
+    def search(self, seeds: np.ndarray, unused: np.ndarray, depth: int) -> dict[int, Ranking]:
+        """The first `depth` unused neighbours of each seed. Ties go to the smaller number."""
+        numbers = self._numbers
+        request = self._context.broadcast((self._queries(seeds), np.packbits(unused)))
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            queries, flags = request.value
+            is_unused = np.unpackbits(flags).view(bool)
+            best = [np.zeros((len(block), depth), np.int64) for block in queries.blocks]
+            for shard, index in _read(batches):
+                own = numbers.value[shard]
+                live = is_unused[own]
+                names = LAST_DOC - own[live].astype(np.int64)
+                for block, scores in enumerate(_scores(queries, live, **index)):
+                    hits = scores.view(np.int32).astype(np.int64) << 32 | names
+                    best[block] = _best_of([best[block], hits], depth)
+            for block, hits in enumerate(best):
+                yield pa.record_batch({"block": [block], "hits": [hits.tobytes()]})
+            release_memory()
+
+        def merge(found: pa.Table) -> pa.Table:
+            best = _hits(found["hits"][0], depth)
+            for hits in found["hits"][1:]:
+                best = _best_of([best, _hits(hits, depth)], depth)
+            ranked = np.sort(best)[:, ::-1]
+            return pa.table({"block": found["block"][:1], "hits": [ranked.tobytes()]})
+
+        schema = "block BIGINT, hits BINARY"
+        merged = self._shards.mapInArrow(ask, schema).groupBy("block").applyInArrow(merge, schema)
+        try:
+            blocks = merged.toArrow().sort_by("block")["hits"]
+        finally:
+            request.destroy()
+        rankings = (Ranking.of(hits) for block in blocks for hits in _hits(block, depth))
+        return dict(zip(seeds.tolist(), rankings, strict=True))
+
+    def _queries(self, seeds: np.ndarray) -> _Queries:
+        """Read the seeds' terms back from the postings of their own shards."""
+        numbers = self._numbers
+
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard, index in _read(batches):
+                places = pc.index_in(numbers.value[shard], pa.array(seeds)).fill_null(-1).to_numpy()
+                at = np.flatnonzero((places >= 0)[index["docs"]])
+                terms = index["terms"][np.searchsorted(np.cumsum(index["sizes"]), at, "right")]
+                yield pa.record_batch({"seed": places[index["docs"][at]], "term": terms})
+
+        found = self._shards.drop("weights").mapInArrow(find, "seed INT, term BIGINT").toArrow()
+        owners = found["seed"].to_numpy().astype(np.int64)
+        terms, numbered = np.unique(found["term"].to_numpy(), return_inverse=True)
+        by_seed = np.sort(owners << 32 | numbered).astype(np.int32)
+        bounds = bounds_of(np.bincount(owners, minlength=len(seeds)))
+        cuts = (bounds[n : n + SEEDS_PER_BLOCK + 1] for n in range(0, len(seeds), SEEDS_PER_BLOCK))
+        blocks = [Lists(by_seed[cut[0] : cut[-1]], cut - cut[0]) for cut in cuts]
+        return _Queries(terms, (np.bincount(numbered) / len(seeds)).astype(np.float32), blocks)
+
+
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, dict[str, np.ndarray]]]:
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        yield row.pop("shard"), {name: np.frombuffer(row[name], STORED[name]) for name in row}
+
+
+def _hits(packed: pa.Scalar, depth: int) -> np.ndarray:
+    return np.frombuffer(packed.as_py(), np.int64).reshape(-1, depth)
+
+
+def _best_of(hits: list[np.ndarray], depth: int) -> np.ndarray:
+    joined = np.hstack(hits)
+    joined.partition(-depth)
+    return joined[:, -depth:].copy()
+
+
+def _scores(
+    queries: _Queries,
+    live: np.ndarray,
+    terms: np.ndarray,
+    sizes: np.ndarray,
+    docs: np.ndarray,
+    weights: np.ndarray,
+) -> Iterator[np.ndarray]:
+    """For each block of seeds, the scores of a shard's `live` documents. Nothing if none matches.
+
+    Sums are taken in double precision and then rounded, so that copies in different shards tie.
+    """
+    places = np.searchsorted(queries.terms, terms)
+    places[np.append(queries.terms, -1)[places] != terms] = -1
+    term_of = np.repeat(places, sizes)
+    kept = np.flatnonzero(live[docs] & (term_of >= 0))
+    if not len(kept):
+        return
+    term_of, weights = term_of[kept], weights[kept].astype(np.float64)
+    n_docs, docs = int(live.sum()), (np.cumsum(live) - 1)[docs[kept]]
+    sizes = np.bincount(term_of, minlength=len(queries.terms))
+    starts, shares = bounds_of(sizes), sizes / n_docs
+
+    is_dense = shares * queries.shares > DENSE_PAIR_SHARE
+    is_dense &= np.minimum(shares, queries.shares) > DENSE_SIDE_SHARE
+    is_rare, rows, long = ~is_dense & (sizes > 0), np.cumsum(is_dense) - 1, is_dense[term_of]
+    dense = np.zeros((is_dense.sum(), n_docs))
+    dense[rows[term_of[long]], docs[long]] = weights[long]
+
+    for block in queries.blocks:
+        asked, owners = block.values, block.owners
+        common, rare = np.flatnonzero(is_dense[asked]), np.flatnonzero(is_rare[asked])
+        picked = np.zeros((len(block), len(dense)))
+        picked[owners[common], rows[asked[common]]] = 1
+        scores = picked @ dense
+        lengths = sizes[asked[rare]]
+        found = ranges(starts[asked[rare]], lengths)
+        cells = np.repeat(owners[rare] * n_docs, lengths) + docs[found]
+        np.add.at(scores.ravel(), cells, weights[found])
+        yield scores.astype(np.float32)

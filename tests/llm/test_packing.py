@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from halfstar.llm import queries
+from halfstar.llm import lanes, packing, queries
 from halfstar.llm.arrays import Texts
 from halfstar.llm.bm25 import CorpusStatistics, InvertedIndex, slots_of, terms_and_keywords
 from halfstar.llm.bpe import Vocabulary, vocabulary_path
@@ -99,6 +99,45 @@ def test_related_documents_meet_although_there_are_many_shards(spark, vocabulary
     assert np.mean([shard_of[2 * t] == shard_of[2 * t + 1] for t in range(n_topics)]) > 0.6
 
 
+def test_a_seed_finds_its_only_neighbour_in_any_shard(spark, vocabulary):
+    rows = [(n, f"p{n % 60} unshared{n}") for n in range(120)]
+    pieces = pack(frame_of(spark, rows, DOCS), vocabulary, END, shard_bytes=8000).collect()
+    ordered = sorted(pieces, key=lambda row: (row.sequence_id, row.offset))
+    pairs = [(a, b) for a, b in pairwise(ordered) if a.sequence_id == b.sequence_id]
+    drawn = [b.doc_id - a.doc_id for a, b in pairs if a.doc_id < 60]
+    assert len(drawn) > 50 and set(drawn) == {60}
+
+
+@pytest.mark.parametrize("depth", [4, 1024], ids=["rankings run out", "rankings suffice"])
+def test_each_draw_is_the_best_unused_document_of_the_corpus(spark, vocabulary, monkeypatch, depth):
+    rows = [(n, " ".join(words(Random(n % 36), 20))) for n in range(48)]
+    docs, turns, window = frame_of(spark, rows, DOCS), [], 128
+
+    def recorded(*arguments):
+        turns.extend(lanes.fill_lanes(*arguments))
+        return turns
+
+    monkeypatch.setattr(packing, "fill_lanes", recorded)
+    monkeypatch.setattr(packing, "PLACEMENTS_AT_ONCE", 32)
+    monkeypatch.setattr(lanes, "HITS_PER_WAVE", depth * lanes.LANES_PER_WAVE)
+    pieces = pack(docs, vocabulary, END, window=window, shard_bytes=3000).collect()
+    firsts = {piece.doc_id: piece for piece in pieces if piece.start == 0}
+
+    corpus = CorpusStatistics.of(docs.select("text"))
+    terms, _ = terms_and_keywords(Texts.of(pa.array([text for _, text in rows])))
+    whole = InvertedIndex(terms, corpus.idf, corpus.mean_terms)
+    unused, seeds = np.ones(len(rows), bool), {}
+    for doc, lane, _ in turns:
+        found = whole.neighbours(seeds[lane], unused) if lane in seeds else iter([])
+        (best, score), piece = next(found, (unused.argmax(), 0)), firsts[doc]
+        assert (doc, piece.relevance) == (best, pytest.approx(score, rel=1e-5))
+        assert piece.sequence_id >> 32 == lane
+        unused[doc] = False
+        if not score or piece.offset + piece.doc_tokens >= window:
+            seeds[lane] = doc
+    assert len(seeds) > 1 and not unused.any()
+
+
 @pytest.mark.parametrize("text", ["another boilerplate notice", None])
 def test_a_crowd_of_copies_is_spread_over_shards(spark, vocabulary, text):
     rows = topical(500) + [(n, text) for n in range(500, 2000)]
