@@ -43,6 +43,11 @@ LEET = {
 # Channel costs, in nats: of a substitute, an inserted separator and a stretched letter.
 LEET_COST, SPACING_COST, REPEAT_COST = 3.0, 1.5, 4.0
 
+# The language model reads symbols for free, so in a word without letters they would never lose.
+# There each one that spells no letter costs this many nats, and a few more count as substitutes.
+SYMBOL_COST = 7.0
+LETTERLESS_LEET = LEET | {"#": "h"}
+
 # A path that falls this many nats behind the best one is given up.
 BEAM = 25.0
 
@@ -53,8 +58,8 @@ SMOOTHING = 5.0
 BOUNDARY = 0
 
 MIN_SPACED_LETTERS = 3
-MAX_LATTICE_RUNS = 96
-LATTICES_AT_ONCE = 8192
+LATTICES_AT_ONCE, RUNS_AT_ONCE = 8192, 2**19
+STEPS_PER_TRACEBACK = 256
 
 
 @dataclass(frozen=True)
@@ -89,7 +94,8 @@ def fit_character_model(docs: DataFrame, *, text: str = "text") -> CharacterMode
 def restore_text(docs: DataFrame, model: CharacterModel, *, text: str = "text") -> DataFrame:
     """Add `restored`: the text in lower case with disguises undone, or empty if it is null.
 
-    Words without a letter stay as they are. A column named `restored` is replaced.
+    Words of any length are decoded whole. Plain numbers, and runs of one symbol, stay as they are.
+    A column named `restored` is replaced.
     """
     restored = apply_kernel(lambda texts: restore(texts, model), whole_text(text), "STRING")
     return docs.withColumn("restored", restored)
@@ -103,12 +109,13 @@ def restore(batch: pa.Array, model: CharacterModel) -> pa.Array:
     return Texts(joined.values, joined.bounds[bounds]).to_arrow().view(pa.string())
 
 
-def readings(char: str, n: int) -> list[tuple[str, int, float]]:
+def readings(char: str, n: int, letterless: bool = False) -> list[tuple[str, int, float]]:
     """What a run of `n` times `char` may stand for: a character, how often, and the cost.
 
     A count of -1 stands for the run as it is, where that is no letter.
     """
-    letters = [(char, 0.0)] if char.isalpha() else [(x, LEET_COST) for x in LEET.get(char, "")]
+    leet = LETTERLESS_LEET if letterless else LEET
+    letters = [(char, 0.0)] if char.isalpha() else [(x, LEET_COST) for x in leet.get(char, "")]
     found = [
         (letter, count, cost + REPEAT_COST * (count < n))
         for letter, cost in letters
@@ -118,7 +125,9 @@ def readings(char: str, n: int) -> list[tuple[str, int, float]]:
         return found
     if char.isdigit():
         return [(char, -1, LEET_COST), *found]
-    return [(char, -1, 0.0), (char, 0, SPACING_COST + LEET_COST * (char in LEET)), *found]
+    found = [(char, -1, 0.0), (char, 0, SPACING_COST + LEET_COST * (char in leet)), *found]
+    unspelled = SYMBOL_COST * (letterless and char in leet)
+    return [(x, count, cost + unspelled * (min(n, 2) - max(count, 0))) for x, count, cost in found]
 
 
 def symbols_of(points: np.ndarray) -> np.ndarray:
@@ -137,8 +146,9 @@ class _Arcs:
     symbols: np.ndarray
 
     @classmethod
-    def of(cls, points: np.ndarray, lengths: np.ndarray) -> _Arcs:
-        listed = [readings(chr(point), n) for point, n in zip(points.tolist(), lengths.tolist())]
+    def of(cls, points: np.ndarray, lengths: np.ndarray, letterless: np.ndarray) -> _Arcs:
+        runs = zip(map(chr, points.tolist()), lengths.tolist(), letterless.tolist())
+        listed = [readings(*run) for run in runs]
         flat = [(ord(char), count, cost) for found in listed for char, count, cost in found]
         points, counts, costs = np.array(flat).reshape(-1, 3).T
         bounds = bounds_of([len(found) for found in listed])
@@ -181,13 +191,18 @@ def _restore_words(words: pa.Array, model: CharacterModel) -> pa.Array:
     begins[chars.bounds] = True
     cuts = np.flatnonzero(begins)
     points, lengths = chars.values[cuts[:-1]], np.diff(cuts)
-    coded = pa.array(4 * points + np.minimum(lengths, 3)).dictionary_encode()
-    arcs = _Arcs.of(*np.divmod(coded.dictionary.to_numpy(), 4))
-    kinds = Lists(coded.indices.to_numpy().astype(np.intp), np.searchsorted(cuts, chars.bounds))
+    spelled = Lists(points, np.searchsorted(cuts, chars.bounds))
+    distinct = pa.array(points).dictionary_encode()
+    is_letter = np.array([chr(point).isalpha() for point in distinct.dictionary.to_pylist()], bool)
+    letterless = np.repeat(spelled.count(is_letter[distinct.indices.to_numpy()]) == 0, spelled.lengths)
+    coded = pa.array(8 * points + 2 * np.minimum(lengths, 3) + letterless).dictionary_encode()
+    codes = coded.dictionary.to_numpy()
+    arcs = _Arcs.of(*np.divmod(codes // 2, 4), codes % 2 == 1)
+    kinds = Lists(coded.indices.to_numpy().astype(np.intp), spelled.bounds)
 
     starts, sizes = _lattices(kinds, arcs)
-    for first in range(0, len(starts), LATTICES_AT_ONCE):
-        part = slice(first, first + LATTICES_AT_ONCE)
+    batches = np.arange(len(starts)) // LATTICES_AT_ONCE + np.cumsum(sizes) // RUNS_AT_ONCE
+    for part in (batches == batch for batch in np.unique(batches)):
         for runs, chosen in _best_paths(starts[part], sizes[part], kinds.values, arcs, model):
             points[runs] = arcs.points[chosen]
             lengths[runs] = np.where(arcs.counts[chosen] < 0, lengths[runs], arcs.counts[chosen])
@@ -197,18 +212,18 @@ def _restore_words(words: pa.Array, model: CharacterModel) -> pa.Array:
 def _lattices(kinds: Lists, arcs: _Arcs) -> tuple[np.ndarray, np.ndarray]:
     """The first run and the number of runs of each lattice, shortest first.
 
-    A word needs none if its letters can be read in only one way. A very long word gets several.
+    A word needs none if its letters can be read in only one way. One without letters needs one if
+    it has several runs of substitutes, and not only digits.
     """
     is_letter = (arcs.counts[arcs.bounds[:-1]] > 0)[kinds.values]
+    is_digit = np.isin(arcs.points[arcs.bounds[:-1]], list(b"0123456789"))[kinds.values]
     n_spellings = Lists(arcs.counts, arcs.bounds).count(arcs.counts > 0)[kinds.values]
     after_gap = is_letter & ~np.roll(is_letter, 1)
     after_gap[kinds.bounds[:-1]] = False
     in_doubt = kinds.count(after_gap | (n_spellings > is_letter))
-    words = np.flatnonzero((in_doubt > 0) & (kinds.count(is_letter) > 0))
-    n_parts = -(-kinds.lengths[words] // MAX_LATTICE_RUNS)
-    owners = np.repeat(words, n_parts)
-    starts = kinds.bounds[owners] + MAX_LATTICE_RUNS * ranges(0, n_parts)
-    sizes = np.minimum(kinds.bounds[owners + 1] - starts, MAX_LATTICE_RUNS)
+    is_worded = kinds.count((n_spellings > 0) & ~is_digit) > 0
+    words = np.flatnonzero(is_worded & (in_doubt >= np.where(kinds.count(is_letter), 1, 2)))
+    starts, sizes = kinds.bounds[words], kinds.lengths[words]
     order = np.argsort(sizes, kind="stable")
     return starts[order], sizes[order]
 
@@ -219,6 +234,7 @@ def _best_paths(
     """Viterbi decoding of many lattices in step. Yields runs and the arcs chosen for them."""
     lattices, n_arcs = np.arange(len(starts)), np.diff(arcs.bounds)
     states, costs, trail = np.zeros_like(lattices), np.zeros(len(lattices)), []
+    longest_trail = STEPS_PER_TRACEBACK
     for step in range(sizes.max()):
         alive = np.flatnonzero(sizes[lattices] > step)
         kind = kinds[starts[lattices[alive]] + step]
@@ -236,12 +252,24 @@ def _best_paths(
         kept = _survivors(lattices, states, costs)
         lattices, states, costs = lattices[kept], states[kept], costs[kept]
         trail.append((starts[lattices] + step, arc[kept], source[kept], ends[kept]))
+        if len(trail) >= longest_trail:
+            yield from _settled(trail)
+            longest_trail = 2 * len(trail) + STEPS_PER_TRACEBACK
+    if trail:
+        yield from _settled(trail)
+
 
-    on_path = np.empty(0, np.intp)
+def _settled(trail: list[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Take from the trail the steps on which all surviving paths agree, so that it stays short."""
+    on_path, n_settled = np.arange(len(trail[-1][0])), 0
     for runs, arc, source, ends in reversed(trail):
-        on_path = np.append(on_path, np.flatnonzero(ends))
-        yield runs[on_path], arc[on_path]
-        on_path = source[on_path]
+        marked = ends.copy()
+        marked[on_path] = True
+        if n_settled or changes(runs[marked]).all():
+            n_settled += 1
+            yield runs[marked], arc[marked]
+        on_path = source[marked]
+    del trail[:n_settled]
 
 
 def _survivors(lattices: np.ndarray, states: np.ndarray, costs: np.ndarray) -> np.ndarray:

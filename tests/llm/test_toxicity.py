@@ -80,6 +80,20 @@ def test_viterbi_finds_the_cheapest_path(model):
         assert costs[best] == pytest.approx(min(costs.values()), abs=1e-4), word
 
 
+def test_a_long_spaced_passage_is_decoded_whole(model):
+    passages = ["- " * n + "i d i o t" for n in [*range(40, 52), *range(120, 132), 1006]]
+    restored = restore(pa.array(passages), model.characters).to_pylist()
+    assert restored == [passage.replace("i d i o t", "idiot") for passage in passages]
+
+
+def test_words_without_letters_are_restored_but_numbers_and_punctuation_stay(spark, docs):
+    rude = frame_of(spark, [(999, "ass shit " * 20, 1)], LABELLED)
+    characters = fit_character_model(docs.union(rude))
+    plain = "$5 $100 455 +1 (555) 10! 100!!! 3+4 **1** @ | ### !!! (*)"
+    restored = restore(pa.array(["@$$", "$#!7", plain]), characters).to_pylist()
+    assert restored == ["ass", "shit", plain]
+
+
 def test_every_document_is_counted(docs, model):
     doubled = fit_character_model(docs.union(docs))
     np.testing.assert_array_equal(doubled.counts, 2 * model.characters.counts)
