@@ -14,7 +14,10 @@ KINDS = ("email", "ip", "card", "phone", "ssn", "iban", "secret")
 
 
 class Pattern(NamedTuple):
-    """Only texts with the quick pattern `sign` are searched; `check` must hold of a match."""
+    """Only texts with the quick pattern `sign` are searched; `check` must hold of a match.
+
+    Every text that `pattern` matches must have the sign.
+    """
 
     kind: str
     sign: str
@@ -64,6 +67,7 @@ STRICT = (
 _FIRST_DIGIT = r"[0-9](?<![0-9A-Za-z][0-9])"
 _SPELLED_AT = r"(?: ?[\[(](?i:at)[\])] ?| (?i:at) | ?@ ?)"
 _SPELLED_DOT = r"(?: ?[\[(](?i:dot)[\])] ?| (?i:dot) |\.)"
+_LONG_RUN = r"(?<![\w+/-])(?=[\w+/-]{20})"
 _ASSIGNS = r"[:=] ?[\"']?"
 _SECRET_NAME = r"(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)"
 
@@ -74,7 +78,7 @@ _KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[pousr]_|xox[abprs]-|sk[-_])"
 GENERATORS = (
     Pattern(
         "email",
-        r"[@\[(]|(?:dot|DOT) ",
+        r"@|[ \[(](?i:at)[ \])]",
         rf"(?<![\p{{L}}0-9._%+-])[\p{{L}}0-9._%+-]++{_SPELLED_AT}"
         rf"[\p{{L}}0-9-]++(?:{_SPELLED_DOT}[\p{{L}}0-9-]++){{1,6}}",
     ),
@@ -95,7 +99,7 @@ GENERATORS = (
         ASSIGNMENT,
         rf"(?<={_ASSIGNS})(?<={_SECRET_NAME}[\"']? ?{_ASSIGNS})[^\s\"',;]{{4,}}+",
     ),
-    Pattern("secret", r"[0-9_]|A[KS]IA", r"(?<![\w+/-])(?=[\w+/-]{20})[\w+/-]++={0,2}"),
+    Pattern("secret", _LONG_RUN, _LONG_RUN + r"[\w+/-]++={0,2}"),
 )
 
 # Words that announce each kind, and words that announce a harmless number or code.
