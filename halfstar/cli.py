@@ -75,9 +75,9 @@ def to_tsv(spark: SparkSession, rating_files: str, output: str) -> None:
 def show_panel(
     spark: SparkSession, ratings: str, catalogue: str, panel: Numbers = PANEL_USERS
 ) -> DataFrame:
-    """Print how some users rated the most-rated movies, one column per title."""
-    movies = one_entry_per_movie(load(spark, catalogue, MOVIE_SCHEMA))
-    cells = materialise(panel_cells(load_ratings(spark, ratings), movies, panel))
+    """Print how some users rated the most-rated films, one column per title."""
+    films = one_entry_per_movie(load(spark, catalogue, MOVIE_SCHEMA))
+    cells = materialise(panel_cells(load_ratings(spark, ratings), films, panel))
     return pivot_by_title(cells).orderBy("user_id")
 
 
@@ -132,7 +132,7 @@ def train_factors(
 def publish_lists(
     spark: SparkSession, ratings: str, model: str, output: str, k: int = LIST_LENGTH
 ) -> None:
-    """Write each user's best unrated movies by the taste vectors of a saved model."""
+    """Write each user's best unrated films by the taste vectors of a saved model."""
     tastes.publish_lists(spark, ratings, model, output, k)
 
 
@@ -141,8 +141,8 @@ def group_users(
     spark: SparkSession, ratings: str, catalogue: str, output: str, k: int = N_GROUPS
 ) -> None:
     """Write each user's taste for each genre, and groups of users with similar tastes."""
-    movies = one_entry_per_movie(load(spark, catalogue, MOVIE_SCHEMA))
-    tastes.write_taste_groups(load_ratings(spark, ratings), movies, output, k)
+    films = one_entry_per_movie(load(spark, catalogue, MOVIE_SCHEMA))
+    tastes.write_taste_groups(load_ratings(spark, ratings), films, output, k)
 
 
 @command
@@ -158,8 +158,8 @@ def score(spark: SparkSession, requests: str, model: str, output: str) -> None:
 
 
 @command
-def recommend_movies(spark: SparkSession, ratings: str, output: str, k: int = LIST_LENGTH) -> None:
-    """Write each user's best unrated movies."""
+def recommend_films(spark: SparkSession, ratings: str, output: str, k: int = LIST_LENGTH) -> None:
+    """Write each user's best unrated films."""
     Table(spark, output).replace(recommend(load_ratings(spark, ratings), k=k))
 
 

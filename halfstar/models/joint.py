@@ -7,7 +7,7 @@ a linear system `S x = b` with one unknown per movie, where, for the matrix `N`
 
 It is solved by conjugate gradients, with one pass over the user blocks per iteration. Refitting
 the two sides in turn would get there too, but very slowly for users who only rate the same few
-movies.
+films.
 """
 
 from __future__ import annotations
@@ -50,17 +50,17 @@ def fit_joint_effects(
     movie, user = shrunk(MOVIE, USER, penalty=penalty)
     cells = key_totals(centred, PAIR, "centred")
     with user_blocks(cells, ["n", "total"], model.n_rows).cached() as blocks:
-        solved = _solve_for_movies(blocks, penalty, tolerance)
+        solved = _solve_for_films(blocks, penalty, tolerance)
         users = blocks.per_user(
             partial(_user_effects, penalty), solved.selectExpr("movie_id", "array(x) AS vector")
         ).selectExpr("user_id", "bigint(vector[0]) AS n", f"vector[1] AS {user.column}")
         user_table = Lookup.store(users, user.keys)
-    movies = solved.selectExpr("movie_id", "n", f"x AS {movie.column}")
-    model = model.with_effect(Effect(movie, Lookup.measure(movies, movie.keys)))
+    films = solved.selectExpr("movie_id", "n", f"x AS {movie.column}")
+    model = model.with_effect(Effect(movie, Lookup.measure(films, movie.keys)))
     return model.with_effect(Effect(user, user_table))
 
 
-def _solve_for_movies(blocks: UserBlocks, penalty: float, tolerance: float) -> DataFrame:
+def _solve_for_films(blocks: UserBlocks, penalty: float, tolerance: float) -> DataFrame:
     """Conjugate gradients, scaled by the diagonal of `S`.
 
     The steps are arranged as by Chronopoulos and Gear (1989), which needs one aggregation per
@@ -119,7 +119,7 @@ def _system(penalty: float, block: Block, _: np.ndarray) -> np.ndarray:
 def _times_system(penalty: float, block: Block, vectors: np.ndarray) -> np.ndarray:
     """`S x` less `penalty * x`."""
     n = block.values[0]
-    x = vectors[block.movies, 0]
+    x = vectors[block.films, 0]
     absorbed = block.sum_by_user(n * x) / (block.sum_by_user(n) + penalty)
     return block.sum_by_movie(n * (x - block.to_cells(absorbed)))[:, None]
 
@@ -127,5 +127,5 @@ def _times_system(penalty: float, block: Block, vectors: np.ndarray) -> np.ndarr
 def _user_effects(penalty: float, block: Block, movie_effects: np.ndarray) -> np.ndarray:
     n, total = block.values
     n_ratings = block.sum_by_user(n)
-    left = block.sum_by_user(total - n * movie_effects[block.movies, 0])
+    left = block.sum_by_user(total - n * movie_effects[block.films, 0])
     return np.column_stack([n_ratings, left / (n_ratings + penalty)])

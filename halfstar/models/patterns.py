@@ -64,7 +64,7 @@ def principal_patterns(
 
 
 def _start(blocks: UserBlocks, width: int) -> DataFrame:
-    """Random directions. Most lean towards the movies with large residuals, where patterns lie."""
+    """Random directions. Most lean towards the films with large residuals, where patterns lie."""
     weights = ["vector[0]" if index % 4 else "1" for index in range(width)]
     start = (f"{weight} * {noise_sql('movie_id', i, seed=1)}" for i, weight in enumerate(weights))
     return materialise(blocks.per_movie(_squares, 1).withColumn("vector", vector_of(start)))
@@ -123,5 +123,5 @@ def _squares(block: Block, _: np.ndarray) -> np.ndarray:
 def _times_gram(block: Block, directions: np.ndarray) -> np.ndarray:
     """This block's share of `RᵀR` times each direction."""
     cells = block.values[0]
-    scores = (block.sum_by_user(cells * column[block.movies]) for column in directions.T.copy())
+    scores = (block.sum_by_user(cells * column[block.films]) for column in directions.T.copy())
     return np.column_stack([block.sum_by_movie(cells * block.to_cells(s)) for s in scores])

@@ -1,6 +1,6 @@
-"""Each user's best unrated movies under their own taste vector.
+"""Each user's best unrated films under their own taste vector.
 
-The score matrix is never stored. It is cut into tiles of users by movies; a task multiplies out one
+The score matrix is never stored. It is cut into tiles of users by films; a task multiplies out one
 tile, a stripe at a time, and keeps each user's best few. Those are then merged across tiles.
 """
 
@@ -24,18 +24,18 @@ from halfstar.sources.site import PAIR
 ship_with_tasks(__name__)
 
 USERS_PER_TILE = 50_000
-MOVIES_PER_TILE = 50_000
+FILMS_PER_TILE = 50_000
 SCORES_AT_ONCE = 2**20
 
 
 def personal_lists(model: FactorModel, ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """`(user_id, rank, movie_id, baseline, score)`: the `k` best movies that `ratings` lacks.
+    """`(user_id, rank, movie_id, baseline, score)`: the `k` best films that `ratings` lacks.
 
     Every user and movie of the model takes part. `score` is `baseline` plus their affinity.
     """
     n_tasks = ratings.sparkSession.sparkContext.defaultParallelism
     n_rows = max(n_tasks, math.ceil(model.users.n_keys / USERS_PER_TILE))
-    n_columns = max(1, math.ceil(model.movies.n_keys / MOVIES_PER_TILE))
+    n_columns = max(1, math.ceil(model.films.n_keys / FILMS_PER_TILE))
 
     def side(name: str, vectors: Lookup) -> DataFrame:
         described = model.base.effect(name).attach(vectors.rows)
@@ -52,7 +52,7 @@ def personal_lists(model: FactorModel, ratings: DataFrame, k: int = LIST_LENGTH)
         ratings.select(*PAIR)
         .distinct()
         .unionByName(side("user", model.users), allowMissingColumns=True)
-        .unionByName(side("movie", model.movies), allowMissingColumns=True)
+        .unionByName(side("movie", model.films), allowMissingColumns=True)
         .withColumn("tile_row", parts("user_id", n_rows))
         .withColumn("tile_column", parts("movie_id", n_columns))
         .groupBy("tile_row", "tile_column")
@@ -69,17 +69,17 @@ def personal_lists(model: FactorModel, ratings: DataFrame, k: int = LIST_LENGTH)
 
 
 def _best_of_tile(tile: pa.Table, k: int) -> pa.Table:
-    """A tile holds users without a movie, movies without a user, and the rated pairs."""
+    """A tile holds users without a movie, films without a user, and the rated pairs."""
     users = tile.filter(tile["movie_id"].is_null()).sort_by("user_id")
-    movies = tile.filter(tile["user_id"].is_null()).sort_by("movie_id")
-    if not len(users) or not len(movies):
+    films = tile.filter(tile["user_id"].is_null()).sort_by("movie_id")
+    if not len(users) or not len(films):
         return pa.table({})
-    places = [pc.index_in(tile[key], own[key]) for key, own in zip(PAIR, (users, movies))]
+    places = [pc.index_in(tile[key], own[key]) for key, own in zip(PAIR, (users, films))]
     rated_rows, rated_columns = map(np.array, pa.table(places, PAIR).drop_null().columns)
-    tastes, traits = to_matrix(users["factors"]), to_matrix(movies["factors"])
-    b_user, b_movie = users["effect"].to_numpy(), movies["effect"].to_numpy()
+    tastes, traits = to_matrix(users["factors"]), to_matrix(films["factors"])
+    b_user, b_movie = users["effect"].to_numpy(), films["effect"].to_numpy()
 
-    k, step, listed = min(k, len(movies)), max(1, SCORES_AT_ONCE // len(movies)), []
+    k, step, listed = min(k, len(films)), max(1, SCORES_AT_ONCE // len(films)), []
     for first in range(0, len(users), step):
         scores = tastes[first : first + step] @ traits.T + b_movie
         inside = (rated_rows >= first) & (rated_rows < first + step)
@@ -91,7 +91,7 @@ def _best_of_tile(tile: pa.Table, k: int) -> pa.Table:
     return pa.table(
         {
             "user_id": users["user_id"].take(rows),
-            "movie_id": movies["movie_id"].take(columns),
+            "movie_id": films["movie_id"].take(columns),
             "effects": b_user[rows] + b_movie[columns],
             "affinity": (tastes[rows] * traits[columns]).sum(axis=1),
         }

@@ -1,4 +1,4 @@
-"""Movies in order of merit: best and worst lists, and personal lists with their evaluation."""
+"""Films in order of merit: best and worst lists, and personal lists with their evaluation."""
 
 from __future__ import annotations
 
@@ -40,7 +40,7 @@ def best_and_worst(model: AdditiveModel, catalogue: DataFrame, k: int = LIST_LEN
     )
 
 
-def rank_movies(
+def rank_films(
     train: DataFrame, rankers: Sequence[str] = RANKERS, penalty: float = DEFAULT_PENALTY
 ) -> DataFrame:
     """`(ranker, rank, movie_id, n)`, stored: every rated movie under each ranker.
@@ -62,19 +62,19 @@ def rank_movies(
 
 
 def recommend(train: DataFrame, ranker: str = "shrunk", k: int = LIST_LENGTH) -> DataFrame:
-    """`(user_id, position, movie_id)`: each user's first `k` unrated movies under one ranker."""
+    """`(user_id, position, movie_id)`: each user's first `k` unrated films under one ranker."""
     users = count_keys(train, ["user_id"])["user_id"]
     return personal_lists(train, users, [ranker], k).drop("ranker")
 
 
 def personal_lists(train: DataFrame, users: Lookup, rankers: Sequence[str], k: int) -> DataFrame:
-    """`(ranker, user_id, position, movie_id)`: the first `k` movies that a user has not rated.
+    """`(ranker, user_id, position, movie_id)`: the first `k` films that a user has not rated.
 
-    `users` says who gets lists, with an `n` no smaller than their number of rated movies. Users are
+    `users` says who gets lists, with an `n` no smaller than their number of rated films. Users are
     never paired with the catalogue. A list is read off the gaps between the ranks of the user's
-    rated movies, and no rank beyond `n + k` can bear on it.
+    rated films, and no rank beyond `n + k` can bear on it.
     """
-    ranking = rank_movies(train, rankers)
+    ranking = rank_films(train, rankers)
     places = F.collect_list(F.struct("ranker", "rank")).alias("places")
     by_movie = Lookup.store(ranking.groupBy("movie_id", "n").agg(places), ["movie_id"])
     rated = (
@@ -109,7 +109,7 @@ def personal_lists(train: DataFrame, users: Lookup, rankers: Sequence[str], k: i
 def evaluate_rankers(train: DataFrame, test: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Precision, recall and reciprocal rank of each ranker's personal lists.
 
-    A user likes the movies that they rate highly in `test` and lack in `train`. Averages are over
+    A user likes the films that they rate highly in `test` and lack in `train`. Averages are over
     the `n_users` users of `train` who like something.
     """
     likes = test.where(F.col("rating") >= LIKED_FROM_STARS).selectExpr(*PAIR, "0 AS n")

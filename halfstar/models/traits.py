@@ -17,22 +17,22 @@ from halfstar.session import run_together
 
 TRAITS = (Term("genres", ("genre_set",)), Term("release_year", ("release_year",)))
 
-# Movies without genres, or without a year, form a group of their own.
+# Films without genres, or without a year, form a group of their own.
 UNKNOWN_TRAITS = {"genre_set": "", "release_year": 0}
 
 
 def genre_effects(train: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """`(genre, n_movies, n, effect)`: how far each genre's ratings lie from the overall mean.
+    """`(genre, n_films, n, effect)`: how far each genre's ratings lie from the overall mean.
 
     A rating counts towards every genre of its movie. Ratings are summed per movie first.
     """
-    movies = fit_effects(train, [MOVIE]).effect("movie").table.rows
+    films = fit_effects(train, [MOVIE]).effect("movie").table.rows
     return (
-        movies.join(catalogue, "movie_id")
+        films.join(catalogue, "movie_id")
         .withColumn("genre", F.explode(genre_names(F.col("genres"))))
         .groupBy("genre")
         .agg(
-            F.count("*").alias("n_movies"),
+            F.count("*").alias("n_films"),
             F.sum("n").alias("n"),
             F.expr("sum(n * b_movie) / sum(n) AS effect"),
         )
@@ -44,7 +44,7 @@ def compare_trait_models(
 ) -> DataFrame:
     """`compare_models` for the shrunk movie and user model, alone and after each trait.
 
-    A trait goes first, so a thinly rated movie is shrunk towards movies like it instead of towards
+    A trait goes first, so a thinly rated movie is shrunk towards films like it instead of towards
     the overall mean. Fitted after the movie, a trait would find next to nothing left.
     """
     traits = Lookup.store(movie_traits(catalogue), ["movie_id"])

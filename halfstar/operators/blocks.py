@@ -1,7 +1,7 @@
 """A sparse user by movie matrix, cut into blocks of whole users for linear algebra in NumPy.
 
 Iterative models keep one short vector per movie in a DataFrame. In each pass a block receives the
-vectors of just the movies it contains, does everything that concerns its users on the spot, and
+vectors of just the films it contains, does everything that concerns its users on the spot, and
 returns one vector per movie, which Spark adds up. So the ratings are shuffled once rather than in
 every pass, a hot movie is spread over all blocks, and no table of vectors is collected. A user
 adds one cell per distinct movie to a block, however many ratings they gave.
@@ -28,7 +28,7 @@ CELLS_PER_BLOCK = 1_000_000
 PRODUCTS_PER_STRIPE = 4_000_000
 
 PACKED_SCHEMA = (
-    "block INT, movie_ids ARRAY<BIGINT>, user_ids BINARY, starts BINARY, movies BINARY, "
+    "block INT, movie_ids ARRAY<BIGINT>, user_ids BINARY, starts BINARY, films BINARY, "
     "values BINARY, n_products BIGINT"
 )
 
@@ -45,30 +45,30 @@ ship_with_tasks(__name__)
 class Block:
     """The cells of some users, sorted by user and then by movie.
 
-    `starts` gives the first cell of each user, `movies` each cell's index into `movie_ids`, and
+    `starts` gives the first cell of each user, `films` each cell's index into `movie_ids`, and
     `values` has one row per value column.
     """
 
     user_ids: np.ndarray
     movie_ids: np.ndarray
     starts: np.ndarray
-    movies: np.ndarray
+    films: np.ndarray
     values: np.ndarray
 
     @property
     def cells_per_user(self) -> np.ndarray:
-        return np.diff(self.starts, append=len(self.movies))
+        return np.diff(self.starts, append=len(self.films))
 
     @property
     def products_per_user(self) -> np.ndarray:
         return self.cells_per_user * (self.cells_per_user - 1) // 2
 
     def of_users(self, chosen: np.ndarray) -> Block:
-        """The cells of the marked users, with only their movies."""
+        """The cells of the marked users, with only their films."""
         counts, cells = self.cells_per_user[chosen], self.to_cells(chosen)
-        used, movies = np.unique(self.movies[cells], return_inverse=True)
+        used, films = np.unique(self.films[cells], return_inverse=True)
         user_ids, starts = self.user_ids[chosen], np.cumsum(counts) - counts
-        return Block(user_ids, self.movie_ids[used], starts, movies, self.values[:, cells])
+        return Block(user_ids, self.movie_ids[used], starts, films, self.values[:, cells])
 
     def to_cells(self, per_user: np.ndarray) -> np.ndarray:
         """Repeat each user's number for each of their cells."""
@@ -78,10 +78,10 @@ class Block:
         return np.add.reduceat(per_cell, self.starts)
 
     def sum_by_movie(self, per_cell: np.ndarray) -> np.ndarray:
-        return np.bincount(self.movies, per_cell, len(self.movie_ids))
+        return np.bincount(self.films, per_cell, len(self.movie_ids))
 
 
-# Kernels take a block and a matrix with one row for each of its movies.
+# Kernels take a block and a matrix with one row for each of its films.
 Kernel = Callable[[Block, np.ndarray], np.ndarray]
 RowKernel = Callable[[Block, np.ndarray], Iterator[pa.RecordBatch]]
 
@@ -253,9 +253,9 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
 
 
 def _pack(cells: pa.Table) -> pa.Table:
-    block, users, movies, *values = (column.to_numpy() for column in cells.columns)
+    block, users, films, *values = (column.to_numpy() for column in cells.columns)
     user_ids, rows, counts = np.unique(users, return_inverse=True, return_counts=True)
-    movie_ids, columns = np.unique(movies, return_inverse=True)
+    movie_ids, columns = np.unique(films, return_inverse=True)
     order = np.argsort(rows * len(movie_ids) + columns)
     starts, ordered = np.cumsum(counts) - counts, np.stack([value[order] for value in values])
     return _packed(block[0], Block(user_ids, movie_ids, starts, columns[order], ordered))
@@ -268,7 +268,7 @@ def _packed(number: int, block: Block) -> pa.Table:
             "movie_ids": pa.array([block.movie_ids], pa.list_(pa.int64())),
             "user_ids": [block.user_ids.astype(np.int64).tobytes()],
             "starts": [block.starts.astype(np.int32).tobytes()],
-            "movies": [block.movies.astype(np.int32).tobytes()],
+            "films": [block.films.astype(np.int32).tobytes()],
             "values": [block.values.tobytes()],
             "n_products": [int(block.products_per_user.sum())],
         }
@@ -279,31 +279,31 @@ def _unpack(packed: pa.Table | pa.RecordBatch, row: int) -> Block:
     def numbers(name: str, kind: type) -> np.ndarray:
         return np.frombuffer(packed[name][row].as_py(), kind)
 
-    movies = numbers("movies", np.int32).astype(np.intp)
+    films = numbers("films", np.int32).astype(np.intp)
     return Block(
         user_ids=numbers("user_ids", np.int64),
         movie_ids=packed["movie_ids"][row].values.to_numpy(),
         starts=numbers("starts", np.int32).astype(np.intp),
-        movies=movies,
-        values=numbers("values", np.float64).reshape(-1, len(movies)),
+        films=films,
+        values=numbers("values", np.float64).reshape(-1, len(films)),
     )
 
 
 def _stripe_of_products(block: Block, stripe: int, n_stripes: int) -> pa.RecordBatch:
     """The block's share of every `n_stripes`-th row of `RᵀR`, right of the diagonal."""
-    cells, n_movies = block.values[0], len(block.movie_ids)
-    own = np.flatnonzero(block.movies % n_stripes == stripe)
+    cells, n_films = block.values[0], len(block.movie_ids)
+    own = np.flatnonzero(block.films % n_stripes == stripe)
     n_later = block.to_cells(block.starts + block.cells_per_user)[own] - own - 1
     first_product = np.cumsum(n_later) - n_later
     later = np.arange(n_later.sum()) + np.repeat(own + 1 - first_product, n_later)
     entries, entry_of = np.unique(
-        np.repeat(block.movies[own], n_later) * n_movies + block.movies[later], return_inverse=True
+        np.repeat(block.films[own], n_later) * n_films + block.films[later], return_inverse=True
     )
     products = np.repeat(cells[own], n_later) * cells[later]
     return pa.record_batch(
         {
-            "low": block.movie_ids[entries // n_movies],
-            "high": block.movie_ids[entries % n_movies],
+            "low": block.movie_ids[entries // n_films],
+            "high": block.movie_ids[entries % n_films],
             "product": np.bincount(entry_of, products).astype(np.float64),
             "n_common": np.bincount(entry_of),
         }

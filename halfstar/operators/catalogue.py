@@ -17,7 +17,7 @@ def one_entry_per_movie(entries: DataFrame) -> DataFrame:
 
 
 def enrich(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Add the columns of a catalogue with one row per movie. Unlisted movies get nulls."""
+    """Add the columns of a catalogue with one row per movie. Unlisted films get nulls."""
     added = [name for name in catalogue.columns if name != "movie_id"]
     lookup = Lookup.store(catalogue, ["movie_id"]).weighted_by(ratings)
     return lookup.join(ratings, *added).select(*ratings.columns, *added)

@@ -1,6 +1,6 @@
-"""Circles: groups of users and movies that are linked by ratings, directly or through others.
+"""Circles: groups of users and films that are linked by ratings, directly or through others.
 
-Between two circles nothing tells generous users from good movies, so their effects cannot be
+Between two circles nothing tells generous users from good films, so their effects cannot be
 compared. A small closed circle with high ratings is also what vote rigging looks like.
 """
 
@@ -16,10 +16,10 @@ from halfstar.storage.scratch import materialise
 
 
 def rating_circles(ratings: DataFrame) -> DataFrame:
-    """`(circle, n_movies, n_users, n_ratings, mean_rating)`; a circle is its smallest movie id.
+    """`(circle, n_films, n_users, n_ratings, mean_rating)`; a circle is its smallest movie id.
 
-    Each user links their movies to one of them, the anchor. That keeps the circles as they are and
-    leaves a graph of movies alone, so the iterations never touch the ratings.
+    Each user links their films to one of them, the anchor. That keeps the circles as they are and
+    leaves a graph of films alone, so the iterations never touch the ratings.
     """
     anchors = ratings.groupBy("user_id").agg(
         F.count("*").alias("n"), F.min("movie_id").alias("anchor")
@@ -41,7 +41,7 @@ def rating_circles(ratings: DataFrame) -> DataFrame:
         .groupBy("component")
         .agg(
             F.min("node").alias("circle"),
-            F.count("*").alias("n_movies"),
+            F.count("*").alias("n_films"),
             F.sum("n_users").alias("n_users"),
             F.sum("n").alias("n_ratings"),
             (F.sum("total") / F.sum("n")).alias("mean_rating"),

@@ -1,8 +1,8 @@
-"""Pairs of users who rated nearly the same movies, such as second accounts.
+"""Pairs of users who rated nearly the same films, such as second accounts.
 
-1. Users with equal sets of movies are folded into one, so copies cost nothing until the output.
+1. Users with equal sets of films are folded into one, so copies cost nothing until the output.
 2. MinHash bands put similar sets in the same bucket. This is the only step that can lose a pair.
-3. Crowded buckets are split by their sets' rarest movies.
+3. Crowded buckets are split by their sets' rarest films.
 4. Within a bucket, sizes and bitmaps rule out nearly all pairs before any row is made for them.
 5. The remaining candidates are checked against the whole sets.
 
@@ -22,7 +22,7 @@ from halfstar.operators.lookup import Lookup
 from halfstar.sources.site import PAIR
 from halfstar.storage.scratch import materialise
 
-MIN_MOVIES = 20
+MIN_FILMS = 20
 MIN_JACCARD = Fraction(3, 5)
 
 # The chance of missing a pair right at the threshold. More similar pairs are missed less often.
@@ -43,10 +43,10 @@ MEMBERS_PER_SLICE = 256
 def similar_users(
     ratings: DataFrame,
     min_jaccard: Fraction = MIN_JACCARD,
-    min_movies: int = MIN_MOVIES,
+    min_films: int = MIN_FILMS,
     max_bucket_size: int = MAX_BUCKET_SIZE,
 ) -> DataFrame:
-    """`(user_a, user_b, n_common, jaccard)` among the users with at least `min_movies` movies.
+    """`(user_a, user_b, n_common, jaccard)` among the users with at least `min_films` films.
 
     All reported values are exact. A few qualifying pairs may be missed, but never equal sets.
     """
@@ -55,14 +55,14 @@ def similar_users(
         raise ValueError("min_jaccard must lie between 0 and 1")
     rated = ratings.select(*PAIR).distinct().repartition("user_id").sortWithinPartitions("user_id")
     rated = materialise(rated)
-    members = _fold_equal_sets(rated, min_movies)
+    members = _fold_equal_sets(rated, min_films)
     sets = Lookup.measure(members.where("user_id = set_id").drop("user_id"), ["set_id"])
     elements = rated.withColumnRenamed("user_id", "set_id")
 
     buckets = _shared(_band_buckets(sets.join(elements, how="semi"), threshold))
     crowded = buckets.where(F.col("n_members") > max_bucket_size)
     if not crowded.isEmpty():
-        split = _shared(_split_by_rare_movies(crowded, elements, threshold))
+        split = _shared(_split_by_rare_films(crowded, elements, threshold))
         buckets = buckets.where(F.col("n_members") <= max_bucket_size).unionByName(split)
     described = sets.join(buckets, F.col("n").alias("size"), "bitmap", how="inner")
     matches = _verified(_candidates(materialise(described), threshold), elements, threshold)
@@ -73,11 +73,11 @@ def similar_users(
     return _unfold(matches.unionByName(twins), members)
 
 
-def _fold_equal_sets(rated: DataFrame, min_movies: int) -> DataFrame:
+def _fold_equal_sets(rated: DataFrame, min_films: int) -> DataFrame:
     """`(user_id, n, bitmap, set_id, n_twins)`: a set is named after the first user who has it.
 
     Each movie flips one bit of the bitmap, so two bitmaps differ in no more bits than their sets
-    differ in movies.
+    differ in films.
     """
     digests = [F.bit_xor(F.xxhash64("movie_id", F.lit(half))) for half in range(2)]
     bitmap = vector_of(
@@ -88,7 +88,7 @@ def _fold_equal_sets(rated: DataFrame, min_movies: int) -> DataFrame:
         rated.withColumn("bit", F.pmod(F.hash("movie_id"), F.lit(64 * BITMAP_WORDS)))
         .groupBy("user_id")
         .agg(F.count("*").alias("n"), F.struct(*digests).alias("digest"), bitmap.alias("bitmap"))
-        .where(F.col("n") >= min_movies)
+        .where(F.col("n") >= min_films)
     )
     groups = users.groupBy("digest").agg(F.min("user_id").alias("first"), F.count("*").alias("n"))
     shared = Lookup.store(groups.where("n > 1"), ["digest"])
@@ -126,14 +126,14 @@ def _shared(buckets: DataFrame) -> DataFrame:
     return Lookup.store(sizes, ["bucket"]).join(buckets, F.col("n").alias("n_members"), how="inner")
 
 
-def _split_by_rare_movies(
+def _split_by_rare_films(
     crowded: DataFrame, elements: DataFrame, threshold: Fraction
 ) -> DataFrame:
     """Smaller buckets `(set_id, bucket)` in which every qualifying pair of a bucket meets again.
 
-    A set shares at least `ceil(threshold * size)` movies with any match. So in any common order of
-    movies, the first shared one is among its first `size - ceil(threshold * size) + 1`. Taking the
-    rarest first keeps out the popular movies, which made the bucket crowded.
+    A set shares at least `ceil(threshold * size)` films with any match. So in any common order of
+    films, the first shared one is among its first `size - ceil(threshold * size) + 1`. Taking the
+    rarest first keeps out the popular films, which made the bucket crowded.
     """
     elements = materialise(elements.join(crowded, "set_id", "semi"))
     rarity = Lookup.store(elements.groupBy("movie_id").agg(F.count("*").alias("n")), ["movie_id"])
@@ -178,14 +178,14 @@ def _verified(candidates: DataFrame, elements: DataFrame, threshold: Fraction) -
     """`(set_a, set_b, n_common, jaccard)` of the candidates that qualify."""
     candidates = materialise(candidates)
 
-    def movies_of(side: str) -> DataFrame:
+    def films_of(side: str) -> DataFrame:
         involved = Lookup.of_keys(candidates, [side])
         return involved.join(elements.withColumnRenamed("set_id", side), how="semi")
 
     union = F.col("both_sizes") - F.col("n_common")
     return (
-        candidates.join(movies_of("set_a"), "set_a")
-        .join(movies_of("set_b"), ["set_b", "movie_id"], "semi")
+        candidates.join(films_of("set_a"), "set_a")
+        .join(films_of("set_b"), ["set_b", "movie_id"], "semi")
         .groupBy("set_a", "set_b", "both_sizes")
         .agg(F.count("*").alias("n_common"))
         .where(_at_least(F.col("n_common"), threshold, union))

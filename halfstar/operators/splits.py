@@ -1,4 +1,4 @@
-"""Reproducible stratified holdouts, and the handling of users and movies unseen in training."""
+"""Reproducible stratified holdouts, and the handling of users and films unseen in training."""
 
 from __future__ import annotations
 

@@ -175,15 +175,15 @@ class Study:
         return {
             "profile_ratings": lambda: profile(train),
             "panel_rating_matrix": lambda: panel_cells(train, catalogue, panel),
-            "movie_popularity_histogram": lambda: activity_histogram(train, "movie_id", "n_movies"),
+            "movie_popularity_histogram": lambda: activity_histogram(train, "movie_id", "n_films"),
             "user_activity_histogram": lambda: activity_histogram(train, "user_id", "n_users"),
             "sweep_movie": lambda: training.curves["movie_reg"],
             "sweep_movie_user": lambda: training.curves["user_reg"],
             "sweep_movie_user_day": lambda: training.curves["day_reg"],
             "compare_additive_models": lambda: self.comparison,
-            "best_worst_movies": lambda: best_and_worst(self.raw_model, catalogue),
-            "best_worst_movies_regularised": lambda: best_and_worst(self.final_model, catalogue),
-            "shrinkage_movies": shrinkage_of("movie"),
+            "best_worst_films": lambda: best_and_worst(self.raw_model, catalogue),
+            "best_worst_films_regularised": lambda: best_and_worst(self.final_model, catalogue),
+            "shrinkage_films": shrinkage_of("movie"),
             "shrinkage_users": shrinkage_of("user"),
             "shrinkage_days": shrinkage_of("day"),
             "conclusion": lambda: self.leaderboard.where(~F.col("method").isin(*COARSE_UNITS)),

@@ -58,7 +58,7 @@ CONVERT_RATING_FILES_TO_TSV_SQL = """
 
 
 def panel_rating_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All users' ratings of the most-rated movies. The panel's are also written as a wide table."""
+    """All users' ratings of the most-rated films. The panel's are also written as a wide table."""
     cells = materialise(panel_cells(*_ratings_and_catalogue(spark, sf_dir)))
     Table(spark, scratch_folder(spark, "panel")).replace(pivot_by_title(cells))
     return cells
@@ -79,7 +79,7 @@ PANEL_RATING_MATRIX_SQL = statement(
 
 
 def best_worst_films_regularised(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The archive's ten best and worst movies in training, under the penalty tuned on the test."""
+    """The archive's ten best and worst films in training, under the penalty tuned on the test."""
     ratings, catalogue = _ratings_and_catalogue(spark, sf_dir)
     split = three_way_split(ratings)
     _, model = raw_and_tuned(split.train, split.test, MOVIE)

@@ -66,7 +66,7 @@ def genre_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
 GENRE_EFFECTS_SQL = statement(
     TRAIN,
     f"tags AS (SELECT movie_id, unnest({_GENRES}) AS genre FROM movies)",
-    """SELECT genre, count(DISTINCT movie_id) AS n_movies, count(*) AS n,
+    """SELECT genre, count(DISTINCT movie_id) AS n_films, count(*) AS n,
               avg(rating) - (SELECT avg(rating) FROM train) AS effect
        FROM train JOIN tags USING (movie_id) GROUP BY genre""",
 )

@@ -151,12 +151,12 @@ PARSED_RATINGS = r"""fields AS (
                if(valid, f[4], NULL)::BIGINT AS ts_epoch, if(valid, NULL, line) AS bad_line
         FROM checked)"""
 
-PARSED_MOVIES = """entries AS (
+PARSED_FILMS = """entries AS (
     SELECT if(regexp_full_match(f[1], ' *[0-9]{1,18} *'), f[1], NULL)::BIGINT AS movie_id,
            coalesce(f[2], '') AS title, coalesce(array_to_string(f[3:], '::'), '') AS genres
     FROM (SELECT split(line, '::') AS f FROM movie_lines))"""
 
 # `archived`, the valid ratings, and `catalogue`, with one entry per movie.
-ARCHIVE = f"""{PARSED_RATINGS}, {PARSED_MOVIES},
+ARCHIVE = f"""{PARSED_RATINGS}, {PARSED_FILMS},
     archived AS MATERIALIZED (SELECT {RATING_COLUMNS} FROM parsed WHERE bad_line IS NULL),
     catalogue AS (SELECT DISTINCT ON (movie_id) * FROM entries ORDER BY title, genres)"""

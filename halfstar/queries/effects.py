@@ -44,7 +44,7 @@ MOVIE_EFFECTS_SQL = statement(
 
 
 def user_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How generous each user is once the movies they chose are allowed for."""
+    """How generous each user is once the films they chose are allowed for."""
     return effect_table(fit_effects(read_ratings(spark, sf_dir), [MOVIE, USER]), "user")
 
 

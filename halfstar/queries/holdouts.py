@@ -77,7 +77,7 @@ SPLIT_TRAIN_TEST_VALIDATION_SQL = statement(
 
 
 def holdout_return_cold(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Training and holdout ratings, with those of unseen users or movies moved to training."""
+    """Training and holdout ratings, with those of unseen users or films moved to training."""
     holdout = read_ratings(spark, sf_dir, "audit_ratings")
     return splits.return_cold(holdout, read_ratings(spark, sf_dir))
 

@@ -14,20 +14,20 @@ from halfstar.sources.site import read_ratings, read_table
 
 
 def profile_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many ratings, users and movies there are, and the mean rating."""
+    """How many ratings, users and films there are, and the mean rating."""
     return profiles.profile(read_ratings(spark, sf_dir))
 
 
 PROFILE_RATINGS_SQL = statement(
     TRAIN,
     """SELECT count(*) AS n_ratings, count(DISTINCT user_id) AS n_users,
-              count(DISTINCT movie_id) AS n_movies, avg(rating) AS mean_rating
+              count(DISTINCT movie_id) AS n_films, avg(rating) AS mean_rating
        FROM train""",
 )
 
 
 def rating_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many rows of the history are incomplete, repeated, untimed or of unlisted movies."""
+    """How many rows of the history are incomplete, repeated, untimed or of unlisted films."""
     return profiles.audit(read_table(spark, sf_dir, "ratings"), read_table(spark, sf_dir, "movies"))
 
 
@@ -43,12 +43,12 @@ RATING_QUALITY_SQL = statement(
 )
 
 
-def most_rated_movies(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The five most-rated movies, and any that tie with the fifth."""
+def most_rated_films(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five most-rated films, and any that tie with the fifth."""
     return profiles.most_rated(read_ratings(spark, sf_dir), read_table(spark, sf_dir, "movies"))
 
 
-MOST_RATED_MOVIES_SQL = statement(
+MOST_RATED_FILMS_SQL = statement(
     TRAIN,
     """SELECT movie_id, title, count(*) AS n FROM train LEFT JOIN movies USING (movie_id)
        GROUP BY movie_id, title QUALIFY rank() OVER (ORDER BY n DESC) <= 5""",
@@ -56,7 +56,7 @@ MOST_RATED_MOVIES_SQL = statement(
 
 
 def user_movie_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every user's mean rating of each of the five most-rated movies, one column per movie."""
+    """Every user's mean rating of each of the five most-rated films, one column per movie."""
     return profiles.top_movie_matrix(read_ratings(spark, sf_dir))
 
 
@@ -77,8 +77,8 @@ def user_activity_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def movie_popularity_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How much more some movies are rated than others: 30 bins on a log scale."""
-    return profiles.activity_histogram(read_ratings(spark, sf_dir), "movie_id", "n_movies")
+    """How much more some films are rated than others: 30 bins on a log scale."""
+    return profiles.activity_histogram(read_ratings(spark, sf_dir), "movie_id", "n_films")
 
 
 def _histogram_sql(key: str, counted_as: str) -> str:
@@ -94,7 +94,7 @@ def _histogram_sql(key: str, counted_as: str) -> str:
 
 
 USER_ACTIVITY_HISTOGRAM_SQL = _histogram_sql("user_id", "n_users")
-MOVIE_POPULARITY_HISTOGRAM_SQL = _histogram_sql("movie_id", "n_movies")
+MOVIE_POPULARITY_HISTOGRAM_SQL = _histogram_sql("movie_id", "n_films")
 
 
 def rating_time_buckets(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -107,16 +107,16 @@ RATING_TIME_BUCKETS_SQL = f"SELECT *, {INSTANT} AS ts, {PERIODS} FROM ratings"
 
 
 def approx_heavy_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The users and movies that hold at least 0.5% of all ratings, found with sketches."""
+    """The users and films that hold at least 0.5% of all ratings, found with sketches."""
     keys = {"user": "user_id", "movie": "movie_id"}
     return profiles.heavy_keys(read_ratings(spark, sf_dir), keys)
 
 
 def approx_similar_users(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Pairs of active users who rated nearly the same movies, such as second accounts."""
+    """Pairs of active users who rated nearly the same films, such as second accounts."""
     return similar_users(read_ratings(spark, sf_dir))
 
 
 def closed_rating_circles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The groups of users and movies that share no rating with one another, with their sizes."""
+    """The groups of users and films that share no rating with one another, with their sizes."""
     return rating_circles(read_ratings(spark, sf_dir))

@@ -1,4 +1,4 @@
-"""Queries that rank movies, for everyone or for each user."""
+"""Queries that rank films, for everyone or for each user."""
 
 from __future__ import annotations
 
@@ -11,14 +11,14 @@ from halfstar.queries.definitions import FINAL_MODEL, PROBE, RAW, TRAIN, fitted,
 from halfstar.sources.site import read_ratings, read_table
 
 
-def best_worst_movies(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The ten best and worst movies by raw effect. Most of them have a single rating."""
+def best_worst_films(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten best and worst films by raw effect. Most of them have a single rating."""
     model = fit_effects(read_ratings(spark, sf_dir), [MOVIE])
     return rankings.best_and_worst(model, read_table(spark, sf_dir, "movies"))
 
 
-def best_worst_movies_regularised(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The ten best and worst movies once the tuned penalty has discounted thin evidence."""
+def best_worst_site_films_regularised(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten best and worst films once the tuned penalty has discounted thin evidence."""
     probe = read_ratings(spark, sf_dir, "probe_ratings")
     _, model = raw_and_tuned(read_ratings(spark, sf_dir), probe, MOVIE)
     return rankings.best_and_worst(model, read_table(spark, sf_dir, "movies"))
@@ -35,12 +35,12 @@ def best_and_worst_sql(effects: str, catalogue: str = "movies") -> str:
         QUALIFY rank <= 10"""
 
 
-BEST_WORST_MOVIES_SQL = statement(TRAIN, fitted(RAW), best_and_worst_sql("fit_movie"))
-BEST_WORST_MOVIES_REGULARISED_SQL = statement(FINAL_MODEL, best_and_worst_sql("final_movie"))
+BEST_WORST_FILMS_SQL = statement(TRAIN, fitted(RAW), best_and_worst_sql("fit_movie"))
+BEST_WORST_SITE_FILMS_REGULARISED_SQL = statement(FINAL_MODEL, best_and_worst_sql("final_movie"))
 
 
-def recommend_movies(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For every user, the ten movies of highest shrunk effect that they have not rated."""
+def recommend_films(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every user, the ten films of highest shrunk effect that they have not rated."""
     return rankings.recommend(read_ratings(spark, sf_dir))
 
 
@@ -62,7 +62,7 @@ _LISTS = """seen AS (SELECT DISTINCT user_id, movie_id FROM train),
             JOIN ranking ON place <= n_seen + 10 ANTI JOIN seen USING (user_id, movie_id)
         QUALIFY position <= 10)"""
 
-RECOMMEND_MOVIES_SQL = statement(
+RECOMMEND_FILMS_SQL = statement(
     TRAIN, _LISTS, "SELECT user_id, position, movie_id FROM lists WHERE ranker = 'shrunk'"
 )
 

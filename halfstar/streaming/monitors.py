@@ -45,12 +45,12 @@ def start_movie_effects(
     def terms(events: DataFrame) -> DataFrame:
         return _summands(events, "movie_id", {"n": F.lit(1), "total": F.col("rating")})
 
-    def result(movies: DataFrame) -> DataFrame:
+    def result(films: DataFrame) -> DataFrame:
         n, total = F.col("sums.n"), F.col("sums.total")
-        mu = double(movies.agg(F.sum(total) / F.sum(n)).collect()[0][0])
+        mu = double(films.agg(F.sum(total) / F.sum(n)).collect()[0][0])
         effect = shrunk_mean(total, n, penalty, centre=mu)
         columns = {"n": n, "mean_rating": total / n, "mu": mu, "b_movie": effect}
-        return snap_to_zero(movies.withColumns(columns), "b_movie")
+        return snap_to_zero(films.withColumns(columns), "b_movie")
 
     events = new_ratings(feed).select("event_id", "movie_id", "rating")
     return _keep_sums(events, terms, result, output, every)

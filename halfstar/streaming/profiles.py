@@ -25,7 +25,7 @@ UNRATED = -1.0
 VERSION = ["ts_epoch", "event_id", "stars"]
 ENTRY = np.dtype([(name, "<f8" if name == "stars" else "<i8") for name in (*PAIR, *VERSION)])
 
-# One key of the state covers a range of user ids and a stripe of the movies. That saves calls of
+# One key of the state covers a range of user ids and a stripe of the films. That saves calls of
 # Python, keeps its size independent of the number of users, and spreads a hot user.
 USER_RANGE_BITS = 9
 MOVIE_STRIPES = 32
@@ -58,8 +58,8 @@ def start_user_profiles(feed: DataFrame, output: str, every: str | None = None)
     changes = (
         versions.mapInPandas(_latest_of_each_chunk, versions.schema)
         .withColumn("users", F.shiftright("user_id", USER_RANGE_BITS))
-        .withColumn("movies", F.pmod(F.hash("movie_id"), F.lit(MOVIE_STRIPES)))
-        .groupBy("users", "movies")
+        .withColumn("films", F.pmod(F.hash("movie_id"), F.lit(MOVIE_STRIPES)))
+        .groupBy("users", "films")
         .applyInPandasWithState(_replace, CHANGE_SCHEMA, "entries BINARY", "update", "NoTimeout")
     )
     return for_each_batch(changes, update, output, "user_profiles", every, stateful=True)

@@ -9,13 +9,13 @@ def baseline(train: pd.DataFrame, rows: pd.DataFrame, penalty: float = 5) -> pd.
     """`rows` with `mu`, `b_movie`, `b_user` and `residual`; unknown effects are NaN."""
     mu = train.rating.mean()
     by_movie = (train.rating - mu).groupby(train.movie_id)
-    movies = by_movie.sum() / (by_movie.size() + penalty)
-    by_user = (train.rating - mu - train.movie_id.map(movies)).groupby(train.user_id)
+    films = by_movie.sum() / (by_movie.size() + penalty)
+    by_user = (train.rating - mu - train.movie_id.map(films)).groupby(train.user_id)
     users = by_user.sum() / (by_user.size() + penalty)
-    rows = rows.assign(mu=mu, b_movie=rows.movie_id.map(movies), b_user=rows.user_id.map(users))
+    rows = rows.assign(mu=mu, b_movie=rows.movie_id.map(films), b_user=rows.user_id.map(users))
     return rows.assign(residual=rows.rating - mu - rows.b_movie - rows.b_user)
 
 
 def residual_matrix(train: pd.DataFrame) -> pd.DataFrame:
-    """Users by movies, with each user's mean residual and NaN where unrated."""
+    """Users by films, with each user's mean residual and NaN where unrated."""
     return baseline(train, train).groupby(["user_id", "movie_id"]).residual.mean().unstack()

@@ -25,7 +25,7 @@ DAY = 86_400
 NEW_YEAR = 1_577_836_800
 HOT_USER, HOT_MOVIE = 0, 7
 USERS = [HOT_USER, *range(1, 40), -5, 2**63 - 1, -(2**63)]
-MOVIES = [*range(1, 30), -3, 2**62, 2**63 - 1]
+FILMS = [*range(1, 30), -3, 2**62, 2**63 - 1]
 
 # Unset clocks, the ends of the 32-bit range, and noon and midnight with the second before each.
 ODD_TIMES = [0, -1, -43_201, -(2**31), 2**31 - 1] + [
@@ -61,7 +61,7 @@ def odd_ratings(n: int, seed: int, strangers: bool = False) -> list[tuple]:
     rows = []
     for number in range(n):
         user = draw.choice([HOT_USER, draw.choice(USERS + extra), draw.choice(USERS)])
-        movie = draw.choice([HOT_MOVIE, draw.choice(MOVIES + extra), draw.choice(MOVIES)])
+        movie = draw.choice([HOT_MOVIE, draw.choice(FILMS + extra), draw.choice(FILMS)])
         taste = 0.8 if user % 2 == movie % 2 else -0.8
         stars = 2.5 + movie % 3 * 0.5 + user % 3 * 0.3 + taste + draw.gauss(0, 0.4)
         stars = min(5.0, max(0.5, round(stars, 2) if number % 9 == 0 else round(stars * 2) / 2))
@@ -127,12 +127,12 @@ def odd_tables() -> dict[str, list[tuple]]:
     ]
     lines = ["", "1::2::3::4", "a:::b", "::::", "tab\there", ' "quoted"::é ', ""]
     archived = [(3, "::".join(map(str, row))) for row in odd_ratings(600, seed=9)] + [(3, "")]
-    listed = zip(MOVIES[2:] * 2, cycle(titles[1:]), cycle([*genres, "2::War|ÉPIC"]))
+    listed = zip(FILMS[2:] * 2, cycle(titles[1:]), cycle([*genres, "2::War|ÉPIC"]))
     return {
         "ratings": odd_ratings(900, seed=1),
         "probe_ratings": odd_ratings(200, seed=2, strangers=True),
         "audit_ratings": odd_ratings(200, seed=3, strangers=True),
-        "movies": [(m, draw.choice(titles), draw.choice(genres)) for m in [*MOVIES[2:], 555]],
+        "movies": [(m, draw.choice(titles), draw.choice(genres)) for m in [*FILMS[2:], 555]],
         "movie_edits": edits + edits[:5],
         "rating_feed": odd_feed(160, seed=4),
         "score_requests": odd_requests(160, seed=5),

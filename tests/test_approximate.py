@@ -36,7 +36,7 @@ def assert_heavy_keys(reported, counts: Counter, n_total: int):
 
 
 def qualifying_pairs(sets: dict[int, set]) -> set[tuple]:
-    active = sorted(user for user, movies in sets.items() if len(movies) >= 20)
+    active = sorted(user for user, films in sets.items() if len(films) >= 20)
     pairs = set()
     for a, b in combinations(active, 2):
         both, either = len(sets[a] & sets[b]), len(sets[a] | sets[b])
@@ -125,7 +125,7 @@ def test_similar_users_among_copies_near_copies_and_a_shared_core(spark, monkeyp
         [set(range(3000)), set(range(700, 3700))],
     ]
     sets = dict(enumerate(sum(groups, []), start=-5))
-    rows = [(user, movie, 3.0, 0) for user, movies in sets.items() for movie in movies]
+    rows = [(user, movie, 3.0, 0) for user, films in sets.items() for movie in films]
     monkeypatch.setattr(matching, "MEMBERS_PER_SLICE", 5)
     found = matching.similar_users(frame_of(spark, rows + rows[:500]), max_bucket_size=8)
     assert_similar_users(rows_of(found), sets)
@@ -133,11 +133,11 @@ def test_similar_users_among_copies_near_copies_and_a_shared_core(spark, monkeyp
 
 def test_unrelated_users_change_no_reported_pair(spark):
     """Each of the 600 pairs lies right at the threshold, so that the bands miss a few."""
-    movies = "id div 2 * 100 + id % 2"
-    pairs = spark.range(1200).selectExpr("id", f"explode(sequence({movies}, {movies} + 3))")
+    films = "id div 2 * 100 + id % 2"
+    pairs = spark.range(1200).selectExpr("id", f"explode(sequence({films}, {films} + 3))")
     others = spark.range(2000, 112_000).selectExpr("id", "-id")
     alone, among_many = (
-        rows_of(matching.similar_users(rows.toDF("user_id", "movie_id"), min_movies=1))
+        rows_of(matching.similar_users(rows.toDF("user_id", "movie_id"), min_films=1))
         for rows in (pairs, pairs.union(others))
     )
     assert 540 < len(alone) < 600 and alone == among_many

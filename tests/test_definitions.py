@@ -35,10 +35,10 @@ DEFINED = defined_queries()
 # These choose a penalty, which is refused when there is nothing to score.
 NEED_RATINGS = {
     "best_worst_films_regularised",
-    "best_worst_movies_regularised",
+    "best_worst_site_films_regularised",
     "score_with_saved_model",
     "shrinkage_days",
-    "shrinkage_movies",
+    "shrinkage_films",
     "shrinkage_users",
     "train_final_model",
     "tune_penalties",

@@ -132,9 +132,9 @@ def test_lists_are_judged_user_by_user(spark, odd_site, tables):
     seen = train.groupby("user_id").movie_id.agg(set).to_dict()
     high = probe[probe.rating >= 4].groupby("user_id").movie_id.agg(set).to_dict()
     liked = {user: new for user in seen if (new := high.get(user, set()) - seen[user])}
-    movies, expected = (train.rating - train.rating.mean()).groupby(train.movie_id), []
-    rankers = {"raw": movies.mean(), "shrunk": movies.sum() / (movies.size() + 5)}
-    for name, merit in (rankers | {"popular": movies.size()}).items():
+    films, expected = (train.rating - train.rating.mean()).groupby(train.movie_id), []
+    rankers = {"raw": films.mean(), "shrunk": films.sum() / (films.size() + 5)}
+    for name, merit in (rankers | {"popular": films.size()}).items():
         order, scores = sorted(merit.index, key=lambda m: (-round(merit[m], 9), m)), []
         for user, wanted in liked.items():
             listed = [movie for movie in order if movie not in seen[user]][:10]
@@ -144,9 +144,9 @@ def test_lists_are_judged_user_by_user(spark, odd_site, tables):
     assert_rows(recommendations.evaluate_recommendations(spark, odd_site), expected)
 
 
-def test_similar_movies_equal_dense_cosines(spark, odd_site, neighbours):
+def test_similar_films_equal_dense_cosines(spark, odd_site, neighbours):
     ranked = [(m, n, *each) for m, own in neighbours.items() for n, each in enumerate(own, start=1)]
-    assert_rows(tastes.similar_movies(spark, odd_site), ranked)
+    assert_rows(tastes.similar_films(spark, odd_site), ranked)
 
 
 def test_neighbour_predictions_are_weighted_means_of_cells(spark, odd_site, tables, neighbours):

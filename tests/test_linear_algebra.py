@@ -23,7 +23,7 @@ from tests.brute_force import baseline, residual_matrix
 from tests.sites import odd_ratings, write_site
 from tests.support import data_folder, frame_of, rows_of
 
-# Users who rate only their own two movies, again and again: alternating fits would crawl here.
+# Users who rate only their own two films, again and again: alternating fits would crawl here.
 CLOSED_CLUB = [(u, m, 5.0 - m % 2, 9) for u in (501, 502) for m in (601, 602) for _ in range(900)]
 
 
@@ -94,19 +94,19 @@ def factors(spark, odd_site):
 def test_vectors_solve_each_users_least_squares_on_the_rated_cells(train, factors):
     cells = residual_matrix(train.toPandas())
     users = vectors_of(factors, "user", cells.index)
-    movies = vectors_of(factors, "movie", cells.columns)
+    films = vectors_of(factors, "movie", cells.columns)
     assert len(factors) == sum(cells.shape)
     counts = factors.sort_values(["term", "term_key"]).n_cells
     assert list(counts) == [*cells.count().sort_index(), *cells.count(axis=1).sort_index()]
-    assert np.nansum((cells - users @ movies.T) ** 2) <= 0.9 * np.nansum(cells**2)
+    assert np.nansum((cells - users @ films.T) ** 2) <= 0.9 * np.nansum(cells**2)
 
     settings = FactorSettings()
     weights = np.sqrt(train.toPandas().groupby(["user_id", "movie_id"]).size().unstack())
     weights = weights.reindex_like(cells).fillna(0).to_numpy()
     for vector, row, weight in zip(users, cells.fillna(0).to_numpy(), weights):
         penalty = settings.penalty + settings.penalty_per_cell * np.count_nonzero(weight)
-        weighted = movies.T * weight
-        exact = np.linalg.solve(weighted @ movies + penalty * np.eye(8), weighted @ row)
+        weighted = films.T * weight
+        exact = np.linalg.solve(weighted @ films + penalty * np.eye(8), weighted @ row)
         np.testing.assert_allclose(vector, exact, atol=1e-9)
 
 
@@ -145,13 +145,13 @@ def test_vectors_never_cost_much_and_gain_with_enough_ratings(spark, site, most)
 
 def test_an_unseen_user_with_half_the_rows_is_predicted_by_many_tasks(spark, train, no_broadcast):
     base = fit_baseline(train)
-    movies, users = (
+    films, users = (
         Lookup.store(effect.table.rows.withColumn("factors", F.lit([0.5])), effect.term.keys)
         for effect in base.effects
     )
     user = "if(id % 2 = 0, 987654321, id) AS user_id"
     rows = spark.range(64_000, numPartitions=32).selectExpr(user, "id AS movie_id")
     with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        predicted = FactorModel(base, users, movies, FactorSettings()).predict(rows)
+        predicted = FactorModel(base, users, films, FactorSettings()).predict(rows)
         loads = [n for _, n in predicted.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 64_000 and max(loads) < 0.4 * 64_000

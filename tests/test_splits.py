@@ -103,7 +103,7 @@ def test_a_stopped_split_is_completed_with_the_same_sets(spark, odd_site, train,
 
     assert len(list(tmp_path.glob("train/part-*"))) == 1
     assert in_order(sum(sets.values(), [])) == rows_of(train)
-    users, movies = ({row[key] for row in sets["train"]} for key in (0, 1))
-    assert all(row[0] in users and row[1] in movies for row in sets["test"])
+    users, films = ({row[key] for row in sets["train"]} for key in (0, 1))
+    assert all(row[0] in users and row[1] in films for row in sets["test"])
     assert sets["dropped"]
-    assert not any(row[0] in users and row[1] in movies for row in sets["dropped"])
+    assert not any(row[0] in users and row[1] in films for row in sets["dropped"])

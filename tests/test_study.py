@@ -15,7 +15,7 @@ from halfstar.plans.study import StudySettings, run_study, write_report
 from halfstar.plans.training import NothingToScoreError, Training
 from halfstar.sources.site import table_path
 from halfstar.storage.tables import Table
-from tests.sites import MOVIES, odd_ratings, write_site
+from tests.sites import FILMS, odd_ratings, write_site
 from tests.support import Stopped, assert_same_table, rows_of, run_sql, stop_at_commit
 from tests.test_definitions import DEFINED
 
@@ -40,9 +40,9 @@ def study(spark, tmp_path_factory):
     """A study that is stopped and resumed twice, with the commits present after each run."""
     folder = tmp_path_factory.mktemp("study")
     (folder / "ratings.txt").write_text("".join("::".join(map(str, row)) + "\n" for row in ROWS))
-    (folder / "movies.txt").write_text("".join(f"{m}::Film no. {m}::Drama\n" for m in MOVIES[2:]))
+    (folder / "films.txt").write_text("".join(f"{m}::Film no. {m}::Drama\n" for m in FILMS[2:]))
     output = folder / "out"
-    arguments = (spark, str(folder / "ratings.txt"), str(folder / "movies.txt"), str(output))
+    arguments = (spark, str(folder / "ratings.txt"), str(folder / "films.txt"), str(output))
 
     commits = []
     with stop_at_commit("/model/"), pytest.raises(Stopped):
