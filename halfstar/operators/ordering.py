@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from halfstar.storage.scratch import materialise
 
 HISTOGRAM_BINS = 1024
+TOP_MERGERS = 1024
 
 
 def exact_quantiles(
@@ -90,6 +91,22 @@ def with_rank(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column])
     return ranked.withColumn("rank", F.col("rank") + 1).drop("_range")
 
 
+def top_per_group(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], k: int
+) -> DataFrame:
+    """The first `k` rows of each `by` group, with their `rank` from 1.
+
+    A group is cut down in two steps, so that no task receives its rows from every input partition.
+    """
+
+    def first(rows: DataFrame, *keys: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+
+    shared_out = rows.withColumn("_merger", F.spark_partition_id() % TOP_MERGERS)
+    return first(first(shared_out, *by, "_merger").drop("_merger"), *by)
+
+
 def top_with_ties(rows: DataFrame, column: str, k: int) -> DataFrame:
     """The rows that fewer than `k` others exceed in `column`. `rows` should be stored."""
     lowest = rows.orderBy(F.desc(column)).limit(k).agg(F.min(column)).collect()[0][0]

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from halfstar.operators.lookup import BROADCAST_SETTING
 from halfstar.session import build_session
-from halfstar.sources.site import RATING_SCHEMA, SCHEMAS, table_path
+from halfstar.sources.site import RATING_SCHEMA
 from halfstar.storage.files import Files
 
 # Tests run many tiny jobs, for which the optimising compiler costs more than it saves.
@@ -112,11 +112,9 @@ def in_order(rows) -> list[tuple]:
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(table_path(folder, name))
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.read_parquet(str(files)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 
