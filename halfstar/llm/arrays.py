@@ -148,6 +148,17 @@ class Texts(Lists):
         starts = np.flatnonzero(cuts & after)
         return Spans(starts, np.flatnonzero(cuts & before), np.searchsorted(starts, self.bounds))
 
+    def terms(self) -> Spans:
+        """The runs of ASCII letters, digits and characters beyond ASCII."""
+        data = self.values
+        return self.runs(((data | 32) - ord("a") < 26) | (data - ord("0") < 10) | (data > 127))
+
+    def cut(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """The given stretches, which may overlap, as Arrow strings."""
+        lengths = ends - starts
+        pieces = Texts(self.values[ranges(starts, lengths)], bounds_of(lengths))
+        return pieces.to_arrow().view(pa.string())
+
     def word_hashes(self) -> Lists:
         """A hash for each stretch between blanks."""
         return self.hashes(self.runs(~self.blanks()))

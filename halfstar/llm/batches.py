@@ -53,6 +53,20 @@ def slices(values: pa.Array, size: int = SLICE_SIZE) -> list[slice]:
     return [slice(*pair) for pair in pairwise(cuts)]
 
 
+def gathered(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.Table]:
+    """A task's rows in tables with about `size` bytes of one column, however they arrive."""
+    parts, n_bytes = [], 0
+    for batch in batches:
+        for part in (batch[some] for some in slices(batch[column], min(size, CACHED_SLICE_SIZE))):
+            parts.append(part)
+            n_bytes += part[column].nbytes
+            if n_bytes >= size:
+                yield pa.Table.from_batches(parts)
+                parts, n_bytes = [], 0
+    if parts:
+        yield pa.Table.from_batches(parts)
+
+
 def apply_kernel(
     kernel: Callable[[pa.Array], pa.Array], column: Column, schema: str, size: int = SLICE_SIZE
 ) -> Column:

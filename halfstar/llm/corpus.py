@@ -14,5 +14,6 @@ def read_corpus(spark: SparkSession, folder: str, name: str = "documents") -> Da
     - `labels`: doc_id, quality, toxic; 0 or 1, for some of the documents
     - `pages`: page_id, url, html
     - `embeddings`: vec_id, embedding
+    - `benchmark`: item_id, text
     """
     return spark.read.parquet(table_path(folder, name))

@@ -1,23 +1,29 @@
 """Each operator applied to a whole table of a corpus folder, with digests for the bulky results.
 
 The classifiers learn from all but one fold of the documents and mark that fold as `held_out`, so
-that their accuracy can be read from the result.
+that their accuracy can be read from the result. A constant `<NAME>_SQL` defines the result of the
+query of that name in DuckDB's SQL, with no regard for cost.
 """
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm import bpe, warc
+from halfstar.llm.collocations import find_collocations
 from halfstar.llm.corpus import read_corpus
 from halfstar.llm.embeddings import near_duplicates
 from halfstar.llm.jaccard import similar_texts
 from halfstar.llm.language import fit_language_model, identify_language
+from halfstar.llm.lexical import build_lexical_index
 from halfstar.llm.packing import pack
 from halfstar.llm.pii import find_pii, fit_pii_model, list_spans
 from halfstar.llm.pii_examples import invented_examples
 from halfstar.llm.pii_patterns import STRICT
+from halfstar.llm.pivots import build_pivot_index
 from halfstar.llm.quality_classifier import fit_quality_classifier, score_quality
 from halfstar.llm.quality_rules import VERDICT_TYPES, apply_quality_rules, fit_quality_trees
 from halfstar.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -27,6 +33,8 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
 
+_LOWERED = f"translate(text, '{ascii_uppercase}', '{ascii_lowercase}')"
+
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of what they decode to."""
@@ -114,6 +122,95 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return similar_texts(read_corpus(spark, sf_dir), threshold=0.85, width=4)
 
 
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 firmest phrases of two to four words that occur at least 30 times."""
+    return find_collocations(read_corpus(spark, sf_dir), top=2000, min_count=30, max_words=4)
+
+
+PHRASE_COLLOCATIONS_SQL = rf"""
+    WITH clauses AS (
+        SELECT lang, regexp_extract_all(clause, '[^ \t]+') AS words
+        FROM (SELECT coalesce(lang, 'und') AS lang,
+                     unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')) AS clause
+              FROM documents)),
+    counts AS (
+        SELECT lang, words[first:first + width - 1] AS words, count(*) AS a
+        FROM (SELECT *, unnest(range(1, len(words) + 1)) AS first FROM clauses),
+             range(1, 5) AS widths(width)
+        WHERE first + width - 1 <= len(words) GROUP BY ALL HAVING a >= 30),
+    absorbers AS (
+        SELECT lang, words[first:last] AS words, a AS n_longer
+        FROM counts, range(1, 5) AS firsts(first), range(1, 5) AS lasts(last)
+        WHERE last <= len(words) AND last - first + 1 BETWEEN 2 AND len(words) - 1),
+    cuts AS (
+        SELECT DISTINCT ON (whole.lang, whole.words)
+               whole.lang, array_to_string(whole.words, ' ') AS phrase, whole.a,
+               head.a AS l, tail.a AS r, (2000000::HUGEINT * whole.a // (l + r))::BIGINT AS score
+        FROM (SELECT *, unnest(range(1, len(words))) AS k FROM counts) AS whole
+            JOIN counts AS head ON head.lang = whole.lang AND head.words = whole.words[:k]
+            JOIN counts AS tail ON tail.lang = whole.lang AND tail.words = whole.words[k + 1:]
+            ANTI JOIN absorbers ON absorbers.lang = whole.lang AND absorbers.words = whole.words
+                AND 100 * n_longer >= 80 * whole.a
+        ORDER BY score, k),
+    totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM clauses GROUP BY lang)
+    SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+           phrase, a, l, r, n, score
+    FROM cuts JOIN totals USING (lang) QUALIFY rank <= 2000"""
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, by BM25 with k1 = 2 and b = 0.5."""
+    index = build_lexical_index(read_corpus(spark, sf_dir), k1=2.0, b=0.5)
+    return index.search(read_corpus(spark, sf_dir, "benchmark"), 50, key="item_id")
+
+
+_TERMS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')"
+
+BENCHMARK_MATCHES_SQL = f"""
+    WITH texts AS MATERIALIZED (
+        SELECT row_number() OVER () AS doc, doc_id, {_TERMS} AS terms FROM documents
+        WHERE len(terms) > 0),
+    sizes AS (SELECT count(*) AS n_docs, sum(len(terms)) AS n_terms FROM texts),
+    postings AS (
+        SELECT doc, doc_id, n, term, count(*) AS tf
+        FROM (SELECT doc, doc_id, len(terms) AS n, unnest(terms) AS term FROM texts) GROUP BY ALL),
+    weights AS (
+        SELECT term, floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) + 1)))::BIGINT AS w
+        FROM postings, sizes GROUP BY term, n_docs),
+    asked AS (SELECT DISTINCT item_id, unnest({_TERMS}) AS term FROM benchmark),
+    scores AS (
+        SELECT item_id, doc_id,
+               sum(w * (1000000000 * tf // (1000 * tf + 20 * (50 + 50 * n * n_docs // n_terms))))
+                   ::BIGINT AS score
+        FROM asked JOIN weights USING (term) JOIN postings USING (term), sizes
+        GROUP BY item_id, doc, doc_id HAVING score > 0)
+    SELECT item_id,
+           row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+           doc_id, score
+    FROM scores QUALIFY rank <= 50"""
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each vector whose id is divisible by 50, the five of all with the highest product."""
+    vectors = read_corpus(spark, sf_dir, "embeddings")
+    return build_pivot_index(vectors, scale=256).search(vectors.where("vec_id % 50 = 0"), 5)
+
+
+NEAREST_EMBEDDINGS_SQL = """
+    WITH points AS (
+        SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+        WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+    scores AS (
+        SELECT query.vec_id AS query_id, points.vec_id,
+               list_dot_product(query.vector, points.vector)::BIGINT AS score
+        FROM points AS query JOIN points ON query.vec_id != points.vec_id
+        WHERE query.vec_id % 50 = 0)
+    SELECT query_id,
+           row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+           vec_id, score
+    FROM scores QUALIFY rank <= 5"""
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of == fold
 
