@@ -133,6 +133,13 @@ class Lookup:
         return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
 
 
+def spread_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """A left join to a table of any size, salted by the facts' own counts. They are read twice."""
+    unmeasured = Lookup(table, tuple(keys), n_keys=0, may_broadcast=False)
+    columns = (name for name in table.columns if name not in keys)
+    return unmeasured.weighted_by(facts, spread_by).join(facts, *columns)
+
+
 def count_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, Lookup]:
     """For each key column, its non-null values with their row counts `n`, all from one scan."""
     grouped = rows.groupingSets([[key] for key in keys], *keys)

@@ -84,11 +84,18 @@ def totals_before(
     )
 
 
+def with_totals_before(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], totals: Mapping[str, Column]
+) -> DataFrame:
+    """`totals_before`, in stretches that Spark's range partitioner finds. `order` has no ties."""
+    ranged = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
+    return totals_before(materialise(ranged), by, F.col("_range"), order, totals).drop("_range")
+
+
 def with_rank(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Add `rank`, counting from 1 in each `by` group. `order` must leave no ties."""
-    ranged = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
-    ranked = totals_before(materialise(ranged), by, F.col("_range"), order, {"rank": F.lit(1)})
-    return ranked.withColumn("rank", F.col("rank") + 1).drop("_range")
+    ranked = with_totals_before(rows, by, order, {"rank": F.lit(1)})
+    return ranked.withColumn("rank", F.col("rank") + 1)
 
 
 def top_per_group(
