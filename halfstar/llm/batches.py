@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import Lists, bounds_of
+from halfstar.llm.arrays import Lists, bounds_of, changes, mix
 
 # Kernels that work on distinct words gain from large slices. Those that stream over the bytes gain
 # from slices small enough for the processor's cache.
@@ -92,6 +92,16 @@ def with_fields(rows: DataFrame, record: Column, names: Sequence[str]) -> DataFr
     return rows.withColumn(holder, record).withColumns({n: F.col(holder)[n] for n in names})
 
 
+def dealt(keys: np.ndarray, n_buckets: int, **columns: np.ndarray) -> pa.Table:
+    """One row per bucket that some key hashes to, with its part of each column as a list."""
+    buckets = (mix(keys) % n_buckets).astype(np.min_scalar_type(n_buckets))
+    order = np.argsort(buckets, kind="stable")
+    firsts = np.flatnonzero(changes(buckets[order]))
+    bounds = np.append(firsts, len(order))
+    lists = {name: Lists(values[order], bounds).to_arrow() for name, values in columns.items()}
+    return pa.table({"bucket": buckets[order[firsts]].astype(np.int64)} | lists)
+
+
 def count_slots(
     texts: DataFrame,
     count: Callable[[pa.Array], Iterator[tuple[np.ndarray, np.ndarray | int]]],

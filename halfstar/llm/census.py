@@ -9,8 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from halfstar.llm.arrays import Lists, changes, mix
-from halfstar.llm.batches import CACHED_SLICE_SIZE, release_memory, slices
+from halfstar.llm.arrays import Lists, changes
+from halfstar.llm.batches import CACHED_SLICE_SIZE, dealt, release_memory, slices
 
 POSTINGS_PER_BUCKET = 1_500_000
 
@@ -37,14 +37,14 @@ def count_private(rows: DataFrame, tokens_of: Callable[[pa.Array], Lists], n: fl
             tokens, owners = _once_each(*map(np.concatenate, zip(*map(postings_of, parts))))
             # Within a bucket 32 bits suffice: a collision only makes a private token look shared.
             short = tokens.astype(np.int32)
-            yield from _dealt(tokens, n_buckets, tokens=short, owners=owners).to_batches()
+            yield from dealt(tokens, n_buckets, tokens=short, owners=owners).to_batches()
         release_memory()
 
     def count(bucket: pa.Table) -> pa.Table:
         _, owners = _once_each(Lists.of(bucket["tokens"]).values, Lists.of(bucket["owners"]).values)
         owners, counts = np.unique(owners[owners != SHARED], return_counts=True)
         release_memory()
-        return _dealt(owners, n_buckets, owners=owners, counts=counts.astype(np.int32))
+        return dealt(owners, n_buckets, owners=owners, counts=counts.astype(np.int32))
 
     def add_up(bucket: pa.Table) -> pa.Table:
         owners = pa.array(Lists.of(bucket["owners"]).values).dictionary_encode()
@@ -70,13 +70,3 @@ def _once_each(tokens: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.n
     settled, kept = owners.copy(), np.sort(order[firsts])
     settled[order[firsts[disputed]]] = SHARED
     return tokens[kept], settled[kept]
-
-
-def _dealt(keys: np.ndarray, n_buckets: int, **columns: np.ndarray) -> pa.Table:
-    """One row per bucket that some key hashes to, with its part of each column as a list."""
-    buckets = (mix(keys) % n_buckets).astype(np.min_scalar_type(n_buckets))
-    order = np.argsort(buckets, kind="stable")
-    firsts = np.flatnonzero(changes(buckets[order]))
-    bounds = np.append(firsts, len(order))
-    lists = {name: Lists(values[order], bounds).to_arrow() for name, values in columns.items()}
-    return pa.table({"bucket": buckets[order[firsts]].astype(np.int64)} | lists)

@@ -1,58 +1,55 @@
 """Packing documents into training sequences so that related ones share a window.
 
-This follows structured packing (Staniszewski et al., 2023). A seed document asks a BM25 index of
-the whole corpus for unused neighbours, which fill its window best first. The one that overflows is
-cut, and its rest seeds the next window. Such a run of windows is a lane, and only its last sequence
-has padding. The index is kept in shards of bounded size, and every seed asks all of them. A corpus
-of one shard is a single lane that one task fills; a larger one fills many lanes in waves.
+This follows structured packing (Staniszewski et al., 2023). A long document first fills as many
+windows as it can alone. What then remains of each document is loose, and is packed in waves:
+
+1. Some loose documents become seeds, about one for each window that they would fill.
+2. Every seed asks a BM25 index of all loose documents for its best neighbours (`bm25`).
+3. The seeds draw those, best first, until their windows are full (`claims`).
+
+A document that overflows is cut, and its rest stays loose. A seed with room asks again in the next
+wave. Each wave indexes only what the one before left, so all together cost about twice the first.
+Documents, postings and claims stay in DataFrames; the calling process sees only their totals.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import reduce
-from itertools import batched
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import Lists, Texts, bounds_of
-from halfstar.llm.batches import (
-    CACHED_SLICE_SIZE,
-    apply_kernel,
-    release_memory,
-    slices,
-    to_records,
-    whole_text,
-)
-from halfstar.llm.bm25 import CorpusStatistics, InvertedIndex, terms_and_keywords
+from halfstar.llm.batches import apply_kernel, whole_text
+from halfstar.llm.bm25 import NeighbourSearch, SearchSettings
 from halfstar.llm.bpe import ENCODED_AT_ONCE, Vocabulary, packed_ids
-from halfstar.llm.lanes import fill_lanes
-from halfstar.llm.search import STORED_SCHEMA, CorpusIndex, stored
-from halfstar.operators.copies import fold_copies, repeat_rows
+from halfstar.llm.claims import settle_claims
+from halfstar.llm.sampling import ticket
 from halfstar.operators.lookup import Lookup
-from halfstar.session import temporary_settings
+from halfstar.operators.ordering import with_totals_before
+from halfstar.session import FREE_SHUFFLES, temporary_settings
 from halfstar.storage.scratch import materialise
 
-SHARD_BYTES = 8 * 2**20
-SEQUENCES_PER_LANE = 2**32
-PLACEMENTS_AT_ONCE = 2**19
+TOKEN_BYTES = 4
+
+# Half the bytes of an id are zero, which only an entropy coder turns to account.
+COMPACT_TABLES = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+}
 
-# Without this, the shuffle files of all waves would stay on disk until a garbage collection.
-FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A seed asks for hits enough to fill this many windows, since other seeds will draw some of them.
+WINDOWS_OF_HITS = 4
 
-SHARD_SCHEMA = (
-    "shard BIGINT, names ARRAY<STRING>, doc_ids ARRAY<BIGINT>, lengths ARRAY<INT>, "
-    f"{STORED_SCHEMA}"
-)
-PIECE_SCHEMA = (
-    "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT, "
-    "offset BIGINT, relevance DOUBLE, ids BINARY"
-)
+# A wave that places less than this share of the loose tokens has the next one search more widely.
+MIN_PROGRESS = 0.4
+LIST_GROWTH = 32
+
+PIECE_COLUMNS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "relevance")
 
 
 def pack(
@@ -61,77 +58,64 @@ def pack(
     end_id: int,
     *,
     window: int = 2048,
-    shard_bytes: int = SHARD_BYTES,
+    search: SearchSettings = SearchSettings(),
+    leftover_share: float = 0.02,
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """One row per piece of a document in a sequence of at most `window` tokens.
+    """One row per piece of a document in a sequence. All sequences but the last have `window` tokens.
 
     A document is its tokens followed by `end_id`, `doc_tokens` in all. A piece holds `length` of
     them from `start` on, as little-endian unsigned 32-bit integers in `ids`, and stands at `offset`
-    in its sequence. `relevance` is the document's BM25 score for the seed that drew it, or 0 if
-    none did. A seed searches all unused documents with all its terms, so the work grows with the
-    square of the corpus. `shard_bytes` bounds a shard of the index and a lane, not the search.
+    in its sequence. `relevance` is the document's score for the seed that drew it, or 0 if none did.
+
+    The waves end when `leftover_share` of the tokens are still loose, or when the widest search
+    finds them few neighbours. Those documents and the unfinished windows are laid end to end.
 
-    A null or empty text is just `end_id`, and a long one runs through several sequences. Ties go to
-    the smaller id. Every row is packed, repeated or with a null id; an empty table gives no pieces.
-    Other columns are ignored. The result does not depend on how the input is partitioned.
+    A null or empty text is just `end_id`. A long one is indexed whole and runs through several
+    sequences. Ties go by a hash of id and text. Every row is packed, also with a null id; the
+    repeats of a row are one another's neighbours. An empty table gives no pieces. Other columns are
+    ignored. The result does not depend on how the input is partitioned.
     """
-    texts = docs.select(F.col(key).cast("bigint").alias("doc_id"), whole_text(text).alias("text"))
-    corpus = CorpusStatistics.of(texts.select("text"))
-    idf, mean_terms = corpus.idf, corpus.mean_terms
-
-    def ids_of(rows: pa.Table) -> pa.Array:
-        own = rows["text"].combine_chunks()
-        encoded = (vocabulary.encode(own[part]) for part in slices(own, ENCODED_AT_ONCE))
-        return pa.concat_arrays([_ended(part, end_id) for part in encoded])
-
-    def index_of(rows: pa.Table) -> InvertedIndex:
-        own = rows["text"].combine_chunks()
-        parts = (Texts.of(own[part]) for part in slices(own, CACHED_SLICE_SIZE))
-        terms = pa.concat_arrays([terms_and_keywords(part)[0].to_arrow() for part in parts])
-        return InvertedIndex(Lists.of(terms), idf, mean_terms)
-
-    def pack_corpus(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        ids = ids_of(shard)
-        order, relevance = zip(*_fill(index_of(shard), ids.value_lengths().to_pylist(), window))
-        lined_up = pa.table({"doc_id": shard["doc_id"], "ids": ids}).take(list(order))
-        return _cut(lined_up, np.array(relevance), window, 0)
-
-    def index_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("name")
-        listed = {
-            "names": shard["name"].combine_chunks(),
-            "doc_ids": shard["doc_id"].combine_chunks(),
-            "lengths": ids_of(shard).value_lengths(),
-        }
-        lists = {name: Lists(own, bounds_of([len(own)])).to_arrow() for name, own in listed.items()}
-        row = pa.table({"shard": shard["shard"][:1], **lists, **stored(index_of(shard))})
-        release_memory()
-        return row
-
-    def pack_lane(lane: pa.Table) -> pa.Table:
-        lane = lane.sort_by("turn")
-        lined_up = pa.table({"doc_id": lane["doc_id"], "ids": ids_of(lane)})
-        first_sequence = lane["lane"][0].as_py() * SEQUENCES_PER_LANE
-        return _cut(lined_up, lane["relevance"].to_numpy(), window, first_sequence)
-
-    # No two rows have the same name, even if they share an id or are identical.
-    name = "concat_ws(':', doc_id, copy, if(copy IS NULL, NULL, sha2(text, 256)))"
-    named = _number_copies(texts).withColumn("name", F.expr(name))
-    shards = _with_shards(named, corpus.keyword_loads, shard_bytes).groupBy("shard")
-    if corpus.keyword_loads.sum() <= shard_bytes:
-        return shards.applyInArrow(pack_corpus, PIECE_SCHEMA)
-    with temporary_settings(docs.sparkSession, FREE_SHUFFLES):
-        indexed = materialise(shards.applyInArrow(index_shard, SHARD_SCHEMA), F.col("shard"))
-        places = _places(indexed, window, shard_bytes)
-    placed = places.join(named, "lane", "turn", "relevance").drop("name", "copy")
-    return placed.groupBy("lane").applyInArrow(pack_lane, PIECE_SCHEMA)
+    if window < 1:
+        raise ValueError("a window must hold at least one token")
+    with temporary_settings(docs.sparkSession, FREE_SHUFFLES | COMPACT_TABLES):
+        texts = docs.select(F.col(key).cast("bigint"), whole_text(text)).toDF("doc_id", "text")
+        encoded = _encoded(texts, vocabulary, end_id)
+        ends = encoded.selectExpr("*", f"doc_tokens % {window} AS n_left", "0L AS filled")
+        n_tokens = encoded.agg(F.sum("doc_tokens")).collect()[0][0] or 0
+        loose = _Loose.of(ends.where("copy = 0 AND n_left > 0"))
+        until = max(window, leftover_share * n_tokens)
+        drawn, loose = _fill_windows(loose, vocabulary.tokens, window, search, until)
+
+        singles = loose.rows.unionByName(ends.where("copy > 0"))
+        heads = ends.withColumn("length", F.expr("doc_tokens - n_left"))
+        runs = [
+            _alone(heads.withColumn("n_left", F.col("doc_tokens")), full_since=-1),
+            _alone(singles.withColumn("length", F.col("n_left")), full_since=None),
+        ]
+        if drawn:
+            fills_up = F.when(F.expr("offset + length") == window, F.col("wave"))
+            since = F.max(fills_up).over(Window.partitionBy("seed"))
+            runs.append(reduce(DataFrame.union, drawn).withColumn("full_since", since).drop("wave"))
+        places = _laid_out(reduce(DataFrame.unionByName, runs).where("length > 0"), window)
+
+    ids = F.expr(f"substring(content, {TOKEN_BYTES} * start + 1, {TOKEN_BYTES} * length)")
+    return (
+        places.join(encoded, "pieces", how="inner")
+        .select("doc_id", "doc_tokens", "content", F.inline("pieces"))
+        .withColumn("start", F.expr("doc_tokens - n_left"))
+        .select(*PIECE_COLUMNS, ids.alias("ids"))
+    )
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
-    """`(sequence_id, n_tokens, doc_ids, ids)`: the pieces of `pack` joined up, without padding."""
+    """`(sequence_id, n_tokens, doc_ids, ids)`: the pieces of `pack` joined up, without padding.
+
+    `doc_ids` names the document of each piece in order, null and repeated ids included, and a long
+    document is in each sequence that it runs through. Offsets never tie. An empty table gives no
+    rows, and other columns are ignored.
+    """
     ordered = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return pieces.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"),
@@ -140,108 +124,131 @@ def sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _places(shards: DataFrame, window: int, lane_bytes: int) -> Lookup:
-    """The `lane`, `turn` and `relevance` of each name. Documents are numbered in order of id."""
-    listed = shards.select("shard", "doc_ids", "lengths").toArrow().sort_by("shard")
-    keys, lengths = listed["shard"].to_numpy(), Lists.of(listed["lengths"])
-    by_id = pc.sort_indices(pc.list_flatten(listed["doc_ids"])).cast(pa.uint32()).to_numpy()
-    numbers = np.split(np.argsort(by_id).astype(np.uint32), lengths.bounds[1:-1])
-    index = CorpusIndex(shards, dict(zip(keys.tolist(), numbers)))
-
-    parts: list[DataFrame] = []
-    placements = fill_lanes(index.search, lengths.values[by_id], window, lane_bytes)
-    for batch in batched(placements, PLACEMENTS_AT_ONCE):
-        docs, lanes, relevance = map(np.array, zip(*batch))
-        owners = np.searchsorted(lengths.bounds, by_id[docs], side="right") - 1
-        part = {
-            "shard": keys[owners],
-            "pos": (by_id[docs] - lengths.bounds[owners]).astype(np.int32),
-            "lane": lanes,
-            "turn": len(parts) * PLACEMENTS_AT_ONCE + np.arange(len(docs)),
-            "relevance": relevance,
-        }
-        parts.append(materialise(shards.sparkSession.createDataFrame(pa.table(part))))
-    names = shards.select("shard", F.posexplode("names").alias("pos", "name"))
-    placed = reduce(DataFrame.union, parts).join(names, ["shard", "pos"])
-    return Lookup.store(placed.drop("shard", "pos"), ["name"])
-
-
-def _with_shards(texts: DataFrame, keyword_loads: np.ndarray, shard_bytes: int) -> DataFrame:
-    """Add `shard`. The keywords' loads are laid end to end and cut into equal shards.
-
-    A document lies at a hashed place within its keyword's stretch. So a rare keyword's documents
-    stay together, while a common keyword, or a crowd of copies, gets as many shards as it fills.
+@dataclass(frozen=True)
+class _Loose:
+    """The documents with `n_left` tokens to place or a window `filled` in part, and their totals."""
+
+    rows: DataFrame
+    n_docs: int
+    n_tokens: int
+    n_left: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> _Loose:
+        summed = ("1", "doc_tokens", "n_left")
+        return cls(rows, *rows.selectExpr(*(f"nvl(sum({x}), 0)" for x in summed)).collect()[0])
+
+
+def _fill_windows(
+    loose: _Loose, tokens: pa.Array, window: int, settings: SearchSettings, until: float
+) -> tuple[list[DataFrame], _Loose]:
+    """What each wave places while more than `until` tokens are loose, and what is left."""
+    placed, least_chance = [], 0.0
+    while loose.n_left > until:
+        # Chances in proportion to length give every subject about as many seeds as it can fill.
+        mean_left = loose.n_left / loose.n_docs
+        chance = F.greatest(F.col("n_left") / (window + mean_left), F.lit(least_chance))
+        is_seed = (F.col("filled") > 0) | (ticket("item", F.lit(len(placed))) < chance)
+        rows = loose.rows.withColumns({"is_seed": is_seed, "size": F.expr("n_left + filled")})
+
+        search = NeighbourSearch(partial(_spelled, tokens), loose.n_docs, loose.n_tokens, settings)
+        hits = search.hits(rows, depth=math.ceil(WINDOWS_OF_HITS * window / mean_left))
+        drawn, left = _take(loose.rows, settle_claims(hits, rows, window), window)
+        placed.append(drawn.withColumn("wave", F.lit(len(placed))))
+        before, loose = loose, _Loose.of(materialise(left))
+
+        if loose.n_left <= (1 - MIN_PROGRESS) * before.n_left:
+            continue
+        if not search.reads_all:
+            settings = replace(settings, max_holders=LIST_GROWTH * settings.max_holders)
+        elif not least_chance:
+            # Short documents are seldom seeds, so small families of them have not met yet.
+            least_chance = 0.5
+        else:
+            break
+    return placed, loose
+
+
+def _take(loose: DataFrame, draws: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """The tokens that the draws place, and the rows that stay loose.
+
+    A seed's own tokens open its window. They are placed when it first draws a document.
     """
-    bounds = bounds_of(keyword_loads)
-    total = max(1, int(bounds[-1]))
-    capacity = math.ceil(total / math.ceil(total / shard_bytes))
+    drawn = "collect_list(struct(doc AS item, offset, reach, score))"
+    own = "struct(seed AS item, 0L AS offset, max(reach) AS reach, 0F AS score)"
+    places = (
+        draws.withColumn("reach", F.least(F.expr("offset + size"), F.lit(window)))
+        .groupBy("seed")
+        .agg(F.expr(f"array_append({drawn}, {own}) AS places"))
+        .select("seed", F.inline("places"))
+    )
+    claimed = Lookup.store(places, ["item"]).join(loose, "seed", "offset", "reach", "score")
+    claimed = claimed.withColumn("length", F.expr("least(n_left, coalesce(reach - offset, 0))"))
+    placed = claimed.where("seed IS NOT NULL").selectExpr(
+        "item", "copy", "n_left", "length", "seed", "offset", "double(score) AS relevance"
+    )
+    filled = F.expr(f"if(seed = item, reach % {window}, filled)")
+    left = claimed.withColumns({"n_left": F.expr("n_left - length"), "filled": filled})
+    return placed, left.where("n_left + filled > 0").select(*loose.columns)
+
+
+def _spelled(tokens: pa.Array, content: pa.Array) -> Texts:
+    """The texts of packed ids. Decoding costs less than carrying the texts from wave to wave."""
+    ids = Texts.of(content)
+    spelled = Texts.of(tokens.take(ids.values.view("<u4")))
+    return Texts(spelled.values, spelled.bounds[ids.bounds // TOKEN_BYTES])
+
+
+def _encoded(texts: DataFrame, vocabulary: Vocabulary, end_id: int) -> DataFrame:
+    """`(item, copy, doc_id, doc_tokens, content)`. `copy` is 0 unless several rows share the hash."""
+
+    def encode(batch: pa.Array) -> pa.Array:
+        ids = vocabulary.encode(batch)
+        ended = np.insert(ids.values, ids.bounds[1:], end_id)
+        return packed_ids(Lists(ended, bounds_of(ids.lengths + 1)))
+
+    content = apply_kernel(encode, F.col("text"), "BINARY", ENCODED_AT_ONCE).alias("content")
+    encoded = materialise(
+        texts.select("doc_id", content).selectExpr(
+            "*",
+            "xxhash64(doc_id, content) AS item",
+            "monotonically_increasing_id() + 1 AS copy",
+            f"length(content) DIV {TOKEN_BYTES} AS doc_tokens",
+        )
+    )
+    shared = encoded.groupBy("item").agg(F.count("*").alias("n")).where("n > 1")
+    counted = Lookup.store(shared, ["item"]).join(encoded, "n")
+    return counted.withColumn("copy", F.expr("if(n IS NULL, 0L, copy)")).drop("n")
 
-    def stretches(batch: pa.Array) -> pa.Array:
-        _, keywords = terms_and_keywords(Texts.of(batch))
-        return to_records({"start": bounds[keywords], "end": bounds[keywords + 1]})
 
-    stretch = apply_kernel(stretches, F.col("text"), "start BIGINT, end BIGINT", CACHED_SLICE_SIZE)
-    within = "pmod(xxhash64(doc_id, text, copy), greatest(stretch.end - stretch.start, 1))"
-    shard = f"(stretch.start + {within}) DIV {capacity} AS shard"
-    return texts.withColumn("stretch", stretch).selectExpr("doc_id", "text", "name", shard)
+def _alone(rows: DataFrame, full_since: int | None) -> DataFrame:
+    """Each row's `length` tokens as a run of their own."""
+    own = ("item AS seed", "-1L AS offset", "0D AS relevance")
+    runs = rows.selectExpr("item", "copy", "n_left", "length", *own)
+    return runs.withColumn("full_since", F.lit(full_since).cast("int"))
 
 
-def _number_copies(texts: DataFrame) -> DataFrame:
-    """Add `copy`, which tells identical rows apart and is null where an id occurs once.
+def _laid_out(runs: DataFrame, window: int) -> Lookup:
+    """The `pieces` of each document, when all runs lie end to end and are cut into sequences.
 
-    Only the ids are read to find the rows in doubt. Those are folded and generated anew, so the
-    numbers depend on no order and a retried task deals them alike.
+    The full runs come first, so the cuts fall between their windows. They follow the waves that
+    filled them, which keeps every document's pieces in order.
     """
-    keyed = texts.withColumn("key", F.xxhash64("doc_id"))
-    counts = keyed.groupBy("key").agg(F.count("*").alias("n"))
-    repeated = Lookup.store(counts.where("n > 1"), ["key"])
-    if not repeated.n_keys:
-        return texts.withColumn("copy", F.lit(None).cast("bigint"))
-    single, in_doubt = (repeated.join(keyed, how=how).drop("key") for how in ("anti", "semi"))
-    numbered = repeat_rows(fold_copies(in_doubt, "copy"), "copy")
-    return single.unionByName(numbered, allowMissingColumns=True)
-
-
-def _ended(ids: Lists, end_id: int) -> pa.Array:
-    ended = np.insert(ids.values, ids.bounds[1:], end_id)
-    return Lists(ended, bounds_of(ids.lengths + 1)).to_arrow()
-
-
-def _fill(index: InvertedIndex, lengths: list[int], window: int) -> Iterator[tuple[int, float]]:
-    """Every document once, in the order in which it enters the windows, with its relevance."""
-    unused, filled = np.ones(len(lengths), bool), 0
-    for first in range(len(lengths)):
-        if not unused[first]:
-            continue
-        yield first, 0.0
-        unused[first], seed = False, first
-        filled += lengths[first]
-        while seed is not None:
-            found, seed, filled = index.neighbours(seed, unused), None, filled % window
-            for doc, score in found:
-                yield doc, score
-                unused[doc] = False
-                filled += lengths[doc]
-                if filled >= window:
-                    seed = doc
-                    break
-
-
-def _cut(docs: pa.Table, relevance: np.ndarray, window: int, first_sequence: int) -> pa.Table:
-    """Lay the documents end to end and cut wherever one of them or a window ends."""
-    stream = Lists.of(docs["ids"])
-    cuts = np.union1d(stream.bounds, np.arange(0, stream.bounds[-1], window))
-    starts = cuts[:-1]
-    doc = np.searchsorted(stream.bounds, starts, side="right") - 1
-    return pa.table(
-        {
-            "doc_id": docs["doc_id"].take(doc),
-            "start": starts - stream.bounds[doc],
-            "length": np.diff(cuts),
-            "doc_tokens": stream.lengths[doc],
-            "sequence_id": first_sequence + starts // window,
-            "offset": starts % window,
-            "relevance": relevance[doc],
-            "ids": packed_ids(Lists(stream.values, cuts)),
-        }
+    order = [F.asc_nulls_last("full_since"), "seed", "offset", "copy"]
+    spanned = f"sequence(position DIV {window}, (position + length - 1) DIV {window})"
+    first = F.greatest("position", F.col("sequence_id") * window)
+    end = F.least(F.expr("position + length"), (F.col("sequence_id") + 1) * window)
+    piece = F.struct(
+        (F.expr("n_left + position") - first).alias("n_left"),
+        (end - first).alias("length"),
+        "sequence_id",
+        (first % window).alias("offset"),
+        "relevance",
+    )
+    pieces = (
+        with_totals_before(materialise(runs), [], order, {"position": F.col("length")})
+        .withColumn("sequence_id", F.explode(F.expr(spanned)))
+        .groupBy("item", "copy")
+        .agg(F.collect_list(piece).alias("pieces"))
     )
+    return Lookup.store(pieces, ["item", "copy"])

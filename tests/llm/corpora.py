@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from pathlib import Path
 from random import Random
 
@@ -92,6 +94,11 @@ def write_corpus(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+def bag_of(text: str | None) -> Counter:
+    """How often a text holds each of its search terms."""
+    return Counter(re.findall(rb"[a-z0-9\x80-\xff]+", (text or "").encode().lower()))
+
+
 def components(ids: list[int], links: list[tuple[int, int]]) -> dict[int, int]:
     """The smallest id that each id can reach."""
     labels, changed = {n: n for n in ids}, True

@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
 from random import Random
 
@@ -14,16 +13,12 @@ from halfstar.llm.lexical import LexicalIndex, build_lexical_index
 from halfstar.llm.maxscore import best_documents
 from halfstar.llm.postings import PostingReader, posting_lists
 from halfstar.storage.tables import Table
-from tests.llm.corpora import DOCS, odd_rows, prose, with_clutter
+from tests.llm.corpora import DOCS, bag_of, odd_rows, prose, with_clutter
 from tests.support import assert_same_table, data_folder, frame_of, rows_of, run_sql
 
 QUERIES = "query_id BIGINT, text STRING"
 
 
-def bag_of(text: str | None) -> Counter:
-    return Counter(re.findall(rb"[a-z0-9\x80-\xff]+", (text or "").encode().lower()))
-
-
 def ranked_by_brute_force(docs: list[tuple], asked: dict[int, str], k: int) -> list[tuple]:
     """With k1 = 1.2 and b = 0.75."""
     bags = [(key, bag) for key, text in docs if (bag := bag_of(text))]

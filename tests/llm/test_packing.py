@@ -11,17 +11,21 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from halfstar.llm import lanes, packing, queries
+from halfstar.llm import bm25, queries
 from halfstar.llm.arrays import Texts
-from halfstar.llm.bm25 import CorpusStatistics, InvertedIndex, slots_of, terms_and_keywords
+from halfstar.llm.batches import dealt
+from halfstar.llm.bm25 import HIT_SCHEMA, NeighbourSearch, SearchSettings
 from halfstar.llm.bpe import Vocabulary, vocabulary_path
+from halfstar.llm.claims import settle_claims
 from halfstar.llm.corpus import read_corpus
 from halfstar.llm.packing import pack, sequences
-from tests.llm.corpora import DOCS, odd_docs, odd_rows, words
-from tests.support import data_folder, frame_of, rows_of
+from halfstar.session import temporary_settings
+from tests.llm.corpora import DOCS, bag_of, odd_rows, with_clutter, words
+from tests.support import NO_BROADCAST, data_folder, frame_of, rows_of
 
 END = 1
 N_TOPICS = 6
+SEARCHED = "item BIGINT, is_seed BOOLEAN, doc_tokens BIGINT, content STRING"
 
 
 @pytest.fixture(scope="module")
@@ -47,136 +51,167 @@ def topical(n_docs: int) -> list[tuple[int, str]]:
     ]
 
 
-@pytest.mark.parametrize(
-    "rows",
-    [topical(30), [(n, " ".join(words(Random(n), 50 if n else 900))) for n in range(80)]],
-    ids=["common terms", "a seed with hundreds of rare and common terms"],
-)
-def test_scores_equal_plain_bm25(spark, rows):
-    corpus = CorpusStatistics.of(frame_of(spark, rows, DOCS).select("text"))
-    terms, _ = terms_and_keywords(Texts.of(pa.array([text for _, text in rows])))
-    index = InvertedIndex(terms, corpus.idf, corpus.mean_terms)
-    bags = [Counter(text.split()) for _, text in rows]
-    mean = sum(bag.total() for bag in bags) / len(bags)
-    slot = dict(zip(" ".join(text for _, text in rows).split(), slots_of(terms.values)))
-    holders = Counter(held for bag in bags for held in {slot[term] for term in bag})
+def search_of(texts: list[str], **settings) -> tuple[NeighbourSearch, list[tuple]]:
+    """A search and its rows, of which every third is a seed."""
+    rows = [(n, n % 3 == 0, bag_of(text).total(), text) for n, text in enumerate(texts)]
+    n_terms = sum(row[2] for row in rows)
+    return NeighbourSearch(Texts.of, len(rows), n_terms, SearchSettings(**settings)), rows
+
+
+def hits_of(spark, texts: list[str], depth: int, **settings) -> dict[tuple[int, int], float]:
+    search, rows = search_of(texts, **settings)
+    return {hit[:2]: hit[2] for hit in search.hits(frame_of(spark, rows, SEARCHED), depth).collect()}
 
-    def weight(term: str, bag: Counter) -> float:
-        n = holders[slot[term]]
-        idf = math.log(1 + (len(bags) - n + 0.5) / (n + 0.5))
-        return idf * bag[term] * 2.2 / (bag[term] + 1.2 * (0.25 + 0.75 * bag.total() / mean))
 
-    for n_used in (2, 7, 20):
-        unused = np.arange(len(rows)) >= n_used
-        scores = {n: sum(weight(term, bags[n]) for term in bags[0]) for n in np.flatnonzero(unused)}
-        found = list(index.neighbours(0, unused))
-        assert dict(found) == pytest.approx({n: s for n, s in scores.items() if s}, rel=1e-5)
-        assert all(first[1] >= second[1] for first, second in pairwise(found))
+def scores_by_brute_force(texts: list[str], focus: float) -> dict[int, Counter]:
+    """For each seed, the scores of all other documents, from all of its terms."""
+    bags, lists = list(map(bag_of, texts)), defaultdict(dict)
+    mean = sum(bag.total() for bag in bags) / len(bags)
+    holders = Counter(term for bag in bags for term in bag)
+    for doc, bag in enumerate(bags):
+        damping = 1.2 * (0.25 + 0.75 * bag.total() / mean)
+        for term, n in bag.items() if doc % 3 else ():
+            idf = math.log(1 + (len(bags) - holders[term] + 0.5) / (holders[term] + 0.5))
+            lists[term][doc] = idf * n * 2.2 / (n + damping) / holders[term] ** focus
+    scores = {seed: Counter() for seed in range(0, len(bags), 3)}
+    for seed, own in scores.items():
+        for term in bags[seed]:
+            own.update(lists[term])
+    return scores
+
+
+def in_sequence(pieces: list) -> list:
+    return sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset))
+
+
+def neighbours_in(pieces: list) -> list[tuple]:
+    return [(a, b) for a, b in pairwise(in_sequence(pieces)) if a.sequence_id == b.sequence_id]
+
+
+@pytest.mark.parametrize("focus", [0, 1], ids=["without boosts", "with boosts"])
+def test_with_all_lists_read_the_scores_equal_plain_bm25(spark, focus):
+    texts = [" ".join(words(Random(n), 50 if n else 900)) for n in range(80)]
+    texts += [text for _, text in topical(30)] + ["", "Ünï, UNI"] * 2
+    scores = scores_by_brute_force(texts, focus)
+    expected = {(seed, doc): score for seed, own in scores.items() for doc, score in own.items()}
+    found = hits_of(spark, texts, 200, max_holders=200, part_size=200, focus=focus)
+    assert found == pytest.approx(expected, rel=1e-5)
+
+
+def test_pruned_lists_in_many_shards_recall_the_best_documents(spark, monkeypatch):
+    monkeypatch.setattr(bm25, "TOKENS_PER_SHARD", 20_000)
+    monkeypatch.setattr(bm25, "POSTED_AT_ONCE", 100_000)
+    monkeypatch.setattr(bm25, "POSTINGS_AT_ONCE", 1000)
+    texts = [row.text for row in read_corpus(spark, data_folder("sf0.01")).collect()]
+    found, recalled = defaultdict(set), []
+    for seed, doc in hits_of(spark, texts, depth=3):
+        found[seed].add(doc)
+    for seed, scores in scores_by_brute_force(texts, focus=1).items():
+        best = [score for _, score in scores.most_common(3)]
+        recalled.append(sum(scores[doc] >= best[-1] for doc in found[seed]) / max(1, len(best)))
+    assert np.mean(recalled) >= 0.9
+
+
+def test_a_seed_finds_its_only_neighbour_in_any_shard(spark):
+    texts = [f"p{n // 3 if n % 3 < 2 else -n} unshared{n}".replace("-", "x") for n in range(180)]
+    assert set(hits_of(spark, texts, depth=5)) == {(n, n + 1) for n in range(0, 180, 3)}
+
+
+def test_the_work_on_a_crowd_of_copies_grows_with_its_size_and_not_its_square():
+    def n_gains(n_copies: int) -> int:
+        search, rows = search_of(["another boilerplate notice"] * n_copies, max_holders=10**6)
+        table = pa.table(list(zip(*rows)), ["item", "is_seed", "doc_tokens", "content"])
+        postings = search._postings_of(table)
+        shard = dealt(postings.terms, 1, **postings._asdict()).to_batches()
+        return sum(len(gains["doc"]) for gains in search._gains(*search._short_lists(shard)))
+
+    assert 1000 < n_gains(1000) and n_gains(16_000) < 18 * n_gains(1000)
+
+
+def test_claims_are_settled_as_by_a_plain_loop(spark):
+    random, window = Random(2), 100
+    sizes = {item: random.randint(1, 60) for item in range(120)}
+    hits = [
+        (seed, doc, score**1.5 // 1)
+        for seed in range(40)
+        for score, doc in enumerate(random.sample(range(40, 120), 8), 1)
+    ]
+    best = {doc: score for _, doc, score in sorted(hits, key=lambda hit: hit[2])}
+    ranked = sorted((hit for hit in hits if 8 * hit[2] >= best[hit[1]]), key=lambda hit: -hit[2])
+    drawn: dict[int, tuple] = {}
+    for _ in range(3):
+        proposals, filled = defaultdict(list), dict(sizes)
+        for seed, doc, score in ranked:
+            if filled[seed] < window and drawn.get(doc, (score, seed)) == (score, seed):
+                proposals[doc].append((score, seed))
+                filled[seed] += sizes[doc]
+        drawn |= {doc: max(offers) for doc, offers in proposals.items()}
+    expected, filled = [], dict(sizes)
+    for doc, (score, seed) in sorted(drawn.items(), key=lambda draw: -draw[1][0]):
+        expected.append((seed, doc, score, filled[seed], sizes[doc]))
+        filled[seed] += sizes[doc]
+
+    sized = frame_of(spark, list(sizes.items()), "item BIGINT, size BIGINT")
+    settled = settle_claims(frame_of(spark, hits, HIT_SCHEMA), sized, window, rounds=3)
+    assert rows_of(settled) == sorted(expected) and all(draw[3] < window for draw in expected)
 
 
 def test_windows_hold_related_documents_whatever_the_partitioning(spark, vocabulary):
     docs = frame_of(spark, topical(600), DOCS)
-    pieces = pack(docs, vocabulary, END, window=512, shard_bytes=100_000)
-    rows = sorted(pieces.collect(), key=lambda row: (row.sequence_id, row.offset))
-    same_topic = [a.doc_id % N_TOPICS == b.doc_id % N_TOPICS for a, b in pairwise(rows)]
-    assert np.mean(same_topic) > 0.9
-
-    joined = sequences(pieces).collect()
-    n_shards = len({row.sequence_id >> 32 for row in joined})
-    assert n_shards > 1 and sum(row.n_tokens != 512 for row in joined) <= n_shards
-    assert b"".join(row.ids for row in sorted(joined)) == b"".join(row.ids for row in rows)
-    again = pack(docs.repartition(3), vocabulary, END, window=512, shard_bytes=100_000)
-    assert rows_of(again) == sorted(map(tuple, rows))
+    pieces = pack(docs, vocabulary, END, window=512).collect()
+    assert np.mean([(a.doc_id - b.doc_id) % N_TOPICS == 0 for a, b in neighbours_in(pieces)]) > 0.9
+    with temporary_settings(spark, NO_BROADCAST):
+        again = pack(docs.repartition(3), vocabulary, END, window=512)
+        assert rows_of(again) == sorted(map(tuple, pieces))
 
 
-def test_related_documents_meet_although_there_are_many_shards(spark, vocabulary):
+def test_pairs_of_short_documents_meet(spark, vocabulary):
     random, n_topics = Random(1), 200
     topics = [[f"topic{t}word{w}" for w in range(12)] for t in range(n_topics)]
     rows = [(n, " ".join(random.sample(topics[n // 2], 11))) for n in range(2 * n_topics)]
-    pieces = pack(frame_of(spark, rows, DOCS), vocabulary, END, shard_bytes=4000).collect()
-    shard_of = {piece.doc_id: piece.sequence_id >> 32 for piece in pieces}
-    assert len(set(shard_of.values())) >= 40
-    assert np.mean([shard_of[2 * t] == shard_of[2 * t + 1] for t in range(n_topics)]) > 0.6
-
-
-def test_a_seed_finds_its_only_neighbour_in_any_shard(spark, vocabulary):
-    rows = [(n, f"p{n % 60} unshared{n}") for n in range(120)]
-    pieces = pack(frame_of(spark, rows, DOCS), vocabulary, END, shard_bytes=8000).collect()
-    ordered = sorted(pieces, key=lambda row: (row.sequence_id, row.offset))
-    pairs = [(a, b) for a, b in pairwise(ordered) if a.sequence_id == b.sequence_id]
-    drawn = [b.doc_id - a.doc_id for a, b in pairs if a.doc_id < 60]
-    assert len(drawn) > 50 and set(drawn) == {60}
-
-
-@pytest.mark.parametrize("depth", [4, 1024], ids=["rankings run out", "rankings suffice"])
-def test_each_draw_is_the_best_unused_document_of_the_corpus(spark, vocabulary, monkeypatch, depth):
-    rows = [(n, " ".join(words(Random(n % 36), 20))) for n in range(48)]
-    docs, turns, window = frame_of(spark, rows, DOCS), [], 128
-
-    def recorded(*arguments):
-        turns.extend(lanes.fill_lanes(*arguments))
-        return turns
-
-    monkeypatch.setattr(packing, "fill_lanes", recorded)
-    monkeypatch.setattr(packing, "PLACEMENTS_AT_ONCE", 32)
-    monkeypatch.setattr(lanes, "HITS_PER_WAVE", depth * lanes.LANES_PER_WAVE)
-    pieces = pack(docs, vocabulary, END, window=window, shard_bytes=3000).collect()
-    firsts = {piece.doc_id: piece for piece in pieces if piece.start == 0}
-
-    corpus = CorpusStatistics.of(docs.select("text"))
-    terms, _ = terms_and_keywords(Texts.of(pa.array([text for _, text in rows])))
-    whole = InvertedIndex(terms, corpus.idf, corpus.mean_terms)
-    unused, seeds = np.ones(len(rows), bool), {}
-    for doc, lane, _ in turns:
-        found = whole.neighbours(seeds[lane], unused) if lane in seeds else iter([])
-        (best, score), piece = next(found, (unused.argmax(), 0)), firsts[doc]
-        assert (doc, piece.relevance) == (best, pytest.approx(score, rel=1e-5))
-        assert piece.sequence_id >> 32 == lane
-        unused[doc] = False
-        if not score or piece.offset + piece.doc_tokens >= window:
-            seeds[lane] = doc
-    assert len(seeds) > 1 and not unused.any()
-
-
-@pytest.mark.parametrize("text", ["another boilerplate notice", None])
-def test_a_crowd_of_copies_is_spread_over_shards(spark, vocabulary, text):
-    rows = topical(500) + [(n, text) for n in range(500, 2000)]
-    pieces = pack(frame_of(spark, rows, DOCS), vocabulary, END, shard_bytes=50_000).collect()
-    loads = Counter(piece.sequence_id >> 32 for piece in pieces if piece.start == 0)
-    assert loads.total() == len(rows) and max(loads.values()) < 0.13 * len(rows)
-
-
-def test_repeats_of_one_row_are_spread_over_shards(spark, vocabulary, either_join):
-    rows = topical(500) + [(7, "another boilerplate notice"), (None, None)] * 750
-    docs = frame_of(spark, rows, DOCS)
-    pieces, again = (
-        pack(dealt, vocabulary, END, shard_bytes=50_000).collect()
-        for dealt in (docs, docs.repartition(3))
-    )
-    firsts = [piece for piece in pieces if piece.start == 0]
-    assert Counter(piece.doc_id for piece in firsts) == Counter(key for key, _ in rows)
-    assert max(Counter(piece.sequence_id >> 32 for piece in firsts).values()) < 0.13 * len(rows)
-    assert Counter(pieces) == Counter(again)
-
-
-def test_odd_rows_are_all_packed(spark, vocabulary, ids_of):
-    pieces = pack(odd_docs(spark, "shard", "ids", "start"), vocabulary, END).collect()
-    packed: list[tuple] = []
-    for piece in sorted(pieces, key=lambda row: (row.sequence_id, row.offset)):
-        if piece.start == 0:
-            packed.append((piece.doc_id, []))
-        packed[-1][1].extend(np.frombuffer(piece.ids, "<u4").tolist())
-    expected = [(key, ids_of(text)) for key, text in odd_rows()]
-    assert sorted(packed, key=lambda doc: doc[0] or 99) == expected
-    assert pack(frame_of(spark, [], DOCS), vocabulary, END).collect() == []
+    pieces = pack(frame_of(spark, rows, DOCS), vocabulary, END).collect()
+    assert sum(a.doc_id // 2 == b.doc_id // 2 for a, b in neighbours_in(pieces)) > 0.6 * n_topics
+
+
+def test_odd_rows_and_crowds_are_all_packed_through_many_shards(
+    spark, vocabulary, ids_of, monkeypatch
+):
+    monkeypatch.setattr(bm25, "TOKENS_PER_SHARD", 20_000)
+    monkeypatch.setattr(bm25, "POSTINGS_AT_ONCE", 400)
+    rows = odd_rows() + [(100 + n, text) for n, text in topical(200)]
+    rows += [(n, "another boilerplate notice") for n in range(500, 1200)]
+    rows += [(7, "one row again and again"), (None, None)] * 300
+    docs = with_clutter(frame_of(spark, rows, DOCS), "item", "ids", "start", "copy", "content")
+    pieces = pack(docs, vocabulary, END, window=256, leftover_share=0.005)
+
+    found, stream = defaultdict(Counter), []
+    for piece in in_sequence(pieces.collect()):
+        assert (piece.sequence_id, piece.offset) == divmod(len(stream), 256)
+        ids = np.frombuffer(piece.ids, "<u4").tolist()
+        assert 0 < len(ids) == piece.length <= 256 - piece.offset
+        found[piece.doc_id, piece.doc_tokens].update(enumerate(ids, piece.start))
+        stream += ids
+    expected = defaultdict(Counter)
+    for key, ids in ((key, ids_of(text)) for key, text in rows):
+        expected[key, len(ids)].update(enumerate(ids))
+    assert found == expected
+
+    joined = sorted(sequences(with_clutter(pieces, "n_tokens")).collect())
+    assert b"".join(row.ids for row in joined) == np.array(stream, "<u4").tobytes()
+    assert {row.n_tokens for row in joined[:-1]} == {256}
+    assert sum(row.doc_ids.count(None) for row in joined) >= 301
+
+
+def test_an_empty_table(spark, vocabulary):
+    pieces = pack(frame_of(spark, [], DOCS), vocabulary, END)
+    assert pieces.collect() == sequences(pieces).collect() == []
 
 
 def test_the_query_places_every_id_once_without_gaps(spark, ids_of):
     folder = data_folder("sf0.001")
     ids = {row.doc_id: ids_of(row.text) for row in read_corpus(spark, folder).collect()}
-    pieces = queries.packed_pieces(spark, folder).collect()
     done, filled = defaultdict(int), defaultdict(int)
-    for piece in sorted(pieces, key=lambda row: (row.sequence_id, row.offset)):
+    for piece in in_sequence(queries.packed_pieces(spark, folder).collect()):
         own = ids[piece.doc_id]
         assert (piece.start, piece.offset) == (done[piece.doc_id], filled[piece.sequence_id])
         held = np.array(own[piece.start : piece.start + piece.length], "<u4")
