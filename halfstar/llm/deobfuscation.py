@@ -3,11 +3,13 @@
 Each run of one character in a word has a few possible readings, with a cost for the disguise that
 they assume. Those form a lattice. The Viterbi algorithm finds the path whose channel cost plus its
 cost under a character language model is least, so `1d10t` becomes `idiot` but `c1own` `clown`.
+Words that look like fragments of one, as in `id iot`, share a lattice in which the space may go.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame
 
 from halfstar.llm.arrays import GOLDEN, Lists, Texts, bounds_of, changes, ranges
 from halfstar.llm.batches import apply_kernel, count_slots, whole_text
+from halfstar.llm.viterbi import Arcs, Decoder
 
 # The letters that each digit or symbol commonly stands for.
 LEET = {
@@ -48,8 +51,9 @@ LEET_COST, SPACING_COST, REPEAT_COST = 3.0, 1.5, 4.0
 SYMBOL_COST = 7.0
 LETTERLESS_LEET = LEET | {"#": "h"}
 
-# A path that falls this many nats behind the best one is given up.
-BEAM = 25.0
+# Among single letters a space is one more separator. Between longer fragments it costs this much,
+# and is written as a capital, which no lowered word holds.
+SPLIT_COST, SPLIT = 6.0, "S"
 
 ORDER = 5
 SYMBOL_BITS = 12
@@ -57,9 +61,28 @@ SLOT_BITS = 21
 SMOOTHING = 5.0
 BOUNDARY = 0
 
+# Costs are multiples of this, so that their sums are exact in any order.
+COST_STEP = 2.0**-16
+
 MIN_SPACED_LETTERS = 3
-LATTICES_AT_ONCE, RUNS_AT_ONCE = 8192, 2**19
-STEPS_PER_TRACEBACK = 256
+GAPS_AT_ONCE = 2**15
+
+
+@dataclass(frozen=True)
+class Decoding:
+    """How hard the decoder looks. With both margins infinite, as in `EXACT`, it misses nothing.
+
+    A path that falls `beam` nats behind the best is given up. Two words share a lattice unless
+    joining them looks, from the letters beside the space, more than `split_margin` nats worse than
+    leaving them apart. `chunk_runs` affects the speed alone.
+    """
+
+    beam: float = 25.0
+    split_margin: float = 1.0
+    chunk_runs: int = 64
+
+
+EXACT = Decoding(beam=math.inf, split_margin=math.inf)
 
 
 @dataclass(frozen=True)
@@ -82,7 +105,13 @@ class CharacterModel:
             n_context = self.counts[_slots(states, order - 1)]
             n_gram = np.minimum(self.counts[_slots(grams, order)], n_context)
             chances = (n_gram + SMOOTHING * chances) / (n_context + SMOOTHING)
-        return -np.log(chances) * (grams != 0), _latest(grams, ORDER - 1) * (symbols != BOUNDARY)
+        costs = np.rint(np.log(chances) / -COST_STEP) * COST_STEP
+        return costs * (grams != 0), _latest(grams, ORDER - 1) * (symbols != BOUNDARY)
+
+    @property
+    def decisive_lead(self) -> float:
+        """No path makes up more than this, since a state bears on only `ORDER - 1` more symbols."""
+        return (ORDER - 1) * ORDER * math.log(self.counts[-1] + 2**SYMBOL_BITS)
 
 
 def fit_character_model(docs: DataFrame, *, text: str = "text") -> CharacterModel:
@@ -91,21 +120,39 @@ def fit_character_model(docs: DataFrame, *, text: str = "text") -> CharacterMode
     return CharacterModel(counts.astype(np.float32))
 
 
-def restore_text(docs: DataFrame, model: CharacterModel, *, text: str = "text") -> DataFrame:
-    """Add `restored`: the text in lower case with disguises undone, or empty if it is null.
+def restore_text(
+    docs: DataFrame, model: CharacterModel, *, decoding: Decoding = Decoding(), text: str = "text"
+) -> DataFrame:
+    """Add `restored`: the text in lower case with disguises undone. No shuffle.
 
-    Words of any length are decoded whole. Plain numbers, and runs of one symbol, stay as they are.
-    A column named `restored` is replaced.
+    Plain numbers, and runs of one symbol, stay as they are. A null text gives an empty one, and
+    words of any length are decoded whole. Readings that tie are settled alike everywhere, so
+    repeated rows stay equal. An empty table stays empty. A column named `restored` is replaced; all
+    others pass through.
     """
-    restored = apply_kernel(lambda texts: restore(texts, model), whole_text(text), "STRING")
+    restored = apply_kernel(lambda x: restore(x, model, decoding), whole_text(text), "STRING")
     return docs.withColumn("restored", restored)
 
 
-def restore(batch: pa.Array, model: CharacterModel) -> pa.Array:
-    """Restore a batch of texts. Each distinct word is decoded once."""
-    texts = Texts.of(batch)
-    words, bounds = _words(texts)
-    joined = Texts.of(_restore_words(pc.utf8_lower(words.dictionary), model).take(words.indices))
+def restore(batch: pa.Array, model: CharacterModel, decoding: Decoding = Decoding()) -> pa.Array:
+    """Restore a batch of texts. Each distinct word, or run of fragments, is decoded once."""
+    words, bounds = _words(Texts.of(batch))
+    lowered, numbers = pc.utf8_lower(words.dictionary), words.indices.to_numpy().copy()
+    alone = _restore_words(lowered, model, decoding)
+
+    goes_on = _may_go_on(Lists(numbers, bounds), lowered, model, decoding.split_margin)
+    follows = np.roll(goes_on, 1)
+    members = np.flatnonzero(goes_on | follows)
+    fragments = Texts.of(lowered.take(numbers[members]))
+    marked = fragments.values.copy()
+    marked[fragments.bounds[1:][goes_on[members]] - 1] = ord(SPLIT)
+    runs = Texts(marked, fragments.bounds[np.append(~follows[members], True)])
+    runs = runs.to_arrow().view(pa.string()).dictionary_encode()
+
+    together = _restore_words(runs.dictionary, model, decoding)
+    numbers[goes_on & ~follows] = len(alone) + runs.indices.to_numpy()
+    numbers[follows] = len(alone) + len(together)
+    joined = Texts.of(pa.concat_arrays([alone, together, pa.array([""])]).take(numbers))
     return Texts(joined.values, joined.bounds[bounds]).to_arrow().view(pa.string())
 
 
@@ -114,6 +161,8 @@ def readings(char: str, n: int, letterless: bool = False) -> list[tuple[str, int
 
     A count of -1 stands for the run as it is, where that is no letter.
     """
+    if char == SPLIT:
+        return [(" ", -1, 0.0), (" ", 0, SPLIT_COST)]
     leet = LETTERLESS_LEET if letterless else LEET
     letters = [(char, 0.0)] if char.isalpha() else [(x, LEET_COST) for x in leet.get(char, "")]
     found = [
@@ -135,25 +184,14 @@ def symbols_of(points: np.ndarray) -> np.ndarray:
     return points.astype(np.int64) % (2**SYMBOL_BITS - 1) + 1
 
 
-@dataclass(frozen=True)
-class _Arcs:
-    """The readings of every kind of run; those of kind `k` are numbered from `bounds[k]`."""
-
-    bounds: np.ndarray
-    points: np.ndarray
-    counts: np.ndarray
-    costs: np.ndarray
-    symbols: np.ndarray
-
-    @classmethod
-    def of(cls, points: np.ndarray, lengths: np.ndarray, letterless: np.ndarray) -> _Arcs:
-        runs = zip(map(chr, points.tolist()), lengths.tolist(), letterless.tolist())
-        listed = [readings(*run) for run in runs]
-        flat = [(ord(char), count, cost) for found in listed for char, count, cost in found]
-        points, counts, costs = np.array(flat).reshape(-1, 3).T
-        bounds = bounds_of([len(found) for found in listed])
-        symbols = symbols_of(points) * (counts > 0)
-        return cls(bounds, points.astype("<u4"), counts.astype(np.int64), costs, symbols)
+def _arcs_of(points: np.ndarray, lengths: np.ndarray, letterless: np.ndarray) -> Arcs:
+    runs = zip(map(chr, points.tolist()), lengths.tolist(), letterless.tolist())
+    listed = [readings(*run) for run in runs]
+    flat = [(ord(char), count, cost) for found in listed for char, count, cost in found]
+    points, counts, costs = np.array(flat).reshape(-1, 3).T
+    bounds = bounds_of([len(found) for found in listed])
+    symbols = symbols_of(points) * (counts > 0)
+    return Arcs(bounds, points.astype("<u4"), counts.astype(np.int64), costs, symbols)
 
 
 def _words(texts: Texts) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -182,35 +220,110 @@ def _code_points(words: pa.Array) -> Lists:
 def _from_code_points(chars: Lists) -> pa.Array:
     data = np.frombuffer(chars.values.tobytes().decode("utf-32-le").encode(), np.uint8)
     starts = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
-    return Texts(data, starts[chars.bounds]).to_arrow()
+    return Texts(data, starts[chars.bounds]).to_arrow().view(pa.string())
+
 
+def _by_char(points: np.ndarray, function: Callable[[str], int]) -> np.ndarray:
+    distinct = pa.array(points).dictionary_encode()
+    values = [function(chr(point)) for point in distinct.dictionary.to_pylist()]
+    return np.array(values, np.int64)[distinct.indices.to_numpy()]
+
+
+def _is_letter(char: str) -> bool:
+    return char.isalpha() and char != SPLIT
+
+
+def _likely_symbol(char: str) -> int:
+    letter = LEET.get(char, char)[0]
+    return symbols_of(np.array(ord(letter))) if letter.isalpha() else BOUNDARY
+
+
+@dataclass(frozen=True)
+class _Edges:
+    """What words bring to a join: their `heads`, by place, and their last state, or `tails`.
 
-def _restore_words(words: pa.Array, model: CharacterModel) -> pa.Array:
+    Apart, a word pays `openings` for its first symbols, and `closings` for ending. A word has no
+    tail unless it ends in a letter and one space. In a word with letters, a substitute counts as
+    the first that it stands for.
+    """
+
+    heads: np.ndarray
+    openings: np.ndarray
+    tails: np.ndarray
+    closings: np.ndarray
+
+    @classmethod
+    def of(cls, words: pa.Array, model: CharacterModel) -> _Edges:
+        chars, lengths = _code_points(words), pc.utf8_length(words).to_numpy()
+        is_worded = np.repeat(chars.count(_by_char(chars.values, _is_letter)) > 0, lengths)
+        symbols, places = _by_char(chars.values, _likely_symbol) * is_worded, np.c_[: ORDER - 1]
+
+        def letters(at: np.ndarray, is_inside: np.ndarray) -> np.ndarray:
+            found = symbols.take(at, mode="clip") * is_inside
+            return found * np.logical_and.accumulate(found != BOUNDARY)
+
+        heads = letters(chars.bounds[:-1] + places, places < lengths)
+        is_open = chars.values[chars.bounds[1:] - 1] == ord(" ")
+        backwards = letters(chars.bounds[1:] - 2 - places, (places + 1 < lengths) & is_open)
+        tails = (backwards << places * SYMBOL_BITS).sum(axis=0)
+        openings, states = 0, np.zeros_like(tails)
+        for head in heads:
+            costs, states = model.read(states, head)
+            openings += costs
+        return cls(heads, openings, tails, model.read(tails, np.zeros_like(tails))[0])
+
+
+def _may_go_on(words: Lists, spelled: pa.Array, model: CharacterModel, margin: float) -> np.ndarray:
+    """For each word of some texts, whether it and the next could be fragments of one."""
+    edges, goes_on = _Edges.of(spelled, model), np.zeros(len(words.values), bool)
+    tails, after = edges.tails[words.values], np.roll(words.values, -1)
+    tails[words.bounds[1:][words.lengths > 0] - 1] = 0
+    tails[edges.heads[0, after] == BOUNDARY] = 0
+    every_gap = np.flatnonzero(tails)
+
+    def affordable(gaps: np.ndarray, states: np.ndarray) -> Iterator[np.ndarray]:
+        spare = edges.closings[words.values[gaps]] + edges.openings[after[gaps]]
+        spare += margin - SPLIT_COST
+        for head in edges.heads:
+            symbols = head[after[gaps]]
+            yield gaps[(spare > 0) & (symbols == BOUNDARY)]
+            kept = np.flatnonzero((spare > 0) & (symbols != BOUNDARY))
+            costs, states = model.read(states[kept], symbols[kept])
+            gaps, spare = gaps[kept], spare[kept] - costs
+        yield gaps[spare > 0]
+
+    for gaps in np.split(every_gap, range(GAPS_AT_ONCE, len(every_gap), GAPS_AT_ONCE)):
+        # A short word may itself continue the one before, so it is tried in that state too.
+        n_letters = sum(tails[gaps] >> place * SYMBOL_BITS > 0 for place in range(ORDER - 1))
+        earlier = _latest(tails[gaps - 1], ORDER - 1 - n_letters) << n_letters * SYMBOL_BITS
+        states = np.append(tails[gaps], (earlier | tails[gaps])[earlier > 0])
+        for found in affordable(np.append(gaps, gaps[earlier > 0]), states):
+            goes_on[found] = True
+    return goes_on
+
+
+def _restore_words(words: pa.Array, model: CharacterModel, decoding: Decoding) -> pa.Array:
     chars = _code_points(words)
     begins = np.append(changes(chars.values), True)
     begins[chars.bounds] = True
     cuts = np.flatnonzero(begins)
-    points, lengths = chars.values[cuts[:-1]], np.diff(cuts)
-    spelled = Lists(points, np.searchsorted(cuts, chars.bounds))
-    distinct = pa.array(points).dictionary_encode()
-    is_letter = np.array([chr(point).isalpha() for point in distinct.dictionary.to_pylist()], bool)
-    letterless = np.repeat(spelled.count(is_letter[distinct.indices.to_numpy()]) == 0, spelled.lengths)
+    points, lengths, bounds = chars.values[cuts[:-1]], np.diff(cuts), cuts.searchsorted(chars.bounds)
+    fragments = Lists(points, np.sort(np.append(bounds, np.flatnonzero(points == ord(SPLIT)))))
+    letterless = np.repeat(fragments.count(_by_char(points, _is_letter)) == 0, fragments.lengths)
     coded = pa.array(8 * points + 2 * np.minimum(lengths, 3) + letterless).dictionary_encode()
     codes = coded.dictionary.to_numpy()
-    arcs = _Arcs.of(*np.divmod(codes // 2, 4), codes % 2 == 1)
-    kinds = Lists(coded.indices.to_numpy().astype(np.intp), spelled.bounds)
-
-    starts, sizes = _lattices(kinds, arcs)
-    batches = np.arange(len(starts)) // LATTICES_AT_ONCE + np.cumsum(sizes) // RUNS_AT_ONCE
-    for part in (batches == batch for batch in np.unique(batches)):
-        for runs, chosen in _best_paths(starts[part], sizes[part], kinds.values, arcs, model):
-            points[runs] = arcs.points[chosen]
-            lengths[runs] = np.where(arcs.counts[chosen] < 0, lengths[runs], arcs.counts[chosen])
+    arcs = _arcs_of(*np.divmod(codes // 2, 4), codes % 2 == 1)
+    kinds = Lists(coded.indices.to_numpy(), bounds)
+
+    decoder = Decoder(kinds.values, arcs, model.read, min(decoding.beam, model.decisive_lead))
+    for runs, chosen in decoder.best_arcs(*_lattices(kinds, arcs), decoding.chunk_runs):
+        points[runs] = arcs.points[chosen]
+        lengths[runs] = np.where(arcs.counts[chosen] < 0, lengths[runs], arcs.counts[chosen])
     return _from_code_points(Lists(np.repeat(points, lengths), bounds_of(lengths)[kinds.bounds]))
 
 
-def _lattices(kinds: Lists, arcs: _Arcs) -> tuple[np.ndarray, np.ndarray]:
-    """The first run and the number of runs of each lattice, shortest first.
+def _lattices(kinds: Lists, arcs: Arcs) -> tuple[np.ndarray, np.ndarray]:
+    """The first run and the number of runs of each lattice.
 
     A word needs none if its letters can be read in only one way. One without letters needs one if
     it has several runs of substitutes, and not only digits.
@@ -223,70 +336,10 @@ def _lattices(kinds: Lists, arcs: _Arcs) -> tuple[np.ndarray, np.ndarray]:
     in_doubt = kinds.count(after_gap | (n_spellings > is_letter))
     is_worded = kinds.count((n_spellings > 0) & ~is_digit) > 0
     words = np.flatnonzero(is_worded & (in_doubt >= np.where(kinds.count(is_letter), 1, 2)))
-    starts, sizes = kinds.bounds[words], kinds.lengths[words]
-    order = np.argsort(sizes, kind="stable")
-    return starts[order], sizes[order]
-
-
-def _best_paths(
-    starts: np.ndarray, sizes: np.ndarray, kinds: np.ndarray, arcs: _Arcs, model: CharacterModel
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Viterbi decoding of many lattices in step. Yields runs and the arcs chosen for them."""
-    lattices, n_arcs = np.arange(len(starts)), np.diff(arcs.bounds)
-    states, costs, trail = np.zeros_like(lattices), np.zeros(len(lattices)), []
-    longest_trail = STEPS_PER_TRACEBACK
-    for step in range(sizes.max()):
-        alive = np.flatnonzero(sizes[lattices] > step)
-        kind = kinds[starts[lattices[alive]] + step]
-        source, arc = np.repeat(alive, n_arcs[kind]), ranges(arcs.bounds[kind], n_arcs[kind])
-        lattices, states, costs = lattices[source], states[source], costs[source] + arcs.costs[arc]
-
-        # A path that ends also reads the end of the word, so all of a lattice meet in one state.
-        ends = sizes[lattices] == step + 1
-        n_read, symbols = abs(arcs.counts[arc]), arcs.symbols[arc]
-        for reads, read in ((n_read > 0, symbols), (n_read > 1, symbols), (ends, 0 * symbols)):
-            at = np.flatnonzero(reads)
-            cost, states[at] = model.read(states[at], read[at])
-            costs[at] += cost
-
-        kept = _survivors(lattices, states, costs)
-        lattices, states, costs = lattices[kept], states[kept], costs[kept]
-        trail.append((starts[lattices] + step, arc[kept], source[kept], ends[kept]))
-        if len(trail) >= longest_trail:
-            yield from _settled(trail)
-            longest_trail = 2 * len(trail) + STEPS_PER_TRACEBACK
-    if trail:
-        yield from _settled(trail)
-
-
-def _settled(trail: list[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Take from the trail the steps on which all surviving paths agree, so that it stays short."""
-    on_path, n_settled = np.arange(len(trail[-1][0])), 0
-    for runs, arc, source, ends in reversed(trail):
-        marked = ends.copy()
-        marked[on_path] = True
-        if n_settled or changes(runs[marked]).all():
-            n_settled += 1
-            yield runs[marked], arc[marked]
-        on_path = source[marked]
-    del trail[:n_settled]
-
-
-def _survivors(lattices: np.ndarray, states: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """The cheapest path into each state of each lattice, if it is within the beam."""
-
-    def least(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
-        begins = changes(groups)
-        return np.minimum.reduceat(values, np.flatnonzero(begins))[np.cumsum(begins) - 1]
-
-    keys = (lattices << (ORDER - 1) * SYMBOL_BITS) | states
-    paths = np.flatnonzero(costs <= least(lattices, costs) + BEAM)
-    paths = paths[np.argsort(keys[paths], kind="stable")]
-    paths = paths[costs[paths] == least(keys[paths], costs[paths])]
-    return paths[changes(keys[paths])]
-
-
-def _latest(grams: np.ndarray, n: int) -> np.ndarray:
+    return kinds.bounds[words], kinds.lengths[words]
+
+
+def _latest(grams: np.ndarray, n: np.ndarray | int) -> np.ndarray:
     return grams & (2 ** (n * SYMBOL_BITS) - 1)
 
 

@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import Lists, Spans, Texts, bounds_of
 from halfstar.llm.batches import apply_kernel, slices, whole_text
-from halfstar.llm.deobfuscation import CharacterModel, fit_character_model, restore, restore_text
+from halfstar.llm.deobfuscation import (
+    CharacterModel,
+    Decoding,
+    fit_character_model,
+    restore,
+    restore_text,
+)
 from halfstar.llm.lasso import fit_lasso
 from halfstar.llm.sampling import MAX_TRAINING_ROWS, collect_sample, labelled_sample
 from halfstar.llm.trees import sigmoid
@@ -41,9 +47,10 @@ class ToxicityModel:
     cues: np.ndarray
     intercept: float
     weights: np.ndarray
+    decoding: Decoding = Decoding()
 
     def score(self, batch: pa.Array) -> pa.Array:
-        found = evidence(restore(batch, self.characters), self.cues)
+        found = evidence(restore(batch, self.characters, self.decoding), self.cues)
         sums = np.bincount(found.owners, self.weights[found.values], len(found))
         return pa.array(sigmoid(self.intercept + sums))
 
@@ -52,6 +59,7 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     *,
+    decoding: Decoding = Decoding(),
     max_cues: int = 1000,
     penalty: float = 0.005,
     max_rows: int = MAX_TRAINING_ROWS,
@@ -66,7 +74,7 @@ def fit_toxicity_model(
     """
     characters = fit_character_model(docs, text=text)
     sample = labelled_sample(docs, labels, label, max_rows, key, text).distinct()
-    sample = materialise(restore_text(sample, characters).drop("text"))
+    sample = materialise(restore_text(sample, characters, decoding=decoding).drop("text"))
     cues = _choose_cues(sample, max_cues)
 
     found = apply_kernel(lambda x: evidence(x, cues).to_arrow(), F.col("restored"), "ARRAY<BIGINT>")
@@ -75,7 +83,7 @@ def fit_toxicity_model(
     rows = found.owners[np.argsort(found.values, kind="stable")]
     holders = np.split(rows, np.cumsum(np.bincount(found.values, minlength=n_weights)))[:-1]
     fitted = fit_lasso(holders, table["label"].to_numpy(), penalty * len(table) ** 0.5)
-    return ToxicityModel(characters, cues, *fitted)
+    return ToxicityModel(characters, cues, *fitted, decoding)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text: str = "text") -> DataFrame:

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
-from itertools import groupby, product
+import base64
+import math
+from collections import Counter
+from itertools import count, groupby, product
 from random import Random
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from halfstar.llm import queries
+from halfstar.llm import queries, toxicity
 from halfstar.llm.corpus import read_corpus
 from halfstar.llm.deobfuscation import (
+    EXACT,
+    SPLIT,
     CharacterModel,
+    Decoding,
     fit_character_model,
     readings,
     restore,
@@ -36,6 +43,13 @@ DISGUISES = {
     "2024 555-0100": "2024 555-0100",
     " On  the\n": " on  the\n",
 }
+SPLIT_WORDS = {
+    "id iot": "idiot",
+    "st up id": "stupid",
+    "On the ST UP ID cl 0wn!": "on the stupid clown!",
+    "1d 10t": "idiot",
+    "wo rt hl es s": "worthless",
+}
 LABELLED = f"{DOCS}, toxic INT"
 
 
@@ -53,6 +67,10 @@ def model(docs):
     return fit_toxicity_model(docs, docs)
 
 
+def blob(random: Random, n_chars: int) -> str:
+    return base64.b64encode(random.randbytes(n_chars * 3 // 4)).decode()
+
+
 def reading_costs(word: str, model: CharacterModel) -> dict[str, float]:
     """By trying every path through the word's lattice."""
     runs = [(char, len(list(run))) for char, run in groupby(word)]
@@ -143,3 +161,73 @@ def test_the_query_is_accurate_on_held_out_documents(spark):
     rows = scored.join(read_corpus(spark, folder, "labels"), "doc_id").collect()
     assert np.mean([row.predicted for row in rows if row.toxic]) > 0.7
     assert np.mean([row.predicted for row in rows if not row.toxic]) < 0.03
+
+
+def test_split_words_are_joined_and_whole_ones_left_apart(model):
+    plain = prose(Random(5), 2000).lower() + " the idiot and the loser"
+    restored = restore(pa.array([*SPLIT_WORDS, plain, "id", "iot"]), model.characters).to_pylist()
+    assert restored == [*SPLIT_WORDS.values(), plain, "id", "iot"]
+
+
+def test_the_exact_setting_finds_the_cheapest_reading_of_a_whole_text(model):
+    random, fragments = Random(6), ["id", "iot", "st", "up", "the", "er", "los", "cl0", "wn"]
+    texts = [" ".join(random.choices(fragments, k=5)) for _ in range(40)]
+    restored = restore(pa.array(texts), model.characters, EXACT).to_pylist()
+    assert sum(best.count(" ") < 4 for best in restored) > 5
+    for text, best in zip(texts, restored):
+        costs = reading_costs(text.replace(" ", SPLIT), model.characters)
+        assert costs[best] == pytest.approx(min(costs.values()), abs=1e-4), text
+
+
+@pytest.mark.parametrize("beam", [5, 25, math.inf])
+def test_chunks_give_the_path_of_the_serial_decoder(model, beam):
+    random = Random(7)
+    texts = ["".join(random.choices("hheer10$3.-*id", k=n)) for n in (7, 14, 15, 300)]
+    texts += ["a" + "1." * 150, "idi" + ".," * 200 + "ot", "i d 1 0 t " * 40, blob(random, 400)]
+    serial = restore(pa.array(texts), model.characters, Decoding(beam, chunk_runs=10**9))
+    for chunk_runs in (1, 7, 64):
+        decoding = Decoding(beam, chunk_runs=chunk_runs)
+        assert restore(pa.array(texts), model.characters, decoding) == serial
+
+
+@pytest.mark.parametrize("kind", ["base64", "chinese", "periodic"])
+def test_a_megabyte_without_spaces_takes_few_array_steps(model, kind):
+    random, signs = Random(8), [*map(chr, range(0x4E00, 0x4F00)), *"，。" * 10]
+    texts = {
+        "base64": blob(random, 10**6),
+        "chinese": "".join(random.choices(signs, k=10**6 // 3)),
+        "periodic": "a1." * (10**6 // 3),
+    }
+    read, n_reads = CharacterModel.read, count()
+    with mock.patch.object(CharacterModel, "read", lambda *given: (next(n_reads), read(*given))[1]):
+        restored = restore(pa.array([f"{texts[kind]}?w0rthle$$"]), model.characters)
+    assert restored[0].as_py().endswith("worthless") and next(n_reads) < 20_000
+
+
+def test_cues_and_scores_equal_a_plain_count(spark):
+    def terms_of(word: str) -> list[str]:
+        return [word, *(f"{word[:n]}-" for n in range(3, min(9, len(word))))]
+
+    random, rows = Random(9), []
+    for n in range(200):
+        insults = random.choices([*INSULTS, "idiots"], k=random.randint(1, 3) * (n % 4 == 0))
+        rows.append((n, " ".join(words(random, 30) + insults), int(n % 4 == 0)))
+    held = [Counter(t for word in text.split() for t in terms_of(word)) for _, text, _ in rows]
+    toxic, anywhere = (Counter(term for bag in bags for term in bag) for bags in (held[::4], held))
+    cues = {term for term, n in toxic.items() if n > 1 and n / 50 >= 4 * (anywhere[term] - n) / 150}
+
+    labelled = frame_of(spark, rows, LABELLED)
+    model = fit_toxicity_model(labelled, labelled)
+    vocabulary = sorted({word for _, text, _ in rows for word in text.split()})
+    _, hashes = toxicity._terms(pa.array(vocabulary))
+    names = {h: t for word, own in zip(vocabulary, hashes) for t, h in zip(terms_of(word), own)}
+    weights = dict(zip(map(names.get, model.cues), model.weights.reshape(-1, 3)))
+    assert weights.keys() == cues
+
+    texts = [text for _, text, _ in rows[:20]] + ["idiot clown clown" + " the" * 700]
+    for text, score in zip(texts, model.score(pa.array(texts)).to_pylist()):
+        margin, n_words = model.intercept, len(text.split())
+        for term, n in Counter(t for word in text.split() for t in terms_of(word)).items():
+            is_dense = 500 * n >= n_words
+            margin += weights.get(term, np.zeros(3)) @ [1, is_dense, is_dense and n > 1]
+        assert score == pytest.approx(1 / (1 + math.exp(-margin)))
