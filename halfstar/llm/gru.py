@@ -1,12 +1,14 @@
 """A bidirectional gated recurrent network (Cho et al., 2014) that labels every byte of a window.
 
 Windows are the columns of a `(time, window)` matrix of bytes, filled up with `PAD`. Both directions
-advance in the same array operations; the second simply reads the rows in reverse.
+advance in the same array operations; the second simply reads the rows in reverse. States are arrays
+by direction, window and unit. A direction enters a window in a given state, by default zero.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections import deque
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -59,13 +61,28 @@ class Network(NamedTuple):
 
     def label(self, windows: np.ndarray) -> np.ndarray:
         """The chance of each label, by time, label and window; all zero at padding."""
-        return self._chances(windows, (step.state for step in self._steps(windows)))
-
-    def gradient(self, windows: np.ndarray, labels: np.ndarray) -> Network:
+        return self.read(windows)[0]
+
+    def read(
+        self, windows: np.ndarray, entering: np.ndarray | float = 0
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The chances of `label`, and the states in which the directions leave the windows."""
+        votes = []
+        for step in self._steps(windows, entering):
+            votes.append(self.outputs @ step.state.swapaxes(1, 2))
+        return self._chances(windows, np.stack(votes)), step.state
+
+    def leaving(self, windows: np.ndarray, n_bytes: int) -> np.ndarray:
+        """The states of directions that read only the last `n_bytes` of their way."""
+        return deque(self._steps(windows, 0, len(windows) - n_bytes), maxlen=1).pop().state
+
+    def gradient(
+        self, windows: np.ndarray, labels: np.ndarray, entering: np.ndarray | float = 0
+    ) -> Network:
         """Of the mean log loss per byte, by backpropagation through time. One label per window."""
-        steps = list(self._steps(windows))
+        steps = list(self._steps(windows, entering))
         states = np.stack([step.state for step in steps])
-        errors = self._chances(windows, iter(states))
+        errors = self._chances(windows, self.outputs @ states.swapaxes(2, 3))
         errors[:, labels, np.arange(len(labels))] -= windows != PAD
         errors /= max(1, np.count_nonzero(windows != PAD))
         both = np.stack([errors, errors[::-1]], axis=1)
@@ -85,7 +102,7 @@ class Network(NamedTuple):
             carried = to_state * step.keep + (to_products @ backwards).sum(axis=0)
 
         n_units = states.shape[-1]
-        cells = self._input_rows(windows)[..., None] * n_units + np.arange(n_units)
+        cells = np.stack([*self._input_rows(windows)])[..., None] * n_units + np.arange(n_units)
         by_symbol = np.bincount(cells.ravel(), to_inputs.ravel(), self.inputs.size)
         return Network(
             by_symbol.reshape(self.inputs.shape).astype(states.dtype),
@@ -94,15 +111,18 @@ class Network(NamedTuple):
             errors.sum(axis=(0, 2)),
         )
 
-    def _input_rows(self, windows: np.ndarray) -> np.ndarray:
-        """By time, gate, direction and window: the row of `inputs` that the symbol selects."""
-        both = np.stack([windows, windows[::-1]], axis=1)
-        return both[:, None] + N_SYMBOLS * np.arange(6).reshape(3, 2, 1)
+    def _input_rows(self, windows: np.ndarray, n_skipped: int = 0) -> Iterator[np.ndarray]:
+        """For each time, by gate, direction and window: the row of `inputs` that the byte selects."""
+        firsts = N_SYMBOLS * np.arange(6).reshape(3, 2, 1)
+        both = np.stack([windows[n_skipped:], windows[::-1][n_skipped:]], axis=1)
+        return (firsts + symbols for symbols in both)
 
-    def _steps(self, windows: np.ndarray) -> Iterator[_Step]:
+    def _steps(
+        self, windows: np.ndarray, entering: np.ndarray | float, n_skipped: int = 0
+    ) -> Iterator[_Step]:
         table = self.inputs.reshape(6 * N_SYMBOLS, -1)
-        state = np.zeros((2, windows.shape[1], table.shape[1]), table.dtype)
-        for rows in self._input_rows(windows):
+        state = np.full((2, windows.shape[1], table.shape[1]), entering, table.dtype)
+        for rows in self._input_rows(windows, n_skipped):
             before, sums, products = state, table.take(rows, axis=0), state @ self.recurrent
             # (1 + tanh x) / 2 is the logistic function of 2x, and much faster to compute.
             gates, proposal = sums[:2], sums[2]
@@ -118,8 +138,7 @@ class Network(NamedTuple):
             state += proposal
             yield _Step(keep, reset, proposal, products[2], before, state)
 
-    def _chances(self, windows: np.ndarray, states: Iterator[np.ndarray]) -> np.ndarray:
-        votes = np.stack([self.outputs @ state.swapaxes(1, 2) for state in states])
+    def _chances(self, windows: np.ndarray, votes: np.ndarray) -> np.ndarray:
         odds = votes[:, 0] + votes[::-1, 1] + self.bias[:, None]
         odds -= odds.max(axis=1, keepdims=True)
         np.exp(odds, out=odds)
@@ -127,16 +146,18 @@ class Network(NamedTuple):
         return odds
 
 
-def train(
-    network: Network,
-    draw_batch: Callable[[], tuple[np.ndarray, np.ndarray]],
-    n_steps: int,
-    rate: float,
-) -> None:
-    """Improve the network in place with Adam, at a rate that falls to zero."""
+def train(network: Network, batches: Sequence[tuple[np.ndarray, np.ndarray]], rate: float) -> None:
+    """Improve the network in place with Adam, at a rate that falls to zero.
+
+    A batch has windows and their labels. Every other window is entered in the state that one of the
+    batch before left, often of another label. So the network learns to follow a change of label.
+    """
     means, scales = ([np.zeros_like(weights) for weights in network] for _ in range(2))
-    for step in range(1, n_steps + 1):
-        gradient = network.gradient(*draw_batch())
+    n_steps, entering = len(batches), 0
+    for step, (windows, labels) in enumerate(batches, 1):
+        gradient = network.gradient(windows, labels, entering)
+        entering = network.leaving(windows, len(windows))
+        entering[:, ::2] = 0
         length = max(1.0, sum(float((part**2).sum()) for part in gradient) ** 0.5)
         correction = (1 - SCALE_MOMENTUM**step) ** 0.5 / (1 - MOMENTUM**step)
         pace = rate * correction * min(1, 2 * (1 - (step - 1) / n_steps))

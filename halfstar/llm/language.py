@@ -1,12 +1,16 @@
 """Language identification by a recurrent network over bytes.
 
-A text is cut into consecutive windows, so that short and very long texts fill the same matrices.
-The network reads each window in both directions and labels every byte. The chances of all bytes
+The network reads a whole text in both directions and labels every byte. The chances of all bytes
 are averaged, so a text in two languages shows the share of each.
+
+Texts are cut into windows that are read side by side, so that short and very long ones fill the
+same matrices. The states cross the cuts: they are first guessed from the bytes beside each cut, and
+a window is read again until it was entered in the states in which its neighbours were left.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,13 +24,17 @@ from halfstar.llm.gru import PAD, Network, train
 from halfstar.llm.sampling import MAX_TRAINING_ROWS, collect_sample, ticket
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 512
 WINDOWS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
 class LanguageSettings:
-    """`n_units` is per direction, and `window` in bytes. Many languages need more units."""
+    """`n_units` is per direction; many languages need more. The three lengths are in bytes.
+
+    Errors are propagated back through `window`. A text is labelled in windows of `reading_window`,
+    whose states are guessed from `warm_up` and must meet within `tolerance`. At a tolerance of 0,
+    those two lengths affect the speed alone.
+    """
 
     n_units: int = 8
     window: int = 64
@@ -34,25 +42,43 @@ class LanguageSettings:
     windows_per_step: int = 48
     rate: float = 0.04
     seed: int = 1
+    reading_window: int = 512
+    warm_up: int = 96
+    tolerance: float = 0.05
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     languages: tuple[str, ...]
     network: Network
-    window: int
+    settings: LanguageSettings
 
     def chances(self, texts: Texts) -> np.ndarray:
         """By text and language, the mean chance over all its bytes; zeros for an empty text."""
-        n_windows = -(-texts.lengths // self.window)
-        owners = np.repeat(np.arange(len(texts)), n_windows)
-        offsets = self.window * ranges(0, n_windows)
-        sums = np.zeros((len(texts), len(self.languages)))
-        for first in range(0, len(owners), WINDOWS_AT_ONCE):
-            part = slice(first, first + WINDOWS_AT_ONCE)
-            windows = _windows(texts, owners[part], offsets[part], self.window)
-            np.add.at(sums, owners[part], self.network.label(windows).sum(axis=0, dtype=float).T)
-        return np.minimum(sums / np.maximum(texts.lengths, 1)[:, None], 1)
+        width, network = self.settings.reading_window, self.network
+        n_windows = -(-texts.lengths // width)
+        owners, offsets = np.repeat(np.arange(len(texts)), n_windows), width * ranges(0, n_windows)
+        entered, left = np.zeros((2, 2, len(owners), self.settings.n_units), network.inputs.dtype)
+        sums, stale = np.zeros((len(owners), len(self.languages))), np.arange(len(owners))
+
+        def batches(chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for first in range(0, len(chosen), WINDOWS_AT_ONCE):
+                some = chosen[first : first + WINDOWS_AT_ONCE]
+                yield some, _windows(texts, owners[some], offsets[some], width)
+
+        for some, windows in batches(stale):
+            left[:, some] = network.leaving(windows, min(width, self.settings.warm_up))
+        due = _handed_on(left, offsets)
+        while len(stale):
+            for some, windows in batches(stale):
+                chances, left[:, some] = network.read(windows, due[:, some])
+                sums[some], entered[:, some] = chances.sum(axis=0, dtype=float).T, due[:, some]
+            due = _handed_on(left, offsets)
+            stale = np.flatnonzero(abs(due - entered).max(axis=(0, 2)) > self.settings.tolerance)
+
+        totals = np.zeros((len(texts), len(self.languages)))
+        np.add.at(totals, owners, sums)
+        return np.minimum(totals / np.maximum(texts.lengths, 1)[:, None], 1)
 
 
 def fit_language_model(
@@ -60,31 +86,29 @@ def fit_language_model(
     *,
     settings: LanguageSettings = LanguageSettings(),
     max_rows: int = MAX_TRAINING_ROWS,
-    excerpt_chars: int = 512,
     lang: str = "lang",
     text: str = "text",
 ) -> LanguageModel:
     """Train on at most `max_rows` documents, shared out evenly among the languages.
 
-    Each gives one excerpt of up to `excerpt_chars` characters, from anywhere in its text. Rows
-    without a language or a letter are ignored. A model that has seen none answers `und`.
+    Every step draws its windows afresh from anywhere in their whole texts. Rows without a language
+    or a letter are ignored, and a repeated one counts once. A model that has seen none answers
+    `und`. There must not be more languages than `max_rows`.
     """
-    labelled = docs.select(F.col(lang), whole_text(text)).toDF("lang", "text")
-    sample = _excerpts(labelled, max_rows, excerpt_chars)
+    texts = docs.select(F.col(lang), whole_text(text)).toDF("lang", "text")
+    drawn = _drawn_evenly(texts.where("lang IS NOT NULL"), max_rows)
+    sample = collect_sample(drawn.selectExpr("lang", "row", "octet_length(text) AS size"), max_rows)
+    sample = sample.sort_by("lang")
     languages, counts = np.unique(sample["lang"].to_pylist(), return_counts=True)
     random = np.random.default_rng(settings.seed)
     network = Network.start(settings.n_units, len(languages), random)
-    texts, firsts = Texts.of(sample["text"].combine_chunks()), bounds_of(counts)
-
-    def draw_batch() -> tuple[np.ndarray, np.ndarray]:
-        labels = random.integers(len(languages), size=settings.windows_per_step)
-        owners = firsts[labels] + random.integers(counts[labels])
-        offsets = random.integers(texts.lengths[owners])
-        return _windows(texts, owners, offsets, settings.window), labels
-
     if len(languages) > 1:
-        train(network, draw_batch, settings.n_steps, settings.rate)
-    return LanguageModel(tuple(languages.tolist()), network, settings.window)
+        labels = random.integers(len(languages), size=(settings.n_steps, settings.windows_per_step))
+        rows = sample.take((bounds_of(counts)[labels] + random.integers(counts[labels])).ravel())
+        offsets = random.integers(rows["size"].to_numpy())
+        windows = _fetch_windows(drawn, rows["row"], offsets, settings.window)
+        train(network, list(zip(np.hsplit(windows, len(labels)), labels)), settings.rate)
+    return LanguageModel(tuple(languages.tolist()), network, settings)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, *, text: str = "text") -> DataFrame:
@@ -113,21 +137,36 @@ def _has_letter(text: str) -> Column:
     return F.col(text).rlike(r"\p{L}")
 
 
-def _excerpts(docs: DataFrame, max_rows: int, n_chars: int) -> pa.Table:
-    """`(lang, text)`, sorted by language."""
-    docs = docs.where("lang IS NOT NULL")
-    counts = docs.groupBy("lang").count().limit(MAX_LANGUAGES + 1).toArrow()
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"the documents name more than {MAX_LANGUAGES} languages")
+def _drawn_evenly(docs: DataFrame, max_rows: int) -> DataFrame:
+    """About `max_rows` documents, with the hash `row` of their text."""
+    counts = docs.groupBy("lang").count().limit(max_rows + 1).toArrow()
+    if len(counts) > max_rows:
+        raise ValueError("max_rows leaves no room for one document of each language")
     quota = max_rows / max(1, len(counts))
-    room = F.greatest(F.length("text") - n_chars, F.lit(0))
-    start = 1 + (ticket("lang", "text") * room).cast("int")
-    drawn = (
+    return (
         docs.join(F.broadcast(docs.sparkSession.createDataFrame(counts)), "lang")
         .where((ticket("text") * F.col("count") < quota) & _has_letter("text"))
-        .select("lang", F.substring("text", start, n_chars).alias("text"))
+        .withColumn("row", F.xxhash64("text"))
     )
-    return collect_sample(drawn, max_rows).sort_by("lang")
+
+
+def _fetch_windows(docs: DataFrame, rows: pa.Array, offsets: np.ndarray, width: int) -> np.ndarray:
+    """Like `_windows`. They are cut where the texts lie, so no whole text comes to this process."""
+    wanted = pa.table({"number": np.arange(len(rows)), "row": rows, "offset": offsets})
+    found = (
+        docs.join(F.broadcast(docs.sparkSession.createDataFrame(wanted)), "row")
+        .groupBy("number")
+        .agg(F.expr(f"min(substring(binary(text), offset + 1, {width})) AS bytes"))
+    )
+    cut = Texts.of(found.toArrow().sort_by("number")["bytes"].combine_chunks())
+    return _windows(cut, np.arange(len(cut)), np.zeros_like(offsets), width)
+
+
+def _handed_on(left: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The states in which windows are to be entered, given those in which they were left."""
+    due, later = np.zeros_like(left), np.flatnonzero(offsets)
+    due[0, later], due[1, later - 1] = left[0, later - 1], left[1, later]
+    return due
 
 
 def _windows(texts: Texts, owners: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import zlib
+from dataclasses import replace
 from random import Random
 
 import numpy as np
@@ -11,7 +12,12 @@ from halfstar.llm import queries
 from halfstar.llm.arrays import Texts
 from halfstar.llm.corpus import read_corpus
 from halfstar.llm.gru import PAD, Network
-from halfstar.llm.language import LanguageSettings, fit_language_model, identify_language
+from halfstar.llm.language import (
+    LanguageModel,
+    LanguageSettings,
+    fit_language_model,
+    identify_language,
+)
 from tests.llm.corpora import DOCS, SYLLABLES, odd_docs, prose, write_corpus
 from tests.support import data_folder, frame_of
 
@@ -64,6 +70,59 @@ def test_chances_show_the_share_of_each_language_in_the_whole_text(model):
     assert mixed == pytest.approx([share, 1 - share, 0], abs=0.05)
 
 
+def chances_by_plain_loop(network: Network, text: str) -> np.ndarray:
+    """One pass over all bytes in each direction, and the mean of the chances at every byte."""
+
+    def votes(direction: int, data: bytes) -> np.ndarray:
+        state, states = np.zeros(network.outputs.shape[-1]), []
+        for byte in data:
+            given, recalled = network.inputs[:, direction, byte], state @ network.recurrent[:, direction]
+            keep, reset = 1 / (1 + np.exp(-2 * (given[:2] + recalled[:2])))
+            state = keep * state + (1 - keep) * np.tanh(given[2] + reset * recalled[2])
+            states.append(state)
+        return states @ network.outputs[direction].T
+
+    odds = np.exp(votes(0, text.encode()) + votes(1, text.encode()[::-1])[::-1] + network.bias)
+    return (odds / odds.sum(axis=1, keepdims=True)).mean(axis=0)
+
+
+@pytest.mark.parametrize(
+    ("reading", "error"), [({}, 2e-3), ({"reading_window": 7, "warm_up": 1, "tolerance": 0}, 1e-5)]
+)
+def test_windows_give_the_chances_of_one_pass_over_the_whole_text(model, reading, error):
+    random = Random(3)
+    mixed = " ".join(prose(random, 8, lang) for lang in random.choices(list(SYLLABLES), k=40))
+    texts = ["x", "seven b", mixed, prose(random, 300, "bb"), "0" * 1024]
+    windowed = replace(model, settings=replace(model.settings, **reading))
+    expected = [chances_by_plain_loop(model.network, text) for text in texts]
+    np.testing.assert_allclose(windowed.chances(Texts.of(pa.array(texts))), expected, atol=error)
+
+
+def test_a_state_that_is_never_forgotten_reaches_the_end_of_the_text():
+    network = Network.start(8, 2, np.random.default_rng(4))
+    network.inputs[0, :, ord(" ")] = 100
+    texts = ["a" + " " * 3000, "b" + " " * 3000]
+    model = LanguageModel(("aa", "bb"), network, LanguageSettings())
+    expected = [chances_by_plain_loop(network, text) for text in texts]
+    assert abs(expected[0] - expected[1]).max() > 1e-3
+    np.testing.assert_allclose(model.chances(Texts.of(pa.array(texts))), expected, atol=1e-5)
+
+
+def test_training_sees_every_part_of_a_long_document(spark):
+    parts = {"aa": ["ab", "cd", "ef"], "bb": ["gh", "ij", "kl"]}
+    rows = [(1, "".join(part * 5000 for part in own), lang) for lang, own in parts.items()]
+    model = fit_language_model(frame_of(spark, rows, LABELLED), settings=LanguageSettings(n_steps=40))
+    chances = model.chances(Texts.of(pa.array([part * 20 for part in parts["aa"] + parts["bb"]])))
+    assert chances[:3, 0].min() > 0.9 and chances[3:, 1].min() > 0.9
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark, model):
+    undecided = model.network._replace(outputs=0 * model.network.outputs, bias=np.float32([0, 1, 1]))
+    docs = frame_of(spark, [(1, "text")], DOCS)
+    row = identify_language(docs, replace(model, network=undecided)).first()
+    assert row.lang_pred == "bb" and row.chances[1] == row.chances[2] == row.score
+
+
 def test_odd_rows(spark, model):
     docs = odd_docs(spark, "lang_pred", "score", "chances")
     result = identify_language(docs, model)
