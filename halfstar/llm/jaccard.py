@@ -26,7 +26,7 @@ from halfstar.llm.graph import DIGEST, copy_classes, digest_of, label_members
 from halfstar.llm.overlaps import GROUPED_SCHEMA, is_enough, link_tile, split_chunk
 from halfstar.llm.shingles import n_shingles, private_shingles, shingles
 from halfstar.llm.tiles import TILE, with_tiles
-from halfstar.operators.lookup import Lookup
+from halfstar.operators.lookup import Lookup, spread_join
 from halfstar.storage.scratch import materialise
 
 SKETCH_TOKENS = 9
@@ -82,7 +82,8 @@ def drop_near_duplicates(docs: DataFrame, *, key: str = "doc_id", **options) ->
     """The documents with one row left of each component of `similar_texts`: that of least id.
 
     Of several rows with that id, the one with the smallest hash stays. Rows with a null id all
-    stay. All columns pass through unchanged.
+    stay, and so do null and wordless texts. Long texts count whole, and a tie with the threshold
+    links. An empty table stays empty. All columns pass through unchanged.
     """
     stays = (F.min("component_id") == F.col("id")).cast("int").alias("stays")
     components = similar_texts(docs, key=key, **options).withColumnRenamed(key, "id")
@@ -186,21 +187,22 @@ def _probes(sets: DataFrame, cells: DataFrame, least: Fraction) -> DataFrame:
     occur in a second group at all. It reads more than it can afford to miss, so a group with none
     of them is out without being touched, and the long columns of common tokens stay unread.
     """
-    columns = materialise(
+    columns = (
         cells.groupBy("token")
-        .agg(F.count("*").alias("n"), F.expr("min(group) < max(group)").alias("is_shared"))
+        .agg(F.count("*").alias("n_cells"), F.expr("min(group) < max(group)").alias("is_shared"))
         .where("is_shared")
         .drop("is_shared")
     )
     p, q = least.as_integer_ratio()
     may_miss = F.expr(f"size(shared) - (2 * {p} * size + {p + q - 1}) DIV {p + q}")
     levels = F.sequence(_level("size"), _level(F.expr(f"size * {q} DIV {p}")))
+    queries = sets.withColumnRenamed("group", "own_group")
+    tokens = queries.select(*QUERY_COLUMNS, F.explode("tokens").alias("token"))
     return (
-        sets.withColumnRenamed("group", "own_group")
-        .select(*QUERY_COLUMNS, F.explode("tokens").alias("token"))
-        .join(columns, "token")
+        spread_join(tokens, columns, ["token"], "node")
+        .where("n_cells IS NOT NULL")
         .groupBy(*QUERY_COLUMNS)
-        .agg(F.sort_array(F.collect_list(F.struct("n", "token")))["token"].alias("shared"))
+        .agg(F.sort_array(F.collect_list(F.struct("n_cells", "token")))["token"].alias("shared"))
         .where(may_miss >= 0)
         .withColumn("probes", F.slice("shared", 1, (may_miss + 1 + SPARE_PROBES).cast("int")))
         .withColumn("n_assumed", F.expr("size(shared) - size(probes)"))
@@ -213,13 +215,16 @@ def _qualifying_groups(sets: DataFrame, groups: DataFrame, least: Fraction) -> D
     """Each query with the other groups that may hold a partner at least as large as itself."""
     # A group of several chunks may have a cell more than once.
     cells = sets.select(F.explode("added").alias("token"), _level("size"), "group")
-    return (
+    bounds = materialise(
         _probes(sets, cells, least)
         .join(cells.distinct(), ["token", "level"])
         .where("group != own_group")
         .groupBy(*QUERY_COLUMNS, "group")
         .agg((F.count("*") + F.max("n_assumed")).alias("bound"))
-        .join(groups, "group")
+        .where(is_enough(F.col("bound"), 2 * F.col("size"), least))
+    )
+    return (
+        spread_join(bounds, groups.drop("n"), ["group"], "node")
         .where("last > struct(size, node)")
         .where(is_enough(F.col("bound"), F.expr("size + greatest(size, least_size)"), least))
         .select("node", "size", "root", "group", "weight", "connected", "group_root")
@@ -234,18 +239,20 @@ def _open_groups(
 
     # One link into a connected group is enough, so a large one is first tried at its anchor.
     overlap = F.size(F.array_intersect("tokens", "anchor_tokens")).cast("bigint")
+    to_large = visits.where(F.col("connected") & (F.col("weight") > chunk_weight))
     settled = materialise(
-        visits.where(F.col("connected") & (F.col("weight") > chunk_weight))
-        .join(tokens.toDF("group", "anchor_tokens"), "group")
+        spread_join(to_large, tokens.toDF("group", "anchor_tokens"), ["group"], "node")
         .join(tokens, "node")
         .where(is_enough(overlap, F.col("size") + F.size("anchor_tokens"), least))
         .select("root", "group", "group_root")
         .distinct()
     )
 
-    guests = visits.join(settled, ["root", "group"], "anti").withColumn("is_host", F.lit(False))
-    visited = guests.select("group").distinct()
-    hosts = sets.join(visited, "group", "semi").withColumn("is_host", F.lit(True))
+    marks = settled.selectExpr("root", "group", "true AS is_settled")
+    guests = spread_join(visits, marks, ["root", "group"], "node").where("is_settled IS NULL")
+    guests = guests.withColumn("is_host", F.lit(False))
+    visited = guests.selectExpr("group", "true AS is_host").distinct()
+    hosts = spread_join(sets, visited, ["group"], "node").where("is_host")
     columns = ("group", "is_host", "node", "size", "root")
     entries = materialise(guests.select(*columns).union(hosts.select(*columns)))
     opened = (
