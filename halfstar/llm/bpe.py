@@ -234,8 +234,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -> Da
 def decode(docs: DataFrame, vocabulary: Vocabulary, *, ids: str = "ids") -> DataFrame:
     """Add `decoded`, the bytes that the ids spell; part of a text need not be valid UTF-8.
 
-    A null list gives no bytes, and a list with a null or unknown id gives null. A column named
-    `decoded` is replaced.
+    A null list gives no bytes, and a list with a null or unknown id gives null. Long lists are
+    decoded whole, and nothing can tie. Repeated rows stay repeated and an empty table stays empty.
+    A column named `decoded` is replaced; all others pass through.
     """
     return docs.withColumn("decoded", decoded_bytes(ids, vocabulary))
 

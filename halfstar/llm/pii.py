@@ -127,7 +127,9 @@ def find_pii(
 def redact_pii(docs: DataFrame, model: PiiModel, *, text: str = "text", **options) -> DataFrame:
     """The same rows and columns, with each span of `find_pii` in the text replaced by `[KIND]`.
 
-    Overlapping spans are replaced together. A text without spans, or a null one, stays as it is.
+    Spans that overlap or tie are replaced together. A text that is null, empty or without spans
+    stays as it is, and long ones are searched whole. Repeated rows stay repeated, an empty table
+    stays empty, and no column is added or lost, whatever its name.
     """
     wrapped = docs.select(F.struct("*").alias("row"), F.make_valid_utf8(text).alias("text"))
     redacted = F.expr(let(replaced("body", "found"), body="text", found="spans"))

@@ -148,6 +148,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     A revisit is joined to the response with its digest. It gets that one's payload, if payloads
     were read, and its page id as `refers_to`; all stay null if the response is missing. `records`
     is read twice, so store it first.
+
+    Of several responses with a digest, that of the least page id counts, and then the earliest.
+    Repeated records each get a row, an empty table gives none, and payloads may be of any size.
     """
     filled = [name for name in ("payload_bytes", "payload") if name in records.columns]
     revisits = records.where("record_type = 'revisit'")

@@ -1,7 +1,10 @@
 from __future__ import annotations
 
+import math
 import re
+import zlib
 from collections import Counter
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -18,7 +21,7 @@ from halfstar.llm.quality_rules import apply_quality_rules, fit_quality_trees
 from halfstar.llm.sampling import labelled_sample
 from halfstar.llm.statistics import COUNTS, FEATURES, measure
 from halfstar.llm.trees import Boosting, fit_forest, sigmoid
-from tests.llm.corpora import DOCS, graded, odd_docs, odd_rows
+from tests.llm.corpora import DOCS, graded, odd_docs, odd_rows, write_corpus
 from tests.support import data_folder, frame_of, plan_of, rows_of
 
 LABELLED = f"{DOCS}, quality INT"
@@ -36,6 +39,28 @@ def plain_counts(text: str | None) -> tuple[int, ...]:
     return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def plain_features(text: str | None) -> dict[str, float]:
+    n_words, n_chars, n_symbols, n_dup_lines, n_repeated = plain_counts(text)
+    data = (text or "").encode()
+    words, lines = data.split(), [line for line in data.split(b"\n") if line.strip()]
+    ratios = {
+        "mean_word_length": (n_chars, n_words),
+        "words_per_line": (n_words, len(lines)),
+        "symbol_share": (n_symbols, n_chars),
+        "upper_share": (len(re.findall(b"[A-Z]", data)), n_chars),
+        "digit_share": (len(re.findall(b"[0-9]", data)), n_chars),
+        "punctuation_share": (len(re.findall(b"[.,;:!?]", data)), n_chars),
+        "short_word_share": (sum(len(word) < 4 for word in words), n_words),
+        "distinct_word_share": (len(set(words)), n_words),
+        "stutter_share": (sum(a == b for a, b in pairwise(words)), n_words),
+        "repeat_share": (n_repeated, n_words),
+        "dup_line_share": (n_dup_lines, len(lines)),
+        "ended_line_share": (sum(line.strip()[-1] in b".!?\"'" for line in lines), len(lines)),
+    }
+    shares = {name: part / max(whole, 1) for name, (part, whole) in ratios.items()}
+    return {"log_words": math.log1p(n_words)} | shares
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     rows = [*graded(Random(1), 300), (300, None, 0), (301, "text", None), (None, "text", 1)]
@@ -59,6 +84,41 @@ def test_counts_equal_plain_python(texts):
     assert list(zip(*(measured[name] for name in COUNTS))) == list(map(plain_counts, texts))
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, "Z9.", "?' "])).map("".join), max_size=4))
+def test_features_equal_plain_python(texts):
+    measured = measure(pa.array(texts, pa.string()))
+    for row, text in enumerate(texts):
+        assert {name: measured[name][row] for name in FEATURES} == pytest.approx(plain_features(text))
+
+
+def test_verdicts_equal_a_plain_walk_down_the_trees(spark, forest):
+    rows = [row[:2] for row in graded(Random(3), 60)] + odd_rows()
+    for row in apply_quality_rules(frame_of(spark, rows, DOCS), forest).collect():
+        features, margin = plain_features(row.text), forest.base
+        for node in forest.roots:
+            while forest.left[node] != node:
+                is_above = features[FEATURES[forest.feature[node]]] > forest.threshold[node]
+                node = (forest.right if is_above else forest.left)[node]
+            margin += forest.value[node]
+        assert row.score == pytest.approx(1 / (1 + math.exp(-margin)))
+        assert row.kept == (margin >= 0 and not row.base_failed)
+
+
+@pytest.mark.parametrize("query", [queries.quality_scores, queries.toxicity_scores])
+def test_held_out_labels_change_no_score(spark, tmp_path_factory, query):
+    rows = graded(Random(4), 120)
+    texts = [(key, text + " rubbish" * (1 - good), "aa", "web", 0) for key, text, good in rows]
+
+    def scores(flipped_fold: int | None) -> list[tuple]:
+        marks = [(key, good ^ (zlib.crc32(b"%d" % key) % 5 == flipped_fold)) for key, _, good in rows]
+        labels = [(key, good, 1 - good) for key, good in marks]
+        folder = write_corpus(tmp_path_factory.mktemp("corpus"), documents=texts, labels=labels)
+        return rows_of(query(spark, folder))
+
+    assert scores(flipped_fold=0) == scores(flipped_fold=None) != scores(flipped_fold=1)
+
+
 def test_constraints_hold_even_where_the_labels_disagree():
     random = np.random.default_rng(1)
     matrix = random.random((2000, 3))
@@ -110,7 +170,7 @@ def test_the_sample_is_bounded_and_ignores_partitioning(docs):
 def test_compiled_rules_are_few_and_mean_what_they_say(spark, rules):
     rows = graded(Random(2), 200)
     scored = score_quality(frame_of(spark, rows, LABELLED).coalesce(1), rules)
-    measured = measure(pa.array([text for _, text, _ in rows]))
+    measured = pa.Table.from_pylist([plain_features(text) for _, text, _ in rows]).to_pandas()
     margins = np.full(len(rows), rules.intercept)
     for rule, weight in rules.weights.items():
         outcomes = [(measured[FEATURES[f]] > threshold) == above for f, above, threshold in rule]
