@@ -85,7 +85,9 @@ def best_matches(
     return ids, np.where(scores >= floors[:, None], scores, NO_SCORE)
 
 
-def inner_products(queries: Points, rows: np.ndarray, points: Points, own: np.ndarray) -> np.ndarray:
+def inner_products(
+    queries: Points, rows: np.ndarray, points: Points, own: np.ndarray
+) -> np.ndarray:
     """Exact. Doubles multiply far faster than integers, and serve while no sum can be rounded."""
     fits = queries.squares[rows].max() * points.squares[own].max() < EXACT_IN_DOUBLES**2
     kind = np.float64 if fits else np.int64

@@ -12,7 +12,9 @@ ROUNDS = 3
 MIN_SHARE_OF_BEST = 1 / 8
 
 
-def settle_claims(hits: DataFrame, sizes: DataFrame, window: int, rounds: int = ROUNDS) -> DataFrame:
+def settle_claims(
+    hits: DataFrame, sizes: DataFrame, window: int, rounds: int = ROUNDS
+) -> DataFrame:
     """`(seed, doc, score, offset, size)`: the hits that are drawn, each document at most once.
 
     `sizes` gives the `size` of each `item`: a seed's tokens so far, or what a document would add.
@@ -37,4 +39,5 @@ def settle_claims(hits: DataFrame, sizes: DataFrame, window: int, rounds: int =
     for _ in range(rounds):
         claims = claims.withColumn("offset", offset).withColumn("winner", winner)
         claims = claims.where("winner IS NULL OR winner = seed")
-    return claims.where("winner = seed").select("seed", "doc", "score", offset.alias("offset"), "size")
+    drawn = claims.where("winner = seed")
+    return drawn.select("seed", "doc", "score", offset.alias("offset"), "size")

@@ -307,7 +307,8 @@ def _restore_words(words: pa.Array, model: CharacterModel, decoding: Decoding) -
     begins = np.append(changes(chars.values), True)
     begins[chars.bounds] = True
     cuts = np.flatnonzero(begins)
-    points, lengths, bounds = chars.values[cuts[:-1]], np.diff(cuts), cuts.searchsorted(chars.bounds)
+    points, lengths = chars.values[cuts[:-1]], np.diff(cuts)
+    bounds = np.searchsorted(cuts, chars.bounds)
     fragments = Lists(points, np.sort(np.append(bounds, np.flatnonzero(points == ord(SPLIT)))))
     letterless = np.repeat(fragments.count(_by_char(points, _is_letter)) == 0, fragments.lengths)
     coded = pa.array(8 * points + 2 * np.minimum(lengths, 3) + letterless).dictionary_encode()

@@ -112,7 +112,7 @@ class Network(NamedTuple):
         )
 
     def _input_rows(self, windows: np.ndarray, n_skipped: int = 0) -> Iterator[np.ndarray]:
-        """For each time, by gate, direction and window: the row of `inputs` that the byte selects."""
+        """For each time, by gate, direction and window: the byte's row of `inputs`."""
         firsts = N_SYMBOLS * np.arange(6).reshape(3, 2, 1)
         both = np.stack([windows[n_skipped:], windows[::-1][n_skipped:]], axis=1)
         return (firsts + symbols for symbols in both)

@@ -82,7 +82,7 @@ class LexicalIndex:
         return best.select("query", "rank", "id", "score").toDF(key, "rank", "doc_id", "score")
 
     def _visits(self, asked: DataFrame, n_batches: int) -> DataFrame:
-        """The rows that each `batch` needs, with a term's `weight` and the `queries` that have it."""
+        """The rows that each `batch` needs, with a term's `weight` and its `queries`."""
         lists = Lookup.of_keys(asked, ["term"]).join(self.rows, how="semi")
         odds = (2 * self.n_docs + 2) / (2 * F.sum("n_holders") + 1)
         weights = lists.groupBy("term").agg(F.floor(1000 * F.ln(odds)).alias("weight"))
@@ -91,7 +91,8 @@ class LexicalIndex:
         wanted = Lookup.store(wanted.join(weights, "term"), ["term", "batch"])
 
         every_batch = F.explode(F.sequence(F.lit(0), F.lit(n_batches - 1)))
-        found = wanted.join(lists.withColumn("batch", every_batch), "weight", "queries", how="inner")
+        offered = lists.withColumn("batch", every_batch)
+        found = wanted.join(offered, "weight", "queries", how="inner")
         documents = self.rows.where("term IS NULL").withColumn("batch", every_batch)
         return found.unionByName(documents, allowMissingColumns=True)
 
@@ -131,7 +132,8 @@ def build_lexical_index(
             ids = pa.ListArray.from_arrays([0, len(shard)], shard["id"].combine_chunks())
             parts = posting_lists(terms, dampings), pa.table({"ids": ids, "dampings": [dampings]})
             rows = pa.concat_tables(parts, promote_options="default")
-            yield from rows.append_column("shard", pa.repeat(shard["row"][0], len(rows))).to_batches()
+            names = pa.repeat(shard["row"][0], len(rows))
+            yield from rows.append_column("shard", names).to_batches()
         release_memory()
 
     numbered = texts.withColumn("row", F.monotonically_increasing_id())

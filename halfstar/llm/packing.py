@@ -63,11 +63,11 @@ def pack(
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """One row per piece of a document in a sequence. All sequences but the last have `window` tokens.
+    """One row per piece of a document in a sequence. All but the last sequence fill `window`.
 
     A document is its tokens followed by `end_id`, `doc_tokens` in all. A piece holds `length` of
     them from `start` on, as little-endian unsigned 32-bit integers in `ids`, and stands at `offset`
-    in its sequence. `relevance` is the document's score for the seed that drew it, or 0 if none did.
+    in its sequence. `relevance` is the document's score for the seed that drew it, or else 0.
 
     The waves end when `leftover_share` of the tokens are still loose, or when the widest search
     finds them few neighbours. Those documents and the unfinished windows are laid end to end.
@@ -126,7 +126,7 @@ def sequences(pieces: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Loose:
-    """The documents with `n_left` tokens to place or a window `filled` in part, and their totals."""
+    """The documents with `n_left` tokens to place or a window `filled` in part, with totals."""
 
     rows: DataFrame
     n_docs: int
@@ -200,7 +200,7 @@ def _spelled(tokens: pa.Array, content: pa.Array) -> Texts:
 
 
 def _encoded(texts: DataFrame, vocabulary: Vocabulary, end_id: int) -> DataFrame:
-    """`(item, copy, doc_id, doc_tokens, content)`. `copy` is 0 unless several rows share the hash."""
+    """`(item, copy, doc_id, doc_tokens, content)`. `copy` is 0 unless rows share their `item`."""
 
     def encode(batch: pa.Array) -> pa.Array:
         ids = vocabulary.encode(batch)

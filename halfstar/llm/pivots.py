@@ -80,7 +80,7 @@ class PivotIndex:
         return joined.withColumn("segment", F.array_min(gaps).segment).drop("rings")
 
     def _other_segments(self, queries: DataFrame) -> DataFrame:
-        """A query for each further segment that could reach its floor, keyed by that one's pivot."""
+        """A query for each further segment that could reach its floor, keyed by that pivot."""
         extents = self.rings.rows.select("pivot", "inner", "outer", "square").toArrow()
         numbers, inner, outer, greatest = (column.to_numpy() for column in extents.columns)
         pivots = self.pivots[numbers]
@@ -89,7 +89,7 @@ class PivotIndex:
             for batch in batches:
                 for part in (batch[at] for at in slices(batch["vector"], CACHED_SLICE_SIZE // 64)):
                     distances = _distances(to_matrix(part["vector"]), pivots)
-                    squares, floors = (part[name].to_numpy()[:, None] for name in ("square", "floor"))
+                    squares, floors = (part[x].to_numpy()[:, None] for x in ("square", "floor"))
                     bounds = ceiling(squares, greatest, gap(distances, inner, outer))
                     rows, columns = np.nonzero(bounds >= floors)
                     sent = part.take(rows).append_column("pivot", pa.array(numbers[columns]))

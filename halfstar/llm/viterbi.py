@@ -139,7 +139,9 @@ class Decoder:
             exits[chunk] = known[key(chunk + 1)].origins[exits[chunk + 1]]
         return frontiers, exits
 
-    def _cross(self, chunks: _Chunks, frontiers: Sequence[bytes]) -> Iterator[tuple[int, _Crossing]]:
+    def _cross(
+        self, chunks: _Chunks, frontiers: Sequence[bytes]
+    ) -> Iterator[tuple[int, _Crossing]]:
         origins = ranges(0, _widths(frontiers))
         for n_done, step in enumerate(self._steps(chunks, frontiers), 1):
             origins, done = origins[step.sources], np.flatnonzero(chunks.sizes == n_done)

@@ -78,7 +78,7 @@ def test_a_shared_passage_enters_the_dictionary_once_wherever_it_stands(spark):
 def test_collocations_equal_brute_force_on_odd_rows(spark, monkeypatch, chunk_words, filter_bits):
     monkeypatch.setattr(collocations, "MAX_FILTER_BITS", filter_bits)
     random = Random(3)
-    parts = ["New York", "new york city", "Ünï", "ünï ", "a\ta", "a", "x y z w", "😀", "ｚ", ",", "\r"]
+    parts = ["New York", "new york city", "Ünï", "ünï ", "a\ta", "a", "x y z w", *"😀ｚ,\r"]
     rows = [
         (random.choice(["aa", "bb", "und", None]), " ".join(random.choices(parts, k=30)))
         for _ in range(80)

@@ -76,7 +76,8 @@ def chances_by_plain_loop(network: Network, text: str) -> np.ndarray:
     def votes(direction: int, data: bytes) -> np.ndarray:
         state, states = np.zeros(network.outputs.shape[-1]), []
         for byte in data:
-            given, recalled = network.inputs[:, direction, byte], state @ network.recurrent[:, direction]
+            given = network.inputs[:, direction, byte]
+            recalled = state @ network.recurrent[:, direction]
             keep, reset = 1 / (1 + np.exp(-2 * (given[:2] + recalled[:2])))
             state = keep * state + (1 - keep) * np.tanh(given[2] + reset * recalled[2])
             states.append(state)
@@ -111,13 +112,15 @@ def test_a_state_that_is_never_forgotten_reaches_the_end_of_the_text():
 def test_training_sees_every_part_of_a_long_document(spark):
     parts = {"aa": ["ab", "cd", "ef"], "bb": ["gh", "ij", "kl"]}
     rows = [(1, "".join(part * 5000 for part in own), lang) for lang, own in parts.items()]
-    model = fit_language_model(frame_of(spark, rows, LABELLED), settings=LanguageSettings(n_steps=40))
+    docs = frame_of(spark, rows, LABELLED)
+    model = fit_language_model(docs, settings=LanguageSettings(n_steps=40))
     chances = model.chances(Texts.of(pa.array([part * 20 for part in parts["aa"] + parts["bb"]])))
     assert chances[:3, 0].min() > 0.9 and chances[3:, 1].min() > 0.9
 
 
 def test_a_tie_goes_to_the_language_that_sorts_first(spark, model):
-    undecided = model.network._replace(outputs=0 * model.network.outputs, bias=np.float32([0, 1, 1]))
+    network = model.network
+    undecided = network._replace(outputs=0 * network.outputs, bias=np.float32([0, 1, 1]))
     docs = frame_of(spark, [(1, "text")], DOCS)
     row = identify_language(docs, replace(model, network=undecided)).first()
     assert row.lang_pred == "bb" and row.chances[1] == row.chances[2] == row.score

@@ -60,7 +60,8 @@ def search_of(texts: list[str], **settings) -> tuple[NeighbourSearch, list[tuple
 
 def hits_of(spark, texts: list[str], depth: int, **settings) -> dict[tuple[int, int], float]:
     search, rows = search_of(texts, **settings)
-    return {hit[:2]: hit[2] for hit in search.hits(frame_of(spark, rows, SEARCHED), depth).collect()}
+    hits = search.hits(frame_of(spark, rows, SEARCHED), depth)
+    return {(seed, doc): score for seed, doc, score in hits.collect()}
 
 
 def scores_by_brute_force(texts: list[str], focus: float) -> dict[int, Counter]:

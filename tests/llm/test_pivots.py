@@ -23,7 +23,8 @@ def matches_by_brute_force(rows: list[tuple], asked: list[tuple], k: int) -> lis
     expected, points = [], in_integers(rows)
     for query, own in in_integers(asked):
         scores = [(-sum(map(int.__mul__, own, x)), key) for key, x in points if key != query]
-        expected += [(query, n, key, -score) for n, (score, key) in enumerate(sorted(scores)[:k], 1)]
+        best = enumerate(sorted(scores)[:k], 1)
+        expected += [(query, rank, key, -score) for rank, (score, key) in best]
     return sorted(expected)
 
 

@@ -89,7 +89,8 @@ def test_counts_equal_plain_python(texts):
 def test_features_equal_plain_python(texts):
     measured = measure(pa.array(texts, pa.string()))
     for row, text in enumerate(texts):
-        assert {name: measured[name][row] for name in FEATURES} == pytest.approx(plain_features(text))
+        found = {name: measured[name][row] for name in FEATURES}
+        assert found == pytest.approx(plain_features(text))
 
 
 def test_verdicts_equal_a_plain_walk_down_the_trees(spark, forest):
@@ -111,7 +112,7 @@ def test_held_out_labels_change_no_score(spark, tmp_path_factory, query):
     texts = [(key, text + " rubbish" * (1 - good), "aa", "web", 0) for key, text, good in rows]
 
     def scores(flipped_fold: int | None) -> list[tuple]:
-        marks = [(key, good ^ (zlib.crc32(b"%d" % key) % 5 == flipped_fold)) for key, _, good in rows]
+        marks = [(n, good ^ (zlib.crc32(b"%d" % n) % 5 == flipped_fold)) for n, _, good in rows]
         labels = [(key, good, 1 - good) for key, good in marks]
         folder = write_corpus(tmp_path_factory.mktemp("corpus"), documents=texts, labels=labels)
         return rows_of(query(spark, folder))
