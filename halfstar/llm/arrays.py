@@ -148,10 +148,13 @@ class Texts(Lists):
         starts = np.flatnonzero(cuts & after)
         return Spans(starts, np.flatnonzero(cuts & before), np.searchsorted(starts, self.bounds))
 
-    def terms(self) -> Spans:
-        """The runs of ASCII letters, digits and characters beyond ASCII."""
+    def term_bytes(self) -> np.ndarray:
+        """True for ASCII letters, digits and the bytes of characters beyond ASCII."""
         data = self.values
-        return self.runs(((data | 32) - ord("a") < 26) | (data - ord("0") < 10) | (data > 127))
+        return ((data | 32) - ord("a") < 26) | (data - ord("0") < 10) | (data > 127)
+
+    def terms(self) -> Spans:
+        return self.runs(self.term_bytes())
 
     def cut(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """The given stretches, which may overlap, as Arrow strings."""

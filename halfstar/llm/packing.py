@@ -15,8 +15,9 @@ Documents, postings and claims stay in DataFrames; the calling process sees only
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,19 +25,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import Lists, Texts, bounds_of
-from halfstar.llm.batches import apply_kernel, whole_text
+from halfstar.llm.batches import CACHED_SLICE_SIZE, apply_kernel, whole_text
 from halfstar.llm.bm25 import NeighbourSearch, SearchSettings
 from halfstar.llm.bpe import ENCODED_AT_ONCE, Vocabulary, packed_ids
 from halfstar.llm.claims import settle_claims
 from halfstar.llm.sampling import ticket
+from halfstar.llm.token_terms import TokenTerms
 from halfstar.operators.lookup import Lookup
 from halfstar.operators.ordering import with_totals_before
 from halfstar.session import FREE_SHUFFLES, temporary_settings
 from halfstar.storage.scratch import materialise
 
-TOKEN_BYTES = 4
-
-# Half the bytes of an id are zero, which only an entropy coder turns to account.
+# Ids seldom repeat in runs, so it takes an entropy coder to compress them.
 COMPACT_TABLES = {
     "spark.sql.parquet.compression.codec": "zstd",
     "parquet.compression.codec.zstd.level": "1",
@@ -73,20 +73,30 @@ def pack(
     finds them few neighbours. Those documents and the unfinished windows are laid end to end.
 
     A null or empty text is just `end_id`. A long one is indexed whole and runs through several
-    sequences. Ties go by a hash of id and text. Every row is packed, also with a null id; the
-    repeats of a row are one another's neighbours. An empty table gives no pieces. Other columns are
-    ignored. The result does not depend on how the input is partitioned.
+    sequences. Ties go by a hash of id and text. Every row is packed, also with a null id. The
+    repeats of a row, and crowds of one text, need no search and lie side by side. An empty table
+    gives no pieces. Other columns are ignored, and the input's partitioning does not matter.
     """
     if window < 1:
         raise ValueError("a window must hold at least one token")
+    id_type = np.min_scalar_type(max(len(vocabulary.tokens), 256)).newbyteorder("<")
+    hashing = TokenTerms.of(vocabulary.tokens)
+
+    def ids_of(content: pa.Array) -> Lists:
+        packed = Texts.of(content)
+        return Lists(packed.values.view(id_type).astype(np.intp), packed.bounds // id_type.itemsize)
+
+    def terms_of(content: pa.Array) -> Lists:
+        return hashing.terms(ids_of(content))
+
     with temporary_settings(docs.sparkSession, FREE_SHUFFLES | COMPACT_TABLES):
         texts = docs.select(F.col(key).cast("bigint"), whole_text(text)).toDF("doc_id", "text")
-        encoded = _encoded(texts, vocabulary, end_id)
+        encoded = _mark_crowds(_encoded(texts, vocabulary, end_id, id_type), search.part_size)
         ends = encoded.selectExpr("*", f"doc_tokens % {window} AS n_left", "0L AS filled")
         n_tokens = encoded.agg(F.sum("doc_tokens")).collect()[0][0] or 0
         loose = _Loose.of(ends.where("copy = 0 AND n_left > 0"))
         until = max(window, leftover_share * n_tokens)
-        drawn, loose = _fill_windows(loose, vocabulary.tokens, window, search, until)
+        drawn, loose = _fill_windows(loose, terms_of, window, search, until)
 
         singles = loose.rows.unionByName(ends.where("copy > 0"))
         heads = ends.withColumn("length", F.expr("doc_tokens - n_left"))
@@ -100,12 +110,14 @@ def pack(
             runs.append(reduce(DataFrame.union, drawn).withColumn("full_since", since).drop("wave"))
         places = _laid_out(reduce(DataFrame.unionByName, runs).where("length > 0"), window)
 
-    ids = F.expr(f"substring(content, {TOKEN_BYTES} * start + 1, {TOKEN_BYTES} * length)")
+    cut = F.expr(f"substring(content, {id_type.itemsize} * start + 1, {id_type.itemsize} * length)")
+    ids = apply_kernel(lambda x: packed_ids(ids_of(x)), F.col("ids"), "BINARY", CACHED_SLICE_SIZE)
     return (
         places.join(encoded, "pieces", how="inner")
         .select("doc_id", "doc_tokens", "content", F.inline("pieces"))
         .withColumn("start", F.expr("doc_tokens - n_left"))
-        .select(*PIECE_COLUMNS, ids.alias("ids"))
+        .select(*PIECE_COLUMNS, cut.alias("ids"))
+        .withColumn("ids", ids)
     )
 
 
@@ -140,7 +152,7 @@ class _Loose:
 
 
 def _fill_windows(
-    loose: _Loose, tokens: pa.Array, window: int, settings: SearchSettings, until: float
+    loose: _Loose, terms_of: Callable, window: int, settings: SearchSettings, until: float
 ) -> tuple[list[DataFrame], _Loose]:
     """What each wave places while more than `until` tokens are loose, and what is left."""
     placed, least_chance = [], 0.0
@@ -151,7 +163,7 @@ def _fill_windows(
         is_seed = (F.col("filled") > 0) | (ticket("item", F.lit(len(placed))) < chance)
         rows = loose.rows.withColumns({"is_seed": is_seed, "size": F.expr("n_left + filled")})
 
-        search = NeighbourSearch(partial(_spelled, tokens), loose.n_docs, loose.n_tokens, settings)
+        search = NeighbourSearch(terms_of, loose.n_docs, loose.n_tokens, settings)
         hits = search.hits(rows, depth=math.ceil(WINDOWS_OF_HITS * window / mean_left))
         drawn, left = _take(loose.rows, settle_claims(hits, rows, window), window)
         placed.append(drawn.withColumn("wave", F.lit(len(placed))))
@@ -192,38 +204,36 @@ def _take(loose: DataFrame, draws: DataFrame, window: int) -> tuple[DataFrame, D
     return placed, left.where("n_left + filled > 0").select(*loose.columns)
 
 
-def _spelled(tokens: pa.Array, content: pa.Array) -> Texts:
-    """The texts of packed ids. Decoding costs less than carrying the texts from wave to wave."""
-    ids = Texts.of(content)
-    spelled = Texts.of(tokens.take(ids.values.view("<u4")))
-    return Texts(spelled.values, spelled.bounds[ids.bounds // TOKEN_BYTES])
-
-
-def _encoded(texts: DataFrame, vocabulary: Vocabulary, end_id: int) -> DataFrame:
-    """`(item, copy, doc_id, doc_tokens, content)`. `copy` is 0 unless rows share their `item`."""
+def _encoded(texts: DataFrame, vocabulary: Vocabulary, end_id: int, id_type: np.dtype) -> DataFrame:
+    """Store `(doc_id, content, digest, item, copy, doc_tokens)`. Only `copy` is surely unique."""
 
     def encode(batch: pa.Array) -> pa.Array:
         ids = vocabulary.encode(batch)
-        ended = np.insert(ids.values, ids.bounds[1:], end_id)
-        return packed_ids(Lists(ended, bounds_of(ids.lengths + 1)))
+        ended = np.insert(ids.values.astype(id_type), ids.bounds[1:], end_id)
+        return Texts(ended.view(np.uint8), id_type.itemsize * bounds_of(ids.lengths + 1)).to_arrow()
 
     content = apply_kernel(encode, F.col("text"), "BINARY", ENCODED_AT_ONCE).alias("content")
-    encoded = materialise(
-        texts.select("doc_id", content).selectExpr(
-            "*",
-            "xxhash64(doc_id, content) AS item",
-            "monotonically_increasing_id() + 1 AS copy",
-            f"length(content) DIV {TOKEN_BYTES} AS doc_tokens",
-        )
+    return materialise(
+        texts.select("doc_id", content)
+        .withColumn("digest", F.xxhash64("content"))
+        .withColumn("item", F.xxhash64("digest", "doc_id"))
+        .withColumn("copy", F.monotonically_increasing_id() + 1)
+        .withColumn("doc_tokens", F.expr(f"length(content) DIV {id_type.itemsize}"))
     )
-    shared = encoded.groupBy("item").agg(F.count("*").alias("n")).where("n > 1")
-    counted = Lookup.store(shared, ["item"]).join(encoded, "n")
-    return counted.withColumn("copy", F.expr("if(n IS NULL, 0L, copy)")).drop("n")
+
+
+def _mark_crowds(encoded: DataFrame, crowd_size: int) -> DataFrame:
+    """Set `copy` to 0, unless the text has over `crowd_size` copies or two with the same id."""
+    counts = F.count("*").alias("n"), F.count_distinct("item").alias("n_items")
+    copies = encoded.groupBy("digest").agg(*counts)
+    crowds = Lookup.store(copies.where(f"n > least(n_items, {crowd_size})"), ["digest"])
+    marked = crowds.join(encoded, "n").withColumn("copy", F.expr("if(n IS NULL, 0L, copy)"))
+    return marked.drop("n")
 
 
 def _alone(rows: DataFrame, full_since: int | None) -> DataFrame:
     """Each row's `length` tokens as a run of their own."""
-    own = ("item AS seed", "-1L AS offset", "0D AS relevance")
+    own = ("digest AS seed", "-1L AS offset", "0D AS relevance")
     runs = rows.selectExpr("item", "copy", "n_left", "length", *own)
     return runs.withColumn("full_since", F.lit(full_since).cast("int"))
 
@@ -234,7 +244,7 @@ def _laid_out(runs: DataFrame, window: int) -> Lookup:
     The full runs come first, so the cuts fall between their windows. They follow the waves that
     filled them, which keeps every document's pieces in order.
     """
-    order = [F.asc_nulls_last("full_since"), "seed", "offset", "copy"]
+    order = [F.asc_nulls_last("full_since"), "seed", "offset", "item", "copy"]
     spanned = f"sequence(position DIV {window}, (position + length - 1) DIV {window})"
     first = F.greatest("position", F.col("sequence_id") * window)
     end = F.least(F.expr("position + length"), (F.col("sequence_id") + 1) * window)

@@ -12,13 +12,14 @@ import pytest
 from tokenizers import Tokenizer
 
 from halfstar.llm import bm25, queries
-from halfstar.llm.arrays import Texts
+from halfstar.llm.arrays import Lists, Texts
 from halfstar.llm.batches import dealt
 from halfstar.llm.bm25 import HIT_SCHEMA, NeighbourSearch, SearchSettings
 from halfstar.llm.bpe import Vocabulary, vocabulary_path
 from halfstar.llm.claims import settle_claims
 from halfstar.llm.corpus import read_corpus
 from halfstar.llm.packing import pack, sequences
+from halfstar.llm.token_terms import TokenTerms
 from halfstar.session import temporary_settings
 from tests.llm.corpora import DOCS, bag_of, odd_rows, with_clutter, words
 from tests.support import NO_BROADCAST, data_folder, frame_of, rows_of
@@ -51,11 +52,16 @@ def topical(n_docs: int) -> list[tuple[int, str]]:
     ]
 
 
+def terms_of(batch: pa.Array) -> Lists:
+    texts = Texts.of(batch).lowered()
+    return texts.hashes(texts.terms())
+
+
 def search_of(texts: list[str], **settings) -> tuple[NeighbourSearch, list[tuple]]:
     """A search and its rows, of which every third is a seed."""
     rows = [(n, n % 3 == 0, bag_of(text).total(), text) for n, text in enumerate(texts)]
     n_terms = sum(row[2] for row in rows)
-    return NeighbourSearch(Texts.of, len(rows), n_terms, SearchSettings(**settings)), rows
+    return NeighbourSearch(terms_of, len(rows), n_terms, SearchSettings(**settings)), rows
 
 
 def hits_of(spark, texts: list[str], depth: int, **settings) -> dict[tuple[int, int], float]:
@@ -89,6 +95,15 @@ def neighbours_in(pieces: list) -> list[tuple]:
     return [(a, b) for a, b in pairwise(in_sequence(pieces)) if a.sequence_id == b.sequence_id]
 
 
+def test_tokens_give_the_terms_of_their_text_however_it_was_cut(vocabulary):
+    texts = [text for _, text in odd_rows()] + ["Window WINDOW window,\nwindow it's IT 4x4 x", "x"]
+    found = TokenTerms.of(vocabulary.tokens).terms(vocabulary.encode(pa.array(texts)))
+    expected = terms_of(pa.array(texts))
+    np.testing.assert_array_equal(found.bounds, expected.bounds)
+    pairs = set(zip(found.values, expected.values))
+    assert len(pairs) == len(set(found.values)) == len(set(expected.values))
+
+
 @pytest.mark.parametrize("focus", [0, 1], ids=["without boosts", "with boosts"])
 def test_with_all_lists_read_the_scores_equal_plain_bm25(spark, focus):
     texts = [" ".join(words(Random(n), 50 if n else 900)) for n in range(80)]
@@ -180,7 +195,7 @@ def test_odd_rows_and_crowds_are_all_packed_through_many_shards(
     monkeypatch.setattr(bm25, "TOKENS_PER_SHARD", 20_000)
     monkeypatch.setattr(bm25, "POSTINGS_AT_ONCE", 400)
     rows = odd_rows() + [(100 + n, text) for n, text in topical(200)]
-    rows += [(n, "another boilerplate notice") for n in range(500, 1200)]
+    rows += [(n, f"another boilerplate notice {min(n, 1200)}") for n in range(500, 1300)]
     rows += [(7, "one row again and again"), (None, None)] * 300
     docs = with_clutter(frame_of(spark, rows, DOCS), "item", "ids", "start", "copy", "content")
     pieces = pack(docs, vocabulary, END, window=256, leftover_share=0.005)
