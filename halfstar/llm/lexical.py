@@ -32,7 +32,8 @@ from halfstar.operators.ordering import top_per_group
 from halfstar.storage.scratch import materialise
 from halfstar.storage.tables import Table
 
-SHARD_BYTES = 2**24
+SHARD_BYTES = 2**23
+LISTS_AT_ONCE = 2**14
 
 # Queries visit a shard in batches of about this many terms.
 TERMS_PER_BATCH = 2**18
@@ -123,18 +124,20 @@ def build_lexical_index(
     def damping(length: int) -> int:
         return tenths * (100 - hundredths + hundredths * length * n_docs // max(n_terms, 1))
 
+    def index_of(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("id")
+        own = shard["text"].combine_chunks()
+        terms = pa.concat_arrays([terms_of(own[some]) for some in slices(own, CACHED_SLICE_SIZE)])
+        dampings = np.array([damping(n) for n in terms.value_lengths().to_pylist()], np.int64)
+        ids = pa.ListArray.from_arrays([0, len(shard)], shard["id"].combine_chunks())
+        parts = posting_lists(terms, dampings), pa.table({"ids": ids, "dampings": [dampings]})
+        rows = pa.concat_tables(parts, promote_options="default")
+        return rows.append_column("shard", pa.repeat(shard["row"][0], len(rows)))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in gathered(batches, "text", shard_bytes):
-            shard = shard.sort_by("id")
-            own = shard["text"].combine_chunks()
-            terms = pa.concat_arrays([terms_of(own[at]) for at in slices(own, CACHED_SLICE_SIZE)])
-            dampings = np.array([damping(n) for n in terms.value_lengths().to_pylist()], np.int64)
-            ids = pa.ListArray.from_arrays([0, len(shard)], shard["id"].combine_chunks())
-            parts = posting_lists(terms, dampings), pa.table({"ids": ids, "dampings": [dampings]})
-            rows = pa.concat_tables(parts, promote_options="default")
-            names = pa.repeat(shard["row"][0], len(rows))
-            yield from rows.append_column("shard", names).to_batches()
-        release_memory()
+            yield from index_of(shard).to_batches(LISTS_AT_ONCE)
+            release_memory()
 
     numbered = texts.withColumn("row", F.monotonically_increasing_id())
     return LexicalIndex(materialise(numbered.mapInArrow(run, INDEX_SCHEMA)), n_docs)
