@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import Lists, bounds_of, changes, mix
+from halfstar.llm.arrays import Lists, Texts, bounds_of, changes, mix
 
 # Kernels that work on distinct words gain from large slices. Those that stream over the bytes gain
 # from slices small enough for the processor's cache.
@@ -93,13 +93,25 @@ def with_fields(rows: DataFrame, record: Column, names: Sequence[str]) -> DataFr
 
 
 def dealt(keys: np.ndarray, n_buckets: int, **columns: np.ndarray) -> pa.Table:
-    """One row per bucket that some key hashes to, with its part of each column as a list."""
+    """One row per bucket that some key hashes to, with its part of each column as raw bytes.
+
+    Spark moves bytes in one piece, whereas it would convert the numbers of a list one by one.
+    """
     buckets = (mix(keys) % n_buckets).astype(np.min_scalar_type(n_buckets))
     order = np.argsort(buckets, kind="stable")
     firsts = np.flatnonzero(changes(buckets[order]))
     bounds = np.append(firsts, len(order))
-    lists = {name: Lists(values[order], bounds).to_arrow() for name, values in columns.items()}
-    return pa.table({"bucket": buckets[order[firsts]].astype(np.int64)} | lists)
+    packed = {
+        name: Texts(values[order].view(np.uint8), values.itemsize * bounds).to_arrow()
+        for name, values in columns.items()
+    }
+    return pa.table({"bucket": buckets[order[firsts]].astype(np.int64)} | packed)
+
+
+def undealt(rows: pa.Table | pa.RecordBatch, *kinds: type) -> list[np.ndarray]:
+    """The numbers in some rows of `dealt`, given the type of each column after the bucket."""
+    columns = (Texts.of(column.combine_chunks()) for column in pa.table(rows).columns[1:])
+    return [column.values.view(kind) for column, kind in zip(columns, kinds, strict=True)]
 
 
 def count_slots(

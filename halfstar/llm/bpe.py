@@ -138,8 +138,10 @@ class Vocabulary:
         texts = Texts.of(batch)
         cuts = piece_bounds(texts)
         pieces = Texts(texts.values, cuts).to_arrow().dictionary_encode()
-        ids = Lists.of(self._encode_pieces(pieces.dictionary).take(pieces.indices))
-        return Lists(ids.values, ids.bounds[np.searchsorted(cuts, texts.bounds)])
+        # Arrow gathers strings of bytes three times as fast as lists.
+        distinct = packed_ids(Lists.of(self._encode_pieces(pieces.dictionary)))
+        ids = Texts.of(distinct.take(pieces.indices))
+        return Lists(ids.values.view("<i4"), ids.bounds[np.searchsorted(cuts, texts.bounds)] // 4)
 
     def decode(self, batch: pa.Array) -> pa.Array:
         """The bytes of a batch of id lists; null for a list with a null or unknown id."""

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from halfstar.llm.arrays import Lists, changes
-from halfstar.llm.batches import CACHED_SLICE_SIZE, dealt, release_memory, slices
+from halfstar.llm.batches import CACHED_SLICE_SIZE, dealt, release_memory, slices, undealt
 
 POSTINGS_PER_BUCKET = 1_500_000
 
@@ -29,7 +29,7 @@ def count_private(rows: DataFrame, tokens_of: Callable[[pa.Array], Lists], n: fl
 
     def postings_of(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         tokens = tokens_of(part["content"])
-        return tokens.values, np.repeat(part["owner"].to_numpy(), tokens.lengths)
+        return tokens.values, np.repeat(np.asarray(part["owner"], np.int64), tokens.lengths)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -41,21 +41,22 @@ def count_private(rows: DataFrame, tokens_of: Callable[[pa.Array], Lists], n: fl
         release_memory()
 
     def count(bucket: pa.Table) -> pa.Table:
-        _, owners = _once_each(Lists.of(bucket["tokens"]).values, Lists.of(bucket["owners"]).values)
+        _, owners = _once_each(*undealt(bucket, np.int32, np.int64))
         owners, counts = np.unique(owners[owners != SHARED], return_counts=True)
         release_memory()
         return dealt(owners, n_buckets, owners=owners, counts=counts.astype(np.int32))
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        owners = pa.array(Lists.of(bucket["owners"]).values).dictionary_encode()
-        totals = np.bincount(owners.indices, Lists.of(bucket["counts"]).values)
+        listed, counts = undealt(bucket, np.int64, np.int32)
+        owners = pa.array(listed).dictionary_encode()
+        totals = np.bincount(owners.indices, counts)
         return pa.table({"owner": owners.dictionary, "n_private": totals.astype(np.int64)})
 
     return (
         rows.toDF("owner", "content")
-        .mapInArrow(post, "bucket BIGINT, tokens ARRAY<INT>, owners ARRAY<BIGINT>")
+        .mapInArrow(post, "bucket BIGINT, tokens BINARY, owners BINARY")
         .groupBy("bucket")
-        .applyInArrow(count, "bucket BIGINT, owners ARRAY<BIGINT>, counts ARRAY<INT>")
+        .applyInArrow(count, "bucket BIGINT, owners BINARY, counts BINARY")
         .groupBy("bucket")
         .applyInArrow(add_up, "owner BIGINT, n_private BIGINT")
     )

@@ -15,9 +15,9 @@ Documents, postings and claims stay in DataFrames; the calling process sees only
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import Lists, Texts, bounds_of
-from halfstar.llm.batches import CACHED_SLICE_SIZE, apply_kernel, whole_text
+from halfstar.llm.batches import CACHED_SLICE_SIZE, apply_kernel, slices, whole_text
 from halfstar.llm.bm25 import NeighbourSearch, SearchSettings
 from halfstar.llm.bpe import ENCODED_AT_ONCE, Vocabulary, packed_ids
 from halfstar.llm.claims import settle_claims
@@ -49,7 +49,10 @@ WINDOWS_OF_HITS = 4
 MIN_PROGRESS = 0.4
 LIST_GROWTH = 32
 
-PIECE_COLUMNS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "relevance")
+PIECE_SCHEMA = (
+    "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT, "
+    "offset BIGINT, relevance DOUBLE, ids BINARY"
+)
 
 
 def pack(
@@ -82,17 +85,14 @@ def pack(
     id_type = np.min_scalar_type(max(len(vocabulary.tokens), 256)).newbyteorder("<")
     hashing = TokenTerms.of(vocabulary.tokens)
 
-    def ids_of(content: pa.Array) -> Lists:
-        packed = Texts.of(content)
-        return Lists(packed.values.view(id_type).astype(np.intp), packed.bounds // id_type.itemsize)
-
     def terms_of(content: pa.Array) -> Lists:
-        return hashing.terms(ids_of(content))
+        return hashing.terms(_ids_of(content, id_type))
 
     with temporary_settings(docs.sparkSession, FREE_SHUFFLES | COMPACT_TABLES):
         texts = docs.select(F.col(key).cast("bigint"), whole_text(text)).toDF("doc_id", "text")
         encoded = _mark_crowds(_encoded(texts, vocabulary, end_id, id_type), search.part_size)
         ends = encoded.selectExpr("*", f"doc_tokens % {window} AS n_left", "0L AS filled")
+        ends = ends.withColumn("weight", F.least("doc_tokens", F.lit(window)))
         n_tokens = encoded.agg(F.sum("doc_tokens")).collect()[0][0] or 0
         loose = _Loose.of(ends.where("copy = 0 AND n_left > 0"))
         until = max(window, leftover_share * n_tokens)
@@ -110,15 +110,8 @@ def pack(
             runs.append(reduce(DataFrame.union, drawn).withColumn("full_since", since).drop("wave"))
         places = _laid_out(reduce(DataFrame.unionByName, runs).where("length > 0"), window)
 
-    cut = F.expr(f"substring(content, {id_type.itemsize} * start + 1, {id_type.itemsize} * length)")
-    ids = apply_kernel(lambda x: packed_ids(ids_of(x)), F.col("ids"), "BINARY", CACHED_SLICE_SIZE)
-    return (
-        places.join(encoded, "pieces", how="inner")
-        .select("doc_id", "doc_tokens", "content", F.inline("pieces"))
-        .withColumn("start", F.expr("doc_tokens - n_left"))
-        .select(*PIECE_COLUMNS, cut.alias("ids"))
-        .withColumn("ids", ids)
-    )
+    placed = places.join(encoded, "pieces", how="inner").select("doc_id", "content", "pieces")
+    return placed.mapInArrow(partial(_cut, id_type), PIECE_SCHEMA)
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
@@ -144,10 +137,11 @@ class _Loose:
     n_docs: int
     n_tokens: int
     n_left: int
+    weight: int
 
     @classmethod
     def of(cls, rows: DataFrame) -> _Loose:
-        summed = ("1", "doc_tokens", "n_left")
+        summed = ("1", "doc_tokens", "n_left", "if(filled = 0, weight, 0)")
         return cls(rows, *rows.selectExpr(*(f"nvl(sum({x}), 0)" for x in summed)).collect()[0])
 
 
@@ -157,9 +151,11 @@ def _fill_windows(
     """What each wave places while more than `until` tokens are loose, and what is left."""
     placed, least_chance = [], 0.0
     while loose.n_left > until:
-        # Chances in proportion to length give every subject about as many seeds as it can fill.
+        # Chances that go by length give every subject about as many seeds as it can fill. They also
+        # favour long documents, which have the most rare terms to ask with.
         mean_left = loose.n_left / loose.n_docs
-        chance = F.greatest(F.col("n_left") / (window + mean_left), F.lit(least_chance))
+        n_seeds = loose.n_left / (window + mean_left)
+        chance = F.greatest(F.col("weight") * (n_seeds / loose.weight), F.lit(least_chance))
         is_seed = (F.col("filled") > 0) | (ticket("item", F.lit(len(placed))) < chance)
         rows = loose.rows.withColumns({"is_seed": is_seed, "size": F.expr("n_left + filled")})
 
@@ -259,6 +255,24 @@ def _laid_out(runs: DataFrame, window: int) -> Lookup:
         with_totals_before(materialise(runs), [], order, {"position": F.col("length")})
         .withColumn("sequence_id", F.explode(F.expr(spanned)))
         .groupBy("item", "copy")
-        .agg(F.collect_list(piece).alias("pieces"))
+        .agg(F.sort_array(F.collect_list(piece), asc=False).alias("pieces"))
     )
     return Lookup.store(pieces, ["item", "copy"])
+
+
+def _cut(id_type: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of `PIECE_SCHEMA`. A document's pieces are in order and cover its `content`."""
+    for batch in batches:
+        for docs in (batch[some] for some in slices(batch["content"], CACHED_SLICE_SIZE)):
+            ids, pieces = _ids_of(docs["content"], id_type), docs["pieces"].flatten()
+            owners = np.repeat(np.arange(len(docs)), docs["pieces"].value_lengths())
+            n_left, lengths, *place = (field.to_numpy() for field in pieces.flatten())
+            extent = ids.lengths[owners] - n_left, lengths, ids.lengths[owners]
+            cut = packed_ids(Lists(ids.values, bounds_of(lengths)))
+            names = [field.split()[0] for field in PIECE_SCHEMA.split(",")]
+            yield pa.record_batch([docs["doc_id"].take(owners), *extent, *place, cut], names)
+
+
+def _ids_of(content: pa.Array, id_type: np.dtype) -> Lists:
+    packed = Texts.of(content)
+    return Lists(packed.values.view(id_type), packed.bounds // id_type.itemsize)

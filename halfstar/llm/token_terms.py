@@ -42,14 +42,15 @@ class TokenTerms:
 
     def terms(self, ids: Lists) -> Lists:
         """A hash for each of the `Texts.terms` that the ids spell, with A to Z lowered."""
-        flags = self.flags.take(ids.values)
+        tokens = ids.values.astype(np.intp)
+        flags = self.flags.take(tokens)
         follows_term = np.append(False, flags & ENDS > 0)
         follows_term[ids.bounds] = False
         starts = np.flatnonzero((flags >= HOLDS) & ~(follows_term[:-1] & (flags & BEGINS > 0)))
 
         # Tokens between terms add nothing, so each term's sum can run on to the next one's start.
-        parts = self.hashes.take(ids.values)
-        parts[1:] *= np.cumprod(self.shifts.take(ids.values[:-1]))
-        undone = np.append(np.uint64(1), np.cumprod(self.unshifts.take(ids.values)))
+        parts = self.hashes.take(tokens)
+        parts[1:] *= np.cumprod(self.shifts.take(tokens[:-1]))
+        undone = np.append(np.uint64(1), np.cumprod(self.unshifts.take(tokens)))
         hashes = np.add.reduceat(parts, starts) * undone[starts]
         return Lists(hashes, np.searchsorted(starts, ids.bounds))
