@@ -1,17 +1,22 @@
-"""Each user's best unrated films under their own taste vector.
+"""Each user's best unrated films under their own taste vector, without scoring most of them.
 
-The score matrix is never stored. It is cut into tiles of users by films; a task multiplies out one
-tile, a stripe at a time, and keeps each user's best few. Those are then merged across tiles.
+A film's score is its effect plus a dot product, which cannot exceed the product of the two vectors'
+lengths (Teflioudi et al., 2015). Films are tried in falling order of that bound, and a user stops
+once it drops below their `k`-th score. The lists are exactly those of the full product.
+
+The same bound works across tasks. The catalogue is cut into shelves, most promising first. Every
+user visits the first shelf, and a later one only if it could still improve their list.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import double
@@ -19,80 +24,145 @@ from halfstar.models.factors import FactorModel
 from halfstar.models.rankings import LIST_LENGTH
 from halfstar.operators.blocks import ship_with_tasks, to_matrix
 from halfstar.operators.lookup import Lookup
+from halfstar.operators.ordering import with_rank
 from halfstar.sources.site import PAIR
+from halfstar.storage.scratch import materialise
 
 ship_with_tasks(__name__)
 
+TILE = ("tile_row", "shelf")
 USERS_PER_TILE = 50_000
-FILMS_PER_TILE = 50_000
-SCORES_AT_ONCE = 2**20
+FILMS_PER_SHELF = 50_000
+
+# Users with vectors of similar length share one order of the films, and try those in growing steps.
+USERS_AT_ONCE = 512
+FIRST_STEP, LONGEST_STEP = 32, 2048
+
+# A bound must fall short by more than rounding could explain.
+SLACK = 1e-9
 
 
 def personal_lists(model: FactorModel, ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """`(user_id, rank, movie_id, baseline, score)`: the `k` best films that `ratings` lacks.
 
-    Every user and movie of the model takes part. `score` is `baseline` plus their affinity.
+    Every user and film of the model takes part. `score` is `baseline` plus their affinity, and ties
+    go to the smaller id.
     """
     n_tasks = ratings.sparkSession.sparkContext.defaultParallelism
     n_rows = max(n_tasks, math.ceil(model.users.n_keys / USERS_PER_TILE))
-    n_columns = max(1, math.ceil(model.films.n_keys / FILMS_PER_TILE))
-
-    def side(name: str, vectors: Lookup) -> DataFrame:
-        described = model.base.effect(name).attach(vectors.rows)
-        return described.select(f"{name}_id", F.col(f"b_{name}").alias("effect"), "factors")
-
-    def parts(key: str, n_parts: int) -> Column:
-        """A row's own part along one axis, or all of them if it has no such key."""
-        own = F.array(F.pmod(F.xxhash64(key), F.lit(n_parts)))
-        every = F.sequence(F.lit(0), F.lit(n_parts - 1))
-        return F.explode(F.when(F.isnull(key), every).otherwise(own))
-
-    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "movie_id")
-    return (
-        ratings.select(*PAIR)
-        .distinct()
-        .unionByName(side("user", model.users), allowMissingColumns=True)
-        .unionByName(side("movie", model.films), allowMissingColumns=True)
-        .withColumn("tile_row", parts("user_id", n_rows))
-        .withColumn("tile_column", parts("movie_id", n_columns))
-        .groupBy("tile_row", "tile_column")
-        .applyInArrow(
-            lambda tile: _best_of_tile(tile, k),
-            "user_id BIGINT, movie_id BIGINT, effects DOUBLE, affinity DOUBLE",
-        )
-        .withColumn("baseline", double(model.base.mean) + F.col("effects"))
-        .withColumn("score", F.expr("baseline + affinity"))
-        .withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= k)
-        .select("user_id", "rank", "movie_id", "baseline", "score")
+    tile_row = F.pmod(F.xxhash64("user_id"), F.lit(n_rows)).cast("int")
+    users = Lookup.store(_described(model, "user", model.users), ["user_id"], sums=["length"])
+    films = _shelved(_described(model, "movie", model.films), users)
+    rated = films.join(ratings.select(*PAIR).distinct(), "shelf", how="inner")
+    fixtures = rated.withColumn("tile_row", tile_row).unionByName(
+        films.rows.withColumn("tile_row", F.explode(F.sequence(F.lit(0), F.lit(n_rows - 1)))),
+        allowMissingColumns=True,
     )
 
+    def visit(visitors: DataFrame, needed: DataFrame) -> DataFrame:
+        tiles = visitors.unionByName(needed, allowMissingColumns=True).groupBy(*TILE)
+        schema = "user_id BIGINT, movie_id BIGINT, b_user DOUBLE, b_movie DOUBLE, merit DOUBLE"
+        return tiles.applyInArrow(lambda tile: _best_of_tile(tile, k), schema)
+
+    everyone = users.rows.withColumn("tile_row", tile_row)
+    newcomers = everyone.withColumns({"shelf": F.lit(0), "floor": F.lit(-math.inf)})
+    lists = _ranked(visit(newcomers, fixtures.where("shelf = 0")), k)
+    if films.n_keys > FILMS_PER_SHELF:
+        lists = materialise(lists)
+        visitors = materialise(_later_visits(everyone, lists.where(F.col("rank") == k), films.rows))
+        needed = Lookup.of_keys(visitors, TILE).join(fixtures, how="semi")
+        lists = _ranked(visit(visitors, needed).unionByName(lists.drop("rank")), k)
+
+    level = double(model.base.mean) + F.col("b_user")
+    scores = {"baseline": level + F.col("b_movie"), "score": level + F.col("merit")}
+    return lists.withColumns(scores).select("user_id", "rank", "movie_id", *scores)
+
+
+def _described(model: FactorModel, name: str, vectors: Lookup) -> DataFrame:
+    squares = " + ".join(f"factors[{i}] * factors[{i}]" for i in range(model.settings.rank))
+    columns = (f"b_{name} AS effect", "factors", f"sqrt({squares}) AS length")
+    return model.base.effect(name).attach(vectors.rows).selectExpr(f"{name}_id", "n", *columns)
+
+
+def _shelved(films: DataFrame, users: Lookup) -> Lookup:
+    """Add `shelf`, by the bound for a user of average length."""
+    promise = F.col("effect") + F.col("length") * (users.sums["length"] / max(1, users.n_keys))
+    ranked = with_rank(films, [], [promise.desc(), "movie_id"])
+    shelf = F.expr(f"int((rank - 1) DIV {FILMS_PER_SHELF})")
+    return Lookup.store(ranked.withColumn("shelf", shelf).drop("rank"), ["movie_id"])
+
+
+def _later_visits(users: DataFrame, last_listed: DataFrame, films: DataFrame) -> DataFrame:
+    """A user for each later `shelf` that could reach their `floor`, their last film's merit."""
+    tops = films.where("shelf > 0").groupBy("shelf").agg(F.max("effect"), F.max("length"))
+    shelves, effects, lengths = (F.lit(list(column)) for column in zip(*tops.collect()))
+    floor = F.coalesce("floor", F.lit(-math.inf))
+    reach = F.col("length")
+    worth_it = F.filter(shelves, lambda _, i: effects[i] + lengths[i] * reach + SLACK >= floor)
+    floors = last_listed.selectExpr("user_id", "merit AS floor")
+    visits = users.join(floors, "user_id", "left").withColumn("shelf", F.explode(worth_it))
+    return visits.withColumn("floor", floor)
+
+
+def _ranked(lists: DataFrame, k: int) -> DataFrame:
+    best_first = Window.partitionBy("user_id").orderBy(F.desc("merit"), "movie_id")
+    return lists.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+
 
 def _best_of_tile(tile: pa.Table, k: int) -> pa.Table:
-    """A tile holds users without a movie, films without a user, and the rated pairs."""
-    users = tile.filter(tile["movie_id"].is_null()).sort_by("user_id")
+    """A tile holds users without a film, films without a user, and the rated pairs."""
+    users = tile.filter(tile["movie_id"].is_null()).sort_by("length")
     films = tile.filter(tile["user_id"].is_null()).sort_by("movie_id")
     if not len(users) or not len(films):
         return pa.table({})
     places = [pc.index_in(tile[key], own[key]) for key, own in zip(PAIR, (users, films))]
-    rated_rows, rated_columns = map(np.array, pa.table(places, PAIR).drop_null().columns)
-    tastes, traits = to_matrix(users["factors"]), to_matrix(films["factors"])
-    b_user, b_movie = users["effect"].to_numpy(), films["effect"].to_numpy()
-
-    k, step, listed = min(k, len(films)), max(1, SCORES_AT_ONCE // len(films)), []
-    for first in range(0, len(users), step):
-        scores = tastes[first : first + step] @ traits.T + b_movie
-        inside = (rated_rows >= first) & (rated_rows < first + step)
-        scores[rated_rows[inside] - first, rated_columns[inside]] = -np.inf
-        best = np.argpartition(scores, -k, axis=1)[:, -k:]
-        is_unrated = np.take_along_axis(scores, best, axis=1) > -np.inf
-        listed.append((first + np.nonzero(is_unrated)[0], best[is_unrated]))
-    rows, columns = map(np.concatenate, zip(*listed))
+    rated = np.array(pa.table(places, PAIR).drop_null().sort_by("user_id").columns, np.intp)
+    rows, columns, merits = map(np.concatenate, zip(*_search(users, films, rated, k)))
     return pa.table(
         {
             "user_id": users["user_id"].take(rows),
             "movie_id": films["movie_id"].take(columns),
-            "effects": b_user[rows] + b_movie[columns],
-            "affinity": (tastes[rows] * traits[columns]).sum(axis=1),
+            "b_user": users["effect"].take(rows),
+            "b_movie": films["effect"].take(columns),
+            "merit": merits,
         }
     )
+
+
+def _search(
+    users: pa.Table, films: pa.Table, rated: np.ndarray, k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The row, the column and the merit of every listed pair. `rated` has rows and columns."""
+    tastes, traits = to_matrix(users["factors"]), to_matrix(films["factors"])
+    reaches, floors = users["length"].to_numpy(), users["floor"].to_numpy()
+    effects, lengths = films["effect"].to_numpy(), films["length"].to_numpy()
+    for first in range(0, len(users), USERS_AT_ONCE):
+        rows = np.arange(first, min(first + USERS_AT_ONCE, len(users)))
+        bounds = effects + reaches[rows[-1]] * lengths + SLACK
+        order = np.argsort(-bounds)
+        seen_by, seen = rated[:, slice(*np.searchsorted(rated[0], [first, rows[-1] + 1]))]
+        seen = np.argsort(order)[seen]
+
+        columns, merits = np.zeros((len(rows), k), np.intp), np.full((len(rows), k), -np.inf)
+        start = 0
+        while start < len(order):
+            is_open = np.maximum(floors[rows], merits[:, -1]) <= bounds[order[start]]
+            if not is_open.any():
+                break
+            tried = order[start : start + min(max(FIRST_STEP, start // 2), LONGEST_STEP)]
+            found = merits_of(tastes[rows[is_open]], traits[tried], effects[tried])
+            hit = is_open[seen_by - first] & (seen >= start) & (seen < start + len(tried))
+            found[np.cumsum(is_open)[seen_by[hit] - first] - 1, seen[hit] - start] = -np.inf
+
+            all_merits = np.hstack([merits[is_open], found])
+            all_columns = np.hstack([columns[is_open], np.broadcast_to(tried, found.shape)])
+            best = np.c_[: len(found)], np.lexsort((all_columns, -all_merits))[:, :k]
+            columns[is_open], merits[is_open] = all_columns[best], all_merits[best]
+            start += len(tried)
+        listed = np.nonzero((merits > -np.inf) & (merits >= floors[rows, None]))
+        yield rows[listed[0]], columns[listed], merits[listed]
+
+
+def merits_of(tastes: np.ndarray, traits: np.ndarray, effects: np.ndarray) -> np.ndarray:
+    """By user and film, the part of the score that depends on the film."""
+    return tastes @ traits.T + effects
