@@ -2,8 +2,8 @@
 
 1. Users with equal sets of films are folded into one, so copies cost nothing until the output.
 2. MinHash bands put similar sets in the same bucket. This is the only step that can lose a pair.
-3. Crowded buckets are split by their sets' rarest films.
-4. Within a bucket, sizes and bitmaps rule out nearly all pairs before any row is made for them.
+3. Crowded buckets are split, again and again, by the next film that their sets could share.
+4. Within a bucket, positions and bitmaps rule out nearly all pairs before a row is made for them.
 5. The remaining candidates are checked against the whole sets.
 
 Sets stay rows of `(set_id, movie_id)` throughout, so none has to fit in one value.
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import cache, partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,9 +37,12 @@ BAND_LENGTH = 4
 BANDS_PER_BATCH = 5
 
 BITMAP_WORDS = 8
-MAX_BUCKET_SIZE = 1024
+MAX_BUCKET_SIZE = 256
 MEMBERS_PER_SLICE = 256
 
+# Placing a set in one more bucket costs about as much as this many comparisons.
+ENTRY_COST = 4
+
 
 def similar_users(
     ratings: DataFrame,
@@ -59,12 +63,9 @@ def similar_users(
     sets = Lookup.measure(members.where("user_id = set_id").drop("user_id"), ["set_id"])
     elements = rated.withColumnRenamed("user_id", "set_id")
 
-    buckets = _shared(_band_buckets(sets.join(elements, how="semi"), threshold))
-    crowded = buckets.where(F.col("n_members") > max_bucket_size)
-    if not crowded.isEmpty():
-        split = _shared(_split_by_rare_films(crowded, elements, threshold))
-        buckets = buckets.where(F.col("n_members") <= max_bucket_size).unionByName(split)
-    described = sets.join(buckets, F.col("n").alias("size"), "bitmap", how="inner")
+    banded = _band_buckets(sets.join(elements, F.col("n").alias("size"), how="inner"), threshold)
+    entries = _shared(banded.selectExpr("*", "size AS room", "0L AS parent"), threshold)
+    described = sets.join(_thinned(entries, elements, threshold, max_bucket_size), "bitmap")
     matches = _verified(_candidates(materialise(described), threshold), elements, threshold)
 
     twins = sets.rows.where("n_twins > 1").selectExpr(
@@ -102,7 +103,7 @@ def _fold_equal_sets(rated: DataFrame, min_films: int) -> DataFrame:
 
 
 def _band_buckets(elements: DataFrame, threshold: Fraction) -> DataFrame:
-    """`(set_id, bucket)` for every set and band."""
+    """`(set_id, size, bucket)` for every set and band."""
     n_bands = math.ceil(math.log(MISS_CHANCE) / math.log1p(-(float(threshold) ** BAND_LENGTH)))
 
     def bucket_sql(band: int) -> str:
@@ -113,61 +114,96 @@ def _band_buckets(elements: DataFrame, threshold: Fraction) -> DataFrame:
     return (
         elements.withColumn("batch", F.explode(batches))
         .withColumn("draw", F.xxhash64("movie_id", "batch"))
-        .groupBy("set_id", "batch")
+        .groupBy("set_id", "size", "batch")
         .agg(vector_of(map(bucket_sql, range(BANDS_PER_BATCH))).alias("buckets"))
-        .select("set_id", F.explode("buckets").alias("bucket"))
+        .select("set_id", "size", F.explode("buckets").alias("bucket"))
     )
 
 
-def _shared(buckets: DataFrame) -> DataFrame:
-    """The rows of the buckets that hold several sets, with `n_members`."""
-    buckets = materialise(buckets)
-    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    return Lookup.store(sizes, ["bucket"]).join(buckets, F.col("n").alias("n_members"), how="inner")
+def _shared(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """The entries of the buckets that may hold a match, with `is_host`, `n_hosts` and `n_members`.
+
+    An entry's `room` bounds the films that its set can share with a match in this bucket. A host
+    has room for a match of its own size. The smaller set of a pair must be one (Xiao et al., 2008).
+    """
+    is_host = _at_least(F.col("room"), threshold, F.expr("2 * size - room"))
+    entries = materialise(entries.withColumn("is_host", is_host))
+    counts = F.count("*").alias("n"), F.count_if("is_host").alias("n_hosts")
+    sizes = entries.groupBy("bucket").agg(*counts).where("n > 1 AND n_hosts > 0")
+    n_members = F.col("n").alias("n_members")
+    return Lookup.store(sizes, ["bucket"]).join(entries, "n_hosts", n_members, how="inner")
 
 
-def _split_by_rare_films(
-    crowded: DataFrame, elements: DataFrame, threshold: Fraction
+def _thinned(
+    entries: DataFrame, elements: DataFrame, threshold: Fraction, max_hosts: int
 ) -> DataFrame:
-    """Smaller buckets `(set_id, bucket)` in which every qualifying pair of a bucket meets again.
+    """Split the buckets with over `max_hosts` hosts until none is left. No match is parted.
 
-    A set shares at least `ceil(threshold * size)` films with any match. So in any common order of
-    films, the first shared one is among its first `size - ceil(threshold * size) + 1`. Taking the
-    rarest first keeps out the popular films, which made the bucket crowded.
+    A bucket stays whole only if its parts would take more comparisons, which means that its sets
+    really are alike.
     """
+    settled = []
+    ordered = cache(partial(_in_order, elements, entries.where(F.col("n_hosts") > max_hosts)))
+    while not (crowded := entries.where(F.col("n_hosts") > max_hosts)).isEmpty():
+        settled.append(entries.where(F.col("n_hosts") <= max_hosts))
+        parts = _shared(_split(crowded, ordered(), len(settled), threshold), threshold)
+        costs = crowded.selectExpr("bucket AS parent", "n_hosts AS saved").union(
+            parts.selectExpr("parent", f"-n_hosts - {ENTRY_COST}")
+        )
+        balance = costs.groupBy("parent").agg(F.expr("count(*) n"), F.expr("sum(saved) saved"))
+        in_vain = Lookup.store(balance.where("saved <= 0"), ["parent"])
+        whole = in_vain.join(crowded.withColumn("parent", F.col("bucket")), how="semi")
+        settled[-1], entries = settled[-1].unionByName(whole), in_vain.join(parts, how="anti")
+    return reduce(DataFrame.unionByName, settled, entries)
+
+
+def _in_order(elements: DataFrame, crowded: DataFrame) -> DataFrame:
+    """`(set_id, movie_id, n_after)`: the crowded sets' films, each with how many are commoner."""
     elements = materialise(elements.join(crowded, "set_id", "semi"))
     rarity = Lookup.store(elements.groupBy("movie_id").agg(F.count("*").alias("n")), ["movie_id"])
-    whole_set = Window.partitionBy("set_id")
-    n_from_here = F.row_number().over(whole_set.orderBy(F.desc("n"), "movie_id"))
-    rarest = (
-        rarity.join(elements, "n", how="inner")
-        .withColumn("is_rare", _at_least(n_from_here, threshold, F.count("*").over(whole_set)))
-        .where("is_rare")
+    place = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("n"), "movie_id"))
+    counted = rarity.join(elements, "n", how="inner")
+    return materialise(counted.select("set_id", "movie_id", (place - 1).alias("n_after")))
+
+
+def _split(crowded: DataFrame, ordered: DataFrame, depth: int, threshold: Fraction) -> DataFrame:
+    """An entry for each film that could be the `depth`-th rarest that a set shares with a match.
+
+    Beyond those, the two can share only commoner films, which gives the entry its room. The popular
+    films that crowded the bucket come last, where no room is left.
+    """
+    return (
+        crowded.join(ordered, "set_id")
+        .where(F.col("n_after") + depth <= F.col("room"))
+        .withColumn("room", F.col("n_after").cast("bigint") + depth)
+        .where(_at_least(F.col("room"), threshold, F.col("size")))
+        .withColumns({"parent": F.col("bucket"), "bucket": F.xxhash64("bucket", "movie_id")})
+        .select("set_id", "size", "room", "parent", "bucket")
     )
-    smaller = F.xxhash64("bucket", "movie_id").alias("bucket")
-    return crowded.join(rarest, "set_id").select("set_id", smaller)
 
 
-def _candidates(buckets: DataFrame, threshold: Fraction) -> DataFrame:
-    """`(set_a, set_b, both_sizes)`: sets of one bucket whose sizes and bitmaps allow a match.
+def _candidates(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """`(set_a, set_b, both_sizes)`: a host and a larger set whose rooms and bitmaps allow a match.
 
-    A large bucket is cut into slices, which different tasks join.
+    A bucket's hosts are cut into slices, which different tasks join.
     """
-    n_slices = F.ceil(F.col("n_members") / MEMBERS_PER_SLICE)
+    n_slices = F.ceil(F.col("n_hosts") / MEMBERS_PER_SLICE)
 
-    def side(name: str, slices: Column) -> DataFrame:
-        described = (f"{column} AS {column}_{name}" for column in ("size", "bitmap"))
-        return buckets.withColumn("slice", slices).selectExpr(
+    def side(name: str, rows: DataFrame, slices: Column) -> DataFrame:
+        described = (f"{column} AS {column}_{name}" for column in ("size", "room", "bitmap"))
+        return rows.withColumn("slice", slices).selectExpr(
             "bucket", "slice", f"set_id AS set_{name}", *described
         )
 
-    bits = " + ".join(f"bit_count(bitmap_a[{i}] ^ bitmap_b[{i}])" for i in range(BITMAP_WORDS))
-    least_difference = F.expr(f"greatest(abs(size_a - size_b), {bits})")
-    both_sizes = F.col("size_a") + F.col("size_b")
+    hosts = side("a", entries.where("is_host"), F.pmod(F.xxhash64("set_id"), n_slices))
+    members = side("b", entries, F.explode(F.sequence(F.lit(0), n_slices - 1)))
+    flips = (f"bit_count(bitmap_a[{i}] ^ bitmap_b[{i}])" for i in range(BITMAP_WORDS))
+    least_difference = F.expr(" + ".join(flips))
+    both_sizes, most_common = F.expr("size_a + size_b"), F.least("room_a", "room_b")
     return (
-        side("a", F.pmod(F.xxhash64("set_id"), n_slices))
-        .join(side("b", F.explode(F.sequence(F.lit(0), n_slices - 1))), ["bucket", "slice"])
-        .where("set_a < set_b")
+        hosts.join(members, ["bucket", "slice"])
+        .where("size_a < size_b OR size_a = size_b AND set_a < set_b")
+        .where(_at_least(most_common, threshold, both_sizes - most_common))
         .where(_at_least(both_sizes - least_difference, threshold, both_sizes + least_difference))
         .select("set_a", "set_b", both_sizes.alias("both_sizes"))
         .distinct()

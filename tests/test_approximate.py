@@ -131,6 +131,25 @@ def test_similar_users_among_copies_near_copies_and_a_shared_core(spark, monkeyp
     assert_similar_users(rows_of(found), sets)
 
 
+def test_comparisons_grow_about_linearly_on_a_crowd_with_a_shared_core(spark, monkeypatch):
+    """All have the same 20 films and 10 of 400 others, so that it takes three of those to match."""
+    n_compared, depths, candidates, split = [], [], matching._candidates, matching._split
+
+    def counted(entries, threshold):
+        n_compared.append(entries.groupBy().sum("n_hosts").first()[0])
+        return candidates(entries, threshold)
+
+    monkeypatch.setattr(matching, "_candidates", counted)
+    monkeypatch.setattr(matching, "_split", lambda *given: depths.append(given[2]) or split(*given))
+    monkeypatch.setattr(matching, "ENTRY_COST", 0)
+    draw = random.Random(2)
+    sets = {user: {*range(20), *draw.sample(range(100, 500), 10)} for user in range(2000)}
+    ratings = frame_of(spark, [(user, film, 3.0, 0) for user in sets for film in sets[user]])
+    matching.similar_users(ratings.where("user_id < 500"), max_bucket_size=8)
+    assert_similar_users(rows_of(matching.similar_users(ratings, max_bucket_size=8)), sets)
+    assert max(depths) > 1 and n_compared[1] < 8 * n_compared[0]
+
+
 def test_unrelated_users_change_no_reported_pair(spark):
     """Each of the 600 pairs lies right at the threshold, so that the bands miss a few."""
     films = "id div 2 * 100 + id % 2"
