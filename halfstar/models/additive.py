@@ -115,6 +115,11 @@ class AdditiveModel:
         effects = (effect.weighted_by(rows, spread_by) for effect in self.effects)
         return replace(self, effects=tuple(effects))
 
+    def spread(self, by: str, n_salts: int) -> AdditiveModel:
+        """For rows that cannot be counted: every key gets `n_salts` or more, dealt by an id."""
+        tables = (replace(own.table, spread_by=by, min_salts=n_salts) for own in self.effects)
+        return replace(self, effects=tuple(map(Effect, self.terms, tables)))
+
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add one column per effect. The column expressions below read those."""
         return reduce(lambda joined, effect: effect.attach(joined), self.effects, rows)

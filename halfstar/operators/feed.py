@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.periods import DAY_SECONDS, epoch_seconds
+from halfstar.functions.periods import epoch_seconds
 from halfstar.sources.site import PAIR, RATING_COLUMNS, without_nulls
 
 # Of a pair's versions the latest wins, then the later event. A stored rating has a null event id,
@@ -13,7 +13,6 @@ from halfstar.sources.site import PAIR, RATING_COLUMNS, without_nulls
 VERSION_ORDER = ("ts_epoch", "event_id", "rating")
 
 MOMENT = (*PAIR, "ts_epoch")
-ANSWER = ("event_id", "rating", "wait_seconds")
 
 
 def new_ratings(feed: DataFrame) -> DataFrame:
@@ -40,30 +39,3 @@ def arrival_batches(feed: DataFrame, n_batches: int) -> list[DataFrame]:
         return []
     batch = F.width_bucket(arrival, F.lit(first), F.lit(last + 1), n_batches)
     return [feed.where(batch == number) for number in range(1, n_batches + 1)]
-
-
-def next_answers(requests: DataFrame, events: DataFrame, wait: int = DAY_SECONDS) -> DataFrame:
-    """Per `MOMENT` that has an answer: its `n` requests and the `ANSWER` that came first.
-
-    An event answers a request for the same pair that lies 0 to `wait` seconds before it. A range
-    join would pair every request of a busy pair with every event. Here both sides shrink to one
-    mark per second, and a window over `wait` seconds hands each mark the next event.
-    """
-    slot = F.floor(F.col("ts_epoch") / wait)
-    asked = requests.select(*MOMENT, slot.alias("slot"), F.lit(1).alias("n"))
-    # An event can also answer requests from the slot before its own.
-    offered = events.select(
-        *MOMENT,
-        F.explode(F.array(slot - 1, slot)).alias("slot"),
-        F.struct("ts_epoch", "event_id", "rating").alias("answer"),
-    )
-    from_the_end = Window.partitionBy(*PAIR, "slot").orderBy(F.desc("ts_epoch"))
-    return (
-        asked.unionByName(offered, allowMissingColumns=True)
-        .groupBy(*MOMENT, "slot")
-        .agg(F.count("n").alias("n"), F.min("answer").alias("answer"))
-        .withColumn("answer", F.min("answer").over(from_the_end))
-        .withColumn("wait_seconds", F.col("answer.ts_epoch") - F.col("ts_epoch"))
-        .where((F.col("n") > 0) & (F.col("wait_seconds") <= wait))
-        .select(*MOMENT, "n", "answer.event_id", "answer.rating", "wait_seconds")
-    )

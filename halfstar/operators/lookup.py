@@ -44,6 +44,7 @@ class Lookup:
     sums: Mapping[str, float] = field(default_factory=dict)
     may_broadcast: bool = True
     spread_by: str | None = None
+    min_salts: int = 1
 
     @classmethod
     def store(cls, rows: DataFrame, keys: Sequence[str], sums: Sequence[str] = ()) -> Lookup:
@@ -116,12 +117,12 @@ class Lookup:
         """
         partitions = shuffle_partitions(self.rows.sparkSession)
         share = max(1, math.ceil(self.sums["n"] / (partitions * SHARES_PER_PARTITION)))
-        n_salts = F.greatest(F.ceil(F.col("n") / share), F.lit(1)).cast("int")
+        n_salts = F.greatest(F.ceil(F.col("n") / share), F.lit(self.min_salts)).cast("int")
 
         # Fewer than partitions * SHARES_PER_PARTITION keys can each hold more than one share.
         hot = self.rows.where(F.col("n") > share).select(*self.keys, n_salts.alias("_n_salts"))
         keyless = F.expr(" OR ".join(f"`{key}` IS NULL" for key in self.keys))
-        spread = F.when(keyless, partitions).otherwise(F.coalesce("_n_salts", F.lit(1)))
+        spread = F.when(keyless, partitions).otherwise(F.expr(f"nvl(_n_salts, {self.min_salts})"))
         source = F.xxhash64(self.spread_by) if self.spread_by else F.spark_partition_id()
         salted = (
             facts.join(F.broadcast(hot), list(self.keys), "left")
@@ -133,7 +134,9 @@ class Lookup:
         return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
 
 
-def spread_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+def spread_join(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str
+) -> DataFrame:
     """A left join to a table of any size, salted by the facts' own counts. They are read twice."""
     unmeasured = Lookup(table, tuple(keys), n_keys=0, may_broadcast=False)
     columns = (name for name in table.columns if name not in keys)

@@ -12,7 +12,7 @@ from halfstar.storage.tables import MAX_PARTS, Table
 
 
 class MergeTable:
-    """Of all rows ever merged for a key, the one greatest (or least) in `order` is current.
+    """Of all rows ever merged for a key, the one greatest in `order` is current.
 
     That rule ignores repeats and the order of arrival, so replaying a merge changes nothing. A
     merge writes only its own rows, and reading settles them against the earlier ones. When
@@ -26,13 +26,11 @@ class MergeTable:
         keys: Sequence[str],
         order: Sequence[str],
         *,
-        least: bool = False,
         max_parts: int = MAX_PARTS,
     ) -> None:
         self.table = Table(spark, path)
         self._keys = list(keys)
         self._order = list(order)
-        self._least = least
         self._max_parts = max_parts
 
     def merge(self, rows: DataFrame) -> None:
@@ -66,4 +64,4 @@ class MergeTable:
         return settled.unionByName(changed.join(oldest, how="anti"))
 
     def _current(self, rows: DataFrame) -> DataFrame:
-        return one_per_key(rows, self._keys, self._order, least=self._least)
+        return one_per_key(rows, self._keys, self._order)

@@ -8,8 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.sources.archive import bad_rating_lines, parse_rating_lines
 from halfstar.sources.site import RATING_SCHEMA
-from halfstar.storage.files import child
-from halfstar.streaming.runtime import append_to_files
+from halfstar.streaming.runtime import append_to_files, read_appended
 
 
 def start_ingest(lines: DataFrame, output: str, every: str | None = None) -> list[StreamingQuery]:
@@ -24,13 +23,11 @@ def start_ingest(lines: DataFrame, output: str, every: str | None = None) -> lis
 
 
 def read_loaded(spark: SparkSession, output: str) -> DataFrame:
-    schema = f"source_file STRING, {RATING_SCHEMA}"
-    return spark.read.schema(schema).parquet(child(output, "ratings"))
+    return read_appended(spark, output, "ratings", f"source_file STRING, {RATING_SCHEMA}")
 
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
-    schema = "source_file STRING, bad_line STRING"
-    return spark.read.schema(schema).parquet(child(output, "quarantine"))
+    return read_appended(spark, output, "quarantine", "source_file STRING, bad_line STRING")
 
 
 def account_for_files(spark: SparkSession, output: str) -> DataFrame:

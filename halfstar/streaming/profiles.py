@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,60 +13,50 @@ from pyspark.sql.streaming.state import GroupState
 from halfstar.operators.blocks import ship_with_tasks
 from halfstar.operators.feed import versions_from_feed
 from halfstar.sources.site import PAIR
-from halfstar.storage.files import child
-from halfstar.storage.tables import Table
-from halfstar.streaming.runtime import append_once, for_each_batch
+from halfstar.streaming.runtime import append_to_files, read_appended
 
 ship_with_tasks(__name__)
 
 # A pair's version: the greatest decides. The stars of a withdrawal are 0, and before any event -1.
 UNRATED = -1.0
 VERSION = ["ts_epoch", "event_id", "stars"]
-ENTRY = np.dtype([(name, "<f8" if name == "stars" else "<i8") for name in (*PAIR, *VERSION)])
-
-# One key of the state covers a range of user ids and a stripe of the films. That saves calls of
-# Python, keeps its size independent of the number of users, and spreads a hot user.
-USER_RANGE_BITS = 9
-MOVIE_STRIPES = 32
+VERSION_SCHEMA = "ts_epoch BIGINT, event_id BIGINT, stars DOUBLE"
 
 CHANGE_SCHEMA = "user_id BIGINT, old DOUBLE, new DOUBLE"
-SUMS = ("n_standing", "n_withdrawn", "total")
+SUMS = {"n_standing": "BIGINT", "n_withdrawn": "BIGINT", "total": "DECIMAL(20, 17)"}
 
 
 def start_user_profiles(feed: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Keep `(user_id, n_standing, n_withdrawn, mean_rating)`.
+    """Keep `(user_id, n_standing, n_withdrawn, mean_rating)` for `read_user_profiles`.
 
-    Spark's keyed state holds the deciding event of each user and movie. Where a batch replaces
-    one, it takes the old event out of the user's sums and puts the new one in. So it reads only the
-    keys of its own pairs and writes only its own users. The sums are decimals, and leave no trace
-    of what was taken out.
+    Spark's keyed state has one entry per user and film, with the deciding event. Where a batch
+    replaces one, it appends to `profiles` what that adds to the user's sums and takes from them. So
+    an event reads and writes one entry, however much its user has rated. The sums are decimals, and
+    leave no trace of what was taken out.
     """
-    table = _profiles(feed.sparkSession, output)
 
     def share_of(stars: str) -> list[Column]:
         counts = (F.expr(f"if({stars} {test} 0, 1L, 0L)") for test in (">", "="))
-        return [*counts, F.greatest(stars, F.lit(0)).cast("decimal(38, 18)")]
-
-    def update(changes: DataFrame, number: int) -> None:
-        steps = (new - old for new, old in zip(share_of("new"), share_of("old")))
-        sums = changes.select("user_id", *steps).toDF("user_id", *SUMS)
-        append_once(table, _added_up(sums), number, fold=_added_up)
+        return [*counts, F.greatest(stars, F.lit(0)).cast("decimal(19, 17)")]
 
     stars = F.expr("if(withdrawn, 0D, rating)")
     versions = versions_from_feed(feed).withColumn("stars", stars).select(*PAIR, *VERSION)
-    changes = (
+    steps = (
         versions.mapInPandas(_latest_of_each_chunk, versions.schema)
-        .withColumn("users", F.shiftright("user_id", USER_RANGE_BITS))
-        .withColumn("films", F.pmod(F.hash("movie_id"), F.lit(MOVIE_STRIPES)))
-        .groupBy("users", "films")
-        .applyInPandasWithState(_replace, CHANGE_SCHEMA, "entries BINARY", "update", "NoTimeout")
+        .groupBy(*PAIR)
+        .applyInPandasWithState(_replace, CHANGE_SCHEMA, VERSION_SCHEMA, "append", "NoTimeout")
+        .select("user_id", *(new - old for new, old in zip(share_of("new"), share_of("old"))))
+        .toDF("user_id", *SUMS)
     )
-    return for_each_batch(changes, update, output, "user_profiles", every, stateful=True)
+    return append_to_files(steps, output, "profiles", every, stateful=True)
 
 
 def read_user_profiles(spark: SparkSession, output: str) -> DataFrame:
+    schema = ", ".join(["user_id BIGINT", *map(" ".join, SUMS.items())])
+    by_user = read_appended(spark, output, "profiles", schema).groupBy("user_id")
+    sums = by_user.agg(*(F.sum(name).alias(name) for name in SUMS))
     mean = F.try_divide(F.col("total").cast("double"), "n_standing")
-    return _added_up(_profiles(spark, output).read()).withColumn("mean_rating", mean).drop("total")
+    return sums.withColumn("mean_rating", mean).drop("total")
 
 
 def _latest_of_each_chunk(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -76,27 +65,13 @@ def _latest_of_each_chunk(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
         yield chunk.sort_values(VERSION).drop_duplicates(list(PAIR), keep="last")
 
 
-def _replace(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The stars before and after, for each of a key's pairs whose deciding event changes."""
-    stored = np.frombuffer(state.get[0] if state.exists else b"", ENTRY)
-    before = {entry[:2]: entry for entry in stored.tolist()}
-    after = dict(before)
-    for chunk in chunks:
-        for entry in zip(*(chunk[name].tolist() for name in ENTRY.names)):
-            after[entry[:2]] = max(entry, after.get(entry[:2], entry))
-    changes = [
-        (pair[0], before[pair][-1] if pair in before else UNRATED, entry[-1])
-        for pair, entry in after.items()
-        if entry != before.get(pair)
-    ]
-    if changes:
-        state.update((np.array(list(after.values()), ENTRY).tobytes(),))
-        yield pd.DataFrame(changes, columns=["user_id", "old", "new"])
-
-
-def _added_up(sums: DataFrame) -> DataFrame:
-    return sums.groupBy("user_id").agg(*(F.sum(name).alias(name) for name in SUMS))
-
-
-def _profiles(spark: SparkSession, output: str) -> Table:
-    return Table(spark, child(output, "profiles"))
+def _replace(
+    pair: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """The stars before and after, if the pair's deciding event changes."""
+    latest = max(max(zip(*(chunk[name].tolist() for name in VERSION))) for chunk in chunks)
+    deciding = state.getOption
+    if deciding is None or latest > deciding:
+        state.update(latest)
+        old = UNRATED if deciding is None else deciding[-1]
+        yield pd.DataFrame({"user_id": [pair[0]], "old": [old], "new": [latest[-1]]}, copy=False)

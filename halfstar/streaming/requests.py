@@ -2,24 +2,47 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from halfstar.functions.periods import DAY_SECONDS, with_day
 from halfstar.models.additive import AdditiveModel
-from halfstar.operators.feed import ANSWER, MOMENT, new_ratings, next_answers
-from halfstar.operators.lookup import Lookup
-from halfstar.operators.merge import MergeTable
-from halfstar.sources.site import PAIR, RATING_COLUMNS, without_nulls
-from halfstar.storage.files import child
-from halfstar.storage.periods import append_by_period, read_periods
-from halfstar.storage.scratch import materialise
-from halfstar.storage.tables import Table
-from halfstar.streaming.runtime import append_once, cached, for_each_batch
+from halfstar.operators.blocks import ship_with_tasks
+from halfstar.operators.copies import one_per_key
+from halfstar.operators.feed import MOMENT, new_ratings
+from halfstar.session import temporary_settings
+from halfstar.sources.site import PAIR, without_nulls
+from halfstar.streaming.runtime import append_to_files, read_appended
+
+ship_with_tasks(__name__)
+
+PREDICTION_SCHEMA = "request_id BIGINT, n_effects INT, prediction DOUBLE"
+OUTCOME_SCHEMA = "request_id BIGINT, event_id BIGINT, rating DOUBLE, wait_seconds BIGINT"
+ANSWER_SCHEMA = (
+    "user_id BIGINT, movie_id BIGINT, ts_epoch BIGINT, event_id BIGINT, rating DOUBLE, "
+    "wait_seconds BIGINT"
+)
+
+# A stream cannot be counted ahead, so every key's requests are dealt out among this many tasks.
+N_SALTS = 8
 
-# Folders keep listings short. Within one, Parquet's statistics skip the files of other slots.
-SLOTS_PER_FOLDER = 128
+# A slot of time is this many waits long. Only the requests of its last wait also go to the next.
+WAITS_PER_SLOT = 8
+
+# A state entry packs the seconds with requests, and the first event of each second.
+MARKS_SCHEMA = "asked BINARY, events BINARY"
+EVENT = np.dtype([("ts_epoch", "<i8"), ("event_id", "<i8"), ("rating", "<f8")])
+NO_EVENT = np.array([(2**62, 0, 0)], EVENT)
+
+# Spark refuses a join behind custom state because a watermark could drop its rows. There is none.
+CHAINED_STATE = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
 
 
 def start_scoring(
@@ -27,20 +50,16 @@ def start_scoring(
 ) -> StreamingQuery:
     """Append `(request_id, n_effects, prediction)` to `predictions`, using the known effects.
 
-    Joins are salted by each batch's own counts, since a key may be hot without having been trained.
+    Where an effect table is too large to broadcast, every key is salted, since one may be hot
+    without having been trained. Spark's adaptive skew join divides a batch further if need be.
     """
-    predictions = Table(requests.sparkSession, child(output, "predictions"))
-
-    def score(batch: DataFrame, number: int) -> None:
-        scored = model.weighted_by(batch, "request_id").predict(batch, on_unseen="zero")
-        n_effects = model.n_known().alias("n_effects")
-        append_once(predictions, scored.select("request_id", n_effects, "prediction"), number)
-
-    return for_each_batch(with_day(requests), score, output, "predictions", every)
+    scored = model.spread("request_id", N_SALTS).predict(with_day(requests), on_unseen="zero")
+    predictions = scored.select("request_id", model.n_known().alias("n_effects"), "prediction")
+    return append_to_files(predictions, output, "predictions", every)
 
 
 def read_predictions(spark: SparkSession, output: str) -> DataFrame:
-    return Table(spark, child(output, "predictions")).read()
+    return read_appended(spark, output, "predictions", PREDICTION_SCHEMA)
 
 
 def start_outcomes(
@@ -50,48 +69,71 @@ def start_outcomes(
     wait: int = DAY_SECONDS,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep `(request_id, event_id, rating, wait_seconds)`: each request's earliest answer, if any.
+    """Keep each request's earliest answer within `wait` seconds, if any, for `read_outcomes`.
 
-    Either side may come first, and at any delay. Spark's stream-to-stream join would emit every
-    request and event of a busy pair against each other. Instead both streams go to the folder
-    `arrivals`, by slots of time. A batch reads only the slots next to its own arrivals and merges
-    their answers into `outcomes`, where the earliest wins; so a repeated batch does no harm.
+    Either side may come first, and at any delay, so both wait in Spark's state and a batch opens
+    only its own files. A range join would pair every request of a busy user and film with every
+    event. Instead a state entry holds a mark per second of a slot of time, and reports each second
+    whose answer improves. An equality join hands that to the requests made in the second.
     """
-    arrivals, outcomes = child(output, "arrivals"), _outcomes(feed.sparkSession, output)
-
-    def update(batch: DataFrame, _: int) -> None:
-        slotted = materialise(batch.withColumn("slot", F.floor(F.col("ts_epoch") / wait)))
-        append_by_period(slotted, F.floor(F.col("slot") / SLOTS_PER_FOLDER), arrivals)
-        with cached(_arrivals_near(slotted, arrivals)) as near:
-            asked = near.where("request_id IS NOT NULL").select("request_id", *MOMENT)
-            with cached(next_answers(asked, near.where("request_id IS NULL"), wait)) as answers:
-                answered = Lookup.measure(answers, MOMENT).join(asked, *ANSWER, how="inner")
-                outcomes.merge(answered.select("request_id", *ANSWER))
-
-    events = new_ratings(feed).select("event_id", *RATING_COLUMNS)
-    both = without_nulls(requests, requests.columns).unionByName(events, allowMissingColumns=True)
-    return for_each_batch(both, update, output, "outcomes", every)
+    requests = without_nulls(requests, ["request_id", *MOMENT])
+    slot_seconds = WAITS_PER_SLOT * wait
+    slot, last_slot = (F.floor((F.col("ts_epoch") + later) / slot_seconds) for later in (0, wait))
+    asked = requests.withColumn("slot", F.explode(F.sequence(slot, last_slot)))
+    marks = DataFrame.union(
+        new_ratings(feed).select(*MOMENT, slot.alias("slot"), "event_id", "rating"),
+        asked.selectExpr(*MOMENT, "slot", "0L", "double(NULL)"),
+    )
+    match = partial(_match, wait)
+    answers = (
+        marks.mapInPandas(_first_of_each_second, marks.schema)
+        .groupBy(*PAIR, "slot")
+        .applyInPandasWithState(match, ANSWER_SCHEMA, MARKS_SCHEMA, "append", "NoTimeout")
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(N_SALTS - 1))))
+    )
+    salted = requests.withColumn("salt", F.pmod(F.hash("request_id"), F.lit(N_SALTS)))
+    outcomes = salted.join(answers, [*MOMENT, "salt"])
+    outcomes = outcomes.select("request_id", answers.event_id, answers.rating, "wait_seconds")
+    with temporary_settings(feed.sparkSession, CHAINED_STATE):
+        return append_to_files(outcomes, output, "outcomes", every, stateful=True)
 
 
 def read_outcomes(spark: SparkSession, output: str) -> DataFrame:
-    return _outcomes(spark, output).read()
-
-
-def _arrivals_near(batch: DataFrame, arrivals: str) -> DataFrame:
-    """The stored arrivals that could answer, or be answered by, those of the batch.
-
-    A request looks forward into the next slot of time, and an event back into the one before.
-    """
-    reach = F.explode(F.expr("array(slot, slot + if(request_id IS NULL, -1, 1))"))
-    places = batch.select(*PAIR, reach.alias("slot"))
-    slots = [row.slot for row in places.select("slot").distinct().collect()]
-    folders = (slot // SLOTS_PER_FOLDER for slot in slots)
-    stored = read_periods(batch.sparkSession, arrivals, folders, batch.schema)
-    # Spelled as SQL, since `isin` would make a call to the JVM for each of thousands of slots.
-    touched = stored.where(f"slot IN ({', '.join(map(str, slots)) or 'NULL'})")
-    return Lookup.of_keys(places, places.columns).join(touched, how="semi").drop("slot")
-
-
-def _outcomes(spark: SparkSession, output: str) -> MergeTable:
-    order = ["wait_seconds", "event_id"]
-    return MergeTable(spark, child(output, "outcomes"), ["request_id"], order, least=True)
+    """`(request_id, event_id, rating, wait_seconds)`, without answers that a late event beat."""
+    appended = read_appended(spark, output, "outcomes", OUTCOME_SCHEMA)
+    return one_per_key(appended, ["request_id"], ["wait_seconds", "event_id"], least=True)
+
+
+def _first_of_each_second(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Runs before the shuffle. A mark without a rating stands for requests."""
+    for chunk in (chunk.sort_values("event_id") for chunk in chunks):
+        marks = chunk[[*MOMENT, "slot"]].assign(is_request=chunk.rating.isna())
+        yield chunk[~marks.duplicated()]
+
+
+def _match(
+    wait: int, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Add a batch's marks to an entry, and report the seconds that now have a new answer."""
+    stored = state.getOption or (b"", NO_EVENT.tobytes())
+    asked = asked_before = np.frombuffer(stored[0], "<i8")
+    events = events_before = np.frombuffer(stored[1], EVENT)
+    for chunk in chunks:
+        marks = np.empty(len(chunk), EVENT)
+        for name in EVENT.names:
+            marks[name] = chunk[name].to_numpy()
+        is_request = np.isnan(marks["rating"])
+        asked = np.union1d(asked, marks["ts_epoch"][is_request])
+        events = np.concatenate([events, marks[~is_request]])
+        events = events[np.argsort(events["event_id"])]
+        events = events[np.unique(events["ts_epoch"], return_index=True)[1]]
+    state.update((asked.tobytes(), events.tobytes()))
+
+    old, new = (own[np.searchsorted(own["ts_epoch"], asked)] for own in (events_before, events))
+    is_news = new["ts_epoch"] - asked <= wait
+    if is_news.any():
+        is_news &= (old != new) | ~np.isin(asked, asked_before)
+        times, new = asked[is_news], new[is_news]
+        answers = {"event_id": new["event_id"], "rating": new["rating"]}
+        waits = {"ts_epoch": times, "wait_seconds": new["ts_epoch"] - times}
+        yield pd.DataFrame(dict(zip(PAIR, key)) | answers | waits, copy=False)

@@ -14,7 +14,6 @@ from halfstar.sources.archive import name_lines
 from halfstar.sources.site import FEED_SCHEMA, REQUEST_SCHEMA
 from halfstar.storage.files import child
 from halfstar.storage.scratch import temporary_scratch
-from halfstar.storage.tables import Table
 
 FILES_PER_BATCH = 1000
 
@@ -67,11 +66,17 @@ def first_deliveries(events: DataFrame) -> DataFrame:
 
 
 def append_to_files(
-    rows: DataFrame, output: str, name: str, every: str | None = None
+    rows: DataFrame, output: str, name: str, every: str | None = None, stateful: bool = False
 ) -> StreamingQuery:
     """Append to the Parquet folder `<output>/<name>`. Spark's file sink adds each batch once."""
     writer = rows.writeStream.format("parquet").option("path", child(output, name))
-    return _start(writer, output, name, every)
+    with temporary_settings(rows.sparkSession, _state_settings(rows.sparkSession, stateful)):
+        return _start(writer, output, name, every)
+
+
+def read_appended(spark: SparkSession, output: str, name: str, schema: str) -> DataFrame:
+    """The finished batches of `append_to_files`."""
+    return spark.read.schema(schema).parquet(child(output, name))
 
 
 def for_each_batch(
@@ -94,24 +99,10 @@ def for_each_batch(
             write(batch, number)
 
     writer = rows.writeStream.outputMode("update" if stateful else "append")
-    with temporary_settings(spark, _state_settings(spark) if stateful else {}):
+    with temporary_settings(spark, _state_settings(spark, stateful)):
         return _start(writer.foreachBatch(write_and_tidy), output, name, every)
 
 
-def append_once(
-    table: Table,
-    rows: DataFrame,
-    number: int,
-    fold: Callable[[DataFrame], DataFrame] | None = None,
-) -> None:
-    """Add a batch's rows to a table, unless that was done before a stop. See `Table.compact`."""
-    if table.notes().get("batch") == number:
-        run_unwritten(rows)
-    else:
-        table.compact(fold=fold)
-        table.append(rows, batch=number)
-
-
 def run_unwritten(batch: DataFrame) -> None:
     """Run a batch that was written before a stop, which Spark needs in order to save its state."""
     batch.write.format("noop").mode("append").save()
@@ -147,8 +138,10 @@ def _start(writer: DataStreamWriter, output: str, name: str, every: str | None)
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
+def _state_settings(spark: SparkSession, stateful: bool) -> dict[str, str]:
     """A query copies the session's settings as it starts. A store chosen there is kept."""
+    if not stateful:
+        return {}
     unset = {key: STATE_SETTINGS[key] for key in STATE_SETTINGS if not spark.conf.get(key, None)}
     n_stores = spark.conf.get(STATE_PARTITIONS_SETTING, str(spark.sparkContext.defaultParallelism))
     return unset | {"spark.sql.shuffle.partitions": n_stores}

@@ -10,9 +10,11 @@ from pathlib import Path
 from statistics import fmean
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.models.additive import AdditiveModel, fit_baseline
 from halfstar.session import shuffle_partitions, temporary_settings
@@ -54,6 +56,23 @@ def stop_and_resume(start, table: str) -> None:
     wait_for(start())
 
 
+def stop_and_resume_sink(start, folder: Path, name: str) -> StreamingQuery:
+    """Like `stop_and_resume` for a file sink, on the folders `feed` and `asked`.
+
+    A batch writes its files and state, commits to the sink, and commits to the checkpoint. Taking
+    back both commits leaves what a stop before the first would, and the last alone a stop between.
+    """
+    sink, checkpoint = f"out/{name}/_spark_metadata", f"out/checkpoints/{name}/commits"
+    for third, logs in enumerate([(sink, checkpoint), (checkpoint,), ()]):
+        deliver(folder / "feed", FEED_SCHEMA, DELIVERIES, [third])
+        deliver(folder / "asked", REQUEST_SCHEMA, REQUESTS, [third])
+        wait_for(query := start())
+        for log in logs:
+            (folder / log / str(third)).unlink()
+            (folder / log / f".{third}.crc").unlink(missing_ok=True)
+    return query
+
+
 def grouped(events, key) -> dict:
     groups = defaultdict(list)
     for event in events:
@@ -135,8 +154,11 @@ def test_error_monitor(spark, train, feed, output, no_broadcast):
     assert_rows(monitors.read_current(spark, output), expected)
 
 
-def test_user_profiles(spark, feed, output):
-    stop_and_resume(lambda: profiles.start_user_profiles(feed, output), "profiles")
+def test_user_profiles_keep_one_state_entry_per_pair(spark, output, tmp_path):
+    def start() -> StreamingQuery:
+        return profiles.start_user_profiles(watch_feed(spark, tmp_path / "feed"), output)
+
+    stop_and_resume_sink(start, tmp_path, "profiles")
     usable = [e for e in PLACED if e.withdrawn or e.rating is not None]
     deciding = [
         max(versions, key=lambda e: (e.ts_epoch, e.event_id))
@@ -148,10 +170,20 @@ def test_user_profiles(spark, feed, output):
     ]
     assert_rows(profiles.read_user_profiles(spark, output), expected)
 
+    later = deciding[0]._replace(event_id=10**6, ts_epoch=2**31 - 1)
+    write_rows(tmp_path / "feed" / "later.parquet", FEED_SCHEMA, [later])
+    wait_for(query := start())
+    state = query.lastProgress.stateOperators[0]
+    assert (state.numRowsTotal, state.numRowsUpdated) == (len(deciding), 1)
 
-def test_request_outcomes(spark, feed, output, tmp_path, either_join):
-    asked = watch_requests(spark, deliver(tmp_path / "asked", REQUEST_SCHEMA, REQUESTS), 1)
-    stop_and_resume(lambda: requests.start_outcomes(asked, feed, output), "outcomes")
+
+def test_request_outcomes(spark, output, tmp_path):
+    def start() -> StreamingQuery:
+        asked = watch_requests(spark, tmp_path / "asked")
+        feed = watch_feed(spark, tmp_path / "feed")
+        return requests.start_outcomes(asked, feed, output)
+
+    stop_and_resume_sink(start, tmp_path, "outcomes")
     expected = []
     for request_id, user, movie, time in (row for row in REQUESTS if None not in row):
         own = [e for e in RATED if (e.user_id, e.movie_id) == (user, movie)]
@@ -163,10 +195,42 @@ def test_request_outcomes(spark, feed, output, tmp_path, either_join):
     assert_rows(requests.read_outcomes(spark, output), expected)
 
 
+def test_a_request_gets_the_earliest_answer_within_the_wait(spark, output, tmp_path):
+    asked = [(t, 1, 1, t) for t in [-51, -50, 50, 51, 149, 150, 250, 251]] + [(9, 1, 2, 50)]
+    events = [(4, 1, 1, 2.0, 50), (3, 1, 1, 5.0, 50), (1, 1, 1, 1.0, 250)]
+    deliver(tmp_path / "feed", FEED_SCHEMA, [(*event, False, instant(0)) for event in events])
+    deliver(tmp_path / "asked", REQUEST_SCHEMA, asked)
+    streams = watch_requests(spark, tmp_path / "asked"), watch_feed(spark, tmp_path / "feed")
+    wait_for(requests.start_outcomes(*streams, output, wait=100))
+    assert rows_of(requests.read_outcomes(spark, output)) == [
+        (-50, 3, 5.0, 100),
+        (50, 3, 5.0, 0),
+        (150, 1, 1.0, 100),
+        (250, 1, 1.0, 0),
+    ]
+
+
+def test_answers_cross_slots_and_yield_to_earlier_events_that_come_late(spark, output, tmp_path):
+    edge = requests.WAITS_PER_SLOT * DAY
+    asked = [(n, 1, 1, edge - early) for n, early in enumerate([DAY + 1, DAY, 5, 5])]
+    for number, (event_id, time) in enumerate([(7, edge), (8, edge - 5), (9, edge - 4)]):
+        event = (event_id, 1, 1, 4.0, time, False, instant(0))
+        write_rows(tmp_path / "feed" / f"{number}.parquet", FEED_SCHEMA, [event])
+        write_rows(tmp_path / "asked" / f"{number}.parquet", REQUEST_SCHEMA, asked[number::3])
+    streams = watch_requests(spark, tmp_path / "asked", 1), watch_feed(spark, tmp_path / "feed", 1)
+    wait_for(requests.start_outcomes(*streams, output))
+    expected = [(1, 8, 4.0, DAY - 5), (2, 8, 4.0, 0), (3, 8, 4.0, 0), (0, 8, 4.0, DAY - 4)]
+    assert_rows(requests.read_outcomes(spark, output), expected)
+    assert (3, 7, 4.0, 5) in rows_of(spark.read.parquet(f"{output}/outcomes"))
+
+
 def test_each_request_is_scored_once_across_restarts(spark, train, output, tmp_path, no_broadcast):
     model = fit_baseline(train)
-    asked = watch_requests(spark, deliver(tmp_path / "asked", REQUEST_SCHEMA, REQUESTS), 1)
-    stop_and_resume(lambda: requests.start_scoring(asked, model, output), "predictions")
+
+    def start() -> StreamingQuery:
+        return requests.start_scoring(watch_requests(spark, tmp_path / "asked"), model, output)
+
+    stop_and_resume_sink(start, tmp_path, "predictions")
     pairs = pd.DataFrame([(*row[1:3], 0, 0) for row in REQUESTS], None, RATING_COLUMNS, object)
     effects = baseline(train.toPandas(), pairs)[["mu", "b_movie", "b_user"]]
     expected = zip((row[0] for row in REQUESTS), effects.count(axis=1) - 1, effects.sum(axis=1))
@@ -196,7 +260,7 @@ def test_each_file_is_loaded_once_across_restarts(spark, output, tmp_path):
 
 
 @pytest.mark.parametrize("job", ["profiles", "outcomes"])
-def test_a_small_batch_reads_no_more_once_the_history_has_grown(spark, output, tmp_path, job):
+def test_a_batch_reads_only_its_own_files_however_long_the_history(spark, output, tmp_path, job):
     def catch_up() -> None:
         feed = watch_feed(spark, tmp_path / "feed")
         if job == "profiles":
@@ -211,7 +275,8 @@ def test_a_small_batch_reads_no_more_once_the_history_has_grown(spark, output, t
         write_rows(tmp_path / "feed" / f"{number}.parquet", FEED_SCHEMA, events)
         write_rows(tmp_path / "asked" / f"{number}.parquet", REQUEST_SCHEMA, asked)
         n_read.append(rows_read(spark, catch_up))
-    assert 0 < n_read[3] < 1.2 * n_read[1]
+    n_scans = 1 if job == "profiles" else 3
+    assert n_read == [n_scans * len(events) for events in growing_feed()]
 
 
 @pytest.mark.parametrize("job", ["errors", "scores"])
@@ -228,11 +293,15 @@ def test_an_unseen_user_with_half_a_batch_is_spread_over_tasks(
         loads.extend(tasks.value_counts())
         return scored
 
-    monkeypatch.setattr(AdditiveModel, "predict", measured)
+    if job == "errors":
+        monkeypatch.setattr(AdditiveModel, "predict", measured)
     feed = watch_feed(spark, tmp_path / "feed").withColumn("request_id", F.col("event_id"))
     start = monitors.start_error_monitor if job == "errors" else requests.start_scoring
     with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         wait_for(start(feed, model, output))
+    # Each task of the file sink writes one file.
+    written = Path(output).glob("predictions/*.parquet")
+    loads += [pq.read_metadata(file).num_rows for file in written]
     assert len(loads) == 8 and sum(loads) == len(events) and max(loads) < 0.3 * len(events)
 
 

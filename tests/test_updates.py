@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 
 from halfstar.models.summaries import effect_table
-from halfstar.operators.feed import arrival_batches, next_answers
+from halfstar.operators.feed import arrival_batches
 from halfstar.plans.updates import CurrentRatings, MovieTotals, merge_feed
 from halfstar.queries.updates import MERGE_RATING_FEED_SQL, REFRESH_EFFECTS_FROM_FEED_SQL
-from halfstar.sources.site import FEED_SCHEMA, REQUEST_SCHEMA, read_table
+from halfstar.sources.site import FEED_SCHEMA, read_table
 from tests.sites import growing_feed, instant, write_rows
 from tests.support import (
     Stopped,
@@ -88,15 +88,3 @@ def test_an_update_reads_no_more_once_the_ledger_has_grown(spark, train, tmp_pat
         batch = spark.read.parquet(str(tmp_path / f"{number}.parquet"))
         n_read.append(rows_read(spark, lambda: totals.update(batch)))
     assert 0 < n_read[3] < 1.2 * n_read[1]
-
-
-def test_a_request_gets_the_earliest_answer_within_the_wait(spark):
-    times = [-51, -50, 50, 51, 149, 150, 250, 251]
-    requests = frame_of(spark, [(t, 1, 1, t) for t in times] + [(9, 1, 2, 50)], REQUEST_SCHEMA)
-    events = events_of(spark, (4, 1, 1, 2.0, 50), (3, 1, 1, 5.0, 50), (1, 1, 1, 1.0, 250))
-    assert rows_of(next_answers(requests, events, wait=100).drop("user_id", "movie_id", "n")) == [
-        (-50, 3, 5.0, 100),
-        (50, 3, 5.0, 0),
-        (150, 1, 1.0, 100),
-        (250, 1, 1.0, 0),
-    ]
