@@ -5,15 +5,26 @@ from __future__ import annotations
 import pandas as pd
 
 
+def with_day(rows: pd.DataFrame) -> pd.DataFrame:
+    """Add the nearest `day`, counted from 1970."""
+    return rows.assign(day=(rows.ts_epoch + 43_200) // 86_400)
+
+
+def effects(train: pd.DataFrame, rows: pd.DataFrame, penalties: dict[str, float]) -> pd.DataFrame:
+    """`rows` with `mu`, `b_<key>` for each key in turn, and `residual`; unknown effects are NaN."""
+    mu = train.rating.mean()
+    left, rows = train.rating - mu, rows.assign(mu=mu, residual=rows.rating - mu)
+    for key, penalty in penalties.items():
+        effect = left.groupby(train[key]).sum() / (train.groupby(key).size() + penalty)
+        left, found = left - train[key].map(effect), rows[key].map(effect)
+        rows = rows.assign(**{f"b_{key}": found}, residual=rows.residual - found)
+    return rows
+
+
 def baseline(train: pd.DataFrame, rows: pd.DataFrame, penalty: float = 5) -> pd.DataFrame:
     """`rows` with `mu`, `b_movie`, `b_user` and `residual`; unknown effects are NaN."""
-    mu = train.rating.mean()
-    by_movie = (train.rating - mu).groupby(train.movie_id)
-    films = by_movie.sum() / (by_movie.size() + penalty)
-    by_user = (train.rating - mu - train.movie_id.map(films)).groupby(train.user_id)
-    users = by_user.sum() / (by_user.size() + penalty)
-    rows = rows.assign(mu=mu, b_movie=rows.movie_id.map(films), b_user=rows.user_id.map(users))
-    return rows.assign(residual=rows.rating - mu - rows.b_movie - rows.b_user)
+    rows = effects(train, rows, {"movie_id": penalty, "user_id": penalty})
+    return rows.rename(columns={"b_movie_id": "b_movie", "b_user_id": "b_user"})
 
 
 def residual_matrix(train: pd.DataFrame) -> pd.DataFrame:
