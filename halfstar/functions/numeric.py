@@ -21,10 +21,11 @@ def stable(value: Column) -> Column:
 
 def snap_to_zero(rows: DataFrame, *columns: str) -> DataFrame:
     """Replace values that differ from zero only by noise with exactly 0."""
-    noise = 10.0**-STABLE_DECIMALS
-    return rows.withColumns(
-        {name: F.when(F.abs(name) <= noise, 0.0).otherwise(F.col(name)) for name in columns}
-    )
+    return rows.withColumns({name: snapped_to_zero(F.col(name)) for name in columns})
+
+
+def snapped_to_zero(value: Column) -> Column:
+    return F.when(F.abs(value) <= 10.0**-STABLE_DECIMALS, 0.0).otherwise(value)
 
 
 def shrunk_mean(total: Column, n: Column, penalty: float, centre: Column | None = None) -> Column:

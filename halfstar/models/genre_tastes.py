@@ -60,13 +60,14 @@ def genre_tastes(
     return snap_to_zero(totals.withColumn("taste", taste).drop("total"), "taste")
 
 
-def taste_groups(tastes: DataFrame, k: int = N_GROUPS) -> TasteGroups:
+def taste_groups(tastes: DataFrame, k: int = N_GROUPS, max_genres: int = MAX_GENRES) -> TasteGroups:
     """Divide the users of stored `genre_tastes` into `k` groups by Lloyd's k-means.
 
     A user's profile has their taste for every genre, or 0. A centre is the mean of its members, and
-    `distance` a member's Euclidean distance from it. A rerun gives the same groups.
+    `distance` a member's Euclidean distance from it. A rerun gives the same groups. Profiles are
+    dense, so a catalogue with over `max_genres` genres is refused.
     """
-    genres, profiles = _profiles(tastes)
+    genres, profiles = _profiles(tastes, max_genres)
     placing = means = _start(profiles, k)
     counts: list[int] = []
     summaries = (
@@ -99,11 +100,11 @@ def taste_groups(tastes: DataFrame, k: int = N_GROUPS) -> TasteGroups:
     )
 
 
-def _profiles(tastes: DataFrame) -> tuple[list[str], DataFrame]:
+def _profiles(tastes: DataFrame, max_genres: int) -> tuple[list[str], DataFrame]:
     """The genres, and `(user_id, vector)` with one number for each."""
-    listed = tastes.select("genre").distinct().limit(MAX_GENRES + 1).collect()
-    if len(listed) > MAX_GENRES:
-        raise ValueError(f"the catalogue names more than {MAX_GENRES} genres")
+    listed = tastes.select("genre").distinct().limit(max_genres + 1).collect()
+    if len(listed) > max_genres:
+        raise ValueError(f"the catalogue names more than {max_genres} genres; raise max_genres")
     genres = sorted(row.genre for row in listed)
     by_genre = F.map_from_entries(F.collect_list(F.struct("genre", "taste"))).alias("by_genre")
     vector = F.transform(

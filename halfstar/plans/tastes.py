@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from halfstar.functions.numeric import snap_to_zero, snapped_to_zero
+from halfstar.models.additive import DEFAULT_PENALTY
 from halfstar.models.factors import FactorModel
-from halfstar.models.genre_tastes import N_GROUPS, genre_tastes, taste_groups
+from halfstar.models.genre_tastes import MAX_GENRES, N_GROUPS, genre_tastes, taste_groups
+from halfstar.models.newcomers import solve_newcomers, with_newcomers
 from halfstar.models.personal import personal_lists
 from halfstar.models.rankings import LIST_LENGTH
 from halfstar.sources.site import load_ratings
 from halfstar.storage.files import child
+from halfstar.storage.scratch import materialise
 from halfstar.storage.stages import write_once
 from halfstar.storage.tables import Table
 
@@ -26,8 +31,23 @@ def publish_lists(
     return write_once(spark, output, [ratings, model_folder], build, job="lists", k=k)
 
 
+def fold_in(
+    ratings: DataFrame, model_folder: str, output: str, penalty: float = DEFAULT_PENALTY
+) -> DataFrame:
+    """Save a factor model at `output`, extended by the newcomers in `ratings`. Returns those."""
+    model = FactorModel.load(ratings.sparkSession, model_folder)
+    solved = snap_to_zero(solve_newcomers(model, ratings, penalty), "effect")
+    newcomers = materialise(solved.withColumn("factors", F.transform("factors", snapped_to_zero)))
+    with_newcomers(model, newcomers).save(ratings.sparkSession, output)
+    return newcomers
+
+
 def write_taste_groups(
-    ratings: DataFrame, catalogue: DataFrame, output: str, k: int = N_GROUPS
+    ratings: DataFrame,
+    catalogue: DataFrame,
+    output: str,
+    k: int = N_GROUPS,
+    max_genres: int = MAX_GENRES,
 ) -> DataFrame:
     """Write the tables `tastes`, `centres` and `members`, and return the last."""
 
@@ -36,6 +56,6 @@ def write_taste_groups(
         table.replace(rows)
         return table.read()
 
-    groups = taste_groups(written("tastes", genre_tastes(ratings, catalogue)), k)
+    groups = taste_groups(written("tastes", genre_tastes(ratings, catalogue)), k, max_genres)
     written("centres", groups.centres)
     return written("members", groups.members)

@@ -13,15 +13,16 @@ from halfstar.storage.tables import data_folders
 RATING_COLUMNS = ("user_id", "movie_id", "rating", "ts_epoch")
 PAIR = ("user_id", "movie_id")
 
+# The ratings for fitting, for tuning and for the final check.
+RATING_TABLES = ("ratings", "probe_ratings", "audit_ratings")
+
 RATING_SCHEMA = "user_id BIGINT, movie_id BIGINT, rating DOUBLE, ts_epoch BIGINT"
 FEED_SCHEMA = f"event_id BIGINT, {RATING_SCHEMA}, withdrawn BOOLEAN, received_at TIMESTAMP_NTZ"
 REQUEST_SCHEMA = "request_id BIGINT, user_id BIGINT, movie_id BIGINT, ts_epoch BIGINT"
 MOVIE_SCHEMA = "movie_id BIGINT, title STRING, genres STRING"
 
 SCHEMAS = {
-    "ratings": RATING_SCHEMA,
-    "probe_ratings": RATING_SCHEMA,
-    "audit_ratings": RATING_SCHEMA,
+    **dict.fromkeys(RATING_TABLES, RATING_SCHEMA),
     "movies": MOVIE_SCHEMA,
     "movie_edits": f"edit_id BIGINT, {MOVIE_SCHEMA}, removed BOOLEAN, edited_at TIMESTAMP_NTZ",
     "rating_feed": FEED_SCHEMA,
