@@ -10,20 +10,23 @@ from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.models.additive import fit_baseline
+from halfstar.models.additive import DEFAULT_PENALTY, fit_baseline
 from halfstar.models.factors import FactorSettings, fit_factors
-from halfstar.models.genre_tastes import N_GROUPS
+from halfstar.models.genre_tastes import MAX_GENRES, N_GROUPS
 from halfstar.models.grid import PENALTY_GRID
 from halfstar.models.rankings import LIST_LENGTH, recommend
 from halfstar.models.store import load_model
+from halfstar.models.three_way import ThreeWaySettings
 from halfstar.operators.catalogue import one_entry_per_movie
-from halfstar.operators.profiles import PANEL_USERS, panel_cells, pivot_by_title
+from halfstar.operators.cores import MIN_SUPPORT
+from halfstar.operators.profiles import PANEL_USERS, panel_cells, panel_pages
 from halfstar.operators.splits import HOLDOUT_SHARE, SEED
-from halfstar.plans import ingest, promotion, scoring, splitting, study, tastes, updates
+from halfstar.plans import ingest, promotion, refinement, scoring, splitting, study, tastes, updates
 from halfstar.plans.sensitivity import run_sensitivity
 from halfstar.plans.training import Training
 from halfstar.session import build_session
 from halfstar.sources.site import FEED_SCHEMA, MOVIE_SCHEMA, load, load_ratings
+from halfstar.storage.files import child
 from halfstar.storage.scratch import materialise, release_scratch
 from halfstar.storage.tables import Table
 from halfstar.streaming import monitors, profiles
@@ -74,11 +77,12 @@ def to_tsv(spark: SparkSession, rating_files: str, output: str) -> None:
 @command
 def show_panel(
     spark: SparkSession, ratings: str, catalogue: str, panel: Numbers = PANEL_USERS
-) -> DataFrame:
+) -> None:
     """Print how some users rated the most-rated films, one column per title."""
     films = one_entry_per_movie(load(spark, catalogue, MOVIE_SCHEMA))
     cells = materialise(panel_cells(load_ratings(spark, ratings), films, panel))
-    return pivot_by_title(cells).orderBy("user_id")
+    for _, page in panel_pages(cells):
+        page.orderBy("user_id").show(len(panel), truncate=False)
 
 
 @command
@@ -93,6 +97,18 @@ def split(
     splitting.split_ratings(spark, ratings, output, seed, share)
 
 
+@command
+def dense_core(
+    spark: SparkSession,
+    ratings: str,
+    output: str,
+    min_films: int = MIN_SUPPORT,
+    min_users: int = MIN_SUPPORT,
+) -> None:
+    """Write the largest part of the ratings with enough films a user and users a film."""
+    splitting.write_core(load_ratings(spark, ratings), output, min_films, min_users)
+
+
 @command
 def tune(
     spark: SparkSession, train_set: str, test_set: str, output: str, grid: Numbers = PENALTY_GRID
@@ -128,6 +144,37 @@ def train_factors(
     fit_factors(fit_baseline(ratings), ratings, FactorSettings(penalty=penalty)).save(spark, output)
 
 
+@command
+def train_three_way(
+    spark: SparkSession,
+    train_set: str,
+    test_set: str,
+    validation_set: str,
+    output: str,
+    rank: int = ThreeWaySettings.rank,
+) -> DataFrame:
+    """Save the final model with user, film and day vectors as OUTPUT/model; print its errors."""
+    sets = train_set, test_set, validation_set
+    return refinement.train_three_way(spark, *sets, output, ThreeWaySettings(rank))
+
+
+@command
+def blend(
+    spark: SparkSession, train_set: str, test_set: str, validation_set: str, output: str
+) -> DataFrame:
+    """Weigh the additive, neighbour and factor models, and print their errors and the blend's."""
+    refinement.blend_models(spark, train_set, test_set, validation_set, output)
+    return Table(spark, child(output, "errors")).read()
+
+
+@command
+def fold_in(
+    spark: SparkSession, ratings: str, model: str, output: str, penalty: float = DEFAULT_PENALTY
+) -> None:
+    """Save a factor model extended by the users and films that only RATINGS has."""
+    tastes.fold_in(load_ratings(spark, ratings), model, output, penalty)
+
+
 @command
 def publish_lists(
     spark: SparkSession, ratings: str, model: str, output: str, k: int = LIST_LENGTH
@@ -138,11 +185,16 @@ def publish_lists(
 
 @command
 def group_users(
-    spark: SparkSession, ratings: str, catalogue: str, output: str, k: int = N_GROUPS
+    spark: SparkSession,
+    ratings: str,
+    catalogue: str,
+    output: str,
+    k: int = N_GROUPS,
+    max_genres: int = MAX_GENRES,
 ) -> None:
     """Write each user's taste for each genre, and groups of users with similar tastes."""
     films = one_entry_per_movie(load(spark, catalogue, MOVIE_SCHEMA))
-    tastes.write_taste_groups(load_ratings(spark, ratings), films, output, k)
+    tastes.write_taste_groups(load_ratings(spark, ratings), films, output, k, max_genres)
 
 
 @command
@@ -289,8 +341,8 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter.default is parameter.empty:
                 arguments.add_argument(parameter.name, metavar=parameter.name.upper())
             else:
-                kind = _parser_like(parameter.default)
-                arguments.add_argument(f"--{parameter.name}", type=kind, default=parameter.default)
+                option, kind = parameter.name.replace("_", "-"), _parser_like(parameter.default)
+                arguments.add_argument(f"--{option}", type=kind, default=parameter.default)
     return parser
 
 

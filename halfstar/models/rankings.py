@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.numeric import shrunk_mean, stable
+from halfstar.functions.numeric import double, shrunk_mean, snap_to_zero, stable
 from halfstar.models.additive import DEFAULT_PENALTY, MOVIE, AdditiveModel, fit_effects
 from halfstar.operators.lookup import Lookup, count_keys
 from halfstar.operators.ordering import with_rank
@@ -40,6 +40,12 @@ def best_and_worst(model: AdditiveModel, catalogue: DataFrame, k: int = LIST_LEN
     )
 
 
+def film_chart(model: AdditiveModel, catalogue: DataFrame) -> DataFrame:
+    """`best_and_worst` as a report prints it: without rounding noise, with the penalty `lam`."""
+    ranked = snap_to_zero(best_and_worst(model, catalogue), "b_movie")
+    return ranked.withColumn("lam", double(model.effect("movie").term.penalty))
+
+
 def rank_films(
     train: DataFrame, rankers: Sequence[str] = RANKERS, penalty: float = DEFAULT_PENALTY
 ) -> DataFrame:

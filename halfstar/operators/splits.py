@@ -22,6 +22,7 @@ from halfstar.storage.scratch import materialise
 
 HOLDOUT_SHARE = Fraction(1, 10)
 SEED = 1
+TICKETS = ("_outer", "_inner")
 STAR_SCALE = (0.5, 5.0)
 
 # Strata lie between these quantiles of the target.
@@ -129,25 +130,35 @@ def three_way_split(rows: DataFrame, share: Fraction = HOLDOUT_SHARE, seed: int
     MD5 of `seed|salt|user_id|movie_id|ts_epoch`, which any other tool can reproduce. The salts
     differ, or the second draw would take the rows right behind those of the first.
     """
+    return split_by_tickets(store_with_tickets(rows, share, seed), share, seed)
 
-    def digest(salt: str) -> Column:
-        return F.md5(F.concat_ws("|", F.lit(f"{seed}|{salt}"), *PAIR, "ts_epoch"))
+
+def store_with_tickets(rows: DataFrame, share: Fraction, seed: int) -> DataFrame:
+    """The one pass of `three_way_split` over its input.
+
+    Rows that may be drawn get files of their own, and so do any without a rating.
+    """
 
     def leading_bits(salt: str) -> Column:
-        first_32 = F.conv(F.substring(digest(salt), 1, 8), 16, 10).cast("long")
+        first_32 = F.conv(F.substring(_digest(seed, salt), 1, 8), 16, 10).cast("long")
         return F.shiftright(first_32, 32 - TICKET_BITS).cast("int")
 
-    tickets = {f"_{salt}": leading_bits(salt) for salt in ("outer", "inner")}
+    tickets = {name: leading_bits(name.lstrip("_")) for name in TICKETS}
     low = LOW_TICKET_MARGIN * float(share) * 2**TICKET_BITS
-    zone = F.when(F.col("_outer") < low, 1).when(F.col("_inner") < low, 2).otherwise(0)
-    stored = materialise(rows.withColumns(tickets), apart=zone)
+    zone = F.when(F.isnull("rating"), 3).when(F.col("_outer") < low, 1)
+    zone = zone.when(F.col("_inner") < low, 2)
+    return materialise(rows.withColumns(tickets), apart=zone.otherwise(0))
+
+
+def split_by_tickets(stored: DataFrame, share: Fraction, seed: int) -> Split:
+    """The rest of `three_way_split`, given the rated rows of `store_with_tickets`."""
 
     def draw_from(pool: DataFrame, salt: str) -> tuple[DataFrame, DataFrame]:
-        low, high = _draw_low_tickets(pool, f"_{salt}", "rating", share, [digest(salt)])
+        low, high = _draw_low_tickets(pool, f"_{salt}", "rating", share, [_digest(seed, salt)])
         return low.select(*pool.columns, "held_out"), high.select(*pool.columns)
 
     first_steps = [partial(count_keys, stored, PAIR), partial(draw_from, stored, "outer")]
-    totals, (outer, undrawn) = run_together(rows.sparkSession, first_steps)
+    totals, (outer, undrawn) = run_together(stored.sparkSession, first_steps)
     outer = _mark_left(outer, totals)
     validation = outer.where("known")
     development = undrawn.unionByName(outer.where("NOT known").select(*undrawn.columns))
@@ -156,7 +167,11 @@ def three_way_split(rows: DataFrame, share: Fraction = HOLDOUT_SHARE, seed: int
     train = undrawn.unionByName(inner.where("NOT held_out").drop("held_out"))
     drawn = _mark_left(inner.where("held_out"), totals, validation)
     sets = train, drawn.where("known"), validation, drawn.where("NOT known")
-    return Split(*(chosen.select(*rows.columns) for chosen in sets))
+    return Split(*(chosen.select(*stored.drop(*TICKETS).columns) for chosen in sets))
+
+
+def _digest(seed: int, salt: str) -> Column:
+    return F.md5(F.concat_ws("|", F.lit(f"{seed}|{salt}"), *PAIR, "ts_epoch"))
 
 
 def _draw_low_tickets(

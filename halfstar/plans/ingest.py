@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators.catalogue import enrich, one_entry_per_movie
-from halfstar.session import run_together
 from halfstar.sources.archive import (
-    bad_rating_lines,
+    check_rating_lines,
     parse_movie_lines,
     parse_rating_lines,
     read_lines,
@@ -25,7 +24,8 @@ from halfstar.storage.tables import Table
 class Ingested:
     """What a load wrote. Every input line is in exactly one of the two.
 
-    The folders hold the same rows as plain Parquet and text files, for other tools.
+    The folders hold the same rows as plain Parquet and text files, for other tools. The Parquet
+    files have a fifth column, `bad_line`, which is null throughout.
     """
 
     ratings: DataFrame
@@ -35,19 +35,18 @@ class Ingested:
 
 
 def ingest_ratings(spark: SparkSession, rating_files: str, output: str) -> Ingested:
-    """Write valid lines to the table `ratings`, and the others as text to `quarantine`.
+    """Write valid lines to `ratings` and the others as text to `quarantine`, in one scan.
 
     A rerun writes nothing if the files are unchanged, and otherwise replaces both. The other loads
     of this module do likewise.
     """
-    lines, stages = read_lines(spark, rating_files), Stages(spark, output, [rating_files])
-    writes = [
-        partial(stages.table, "ratings", partial(parse_rating_lines, lines)),
-        partial(stages.table, "quarantine", partial(bad_rating_lines, lines), "text"),
-    ]
-    written = run_together(spark, writes)
-    folders = (Table(spark, stages.path(name)).folders()[0] for name in ("ratings", "quarantine"))
-    return Ingested(*written, *folders)
+    stages = Stages(spark, output, [rating_files])
+    ratings, quarantine = (Table(spark, stages.path(name)) for name in ("ratings", "quarantine"))
+    if not (stages.is_done("ratings") and stages.is_done("quarantine")):
+        checked = check_rating_lines(read_lines(spark, rating_files))
+        with ratings.sifted(checked, "bad_line", stamp=stages.stamp) as bad_lines:
+            stages.table("quarantine", lambda: bad_lines, "text")
+    return Ingested(ratings.read(), quarantine.read(), *ratings.folders(), *quarantine.folders())
 
 
 def ingest_catalogue(spark: SparkSession, catalogue_file: str, output: str) -> DataFrame:

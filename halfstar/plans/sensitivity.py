@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.periods import with_day
 from halfstar.models.evaluation import validate
 from halfstar.plans.ingest import ingest_ratings
+from halfstar.operators.splits import three_way_split
 from halfstar.plans.splitting import write_split
 from halfstar.plans.study import StudySettings
 from halfstar.plans.training import Training
@@ -46,7 +47,7 @@ def run_sensitivity(
 
 
 def _result(stages: Stages, ratings: DataFrame, settings: StudySettings) -> DataFrame:
-    split = write_split(stages, ratings, settings.seed, settings.share)
+    split = write_split(stages, partial(three_way_split, ratings, settings.share, settings.seed))
     model = Training(split.train, split.test, stages, settings.grid).final_model
     sizes = {"n_train": model.n_rows, "n_test": split.test.count()}
     stated = (F.lit(n).cast("bigint").alias(name) for name, n in sizes.items())

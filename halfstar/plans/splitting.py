@@ -1,16 +1,19 @@
-"""Write the train, test and validation sets."""
+"""Write the train, test and validation sets, or a training set without thin evidence."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import fields
 from fractions import Fraction
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.operators.cores import MIN_SUPPORT, mark_core
 from halfstar.operators.splits import HOLDOUT_SHARE, SEED, Split, three_way_split
 from halfstar.sources.site import load_ratings
 from halfstar.storage.stages import Stages
+from halfstar.storage.tables import Table
 
 
 def split_ratings(
@@ -22,14 +25,23 @@ def split_ratings(
 ) -> Split:
     """Split a Parquet table into the tables `train`, `test`, `validation` and `dropped`."""
     stages = Stages(spark, output, [ratings], seed=seed, share=share)
-    return write_split(stages, load_ratings(spark, ratings), seed, share)
+    return write_split(stages, partial(three_way_split, load_ratings(spark, ratings), share, seed))
 
 
-def write_split(stages: Stages, ratings: DataFrame, seed: int, share: Fraction) -> Split:
+def write_split(stages: Stages, make: Callable[[], Split]) -> Split:
     """Write each set as a stage. The split is reproducible, so a restart can add missing sets."""
-    split = cache(lambda: three_way_split(ratings, share, seed))
+    split = cache(make)
 
     def build(name: str) -> DataFrame:
         return getattr(split(), name)
 
     return Split(**stages.tables({f.name: partial(build, f.name) for f in fields(Split)}))
+
+
+def write_core(
+    ratings: DataFrame, output: str, min_films: int = MIN_SUPPORT, min_users: int = MIN_SUPPORT
+) -> DataFrame:
+    """Write the ratings of the dense core as a table. Returns all ratings, with `in_core`."""
+    marked = mark_core(ratings, min_films, min_users)
+    Table(ratings.sparkSession, output).replace(marked.where("in_core").drop("in_core"))
+    return marked

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from fractions import Fraction
-from functools import cached_property, partial, reduce
+from functools import cache, cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,22 +14,28 @@ from halfstar.functions.periods import with_day
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.evaluation import compare_unpenalised, validate
 from halfstar.models.grid import PENALTY_GRID
-from halfstar.models.rankings import best_and_worst
+from halfstar.models.rankings import film_chart
 from halfstar.models.summaries import shrinkage
 from halfstar.models.time_effects import COARSE_UNITS
 from halfstar.operators.profiles import (
     PANEL_USERS,
     activity_histogram,
     panel_cells,
-    pivot_by_title,
+    panel_pages,
     profile,
 )
-from halfstar.operators.splits import HOLDOUT_SHARE, SEED, Split
+from halfstar.operators.splits import (
+    HOLDOUT_SHARE,
+    SEED,
+    Split,
+    split_by_tickets,
+    store_with_tickets,
+)
 from halfstar.plans.ingest import read_catalogue
 from halfstar.plans.splitting import write_split
 from halfstar.plans.training import METHODS, Training
 from halfstar.session import run_together
-from halfstar.sources.archive import bad_rating_lines, parse_rating_lines, read_lines
+from halfstar.sources.archive import check_rating_lines, read_lines
 from halfstar.storage.stages import Build, Stages
 
 LEADERBOARD_ORDER = ("mean", "movie", "user", "day", *COARSE_UNITS, *METHODS, "validation")
@@ -98,15 +104,23 @@ class Study:
 
     @cached_property
     def split(self) -> Split:
-        """The sets of valid ratings. The catalogue and the `quarantine` are written alongside."""
-        lines = read_lines(self._spark, self._rating_files)
+        """The sets of valid ratings. One scan of the files also fills the `quarantine`."""
+        lines = check_rating_lines(read_lines(self._spark, self._rating_files))
         seed, share = self._settings.seed, self._settings.share
-        jobs = [
-            partial(write_split, self._stages, parse_rating_lines(lines), seed, share),
-            partial(self._stages.table, "quarantine", partial(bad_rating_lines, lines), "text"),
-            lambda: self.catalogue,
-        ]
-        return run_together(self._spark, jobs)[0]
+        stored = cache(partial(store_with_tickets, lines, share, seed))
+
+        def bad_lines() -> DataFrame:
+            return stored().where("rating IS NULL").select("bad_line")
+
+        def split() -> Split:
+            valid = stored().where("rating IS NOT NULL").drop("bad_line")
+            return split_by_tickets(valid, share, seed)
+
+        def write_all() -> Split:
+            self._stages.table("quarantine", bad_lines, "text")
+            return write_split(self._stages, split)
+
+        return run_together(self._spark, [write_all, lambda: self.catalogue])[0]
 
     @cached_property
     def training(self) -> Training:
@@ -140,7 +154,8 @@ class Study:
         stages, builds = self._stages.also_by(panel=sorted(panel)), self._sections(panel)
         written = stages.tables({f"report/{name}": build for name, build in builds.items()})
         sections = dict(zip(builds, written.values()))
-        stages.table("panel", partial(pivot_by_title, sections["panel_rating_matrix"]))
+        for name, page in panel_pages(sections["panel_rating_matrix"]):
+            stages.table(name, partial(page.coalesce, 1))
 
         def count_rows() -> DataFrame:
             counts = (
@@ -181,8 +196,8 @@ class Study:
             "sweep_movie_user": lambda: training.curves["user_reg"],
             "sweep_movie_user_day": lambda: training.curves["day_reg"],
             "compare_additive_models": lambda: self.comparison,
-            "best_worst_films": lambda: best_and_worst(self.raw_model, catalogue),
-            "best_worst_films_regularised": lambda: best_and_worst(self.final_model, catalogue),
+            "best_worst_films": lambda: film_chart(self.raw_model, catalogue),
+            "best_worst_films_regularised": lambda: film_chart(self.final_model, catalogue),
             "shrinkage_films": shrinkage_of("movie"),
             "shrinkage_users": shrinkage_of("user"),
             "shrinkage_days": shrinkage_of("day"),

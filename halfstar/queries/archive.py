@@ -7,12 +7,11 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.functions.numeric import double, snap_to_zero
 from halfstar.models.additive import MOVIE
 from halfstar.models.genre_tastes import genre_tastes
-from halfstar.models.rankings import best_and_worst
+from halfstar.models.rankings import film_chart
 from halfstar.operators.catalogue import one_entry_per_movie
-from halfstar.operators.profiles import panel_cells, pivot_by_title
+from halfstar.operators.profiles import panel_cells, panel_pages
 from halfstar.operators.splits import three_way_split
 from halfstar.plans.ingest import convert_to_tsv
 from halfstar.plans.tastes import write_taste_groups
@@ -34,6 +33,7 @@ from halfstar.queries.holdouts import split_sql
 from halfstar.queries.recommendations import best_and_worst_sql
 from halfstar.sources.archive import parse_movie_lines, parse_rating_lines
 from halfstar.sources.site import read_table
+from halfstar.storage.files import child
 from halfstar.storage.scratch import materialise, scratch_folder
 from halfstar.storage.tables import Table
 
@@ -60,7 +60,9 @@ CONVERT_RATING_FILES_TO_TSV_SQL = """
 def panel_rating_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All users' ratings of the most-rated films. The panel's are also written as a wide table."""
     cells = materialise(panel_cells(*_ratings_and_catalogue(spark, sf_dir)))
-    Table(spark, scratch_folder(spark, "panel")).replace(pivot_by_title(cells))
+    output = scratch_folder(spark, "panel")
+    for name, page in panel_pages(cells):
+        Table(spark, child(output, name)).replace(page)
     return cells
 
 
@@ -83,8 +85,7 @@ def best_worst_films_regularised(spark: SparkSession, sf_dir: str) -> DataFrame:
     ratings, catalogue = _ratings_and_catalogue(spark, sf_dir)
     split = three_way_split(ratings)
     _, model = raw_and_tuned(split.train, split.test, MOVIE)
-    ranked = snap_to_zero(best_and_worst(model, catalogue), "b_movie")
-    return ranked.withColumn("lam", double(model.terms[0].penalty))
+    return film_chart(model, catalogue)
 
 
 BEST_WORST_FILMS_REGULARISED_SQL = statement(

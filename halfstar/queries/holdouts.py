@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.periods import with_day
 from halfstar.operators import splits
 from halfstar.operators.copies import rows_not_in
-from halfstar.plans.splitting import split_ratings
+from halfstar.plans.splitting import split_ratings, write_core
 from halfstar.queries.definitions import (
     AUDIT,
     COMPLETE,
@@ -21,7 +21,7 @@ from halfstar.queries.definitions import (
     known,
     statement,
 )
-from halfstar.sources.site import read_ratings, read_table, table_path
+from halfstar.sources.site import PAIR, read_ratings, read_table, table_path
 from halfstar.storage.scratch import scratch_folder
 
 
@@ -124,3 +124,24 @@ HOLDOUT_ROWS_NOT_IN_TRAINING_SQL = """
     SELECT * FROM probe_ratings p ANTI JOIN ratings r
     ON p.user_id IS NOT DISTINCT FROM r.user_id AND p.movie_id IS NOT DISTINCT FROM r.movie_id
     AND p.rating IS NOT DISTINCT FROM r.rating AND p.ts_epoch IS NOT DISTINCT FROM r.ts_epoch"""
+
+
+def dense_rating_core(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the part of the history with five films a user and five users a film, and mark it."""
+    return write_core(read_ratings(spark, sf_dir), scratch_folder(spark, "core"), 5, 5)
+
+
+_IS_DENSE = " AND ".join(f"count(*) OVER (PARTITION BY {key}) >= 5" for key in PAIR)
+
+DENSE_RATING_CORE_SQL = statement(
+    f"RECURSIVE {TRAIN}",
+    f"""peeled AS (
+        SELECT 0 AS step, user_id, movie_id, {_IS_DENSE} AS is_dense
+        FROM (SELECT DISTINCT user_id, movie_id FROM train)
+        UNION ALL
+        SELECT step + 1, user_id, movie_id, {_IS_DENSE}
+        FROM (FROM peeled QUALIFY is_dense AND NOT bool_and(is_dense) OVER ()))""",
+    "core AS (FROM peeled QUALIFY bool_and(is_dense) OVER (PARTITION BY step))",
+    f"""SELECT {RATING_COLUMNS}, step IS NOT NULL AS in_core
+        FROM train LEFT JOIN core USING (user_id, movie_id)""",
+)

@@ -38,10 +38,7 @@ def name_lines(text: DataFrame) -> DataFrame:
 
 def parse_rating_lines(lines: DataFrame, *kept: str) -> DataFrame:
     """The typed ratings of the valid lines, after the `kept` columns."""
-    fields = (
-        _field(F.col("line"), number).try_cast(kind).alias(name)
-        for number, (name, kind, _) in enumerate(RATING_FIELDS, start=1)
-    )
+    fields = (value.alias(name) for name, value in _rating_fields().items())
     return lines.where(_is_rating_line()).select(*kept, *fields)
 
 
@@ -50,6 +47,13 @@ def bad_rating_lines(lines: DataFrame, *kept: str) -> DataFrame:
     return lines.where(~_is_rating_line()).select(*kept, F.col("line").alias("bad_line"))
 
 
+def check_rating_lines(lines: DataFrame) -> DataFrame:
+    """Both at once: a valid line's four values and a null `bad_line`, or nulls and the line."""
+    checked, is_valid = lines.withColumn("is_valid", _is_rating_line()), F.col("is_valid")
+    fields = (F.when(is_valid, value).alias(name) for name, value in _rating_fields().items())
+    return checked.select(*fields, F.when(~is_valid, F.col("line")).alias("bad_line"))
+
+
 def parse_movie_lines(lines: DataFrame) -> DataFrame:
     """One `(movie_id, title, genres)` per line. A bad id is null and missing text is empty."""
     movie_id, title, genres = split_fixed(F.col("line"), SEPARATOR, 3)
@@ -65,6 +69,11 @@ def tab_separated(line: Column) -> Column:
     return F.replace(line, F.lit(SEPARATOR), F.lit("\t"))
 
 
+def _rating_fields() -> dict[str, Column]:
+    numbered = enumerate(RATING_FIELDS, start=1)
+    return {name: _field(F.col("line"), n).try_cast(kind) for n, (name, kind, _) in numbered}
+
+
 def _is_rating_line() -> Column:
     return F.col("line").rlike(_whole(*(pattern for _, _, pattern in RATING_FIELDS)))
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,6 +103,22 @@ class Table:
         """Make `rows` the whole content. They may be derived from this table."""
         self._write(rows, [], notes)
 
+    @contextmanager
+    def sifted(self, rows: DataFrame, reject: str, **notes: Any) -> Iterator[DataFrame]:
+        """In one pass, `replace` by the rows whose column `reject` is null, and yield its values.
+
+        The table changes only when the block ends, so the rejects can be put somewhere first.
+        """
+        part, flagged = unique_name("part"), rows.withColumn("kept", rows[reject].isNull())
+        flagged.write.save(child(self.path, part), self._file_format, partitionBy="kept")
+        kept, rejected = (child(part, f"kept={side}") for side in ("true", "false"))
+        for folder in (child(self.path, kept), child(self.path, rejected)):
+            if not self._files.exists(folder):
+                self._files.create_folder(folder)
+        schema = rows.select(reject).schema
+        yield self.spark.read.load(child(self.path, rejected), self._file_format, schema)
+        self._commit(rows.drop(reject).schema, [kept], notes)
+
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add `rows` to the content."""
         if self._partition_by:
@@ -130,12 +147,15 @@ class Table:
         rows.write.save(
             child(self.path, part), self._file_format, partitionBy=self._partition_by or None
         )
+        self._commit(rows.schema, [*kept, part], notes)
+
+    def _commit(self, schema: StructType, parts: list[str], notes: dict[str, Any]) -> None:
         self._log.commit(
             {
                 "format": self._file_format,
                 "partitioned": bool(self._partition_by),
-                "schema": rows.schema.jsonValue(),
-                "parts": [*kept, part],
+                "schema": schema.jsonValue(),
+                "parts": parts,
                 "notes": notes,
             }
         )

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from halfstar.plans import ingest
-from tests.support import in_order, rows_of
+from tests.support import Stopped, in_order, rows_of, rows_read, stop_at_commit
 
 VALID_LINES = {
     "1::2::3.5::1000": (1, 2, 3.5, 1000),
@@ -82,7 +82,8 @@ def test_lines_are_loaded_or_quarantined_and_a_rerun_doubles_none(spark, rating_
     assert rows_of(written.ratings) == in_order(2 * list(VALID_LINES.values()))
     assert rows_of(written.quarantine) == in_order((line,) for line in BAD_LINES)
     assert lines_in(Path(written.quarantine_folder)) == sorted(BAD_LINES)
-    assert rows_of(spark.read.parquet(written.ratings_folder)) == rows_of(written.ratings)
+    as_parquet = rows_of(spark.read.parquet(written.ratings_folder))
+    assert as_parquet == [(*row, None) for row in rows_of(written.ratings)]
     assert len(list(tmp_path.glob("out/*/part-*"))) == 2
 
     write_lines(tmp_path / "in" / "newer.txt", VALID_LINES)
@@ -90,6 +91,22 @@ def test_lines_are_loaded_or_quarantined_and_a_rerun_doubles_none(spark, rating_
     assert rows_of(reloaded.ratings) == in_order(3 * list(VALID_LINES.values()))
 
 
+def test_one_scan_of_the_text_feeds_both_tables(spark, tmp_path):
+    lines = [*VALID_LINES] * 250 + BAD_LINES
+    files, output = write_lines(tmp_path / "ratings.txt", lines), str(tmp_path / "out")
+    assert rows_read(spark, lambda: ingest.ingest_ratings(spark, files, output)) < 1.1 * len(lines)
+
+
+@pytest.mark.parametrize("lines", [[], list(VALID_LINES), BAD_LINES], ids=["none", "valid", "bad"])
+def test_a_stopped_load_resumes_although_a_table_is_empty(spark, tmp_path, lines):
+    files, output = write_lines(tmp_path / "ratings.txt", lines), str(tmp_path / "out")
+    with stop_at_commit("/ratings/"), pytest.raises(Stopped):
+        ingest.ingest_ratings(spark, files, output)
+    written = ingest.ingest_ratings(spark, files, output)
+    assert rows_of(written.ratings) == in_order(VALID_LINES[x] for x in lines if x in VALID_LINES)
+    assert rows_of(written.quarantine) == in_order((x,) for x in lines if x in BAD_LINES)
+
+
 def test_the_catalogue_loses_no_line(spark, catalogue_file, tmp_path):
     written = ingest.ingest_catalogue(spark, catalogue_file, str(tmp_path / "out"))
     assert rows_of(written) == in_order([*CATALOGUE_LINES.values(), (4, "", "")])

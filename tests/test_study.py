@@ -8,10 +8,11 @@ from types import SimpleNamespace
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from halfstar.plans import training
 from halfstar.plans.sensitivity import run_sensitivity
-from halfstar.plans.study import StudySettings, run_study, write_report
+from halfstar.plans.study import Study, StudySettings, run_study, write_report
 from halfstar.plans.training import NothingToScoreError, Training
 from halfstar.sources.site import table_path
 from halfstar.storage.tables import Table
@@ -94,6 +95,14 @@ def test_every_line_ends_in_one_set_or_in_quarantine(spark, study):
     assert all(counts) and sum(counts) == len(ROWS)
 
 
+def test_one_scan_of_the_rating_files_feeds_the_sets_and_the_quarantine(study, tmp_path):
+    start = DataFrameWriter.__init__
+    with mock.patch.object(DataFrameWriter, "__init__", autospec=True, side_effect=start) as writes:
+        assert Study(*study.arguments[:3], str(tmp_path)).split.train.count()
+    scanned = [file for write in writes.call_args_list for file in write.args[1].inputFiles()]
+    assert sum(file.endswith("ratings.txt") for file in scanned) == 1
+
+
 def test_the_leaderboard_gathers_the_results_on_the_written_sets(study):
     def result(name: str) -> list[dict]:
         return run_sql(DEFINED[name][1], study.site).to_pylist()
@@ -110,11 +119,18 @@ def test_the_leaderboard_gathers_the_results_on_the_written_sets(study):
 def test_each_section_is_its_query_on_the_written_sets(spark, study):
     assert len(study.manifest) == 14
     assert set(study.manifest) - set(DEFINED) == {"conclusion"}
+    definitions = {name: sql for name, (_, sql) in DEFINED.items()}
+    tuned = next(row[2] for row in study.leaderboard if row[1] == "movie_reg")
+    for name, on_the_site, lam in (
+        ("best_worst_films", "best_worst_films", 0),
+        ("best_worst_films_regularised", "best_worst_site_films_regularised", tuned),
+    ):
+        definitions[name] = f"SELECT *, {lam}::DOUBLE AS lam FROM ({definitions[on_the_site]})"
     for name, n_rows in study.manifest.items():
         section = Table(spark, study.output / "report" / name).read().toArrow()
         assert section.num_rows == n_rows
         if name in DEFINED:
-            assert_same_table(section, run_sql(DEFINED[name][1], study.site))
+            assert_same_table(section, run_sql(definitions[name], study.site))
 
 
 def test_the_conclusion_leaves_out_the_coarse_time_models(spark, study):
