@@ -37,8 +37,9 @@ def materialise(rows: DataFrame, apart: Column | None = None) -> DataFrame:
     Rows that differ in `apart` go to different files, so that a filter can skip whole files.
     """
     path = scratch_folder(rows.sparkSession, "table")
-    writer = rows.write
-    if apart is not None:
+    if apart is None:
+        writer = rows.write
+    else:
         writer = rows.withColumn("_apart", apart).write.partitionBy("_apart")
     # Most columns hold keys or sums, for which trying a dictionary is wasted work.
     writer.option("parquet.enable.dictionary", False).parquet(path)

@@ -108,7 +108,7 @@ def test_three_way_vectors_lower_the_validation_error_of_the_sample(spark, tmp_p
     cells = train.groupby(list(KEYS.values()), as_index=False).residual.mean()
     assert (listed.groupby("term").n_cells.sum() == len(cells)).all()
     users, films, days = vectors_of(cells)
-    usual_day = listed.factors["day"].mean()
+    usual_day = np.stack(listed.factors["day"]).mean(axis=0)
     dated, timeless = ((users * films * own).sum(axis=1) for own in (days, usual_day))
     assert root_mean_square(cells.residual - dated) < root_mean_square(cells.residual - timeless)
 
