@@ -2,7 +2,8 @@
 
 An annulus is a stretch of the vectors in order of their distance from the pivot. By the triangle
 inequality, a query lies at least as far from any of them as its own distance from the pivot lies
-outside theirs. Since `2 q·x = |q|² + |x|² - |q - x|²`, that gap bounds the inner product.
+outside theirs. Since `2 q·x = |q|² + |x|² - |q - x|²`, that gap bounds the inner product. So does
+the product of the two lengths.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from halfstar.operators.blocks import to_matrix
 
@@ -34,7 +36,9 @@ def gap(distance: np.ndarray, inner: np.ndarray, outer: np.ndarray) -> np.ndarra
 
 def ceiling(square: Numbers, greatest_square: Numbers, apart: Numbers) -> Numbers:
     """A bound on the inner product of vectors with these squared lengths, so far apart or more."""
-    return ((1 + ROUNDING_SHARE) * (square + greatest_square) - apart * apart) / 2
+    both, least = square + greatest_square, F.least if isinstance(apart, Column) else np.minimum
+    bound = least((both - apart * apart) / 2, (square * greatest_square) ** 0.5)
+    return bound + ROUNDING_SHARE * both
 
 
 @dataclass(frozen=True)

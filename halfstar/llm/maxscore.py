@@ -12,8 +12,10 @@ import numpy as np
 
 from halfstar.llm.postings import PostingReader
 
-FIRST_WINDOW = 256
-WINDOW_GROWTH = 3
+FIRST_WINDOW, LONGEST_WINDOW = 256, 2**15
+
+# Of a long query, only this many of the weakest lists are probed. The rest are cheaper to read.
+MAX_PROBED_LISTS = 64
 
 
 def best_documents(
@@ -28,13 +30,13 @@ def best_documents(
     heap, to_beat = np.empty((2, 0), np.int64), 0
     start, end = 0, FIRST_WINDOW
     while start < reader.n_docs and reach[-1] > to_beat:
-        n_minor = np.searchsorted(reach, to_beat, side="right")
+        n_minor = min(np.searchsorted(reach, to_beat, side="right"), MAX_PROBED_LISTS)
         found = _candidates(reader, lists[n_minor:], weights[n_minor:], start, end)
         found = _completed(reader, lists[:n_minor], weights[:n_minor], *found, to_beat)
         heap = np.hstack([heap, found])
         heap = heap[:, np.argsort(-heap[1], kind="stable")[:k]]
         to_beat = heap[1, -1] if heap.shape[1] == k else 0
-        start, end = end, WINDOW_GROWTH * end
+        start, end = end, end + min(2 * end, LONGEST_WINDOW)
     return heap[0], heap[1]
 
 

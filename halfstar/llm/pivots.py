@@ -165,13 +165,10 @@ def build_pivot_index(
 
 def _usable(rows: DataFrame, key: str, vector: str, scale: float) -> DataFrame:
     """`(id, vector)` in integers. A null or non-finite number fails the test of the length too."""
-    scaled = F.transform(vector, lambda x: x.cast("double") * float(scale))
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    return (
-        rows.select(F.col(key).cast("bigint").alias("id"), scaled.alias("vector"))
-        .where(F.col("id").isNotNull() & (square < MAX_SQUARE))
-        .withColumn("vector", F.transform("vector", lambda x: F.floor(x)))
-    )
+    square = F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    integers = F.transform(vector, lambda x: F.floor(x.cast("double") * float(scale)))
+    usable = rows.where(F.col(key).isNotNull() & (square < MAX_SQUARE / scale**2))
+    return usable.select(F.col(key).cast("bigint").alias("id"), integers.alias("vector"))
 
 
 def _padded(width: int) -> Column:

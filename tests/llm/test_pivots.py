@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from halfstar.llm import annuli, queries
-from halfstar.llm.annuli import NO_SCORE, Points, best_matches
+from halfstar.llm.annuli import NO_SCORE, Points, best_matches, ceiling, gap
 from halfstar.llm.pivots import PivotIndex, build_pivot_index
 from tests.llm.corpora import with_clutter
 from tests.support import assert_same_table, data_folder, frame_of, rows_of, run_sql
@@ -58,6 +58,15 @@ def test_a_query_stops_at_the_annuli_that_cannot_beat_its_matches():
     assert n_multiplied < 0.05 * products.size
 
 
+def test_the_bound_holds_for_any_lengths_and_is_tight_along_a_line():
+    random = np.random.default_rng(4)
+    query, point, pivot = random.normal(size=(3, 10_000, 2)) * 10 ** random.random((3, 10_000, 1))
+    own, other = (np.linalg.norm(vectors - pivot, axis=1) for vectors in (query, point))
+    bounds = ceiling((query**2).sum(axis=1), (point**2).sum(axis=1), gap(own, other, other))
+    assert (bounds >= (query * point).sum(axis=1)).all()
+    assert ceiling(np.array([4.0, 4.0]), 9.0, np.array([0, 5])) == pytest.approx([6, -6], abs=1e-3)
+
+
 def test_clusters_are_searched_exactly_through_few_segments(spark):
     rows = clustered(3000, n_clusters=30)
     vectors, visit, n_visits = frame_of(spark, rows, VECTORS), PivotIndex._visit, []
