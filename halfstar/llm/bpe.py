@@ -56,13 +56,12 @@ class PairRanks:
         """The rank of each pair, or `NO_RANK` if it never merges."""
         keys = self._keys(left, right)
         slots = self._homes(keys)
-        ranks = self.ranks[slots]
-        missed = np.flatnonzero((ranks != NO_RANK) & (self.keys[slots] != keys))
+        ranks = self.ranks.take(slots)
+        missed = np.flatnonzero((ranks != NO_RANK) & (self.keys.take(slots) != keys))
         while len(missed):
-            slots[missed] += 1
-            at = slots[missed]
-            ranks[missed] = self.ranks[at]
-            missed = missed[(self.ranks[at] != NO_RANK) & (self.keys[at] != keys[missed])]
+            at = slots[missed] = slots.take(missed) + 1
+            found = ranks[missed] = self.ranks.take(at)
+            missed = missed.compress((found != NO_RANK) & (self.keys.take(at) != keys.take(missed)))
         return ranks
 
     @staticmethod
@@ -177,22 +176,28 @@ class Vocabulary:
         return Lists(ids, bounds_of(counts)).to_arrow().take(np.argsort(rows))
 
     def _merge_rows(self, ids: np.ndarray) -> np.ndarray:
-        """Merge every row to its end. The last column is padding, and stands left of the first."""
-        finished, rows = np.full_like(ids, PAD), np.arange(len(ids))
-        ranks = self.pairs.lookup(ids.ravel(), np.roll(ids.ravel(), -1)).reshape(ids.shape)
+        """Merge every row to its end. The last column is padding, and stands left of the first.
+
+        The matrix is transposed meanwhile, so that NumPy's loops run along its long side.
+        """
+        finished, rows, ids = np.full_like(ids, PAD), np.arange(len(ids)), ids.T.copy()
+        ranks = self.pairs.lookup(ids.ravel(), np.roll(ids, -1, axis=0).ravel()).reshape(ids.shape)
         while len(rows):
-            width, at = ids.shape[1], ranks.argmin(axis=1)
-            best = ranks[np.arange(len(rows)), at]
-            merging = best != NO_RANK
-            finished[rows[~merging], :width] = ids[~merging]
-            stays = (np.arange(width) != at[:, None] + 1) & merging[:, None]
-            ids, ranks, rows = ids[stays], ranks[stays], rows[merging]
-
-            at = at[merging] + np.arange(len(rows)) * (width - 1)
-            ids[at] = self.merged[best[merging]]
-            ranks[at - 1] = self.pairs.lookup(ids[at - 1], ids[at])
-            ranks[at] = self.pairs.lookup(ids[at], ids[at + 1])
-            ids, ranks = ids.reshape(-1, width - 1), ranks.reshape(-1, width - 1)
+            best = ranks.min(axis=0)
+            if len(done := np.flatnonzero(best == NO_RANK)):
+                finished[rows[done], : len(ids)] = ids.take(done, axis=1).T
+                merging = np.flatnonzero(best != NO_RANK)
+                ids, ranks, rows, best = (own.take(merging, -1) for own in (ids, ranks, rows, best))
+            to_end = np.arange(len(ids) - 1, 0, -1, dtype=np.int16)[:, None]
+            leftmost = ((ranks[:-1] == best) * to_end).max(axis=0)
+            moves = to_end <= leftmost
+            ids, ranks = (own[:-1] + (own[1:] - own[:-1]) * moves for own in (ids, ranks))
+
+            flat_ids, flat_ranks, step = ids.ravel(), ranks.ravel(), len(rows)
+            at = (len(ids) - leftmost.astype(np.intp)) * step + np.arange(step)
+            new = flat_ids[at] = self.merged.take(best)
+            flat_ranks[at - step] = self.pairs.lookup(flat_ids.take(at - step), new)
+            flat_ranks[at] = self.pairs.lookup(new, flat_ids.take(at + step))
         return finished
 
     def _merge_long_row(self, ids: np.ndarray) -> np.ndarray:

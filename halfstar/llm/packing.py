@@ -15,9 +15,9 @@ Documents, postings and claims stay in DataFrames; the calling process sees only
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.arrays import Lists, Texts, bounds_of
 from halfstar.llm.batches import CACHED_SLICE_SIZE, apply_kernel, slices, whole_text
 from halfstar.llm.bm25 import NeighbourSearch, SearchSettings
-from halfstar.llm.bpe import ENCODED_AT_ONCE, Vocabulary, packed_ids
+from halfstar.llm.bpe import Vocabulary, packed_ids
 from halfstar.llm.claims import settle_claims
 from halfstar.llm.sampling import ticket
 from halfstar.llm.token_terms import TokenTerms
@@ -36,6 +36,9 @@ from halfstar.operators.ordering import with_totals_before
 from halfstar.session import FREE_SHUFFLES, temporary_settings
 from halfstar.storage.scratch import materialise
 
+# Encoding takes about fourteen times the bytes of its texts in memory.
+ENCODED_AT_ONCE = 3 * 2**20
+
 # Ids seldom repeat in runs, so it takes an entropy coder to compress them.
 COMPACT_TABLES = {
     "spark.sql.parquet.compression.codec": "zstd",
@@ -82,36 +85,24 @@ def pack(
     """
     if window < 1:
         raise ValueError("a window must hold at least one token")
-    id_type = np.min_scalar_type(max(len(vocabulary.tokens), 256)).newbyteorder("<")
-    hashing = TokenTerms.of(vocabulary.tokens)
-
-    def terms_of(content: pa.Array) -> Lists:
-        return hashing.terms(_ids_of(content, id_type))
-
+    codec = _Codec.of(vocabulary, end_id)
+    texts = docs.select(F.col(key).cast("bigint"), whole_text(text)).toDF("doc_id", "text")
     with temporary_settings(docs.sparkSession, FREE_SHUFFLES | COMPACT_TABLES):
-        texts = docs.select(F.col(key).cast("bigint"), whole_text(text)).toDF("doc_id", "text")
-        encoded = _mark_crowds(_encoded(texts, vocabulary, end_id, id_type), search.part_size)
-        ends = encoded.selectExpr("*", f"doc_tokens % {window} AS n_left", "0L AS filled")
-        ends = ends.withColumn("weight", F.least("doc_tokens", F.lit(window)))
+        encoded = _mark_crowds(_encoded(texts, vocabulary, codec), search.part_size)
         n_tokens = encoded.agg(F.sum("doc_tokens")).collect()[0][0] or 0
-        loose = _Loose.of(ends.where("copy = 0 AND n_left > 0"))
         until = max(window, leftover_share * n_tokens)
-        drawn, loose = _fill_windows(loose, terms_of, window, search, until)
-
-        singles = loose.rows.unionByName(ends.where("copy > 0"))
-        heads = ends.withColumn("length", F.expr("doc_tokens - n_left"))
-        runs = [
-            _alone(heads.withColumn("n_left", F.col("doc_tokens")), full_since=-1),
-            _alone(singles.withColumn("length", F.col("n_left")), full_since=None),
-        ]
-        if drawn:
-            fills_up = F.when(F.expr("offset + length") == window, F.col("wave"))
-            since = F.max(fills_up).over(Window.partitionBy("seed"))
-            runs.append(reduce(DataFrame.union, drawn).withColumn("full_since", since).drop("wave"))
-        places = _laid_out(reduce(DataFrame.unionByName, runs).where("length > 0"), window)
-
+        ends = encoded.withColumns(
+            {
+                "n_left": F.col("doc_tokens") % window,
+                "filled": F.lit(0).cast("bigint"),
+                "weight": F.least("doc_tokens", F.lit(window)),
+            }
+        )
+        loose = _Loose.of(ends.where("copy = 0 AND n_left > 0"))
+        drawn, loose = _fill_windows(loose, codec, window, search, until)
+        places = _laid_out(_runs(ends, drawn, loose.rows, window), window)
     placed = places.join(encoded, "pieces", how="inner").select("doc_id", "content", "pieces")
-    return placed.mapInArrow(partial(_cut, id_type), PIECE_SCHEMA)
+    return placed.mapInArrow(codec.cut, PIECE_SCHEMA)
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
@@ -129,6 +120,44 @@ def sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class _Codec:
+    """Writes and reads a document's `content`: its ids, in as few bytes each as will hold them."""
+
+    end_id: int
+    id_type: np.dtype
+    hashing: TokenTerms
+
+    @classmethod
+    def of(cls, vocabulary: Vocabulary, end_id: int) -> _Codec:
+        unspelled = pa.nulls(max(0, end_id + 1 - len(vocabulary.tokens)), pa.binary())
+        tokens = pa.concat_arrays([vocabulary.tokens, unspelled])
+        return cls(end_id, np.min_scalar_type(len(tokens)), TokenTerms.of(tokens))
+
+    def content_of(self, ids: Lists) -> pa.Array:
+        ended = np.insert(ids.values.astype(self.id_type), ids.bounds[1:], self.end_id)
+        return Texts(ended.view(np.uint8), ended.itemsize * bounds_of(ids.lengths + 1)).to_arrow()
+
+    def ids_of(self, content: pa.Array) -> Lists:
+        packed = Texts.of(content)
+        return Lists(packed.values.view(self.id_type), packed.bounds // self.id_type.itemsize)
+
+    def terms_of(self, content: pa.Array) -> Lists:
+        return self.hashing.terms(self.ids_of(content))
+
+    def cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows of `PIECE_SCHEMA`. A document's `pieces` are in order and cover its `content`."""
+        names = [field.split()[0] for field in PIECE_SCHEMA.split(",")]
+        for batch in batches:
+            for docs in (batch[some] for some in slices(batch["content"], CACHED_SLICE_SIZE)):
+                ids, pieces = self.ids_of(docs["content"]), docs["pieces"].flatten()
+                owners = np.repeat(np.arange(len(docs)), docs["pieces"].value_lengths())
+                n_left, lengths, *place = (field.to_numpy() for field in pieces.flatten())
+                extent = ids.lengths[owners] - n_left, lengths, ids.lengths[owners]
+                cut = packed_ids(Lists(ids.values, bounds_of(lengths)))
+                yield pa.record_batch([docs["doc_id"].take(owners), *extent, *place, cut], names)
+
+
 @dataclass(frozen=True)
 class _Loose:
     """The documents with `n_left` tokens to place or a window `filled` in part, with totals."""
@@ -146,7 +175,7 @@ class _Loose:
 
 
 def _fill_windows(
-    loose: _Loose, terms_of: Callable, window: int, settings: SearchSettings, until: float
+    loose: _Loose, codec: _Codec, window: int, settings: SearchSettings, until: float
 ) -> tuple[list[DataFrame], _Loose]:
     """What each wave places while more than `until` tokens are loose, and what is left."""
     placed, least_chance = [], 0.0
@@ -159,7 +188,7 @@ def _fill_windows(
         is_seed = (F.col("filled") > 0) | (ticket("item", F.lit(len(placed))) < chance)
         rows = loose.rows.withColumns({"is_seed": is_seed, "size": F.expr("n_left + filled")})
 
-        search = NeighbourSearch(terms_of, loose.n_docs, loose.n_tokens, settings)
+        search = NeighbourSearch(codec.terms_of, loose.n_docs, loose.n_tokens, settings)
         hits = search.hits(rows, depth=math.ceil(WINDOWS_OF_HITS * window / mean_left))
         drawn, left = _take(loose.rows, settle_claims(hits, rows, window), window)
         placed.append(drawn.withColumn("wave", F.lit(len(placed))))
@@ -200,13 +229,11 @@ def _take(loose: DataFrame, draws: DataFrame, window: int) -> tuple[DataFrame, D
     return placed, left.where("n_left + filled > 0").select(*loose.columns)
 
 
-def _encoded(texts: DataFrame, vocabulary: Vocabulary, end_id: int, id_type: np.dtype) -> DataFrame:
+def _encoded(texts: DataFrame, vocabulary: Vocabulary, codec: _Codec) -> DataFrame:
     """Store `(doc_id, content, digest, item, copy, doc_tokens)`. Only `copy` is surely unique."""
 
     def encode(batch: pa.Array) -> pa.Array:
-        ids = vocabulary.encode(batch)
-        ended = np.insert(ids.values.astype(id_type), ids.bounds[1:], end_id)
-        return Texts(ended.view(np.uint8), id_type.itemsize * bounds_of(ids.lengths + 1)).to_arrow()
+        return codec.content_of(vocabulary.encode(batch))
 
     content = apply_kernel(encode, F.col("text"), "BINARY", ENCODED_AT_ONCE).alias("content")
     return materialise(
@@ -214,24 +241,44 @@ def _encoded(texts: DataFrame, vocabulary: Vocabulary, end_id: int, id_type: np.
         .withColumn("digest", F.xxhash64("content"))
         .withColumn("item", F.xxhash64("digest", "doc_id"))
         .withColumn("copy", F.monotonically_increasing_id() + 1)
-        .withColumn("doc_tokens", F.expr(f"length(content) DIV {id_type.itemsize}"))
+        .withColumn("doc_tokens", F.expr(f"length(content) DIV {codec.id_type.itemsize}"))
     )
 
 
 def _mark_crowds(encoded: DataFrame, crowd_size: int) -> DataFrame:
-    """Set `copy` to 0, unless the text has over `crowd_size` copies or two with the same id."""
-    counts = F.count("*").alias("n"), F.count_distinct("item").alias("n_items")
-    copies = encoded.groupBy("digest").agg(*counts)
-    crowds = Lookup.store(copies.where(f"n > least(n_items, {crowd_size})"), ["digest"])
-    marked = crowds.join(encoded, "n").withColumn("copy", F.expr("if(n IS NULL, 0L, copy)"))
-    return marked.drop("n")
+    """Set `copy` to 0, unless the text has over `crowd_size` rows or one with a shared `item`."""
+    crowds = (
+        encoded.groupBy("item")
+        .agg(F.count("*").alias("n"), F.collect_set("digest").alias("digests"))
+        .select("n", F.explode("digests").alias("digest"))
+        .groupBy("digest")
+        .agg(F.sum("n").alias("n"), F.max("n").alias("n_alike"))
+        .where(f"n > {crowd_size} OR n_alike > 1")
+    )
+    marked = Lookup.store(crowds, ["digest"]).join(encoded, "n")
+    return marked.withColumn("copy", F.expr("if(n IS NULL, 0L, copy)")).drop("n")
+
+
+def _runs(ends: DataFrame, drawn: list[DataFrame], loose: DataFrame, window: int) -> DataFrame:
+    """All tokens, as `length` of a document's last `n_left` at an `offset` in the run of a `seed`.
+
+    `full_since` is the wave by which a run had come to a whole number of windows, if it did.
+    """
 
+    def alone(rows: DataFrame, n_left: str, length: str, full_since: str) -> DataFrame:
+        extent = (f"{n_left} AS n_left", f"{length} AS length", f"int({full_since}) AS full_since")
+        place = ("digest AS seed", "-1L AS offset", "0D AS relevance")
+        return rows.selectExpr("item", "copy", *extent, *place)
 
-def _alone(rows: DataFrame, full_since: int | None) -> DataFrame:
-    """Each row's `length` tokens as a run of their own."""
-    own = ("digest AS seed", "-1L AS offset", "0D AS relevance")
-    runs = rows.selectExpr("item", "copy", "n_left", "length", *own)
-    return runs.withColumn("full_since", F.lit(full_since).cast("int"))
+    runs = [
+        alone(ends, "doc_tokens", "doc_tokens - n_left", full_since="-1"),
+        alone(loose.unionByName(ends.where("copy > 0")), "n_left", "n_left", full_since="NULL"),
+    ]
+    if drawn:
+        fills_up = F.when(F.expr("offset + length") == window, F.col("wave"))
+        since = F.max(fills_up).over(Window.partitionBy("seed"))
+        runs.append(reduce(DataFrame.union, drawn).withColumn("full_since", since).drop("wave"))
+    return reduce(DataFrame.unionByName, runs).where("length > 0")
 
 
 def _laid_out(runs: DataFrame, window: int) -> Lookup:
@@ -258,21 +305,3 @@ def _laid_out(runs: DataFrame, window: int) -> Lookup:
         .agg(F.sort_array(F.collect_list(piece), asc=False).alias("pieces"))
     )
     return Lookup.store(pieces, ["item", "copy"])
-
-
-def _cut(id_type: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of `PIECE_SCHEMA`. A document's pieces are in order and cover its `content`."""
-    for batch in batches:
-        for docs in (batch[some] for some in slices(batch["content"], CACHED_SLICE_SIZE)):
-            ids, pieces = _ids_of(docs["content"], id_type), docs["pieces"].flatten()
-            owners = np.repeat(np.arange(len(docs)), docs["pieces"].value_lengths())
-            n_left, lengths, *place = (field.to_numpy() for field in pieces.flatten())
-            extent = ids.lengths[owners] - n_left, lengths, ids.lengths[owners]
-            cut = packed_ids(Lists(ids.values, bounds_of(lengths)))
-            names = [field.split()[0] for field in PIECE_SCHEMA.split(",")]
-            yield pa.record_batch([docs["doc_id"].take(owners), *extent, *place, cut], names)
-
-
-def _ids_of(content: pa.Array, id_type: np.dtype) -> Lists:
-    packed = Texts.of(content)
-    return Lists(packed.values.view(id_type), packed.bounds // id_type.itemsize)

@@ -218,6 +218,12 @@ def test_odd_rows_and_crowds_are_all_packed_through_many_shards(
     assert sum(row.doc_ids.count(None) for row in joined) >= 301
 
 
+def test_an_end_mark_beyond_the_vocabulary_and_a_window_of_one(spark, vocabulary, ids_of):
+    pieces = pack(frame_of(spark, [(1, "two words")], DOCS), vocabulary, 70_000, window=1)
+    found = [int.from_bytes(piece.ids, "little") for piece in in_sequence(pieces.collect())]
+    assert found == [*ids_of("two words")[:-1], 70_000]
+
+
 def test_an_empty_table(spark, vocabulary):
     pieces = pack(frame_of(spark, [], DOCS), vocabulary, END)
     assert pieces.collect() == sequences(pieces).collect() == []
