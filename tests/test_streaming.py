@@ -21,6 +21,7 @@ from halfstar.session import shuffle_partitions, temporary_settings
 from halfstar.sources.site import FEED_SCHEMA, RATING_COLUMNS, REQUEST_SCHEMA
 from halfstar.streaming import ingest, monitors, profiles, requests
 from halfstar.streaming.runtime import (
+    STATE_PARTITIONS_SETTING,
     STATE_SETTINGS,
     for_each_batch,
     wait_for,
@@ -297,7 +298,8 @@ def test_an_unseen_user_with_half_a_batch_is_spread_over_tasks(
         monkeypatch.setattr(AdditiveModel, "predict", measured)
     feed = watch_feed(spark, tmp_path / "feed").withColumn("request_id", F.col("event_id"))
     start = monitors.start_error_monitor if job == "errors" else requests.start_scoring
-    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    eight_tasks = {"spark.sql.adaptive.enabled": "false", STATE_PARTITIONS_SETTING: "8"}
+    with temporary_settings(spark, eight_tasks):
         wait_for(start(feed, model, output))
     # Each task of the file sink writes one file.
     written = Path(output).glob("predictions/*.parquet")
