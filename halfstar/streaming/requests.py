@@ -36,6 +36,8 @@ N_SALTS = 8
 # A slot of time is this many waits long. Only the requests of its last wait also go to the next.
 WAITS_PER_SLOT = 8
 
+ENTRY = [*PAIR, "slot"]
+
 # A state entry packs the seconds with requests, and the first event of each second.
 MARKS_SCHEMA = "asked BINARY, events BINARY"
 EVENT = np.dtype([("ts_epoch", "<i8"), ("event_id", "<i8"), ("rating", "<f8")])
@@ -80,14 +82,13 @@ def start_outcomes(
     slot_seconds = WAITS_PER_SLOT * wait
     slot, last_slot = (F.floor((F.col("ts_epoch") + later) / slot_seconds) for later in (0, wait))
     asked = requests.withColumn("slot", F.explode(F.sequence(slot, last_slot)))
-    marks = DataFrame.union(
+    marks = _once_both_have_come(
         new_ratings(feed).select(*MOMENT, slot.alias("slot"), "event_id", "rating"),
-        asked.selectExpr(*MOMENT, "slot", "0L", "double(NULL)"),
+        asked.selectExpr(*MOMENT, "slot", "0L AS event_id", "double(NULL) AS rating"),
     )
     match = partial(_match, wait)
     answers = (
-        marks.mapInPandas(_first_of_each_second, marks.schema)
-        .groupBy(*PAIR, "slot")
+        marks.groupBy(*ENTRY)
         .applyInPandasWithState(match, ANSWER_SCHEMA, MARKS_SCHEMA, "append", "NoTimeout")
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(N_SALTS - 1))))
     )
@@ -104,6 +105,12 @@ def read_outcomes(spark: SparkSession, output: str) -> DataFrame:
     return one_per_key(appended, ["request_id"], ["wait_seconds", "event_id"], least=True)
 
 
+def _once_both_have_come(events: DataFrame, asked: DataFrame) -> DataFrame:
+    """All marks, but events only once their entry has a request. Most never cost a Python call."""
+    events, asked = (own.mapInPandas(_first_of_each_second, own.schema) for own in (events, asked))
+    return asked.unionByName(events.join(asked.select(*ENTRY).distinct(), ENTRY))
+
+
 def _first_of_each_second(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Runs before the shuffle. A mark without a rating stands for requests."""
     for chunk in (chunk.sort_values("event_id") for chunk in chunks):

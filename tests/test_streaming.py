@@ -276,7 +276,7 @@ def test_a_batch_reads_only_its_own_files_however_long_the_history(spark, output
         write_rows(tmp_path / "feed" / f"{number}.parquet", FEED_SCHEMA, events)
         write_rows(tmp_path / "asked" / f"{number}.parquet", REQUEST_SCHEMA, asked)
         n_read.append(rows_read(spark, catch_up))
-    n_scans = 1 if job == "profiles" else 3
+    n_scans = 1 if job == "profiles" else 4
     assert n_read == [n_scans * len(events) for events in growing_feed()]
 
 
