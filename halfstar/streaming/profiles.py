@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +15,14 @@ from halfstar.operators.blocks import ship_with_tasks
 from halfstar.operators.feed import versions_from_feed
 from halfstar.sources.site import PAIR
 from halfstar.streaming.runtime import append_to_files, read_appended
+from halfstar.streaming.shards import SHARD_SCHEMA, by_shard, run_starts, stored_records, with_chunk
 
 ship_with_tasks(__name__)
 
 # A pair's version: the greatest decides. The stars of a withdrawal are 0, and before any event -1.
 UNRATED = -1.0
 VERSION = ["ts_epoch", "event_id", "stars"]
-VERSION_SCHEMA = "ts_epoch BIGINT, event_id BIGINT, stars DOUBLE"
+RECORD = np.dtype([(name, "<f8" if name == "stars" else "<i8") for name in (*PAIR, *VERSION)])
 
 CHANGE_SCHEMA = "user_id BIGINT, old DOUBLE, new DOUBLE"
 SUMS = {"n_standing": "BIGINT", "n_withdrawn": "BIGINT", "total": "DECIMAL(20, 17)"}
@@ -29,10 +31,10 @@ SUMS = {"n_standing": "BIGINT", "n_withdrawn": "BIGINT", "total": "DECIMAL(20, 1
 def start_user_profiles(feed: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep `(user_id, n_standing, n_withdrawn, mean_rating)` for `read_user_profiles`.
 
-    Spark's keyed state has one entry per user and film, with the deciding event. Where a batch
+    Spark's keyed state has one record per user and film, with the deciding event. Where a batch
     replaces one, it appends to `profiles` what that adds to the user's sums and takes from them. So
-    an event reads and writes one entry, however much its user has rated. The sums are decimals, and
-    leave no trace of what was taken out.
+    an event reads and writes one shard of pairs, however much its user has rated. The sums are
+    decimals, and leave no trace of what was taken out.
     """
 
     def share_of(stars: str) -> list[Column]:
@@ -42,9 +44,8 @@ def start_user_profiles(feed: DataFrame, output: str, every: str | None = None)
     stars = F.expr("if(withdrawn, 0D, rating)")
     versions = versions_from_feed(feed).withColumn("stars", stars).select(*PAIR, *VERSION)
     steps = (
-        versions.mapInPandas(_latest_of_each_chunk, versions.schema)
-        .groupBy(*PAIR)
-        .applyInPandasWithState(_replace, CHANGE_SCHEMA, VERSION_SCHEMA, "append", "NoTimeout")
+        by_shard(versions.mapInPandas(_latest_of_each_chunk, versions.schema), PAIR)
+        .applyInPandasWithState(_replace, CHANGE_SCHEMA, SHARD_SCHEMA, "append", "NoTimeout")
         .select("user_id", *(new - old for new, old in zip(share_of("new"), share_of("old"))))
         .toDF("user_id", *SUMS)
     )
@@ -66,12 +67,18 @@ def _latest_of_each_chunk(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
 
 
 def _replace(
-    pair: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+    shard: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """The stars before and after, if the pair's deciding event changes."""
-    latest = max(max(zip(*(chunk[name].tolist() for name in VERSION))) for chunk in chunks)
-    deciding = state.getOption
-    if deciding is None or latest > deciding:
-        state.update(latest)
-        old = UNRATED if deciding is None else deciding[-1]
-        yield pd.DataFrame({"user_id": [pair[0]], "old": [old], "new": [latest[-1]]}, copy=False)
+    """The stars before and after, for each of a shard's pairs whose stars change."""
+    deciding = stored_records(state, RECORD)
+    old = deciding["stars"]
+    for chunk in chunks:
+        versions, old = with_chunk(deciding, old, chunk, UNRATED)
+        order = np.lexsort([versions[name] for name in reversed(RECORD.names)])
+        starts = run_starts([versions[name][order] for name in PAIR])
+        deciding = versions[order[np.append(starts[1:], len(order)) - 1]]
+        old = np.maximum.reduceat(old[order], starts)
+    state.update((deciding.tobytes(),))
+    if (changed := old != deciding["stars"]).any():
+        users, new = deciding["user_id"][changed], deciding["stars"][changed]
+        yield pd.DataFrame({"user_id": users, "old": old[changed], "new": new}, copy=False)

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.models.additive import AdditiveModel, fit_baseline
 from halfstar.session import shuffle_partitions, temporary_settings
-from halfstar.sources.site import FEED_SCHEMA, RATING_COLUMNS, REQUEST_SCHEMA
+from halfstar.sources.site import FEED_SCHEMA, PAIR, RATING_COLUMNS, REQUEST_SCHEMA
 from halfstar.streaming import ingest, monitors, profiles, requests
 from halfstar.streaming.runtime import (
     STATE_PARTITIONS_SETTING,
@@ -29,9 +29,10 @@ from halfstar.streaming.runtime import (
     watch_lines,
     watch_requests,
 )
+from halfstar.streaming.shards import by_shard
 from tests.brute_force import baseline
 from tests.sites import DAY, Event, growing_feed, instant, odd_feed, odd_requests, write_rows
-from tests.support import in_order, rows_of, rows_read, stop_at_commit
+from tests.support import frame_of, in_order, rows_of, rows_read, stop_at_commit
 
 DELIVERIES = odd_feed(160, seed=4)
 EVENTS = [Event(*event) for event in set(DELIVERIES)]
@@ -175,7 +176,11 @@ def test_user_profiles_keep_one_state_entry_per_pair(spark, output, tmp_path):
     write_rows(tmp_path / "feed" / "later.parquet", FEED_SCHEMA, [later])
     wait_for(query := start())
     state = query.lastProgress.stateOperators[0]
-    assert (state.numRowsTotal, state.numRowsUpdated) == (len(deciding), 1)
+    n_shards = by_shard(frame_of(spark, deciding, FEED_SCHEMA), PAIR).count().count()
+    assert (state.numRowsTotal, state.numRowsUpdated) == (n_shards, 1)
+    stored = spark.read.format("statestore").load(f"{output}/checkpoints/profiles")
+    n_bytes = sum(len(row.records) for row in stored.select("value.groupState.*").collect())
+    assert n_bytes == len(deciding) * profiles.RECORD.itemsize
 
 
 def test_request_outcomes(spark, output, tmp_path):
