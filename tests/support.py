@@ -87,6 +87,11 @@ def plan_of(frame: DataFrame) -> str:
 
 def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
     """How many rows the job's tasks read from files and caches, by Spark's own metrics."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, job))
+
+
+def stages_of(spark: SparkSession, job: Callable[[], object]) -> list:
+    """Run the job, and return Spark's metrics for each of its stages."""
     context, nothing = spark.sparkContext._jsc.sc(), spark._jvm.java.util.ArrayList()
     no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
 
@@ -97,7 +102,7 @@ def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
 
     last = next((stage.stageId() for stage in newest_stages()), -1)
     job()
-    return sum(s.inputRecords() for s in takewhile(lambda s: s.stageId() > last, newest_stages()))
+    return list(takewhile(lambda stage: stage.stageId() > last, newest_stages()))
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
