@@ -141,7 +141,19 @@ def test_the_work_on_a_crowd_of_copies_grows_with_its_size_and_not_its_square():
         shard = dealt(postings.terms, 1, **postings._asdict()).to_batches()
         return sum(len(gains["doc"]) for gains in search._gains(*search._short_lists(shard)))
 
-    assert 1000 < n_gains(1000) and n_gains(16_000) < 18 * n_gains(1000)
+    # Each of the three lists gives every seed every document: linear work for each seed.
+    assert (n_gains(1000), n_gains(16_000)) == (3 * 334 * 666, 3 * 5334 * 10_666)
+
+
+@pytest.mark.parametrize("max_holders", [299, 300], ids=["in shards", "in tiles"])
+def test_a_seed_meets_every_document_of_a_long_list(spark, monkeypatch, max_holders):
+    monkeypatch.setattr(bm25, "TOKENS_PER_SHARD", 2000)
+    texts = [f"subject{n % 2} " * (1 + n % 7) + f"own{n} " * (n % 23) for n in range(300)]
+    found = defaultdict(list)
+    for (seed, _), score in hits_of(spark, texts, 60, max_holders=max_holders).items():
+        found[seed].append(score)
+    for seed, scores in scores_by_brute_force(texts, focus=1).items():
+        assert sorted(found[seed]) == pytest.approx(sorted(scores.values())[-60:], rel=1e-5)
 
 
 def test_claims_are_settled_as_by_a_plain_loop(spark):
@@ -242,3 +254,11 @@ def test_the_query_places_every_id_once_without_gaps(spark, ids_of):
         filled[piece.sequence_id] += piece.length
     assert done == {key: len(own) for key, own in ids.items()}
     assert sorted(filled.values())[1:] == [2048] * (len(filled) - 1)
+
+
+def test_documents_that_share_only_long_lists_are_searched_before_they_are_left(spark, vocabulary):
+    docs = frame_of(spark, topical(600), DOCS)
+    pieces = pack(docs, vocabulary, END, window=512, leftover_share=1).collect()
+    drawn = [(a, b) for a, b in neighbours_in(pieces) if b.relevance > 0]
+    assert len(drawn) > 300
+    assert np.mean([(a.doc_id - b.doc_id) % N_TOPICS == 0 for a, b in drawn]) > 0.9
