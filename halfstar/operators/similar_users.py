@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.vectors import vector_of
 from halfstar.operators.lookup import Lookup
+from halfstar.session import small_tasks
 from halfstar.sources.site import PAIR
 from halfstar.storage.scratch import materialise
 
@@ -57,16 +58,18 @@ def similar_users(
     threshold = Fraction(str(min_jaccard))
     if not 0 < threshold < 1:
         raise ValueError("min_jaccard must lie between 0 and 1")
-    rated = ratings.select(*PAIR).distinct().repartition("user_id").sortWithinPartitions("user_id")
-    rated = materialise(rated)
-    members = _fold_equal_sets(rated, min_films)
-    sets = Lookup.measure(members.where("user_id = set_id").drop("user_id"), ["set_id"])
-    elements = rated.withColumnRenamed("user_id", "set_id")
-
-    banded = _band_buckets(sets.join(elements, F.col("n").alias("size"), how="inner"), threshold)
-    entries = _shared(banded.selectExpr("*", "size AS room", "0L AS parent"), threshold)
-    described = sets.join(_thinned(entries, elements, threshold, max_bucket_size), "bitmap")
-    matches = _verified(_candidates(materialise(described), threshold), elements, threshold)
+    with small_tasks(ratings.sparkSession):
+        rated = ratings.select(*PAIR).distinct().repartition("user_id")
+        rated = materialise(rated.sortWithinPartitions("user_id"))
+        members = _fold_equal_sets(rated, min_films)
+        sets = Lookup.measure(members.where("user_id = set_id").drop("user_id"), ["set_id"])
+        elements = rated.withColumnRenamed("user_id", "set_id")
+
+        sized = sets.join(elements, F.col("n").alias("size"), how="inner")
+        banded = _band_buckets(sized, threshold).selectExpr("*", "size AS room", "0L AS parent")
+        entries = _thinned(_shared(banded, threshold), elements, threshold, max_bucket_size)
+        described = materialise(sets.join(entries, "bitmap"))
+        matches = _verified(_candidates(described, threshold), elements, threshold)
 
     twins = sets.rows.where("n_twins > 1").selectExpr(
         "set_id AS set_a", "set_id AS set_b", "n AS n_common", "1D AS jaccard"
@@ -125,13 +128,15 @@ def _shared(entries: DataFrame, threshold: Fraction) -> DataFrame:
 
     An entry's `room` bounds the films that its set can share with a match in this bucket. A host
     has room for a match of its own size. The smaller set of a pair must be one (Xiao et al., 2008).
+    The result is stored, since each split reads it many times.
     """
     is_host = _at_least(F.col("room"), threshold, F.expr("2 * size - room"))
     entries = materialise(entries.withColumn("is_host", is_host))
     counts = F.count("*").alias("n"), F.count_if("is_host").alias("n_hosts")
     sizes = entries.groupBy("bucket").agg(*counts).where("n > 1 AND n_hosts > 0")
     n_members = F.col("n").alias("n_members")
-    return Lookup.store(sizes, ["bucket"]).join(entries, "n_hosts", n_members, how="inner")
+    shared = Lookup.store(sizes, ["bucket"]).join(entries, "n_hosts", n_members, how="inner")
+    return materialise(shared)
 
 
 def _thinned(
