@@ -41,6 +41,10 @@ FIRST_STEP, LONGEST_STEP = 32, 2048
 # A bound must fall short by more than rounding could explain.
 SLACK = 1e-9
 
+LIST_SCHEMA = (
+    "user_id BIGINT, movie_id BIGINT, b_user DOUBLE, b_movie DOUBLE, merit DOUBLE, rank INT"
+)
+
 
 def personal_lists(model: FactorModel, ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """`(user_id, rank, movie_id, baseline, score)`: the `k` best films that `ratings` lacks.
@@ -61,17 +65,16 @@ def personal_lists(model: FactorModel, ratings: DataFrame, k: int = LIST_LENGTH)
 
     def visit(visitors: DataFrame, needed: DataFrame) -> DataFrame:
         tiles = visitors.unionByName(needed, allowMissingColumns=True).groupBy(*TILE)
-        schema = "user_id BIGINT, movie_id BIGINT, b_user DOUBLE, b_movie DOUBLE, merit DOUBLE"
-        return tiles.applyInArrow(lambda tile: _best_of_tile(tile, k), schema)
+        return tiles.applyInArrow(lambda tile: _best_of_tile(tile, k), LIST_SCHEMA)
 
     everyone = users.rows.withColumn("tile_row", tile_row)
     newcomers = everyone.withColumns({"shelf": F.lit(0), "floor": F.lit(-math.inf)})
-    lists = _ranked(visit(newcomers, fixtures.where("shelf = 0")), k)
+    lists = visit(newcomers, fixtures.where("shelf = 0"))
     if films.n_keys > FILMS_PER_SHELF:
         lists = materialise(lists)
         visitors = materialise(_later_visits(everyone, lists.where(F.col("rank") == k), films.rows))
         needed = Lookup.of_keys(visitors, TILE).join(fixtures, how="semi")
-        lists = _ranked(visit(visitors, needed).unionByName(lists.drop("rank")), k)
+        lists = _ranked(visit(visitors, needed).unionByName(lists), k)
 
     level = double(model.base.mean) + F.col("b_user")
     scores = {"baseline": level + F.col("b_movie"), "score": level + F.col("merit")}
@@ -125,6 +128,7 @@ def _best_of_tile(tile: pa.Table, k: int) -> pa.Table:
             "b_user": users["effect"].take(rows),
             "b_movie": films["effect"].take(columns),
             "merit": merits,
+            "rank": (_places_in_runs(rows) + 1).astype(np.int32),
         }
     )
 
@@ -153,16 +157,35 @@ def _search(
             found = merits_of(tastes[rows[is_open]], traits[tried], effects[tried])
             hit = is_open[seen_by - first] & (seen >= start) & (seen < start + len(tried))
             found[np.cumsum(is_open)[seen_by[hit] - first] - 1, seen[hit] - start] = -np.inf
-
-            all_merits = np.hstack([merits[is_open], found])
-            all_columns = np.hstack([columns[is_open], np.broadcast_to(tried, found.shape)])
-            best = np.c_[: len(found)], np.lexsort((all_columns, -all_merits))[:, :k]
-            columns[is_open], merits[is_open] = all_columns[best], all_merits[best]
+            _admit(columns, merits, np.flatnonzero(is_open), tried, found)
             start += len(tried)
         listed = np.nonzero((merits > -np.inf) & (merits >= floors[rows, None]))
         yield rows[listed[0]], columns[listed], merits[listed]
 
 
+def _admit(
+    columns: np.ndarray, merits: np.ndarray, rows: np.ndarray, tried: np.ndarray, found: np.ndarray
+) -> None:
+    """Update the lists of `rows` in place. Only the few films that reach a list are sorted."""
+    owners, places = np.nonzero((found >= merits[rows, -1:]) & (found > -np.inf))
+    if not len(owners):
+        return
+    improved, lines = np.unique(rows[owners], return_inverse=True)
+    k, slots = merits.shape[1], _places_in_runs(owners)
+    shape = len(improved), k + slots.max() + 1
+    all_columns, all_merits = np.zeros(shape, np.intp), np.full(shape, -np.inf)
+    all_columns[:, :k], all_merits[:, :k] = columns[improved], merits[improved]
+    all_columns[lines, k + slots] = tried[places]
+    all_merits[lines, k + slots] = found[owners, places]
+    best = np.c_[: len(improved)], np.lexsort((all_columns, -all_merits))[:, :k]
+    columns[improved], merits[improved] = all_columns[best], all_merits[best]
+
+
+def _places_in_runs(ordered: np.ndarray) -> np.ndarray:
+    """For each of some sorted numbers, how many equal ones come before it."""
+    return np.arange(len(ordered)) - np.searchsorted(ordered, ordered)
+
+
 def merits_of(tastes: np.ndarray, traits: np.ndarray, effects: np.ndarray) -> np.ndarray:
     """By user and film, the part of the score that depends on the film."""
     return tastes @ traits.T + effects
