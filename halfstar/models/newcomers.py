@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import double, shrunk_mean
 from halfstar.functions.vectors import vector_of
-from halfstar.models.additive import DEFAULT_PENALTY, Effect
+from halfstar.models.additive import DEFAULT_PENALTY, AdditiveModel, Effect
 from halfstar.models.factors import FactorModel
 from halfstar.models.ridge import Ridge
 from halfstar.operators.blocks import map_vectors
 from halfstar.operators.lookup import Lookup
+from halfstar.session import small_tasks
+from halfstar.sources.site import PAIR, is_complete
 from halfstar.storage.scratch import materialise
 
 
@@ -32,8 +34,9 @@ def solve_newcomers(
     """
     if not penalty > 0:
         raise ValueError("the penalty must be above 0")
-    attached = model.base.weighted_by(ratings).attach(ratings)
-    fresh = materialise(attached.where(~model.base.knows()))
+    with small_tasks(ratings.sparkSession):
+        fresh = materialise(_of_newcomers(model.base, ratings.select(*PAIR, "rating")))
+        fresh = materialise(model.base.weighted_by(fresh).attach(fresh))
     ridge = Ridge(model.settings.rank, penalty)
 
     def side(name: str, partner: str, vectors: Lookup) -> DataFrame:
@@ -73,3 +76,14 @@ def with_newcomers(model: FactorModel, newcomers: DataFrame) -> FactorModel:
         users=extended(model.users, "user", "factors", "factors"),
         films=extended(model.films, "movie", "factors", "factors"),
     )
+
+
+def _of_newcomers(base: AdditiveModel, ratings: DataFrame) -> DataFrame:
+    """The ratings with an unknown key. While such keys are few, no rating is shuffled."""
+    marked = ratings.withColumn("_is_new", ~is_complete(PAIR))
+    for known in (effect.table for effect in base.effects):
+        counts = ratings.groupBy(*known.keys).agg(F.count("*").alias("n"))
+        unknown = Lookup.store(counts.join(known.rows, list(known.keys), "anti"), known.keys)
+        marked = unknown.join(marked, "n")
+        marked = marked.withColumn("_is_new", F.expr("_is_new OR n IS NOT NULL")).drop("n")
+    return marked.where("_is_new").select(*ratings.columns)
