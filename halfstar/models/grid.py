@@ -179,7 +179,8 @@ class GridFit:
         def fits(n_keys: int) -> bool:
             return Lookup(counted, term.keys, n_keys, n_keys * width * FIELD_BYTES).fits_broadcast()
 
-        if fits(n_rows):
+        # A second term without totals would repeat the first one's work inside each of its joins.
+        if fits(n_rows) or not all(map(_has_totals, self.tables)):
             return None
         counts = Lookup.store(counted, term.keys)
         return counts if counts.n_keys * width > n_rows and not fits(counts.n_keys) else None
