@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators.copies import one_per_key
 from halfstar.operators.lookup import Lookup
+from halfstar.session import small_tasks
 from halfstar.storage.tables import MAX_PARTS, Table
 
 
@@ -34,12 +35,14 @@ class MergeTable:
         self._max_parts = max_parts
 
     def merge(self, rows: DataFrame) -> None:
-        self.table.append(self._current(rows), holds_versions=True)
-        self.table.compact(self._max_parts, self._current)
+        with small_tasks(self.table.spark):
+            self.table.append(self._current(rows), holds_versions=True)
+            self.table.compact(self._max_parts, self._current)
 
     def compact(self) -> None:
         """Rewrite the current rows as one part, which makes reading a plain scan again."""
-        self.table.compact(1, self._current)
+        with small_tasks(self.table.spark):
+            self.table.compact(1, self._current)
 
     def settle(self) -> None:
         """`compact` if the later parts are so large that each read would shuffle the oldest."""
