@@ -113,25 +113,32 @@ def fit_three_way(
 def _alternate(cube: Cube, films: DataFrame, settings: ThreeWaySettings) -> list[Lookup]:
     ridge = Ridge(settings.rank, settings.penalty, settings.penalty_per_cell)
     of_days = _Step(replace(ridge, penalty=settings.day_penalty), centre=1)
-    steps = [of_days if term == DAY else _Step(ridge, centre=0) for term in AXES]
+    of_users, width = _Step(ridge, centre=0), ridge.width + 1
+    steps = {AXES.index(MOVIE): of_users, AXES.index(DAY): of_days}
+
+    def store(sums: DataFrame, step: _Step) -> Lookup:
+        results = map_vectors(sums, step.results).selectExpr(
+            "key",
+            "bigint(vector[0]) AS n",
+            "vector[1] AS error",
+            "vector[2] AS cost",
+            f"get(vector, {3 + settings.rank}) AS cost_of_users",
+            f"slice(vector, 4, {settings.rank}) AS vector",
+        )
+        return Lookup.store(results, ["key"], sums=["error", "cost", "cost_of_users"])
+
     vectors, loss = {AXES.index(MOVIE): films}, math.inf
     while True:
-        solved = []
-        for axis, step in enumerate(steps):
+        users, solved = cube.first_sums(vectors, of_users.equations, width), []
+        for axis, step in steps.items():
             vectors.pop(axis, None)
-            sums = cube.per_key(axis, vectors, step.equations, ridge.width + 1)
-            results = map_vectors(sums, step.results).selectExpr(
-                "key",
-                "bigint(vector[0]) AS n",
-                "vector[1] AS error",
-                "vector[2] AS cost",
-                f"slice(vector, 4, {settings.rank}) AS vector",
-            )
-            solved.append(Lookup.store(results, ["key"], sums=["error", "cost"]))
+            sums = cube.per_key(axis, vectors, step.equations, width, users, of_users.charged)
+            solved.append(store(sums, step))
             vectors[axis] = solved[-1].rows
-        earlier, loss = loss, solved[-1].sums["error"] + sum(own.sums["cost"] for own in solved)
+        costs = solved[-1].sums["cost_of_users"] + sum(own.sums["cost"] for own in solved)
+        earlier, loss = loss, solved[-1].sums["error"] + costs
         if earlier - loss <= settings.tolerance * loss + NOISE:
-            return solved
+            return [store(cube.per_first_key(users), of_users), *solved]
 
 
 @dataclass(frozen=True)
@@ -149,9 +156,14 @@ class _Step:
         return np.column_stack([equations, add_up(weights * left**2)])
 
     def results(self, sums: np.ndarray) -> np.ndarray:
-        """Per key: its cells, its weighted squared error, its penalty, and its best vector."""
-        equations, n_cells = sums[:, :-1], sums[:, 0]
-        moves = self.ridge.solve(equations)
+        """Per key: its cells, weighted squared error, penalty, best vector and any further sums."""
+        equations, at_centre, further = np.hsplit(sums, [self.ridge.width, self.ridge.width + 1])
+        moves, n_cells = self.ridge.solve(equations), sums[:, 0]
         cost = self.ridge.price(n_cells) * (moves**2).sum(axis=1)
-        error = sums[:, -1] - self.ridge.gain(equations, moves) - cost
-        return np.column_stack([n_cells, error, cost, self.centre + moves])
+        error = at_centre[:, 0] - self.ridge.gain(equations, moves) - cost
+        return np.column_stack([n_cells, error, cost, self.centre + moves, further])
+
+    def charged(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per key: its best vector, and the share of its penalty that falls to each cell."""
+        results = self.results(sums)
+        return results[:, 3:], results[:, 2] / results[:, 0]

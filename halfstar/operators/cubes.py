@@ -3,12 +3,15 @@
 This is to arrays what `blocks` is to matrices: the cells are shuffled once, a block receives the
 vectors of just its own keys, and it returns sums that Spark adds up. With a time axis one user can
 have any number of cells, so blocks are equal stretches of the sorted cells and may part a user.
+
+The first axis has by far the most keys, and its vectors never travel. A block has all cells of all
+but its first and last key, so it solves them again whenever it needs them.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -20,7 +23,8 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.vectors import vector_sum
 from halfstar.operators.blocks import CELLS_PER_BLOCK, ship_with_tasks, to_lists, to_matrix
-from halfstar.session import shuffle_partitions
+from halfstar.session import shuffle_partitions, small_tasks
+from halfstar.storage.scratch import materialise
 
 ship_with_tasks(__name__)
 
@@ -30,44 +34,127 @@ PACKED_SCHEMA = "block INT, keys ARRAY<ARRAY<BIGINT>>, places BINARY, values BIN
 Kernel = Callable[[Callable, np.ndarray, np.ndarray], np.ndarray]
 
 
+@dataclass(frozen=True)
+class _Block:
+    keys: list[np.ndarray]
+    places: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def unpack(cls, packed: pa.Table) -> _Block:
+        keys = [own.values.to_numpy() for own in packed["keys"][0].values]
+        places = np.frombuffer(packed["places"][0].as_py(), np.int32).reshape(len(keys), -1)
+        values = np.frombuffer(packed["values"][0].as_py()).reshape(-1, places.shape[1])
+        return cls(keys, places.astype(np.intp), values)
+
+    @property
+    def edges(self) -> np.ndarray:
+        """The places on the first axis whose keys may have cells in other blocks too."""
+        return np.unique([0, len(self.keys[0]) - 1])
+
+    def at_edges(self) -> _Block:
+        cells = np.isin(self.places[0], self.edges)
+        places = self.places[:, cells]
+        places[0] = places[0] > 0
+        return _Block([self.keys[0][self.edges], *self.keys[1:]], places, self.values[:, cells])
+
+    def sums(self, axis: int, others: Iterable[tuple], kernel: Kernel) -> np.ndarray:
+        products = 1
+        for other, vectors in others:
+            products = products * vectors.T.take(self.places[other], axis=1)
+        return kernel(partial(np.bincount, self.places[axis]), products, self.values)
+
+
+@dataclass(frozen=True)
+class FirstSums:
+    """What a block must be `sent` in order to `compute` the whole sums of its first axis."""
+
+    sent: list[tuple[str, DataFrame]]
+    compute: Callable[[_Block, Sequence[np.ndarray]], np.ndarray]
+    of_edges: DataFrame
+
+
 @dataclass(frozen=True)
 class Cube:
-    """One row per block: each axis's distinct keys, and each cell's places among those."""
+    """One row per block: each axis's distinct keys, and each cell's places among those.
+
+    `others` has `(key, vector)` for all keys of some later axes. A cell's product is the
+    element-wise one of its vectors.
+    """
 
     packed: DataFrame
     n_tasks: int
 
+    def first_sums(self, others: Mapping[int, DataFrame], kernel: Kernel, width: int) -> FirstSums:
+        """The kernel's `width` numbers per key of the first axis. Stores two keys per block."""
+        axes = list(others)
+
+        def at_edges(block: _Block, received: Sequence[np.ndarray]) -> tuple:
+            block = block.at_edges()
+            return block.keys[0], block.sums(0, zip(axes, received), kernel)
+
+        def compute(block: _Block, received: Sequence[np.ndarray]) -> np.ndarray:
+            sums = block.sums(0, zip(axes, received), kernel)
+            sums[block.edges] = received[len(axes)]
+            return sums
+
+        of_edges = materialise(_added_up(self._map(at_edges, _wanted(others)), width))
+        edges = "array_distinct(array(keys[0][0], element_at(keys[0], -1)))"
+        return FirstSums([*_wanted(others), (edges, of_edges)], compute, of_edges)
+
+    def per_first_key(self, first: FirstSums) -> DataFrame:
+        """`(key, vector)`: the sums of every key of the first axis."""
+        compute = first.compute
+
+        def inside(block: _Block, received: Sequence[np.ndarray]) -> tuple:
+            return block.keys[0][1:-1], compute(block, received)[1:-1]
+
+        return self._map(inside, first.sent).union(first.of_edges)
+
     def per_key(
-        self, axis: int, others: Mapping[int, DataFrame], kernel: Kernel, width: int
+        self,
+        axis: int,
+        others: Mapping[int, DataFrame],
+        kernel: Kernel,
+        width: int,
+        first: FirstSums,
+        solve: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]],
     ) -> DataFrame:
-        """`(key, vector)`: the kernel's `width` numbers per key of an axis, summed over the blocks.
+        """`(key, vector)`: the kernel's `width` numbers per key of a later axis, then its charge.
 
-        `others` has `(key, vector)` for all keys of some other axes. A cell's product is the
-        element-wise one of its vectors on those.
+        `solve` turns the first axis's sums into its vectors and a charge for each cell of a key.
         """
+        axes, compute = list(others), first.compute
+
+        def run(block: _Block, received: Sequence[np.ndarray]) -> tuple:
+            vectors, charges = solve(compute(block, received[len(axes) :]))
+            sums = block.sums(axis, [(0, vectors), *zip(axes, received)], kernel)
+            charged = np.bincount(block.places[axis], charges[block.places[0]])
+            return block.keys[axis], np.column_stack([sums, charged])
+
+        return _added_up(self._map(run, [*_wanted(others), *first.sent]), width + 1)
+
+    def _map(self, function: Callable, sent: Sequence[tuple[str, DataFrame]]) -> DataFrame:
+        """`(key, vector)` by block. It receives a matrix for each list of keys and table sent."""
+        slots = range(len(sent))
 
         def run(packed: pa.Table, received: pa.Table) -> pa.Table:
-            keys = packed["keys"][0].values
-            places = np.frombuffer(packed["places"][0].as_py(), np.int32).reshape(len(keys), -1)
-            values = np.frombuffer(packed["values"][0].as_py()).reshape(-1, places.shape[1])
-            received, products = received.sort_by("key"), 1
-            for other in received["axis"].unique().to_pylist():
-                vectors = to_matrix(received["vector"].filter(received["axis"].to_numpy() == other))
-                products = products * vectors.T.take(places[other], axis=1)
-            sums = kernel(partial(np.bincount, places[axis].astype(np.intp)), products, values)
-            return pa.table({"key": keys[axis].values, "vector": to_lists(sums)})
-
-        def sent_along(other: int) -> DataFrame:
-            wanted = ("block AS receiver", f"{other} AS axis", f"explode(keys[{other}]) AS key")
-            return self.packed.selectExpr(*wanted).join(others[other]["key", "vector"], "key")
-
-        sent = reduce(DataFrame.union, map(sent_along, others))
+            received = received.sort_by("key")
+            slot_of = received["slot"].to_numpy()
+            matrices = [to_matrix(received["vector"].filter(slot_of == slot)) for slot in slots]
+            keys, sums = function(_Block.unpack(packed), matrices)
+            return pa.table({"key": keys, "vector": to_lists(sums)})
+
+        lists = (f"{slot}, {keys}" for slot, (keys, _) in enumerate(sent))
+        stacked = f"stack({len(sent)}, {', '.join(lists)}) AS (slot, wanted)"
+        wanted = self.packed.selectExpr("block AS receiver", stacked)
+        wanted = wanted.selectExpr("receiver", "slot", "explode(wanted) AS key")
+        tables = (sent[slot][1].selectExpr(f"{slot} AS slot", "key", "vector") for slot in slots)
+        mail = wanted.join(reduce(DataFrame.union, tables), ["slot", "key"])
         return (
             self.packed.groupBy("block")
-            .cogroup(sent.repartitionById(self.n_tasks, "receiver").groupBy("receiver"))
+            .cogroup(mail.repartitionById(self.n_tasks, "receiver").groupBy("receiver"))
             .applyInArrow(run, "key BIGINT, vector ARRAY<DOUBLE>")
-            .groupBy("key")
-            .agg(vector_sum("vector", width).alias("vector"))
         )
 
 
@@ -100,12 +187,20 @@ def cached_cube(
         .mapInArrow(partial(_as_one_table, pack), PACKED_SCHEMA)
         .repartitionById(n_tasks, "block")
         .sortWithinPartitions("block")
-        .persist()
     )
-    try:
-        yield Cube(packed, n_tasks)
-    finally:
-        packed.unpersist()
+    with small_tasks(spark, n_cells):
+        try:
+            yield Cube(packed.persist(), n_tasks)
+        finally:
+            packed.unpersist()
+
+
+def _wanted(others: Mapping[int, DataFrame]) -> list[tuple[str, DataFrame]]:
+    return [(f"keys[{axis}]", vectors) for axis, vectors in others.items()]
+
+
+def _added_up(rows: DataFrame, width: int) -> DataFrame:
+    return rows.groupBy("key").agg(vector_sum("vector", width).alias("vector"))
 
 
 def _as_one_table(
