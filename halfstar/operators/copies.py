@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.lookup import Lookup
+from halfstar.session import small_tasks
 
 # The most copies of one row that a task generates in one go.
 COPIES_PER_CHUNK = 50_000
@@ -47,7 +48,8 @@ def rows_not_in(rows: DataFrame, others: DataFrame) -> DataFrame:
         .agg(F.count_if("own").alias("n"), F.count("*").alias("n_both"))
         .where("n > 0 AND n < n_both")
     )
-    lookup = Lookup.store(shared.select("_row", "n"), ["_row"])
+    with small_tasks(rows.sparkSession, rows.count() + others.count()):
+        lookup = Lookup.store(shared.select("_row", "n"), ["_row"])
     return lookup.join(rows.select(whole_row), how="anti").select("_row.*")
 
 
