@@ -28,7 +28,7 @@ from halfstar.models.additive import (
     model_from_totals,
 )
 from halfstar.operators.lookup import FIELD_BYTES, SHARES_PER_PARTITION, Lookup
-from halfstar.session import ROWS_PER_TASK, small_tasks
+from halfstar.session import ROWS_PER_TASK
 from halfstar.sources.site import is_complete
 from halfstar.storage.scratch import materialise
 
@@ -137,8 +137,7 @@ class GridFit:
             term = term.penalised(penalty)
             earlier = {fitted.penalty for fitted in model.terms}
             if not _has_totals(table) or len(earlier) > 1 or not earlier <= set(self.grid):
-                with small_tasks(self.train.sparkSession, model.n_rows):
-                    model = model.extended(self.train, term)
+                model = model.extended(self.train, term)
                 continue
             total = F.col("total")[self.grid.index(*earlier)] if earlier else F.col("total")
             effect = shrunk_mean(total, F.col("n"), penalty)
