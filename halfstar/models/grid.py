@@ -5,7 +5,8 @@ takes one scan, whatever the grid: its aggregation carries one residual sum per
 with one, two, three terms are stages of the same fit, so one scan of the test rows scores them all.
 
 With as many keys as there are users, those sums outweigh the ratings themselves. They are then
-neither stored nor shuffled: the narrow rows are, and each task adds up the sums that it needs.
+neither stored nor shuffled: the narrow rows are, once, and each task adds up the sums that it
+needs. The later terms, the test errors and the final model all read those stored rows.
 """
 
 from __future__ import annotations
@@ -27,10 +28,9 @@ from halfstar.models.additive import (
     key_totals,
     model_from_totals,
 )
-from halfstar.operators.lookup import FIELD_BYTES, SHARES_PER_PARTITION, Lookup
+from halfstar.operators.buckets import Buckets
+from halfstar.operators.lookup import FIELD_BYTES, Lookup
 from halfstar.session import ROWS_PER_TASK
-from halfstar.sources.site import is_complete
-from halfstar.storage.scratch import materialise
 
 # The candidate penalties: 0 to 10 in steps of 0.25.
 PENALTY_GRID = tuple(step * 0.25 for step in range(41))
@@ -47,7 +47,8 @@ class GridFit:
 
     Each table has the term's keys, their row count `n` and `total`. The first term has no earlier
     ones, so its total is one number; the others have an array with one total per penalty. The
-    table of a term with too many of those has no `total`.
+    table of a term with too many of those has no `total`; `buckets` then holds the training rows
+    by that term's keys.
     """
 
     train: DataFrame
@@ -55,13 +56,21 @@ class GridFit:
     grid: tuple[float, ...]
     terms: tuple[Term, ...]
     tables: tuple[Lookup, ...]
+    buckets: Buckets | None = None
 
-    def extended(self, term: Term) -> GridFit:
-        """This fit plus one more term. Takes one scan, after a count of its keys if large."""
-        table = self._counts_if_too_wide(term)
-        if table is None:
-            table = Lookup.store(self._totals(self.train, len(self.terms), term.keys), term.keys)
-        return replace(self, terms=(*self.terms, term), tables=(*self.tables, table))
+    def extended(self, term: Term, later: Sequence[Term] = ()) -> GridFit:
+        """This fit plus one more term. Takes one scan, after a count of its keys if large.
+
+        Rows that go into buckets keep the keys of the `later` terms, to be stored only once.
+        """
+        fit, terms, table = self, (*self.terms, term), self._counts_if_too_wide(term)
+        if table is not None:
+            fit = self._in_buckets(table, [*terms, *later])
+        else:
+            if self.buckets and not set(term.keys) <= set(self._rows.columns):
+                fit = self._in_buckets(self.buckets.counts, [*terms, *later])
+            table = Lookup.store(fit._totals(fit._rows, len(self.terms), term.keys), term.keys)
+        return replace(fit, terms=terms, tables=(*self.tables, table))
 
     def errors(
         self, test: DataFrame, required: int, scored: Sequence[Term], by: Sequence[str] = ()
@@ -137,13 +146,34 @@ class GridFit:
             term = term.penalised(penalty)
             earlier = {fitted.penalty for fitted in model.terms}
             if not _has_totals(table) or len(earlier) > 1 or not earlier <= set(self.grid):
-                model = model.extended(self.train, term)
+                model = self._refitted(model, term)
                 continue
             total = F.col("total")[self.grid.index(*earlier)] if earlier else F.col("total")
             effect = shrunk_mean(total, F.col("n"), penalty)
             model = model.with_effect(Effect(term, table.derive(**{term.column: effect})))
         return model
 
+    @property
+    def _rows(self) -> DataFrame:
+        return self.buckets.rows if self.buckets else self.train
+
+    def _refitted(self, model: AdditiveModel, term: Term) -> AdditiveModel:
+        """`model` plus a term. An earlier effect of the buckets' keys is worked out in place."""
+        depth = next((i for i, own in enumerate(self.tables) if not _has_totals(own)), None)
+        if depth is None or depth >= len(model.terms):
+            return model.extended(self._rows, term)
+        earlier, bucketed = replace(model, effects=model.effects[:depth]), model.terms[depth]
+
+        def effects(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+            effect = shrunk_mean(F.col("total"), F.col("n"), bucketed.penalty)
+            totals = key_totals(earlier.residuals(rows), keys, "residual")
+            return totals.select(*keys, effect.alias(bucketed.column))
+
+        rows = self.buckets.join_totals(self._rows, self._rows, effects)
+        rest = rows.withColumn(model.target, F.col(model.target) - F.col(bucketed.column))
+        others = replace(model, effects=earlier.effects + model.effects[depth + 1 :])
+        return model.with_effect(others.extended(rest, term).effects[-1])
+
     def _points(self, *names: str) -> DataFrame:
         return grid_points(self.train.sparkSession, self.grid, *names)
 
@@ -194,38 +224,23 @@ class GridFit:
         per_key = fit._attach(train, depth).groupBy(*keys)
         return per_key.agg(count_complete(keys).alias("n"), totals.alias("total"))
 
+    def _in_buckets(self, counts: Lookup, terms: Sequence[Term]) -> GridFit:
+        """This fit with the training columns that `terms` need, stored by the keys of `counts`."""
+        n_totals = counts.n_keys * len(self.grid)
+        needed = max(self.mean_model.n_rows / ROWS_PER_TASK, n_totals / TOTALS_PER_TASK)
+        n_tasks = max(math.ceil(needed), self.train.sparkSession.sparkContext.defaultParallelism)
+        columns = [*(key for term in terms for key in term.keys), self.mean_model.target]
+        narrow = self.train.select(*dict.fromkeys(columns))
+        return replace(self, buckets=Buckets.store(narrow, counts, n_tasks))
+
     def _with_totals_in_place(self, joined: DataFrame, rows: DataFrame, depth: int) -> DataFrame:
-        """Add a term's count and totals to `joined`, which stems from `rows`; null if unknown.
+        """Add a term's count and totals to `joined`, which stems from `rows`; null if unknown."""
+        name = self.terms[depth].name
 
-        Those and the training rows are dealt alike, so the totals arise in the task that joins
-        them. A hot key's rows are spread, and the totals of these few keys are broadcast.
-        """
-        term, counts, n_rows = self.terms[depth], self.tables[depth], self.mean_model.n_rows
-        keys, place = list(term.keys), [*term.keys, "_part"]
-        needed = max(n_rows / ROWS_PER_TASK, counts.n_keys * len(self.grid) / TOTALS_PER_TASK)
-        n_tasks = max(math.ceil(needed), rows.sparkSession.sparkContext.defaultParallelism)
-
-        counted = counts.rows
-        if rows is not self.train:
-            counted = counted.union(rows.groupBy(*keys).count())
-        hot = counted.where(F.col("n") > n_rows / (n_tasks * SHARES_PER_PARTITION))
-        hot = F.broadcast(materialise(hot.select(*keys, F.lit(True).alias("_is_hot")).distinct()))
-        of_hot = materialise(self._totals(self.train.join(hot, keys, "semi"), depth, keys))
-
-        def dealt(own: DataFrame) -> DataFrame:
-            part = F.when(F.col("_is_hot") | ~is_complete(keys), F.spark_partition_id())
-            parted = own.join(hot, keys, "left").withColumn("_part", part.otherwise(0))
-            return parted.drop("_is_hot").repartition(n_tasks, *place)
-
-        n, total = f"_n_{term.name}", f"_total_{term.name}"
-        in_place = self._totals(dealt(self.train), depth, place).toDF(*place, n, total)
-        return (
-            dealt(joined)
-            .join(in_place.hint("shuffle_hash"), place, "left")
-            .join(F.broadcast(of_hot.toDF(*keys, "_hot_n", "_hot_total")), keys, "left")
-            .withColumns({n: F.coalesce("_hot_n", n), total: F.coalesce("_hot_total", total)})
-            .drop("_part", "_hot_n", "_hot_total")
-        )
+        def totals(train: DataFrame, keys: Sequence[str]) -> DataFrame:
+            return self._totals(train, depth, keys).toDF(*keys, f"_n_{name}", f"_total_{name}")
+
+        return self.buckets.join_totals(joined, rows, totals)
 
     def _residual_sql(self, depth: int, step: str, penalty: str) -> str:
         """SQL over attached rows: what the first `depth` terms leave at one step of the grid."""
@@ -256,7 +271,7 @@ def fit_grid(
     centred = totals.derive(total=F.col("total") - F.col("n") * double(mean_model.mean))
     fit = GridFit(train, mean_model, checked_grid(grid), (first,), (centred,))
     for term in later:
-        fit = fit.extended(term)
+        fit = fit.extended(term, later)
     return fit
 
 

@@ -37,6 +37,7 @@ def start_session(scratch: Path) -> SparkSession:
     """A local session. Its time zone is not UTC, to show that no result depends on the zone."""
     settings = {
         "spark.checkpoint.dir": str(scratch),
+        "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": QUICK_START_OPTIONS,
         "spark.sql.shuffle.partitions": "8",
