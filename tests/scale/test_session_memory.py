@@ -15,7 +15,8 @@ def test_a_stage_starts_without_the_garbage_of_earlier_work(spark, monkeypatch):
     jvm = spark._jvm
     holder = jvm.java.util.concurrent.atomic.AtomicReference(held := jvm.java.lang.Object())
     watch = jvm.java.lang.ref.WeakReference(held)
-    spark.sparkContext._gateway.detach(held)
+    # Py4J's `detach` only queues the release, for a thread that may sleep for a second.
+    held._gateway_client.garbage_collect_object(held._target_id, enqueue=False)
     # This makes the object old, so that routine collections pass over it.
     jvm.System.gc()
     holder.set(None)
